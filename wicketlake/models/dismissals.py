@@ -1,0 +1,18 @@
+"""Who is credited with a dismissal."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The kinds of dismissal that count towards the bowler's wickets.
+BOWLER_KINDS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
+
+# The one way of leaving the crease that costs the batting side no wicket.
+NOT_OUT_KIND = "retired hurt"
+
+
+def is_team_wicket(kind: Column) -> Column:
+    return F.coalesce(kind != NOT_OUT_KIND, F.lit(False))
+
+
+def is_bowler_wicket(kind: Column) -> Column:
+    return F.coalesce(kind.isin(*BOWLER_KINDS), F.lit(False))

@@ -1,0 +1,32 @@
+"""File access from inside a task."""
+
+import hashlib
+import io
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+from wicketlake.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_READ_AHEAD_BYTES = 8 << 20
+
+
+def open_bytes(content: bytes | None, uri: str | None) -> BinaryIO:
+    """A seekable stream over a file whose bytes are either at hand or stored at ``uri``."""
+    if content is not None or uri is None:
+        return io.BytesIO(content or b"")
+    file_system, path = FileSystem.from_uri(uri)
+    return io.BufferedReader(file_system.open_input_file(path), _READ_AHEAD_BYTES)
+
+
+def stored_file_hashes(uris: pa.Array) -> pa.Array:
+    """The SHA-256 of each stored file, read piece by piece."""
+
+    def file_hash(uri: str) -> str:
+        with open_bytes(None, uri) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    return pa.array(map(file_hash, uris.to_pylist()), pa.string())
