@@ -1,11 +1,14 @@
 """Surrogate keys that depend on values alone, so that every mart and every build agrees on them."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NULL_MARKER = "__null__"
 
 
+@cache
 def surrogate_key(*columns: str) -> Column:
     """MD5 of the columns' text joined with ``-``. A null value still gives a key."""
     parts = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_MARKER)) for name in columns)

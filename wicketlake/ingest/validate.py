@@ -67,7 +67,7 @@ def _summaries(files: DataFrame, required: RequiredColumns) -> DataFrame:
         .agg(
             F.count_if("is_record").alias("repeats"),
             F.bool_and("is_valid").alias("is_valid"),
-            *(F.bool_or(value).alias(flag) for flag, value in flags.items()),
+            *(F.bool_or(value.eqNullSafe(True)).alias(flag) for flag, value in flags.items()),
         )
     )
     return distinct_records.groupBy("file_id").agg(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,35 +24,46 @@ def first_innings_totals(models: Models, train_before: date = TRAIN_BEFORE) -> D
     """Project each later match's first-innings total from its runs and wickets after ten overs."""
     innings = materialize(_first_innings(models), "first-innings")
     inputs = [F.col("runs_at_ten"), F.col("wickets_at_ten")]
-    training, scored = _split(innings, inputs, train_before)
+    training, later = _split(innings, train_before)
     if training.isEmpty():
-        projected = scored.withColumn("projected_runs", 2.0 * F.col("runs_at_ten"))
+        projection = 2.0 * F.col("runs_at_ten")
     else:
-        regression = LinearRegression(
-            labelCol="final_runs", predictionCol="projected_runs", solver="normal", regParam=0.01
-        )
-        projected = regression.fit(training).transform(scored)
-    return projected.drop("match_date", "features")
+        regression = LinearRegression(solver="normal", regParam=0.01)
+        projection = _fitted_sum(regression, training, inputs, "final_runs")
+    return later.withColumn("projected_runs", projection).drop("match_date")
 
 
 def chase_chances(models: Models, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """The chasing side's chance of winning before each over of each later match."""
-    situations = materialize(_chase_situations(models), "chases")
-    training, scored = _split(situations, _chase_inputs(), train_before)
+    training, later = _split(materialize(_chase_situations(models), "chases"), train_before)
     if training.isEmpty():
-        chance = F.lit(0.5)
+        log_odds = F.lit(0.0)
     else:
-        labelled = training.withColumn("label", F.col("chase_won").cast("double"))
-        scored = LogisticRegression(regParam=0.003, tol=1e-4).fit(labelled).transform(scored)
-        chance = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-    situation = ("match_id", "over_number", "runs_needed", "wickets_lost", "chase_won")
-    return scored.select(*situation, chance.alias("win_probability"))
-
-
-def _split(rows: DataFrame, inputs: Sequence[Column], cut: date) -> tuple[DataFrame, DataFrame]:
-    featured = rows.withColumn("features", array_to_vector(F.array(*inputs).cast("array<double>")))
-    is_earlier = F.col("match_date") < F.lit(cut)
-    return featured.where(is_earlier), featured.where(~is_earlier)
+        regression = LogisticRegression(family="binomial", regParam=0.003, tol=1e-4)
+        log_odds = _fitted_sum(regression, training, _chase_inputs(), "chase_won")
+    chance = 1 / (1 + F.exp(-log_odds))
+    return later.withColumn("win_probability", chance).drop("match_date", "target")
+
+
+def _split(rows: DataFrame, cut_off: date) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("match_date") < F.lit(cut_off)
+    return rows.where(is_earlier), rows.where(~is_earlier)
+
+
+def _fitted_sum(
+    regression: LinearRegression | LogisticRegression,
+    training: DataFrame,
+    inputs: Sequence[Column],
+    label: str,
+) -> Column:
+    """Fit the weights of ``inputs``. As a plain expression, the model scores without vectors."""
+    examples = training.select(
+        array_to_vector(F.array(*inputs).cast("array<double>")).alias("features"),
+        F.col(label).cast("double").alias("label"),
+    )
+    model = regression.fit(examples)
+    terms = (float(weight) * value for weight, value in zip(model.coefficients.toArray(), inputs))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _first_innings(models: Models) -> DataFrame:

@@ -1,11 +1,16 @@
 """Match documents: what is read from them, and which loaded copy of a match is the current one."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.payload import with_payload_fields
+from wicketlake.functions.reuse import Columns, built_once
 from wicketlake.operators.preference import highest_first, newest_first, preferred_rows
 
+LINEAGE = ("source_file", "file_hash", "loaded_at")
+
 INFO_SHAPE = """struct<
     season: string,
     dates: array<string>,
@@ -24,15 +29,7 @@ INFO_SHAPE = """struct<
 def match_copies(raw_matches: DataFrame, info_shape: str = INFO_SHAPE) -> DataFrame:
     """Every loaded copy with its revision and ``info``. The balls are checked but not built."""
     shape = f"struct<meta: struct<revision: bigint>, info: {info_shape}>"
-    return with_payload_fields(raw_matches, shape).select(
-        match_id(),
-        F.col("meta.revision").alias("source_revision"),
-        "source_file",
-        "file_hash",
-        "loaded_at",
-        "raw_payload",
-        "info",
-    )
+    return with_payload_fields(raw_matches, shape).select(*_copy_columns())
 
 
 def match_id() -> Column:
@@ -44,6 +41,7 @@ def match_id() -> Column:
     return F.coalesce("record_id", F.lit("")).alias("match_id")
 
 
+@cache
 def copy_rank() -> Column:
     """Corrections first, then recent loads; the file hash makes the choice repeatable."""
     return F.struct(
@@ -66,7 +64,7 @@ def headers(copies: DataFrame) -> DataFrame:
 def texts(raw_matches: DataFrame, chosen: DataFrame) -> DataFrame:
     """The raw row behind each of the ``chosen`` headers, found without parsing any payload."""
     copy = ["match_id", "file_hash"]
-    rows = raw_matches.select(match_id(), "source_file", "file_hash", "loaded_at", "raw_payload")
+    rows = raw_matches.select(match_id(), *LINEAGE, "raw_payload")
     return rows.dropDuplicates(copy).join(chosen, copy, "left_semi")
 
 
@@ -79,3 +77,9 @@ def improvements(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         .where(F.col("is_new") | (copy_rank() < F.col("stored_rank")))
         .drop("stored_rank")
     )
+
+
+@built_once
+def _copy_columns() -> Columns:
+    revision = F.col("meta.revision").alias("source_revision")
+    return (match_id(), revision, *LINEAGE, "raw_payload", "info")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.payload import clean_text, with_payload_fields
-from wicketlake.models.staging import BALL_POSITION
+from wicketlake.models.balls import BALL_POSITION
 from wicketlake.models.team_names import standardize
 from wicketlake.operators.preference import newest_first, preferred_rows
 

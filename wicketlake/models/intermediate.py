@@ -4,15 +4,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.ratios import rounded_ratio
-from wicketlake.models.staging import BALL_POSITION, LINEAGE
+from wicketlake.functions.reuse import Columns, built_once
+from wicketlake.models.balls import BALL_POSITION
+from wicketlake.models.documents import LINEAGE
 
 BATTING_TOTALS = ("runs_scored", "balls_faced", "fours", "sixes")
 BOWLING_TOTALS = ("wickets", "runs_conceded", "balls_bowled")
 
 
+def match_results(stg_matches: DataFrame) -> DataFrame:
+    """Say how each match ended and who won it. Contradictions are kept for the tests to find."""
+    return stg_matches.select(*_result_columns())
+
+
+def flagged_deliveries(stg_deliveries: DataFrame) -> DataFrame:
+    """Add the boundary, wicket and legality flags that all totals are sums of."""
+    return stg_deliveries.select(*_flagged_columns())
+
+
+def player_match_totals(deliveries: DataFrame) -> DataFrame:
+    """Batting and bowling totals of each player in each match, in one pass over the balls.
+
+    Balls are first summed per batter and bowler; each such duel then counts for both players.
+    """
+    return (
+        regular_balls(deliveries)
+        .groupBy("match_id", "batter", "bowler")
+        .agg(*_duel_totals())
+        .selectExpr("*", "stack(2, true, batter, false, bowler) AS (is_batting, player_name)")
+        .groupBy("match_id", "player_name")
+        .agg(*_player_totals())
+        .select("*", *_match_rates())
+    )
+
+
 def regular_balls(deliveries: DataFrame) -> DataFrame:
     """The balls that count in totals: a super over only breaks a tie."""
-    return deliveries.where(~F.col("is_super_over"))
+    return deliveries.where("NOT is_super_over")
 
 
 def legal_balls() -> Column:
@@ -30,10 +58,10 @@ def result_type() -> Column:
     return F.coalesce("result_type", F.when(F.isnotnull("winner"), "win").otherwise("unknown"))
 
 
-def match_results(stg_matches: DataFrame) -> DataFrame:
-    """Say how each match ended and who won it. Contradictions are kept for the tests to find."""
+@built_once
+def _result_columns() -> Columns:
     winner_played = match_winner().isin(F.col("team_1"), F.col("team_2"))
-    return stg_matches.select(
+    return (
         "match_id",
         "season",
         "event_stage",
@@ -55,14 +83,13 @@ def match_results(stg_matches: DataFrame) -> DataFrame:
     )
 
 
-def flagged_deliveries(stg_deliveries: DataFrame) -> DataFrame:
-    """Add the boundary, wicket and legality flags that all totals are sums of."""
-
+@built_once
+def _flagged_columns() -> Columns:
     def is_boundary(runs: int) -> Column:
         return ((F.col("batter_runs") == runs) & ~F.col("is_non_boundary")).cast("int")
 
     not_the_bowlers_fault = F.col("byes") + F.col("leg_byes") + F.col("penalty_runs")
-    return stg_deliveries.select(
+    return (
         "delivery_id",
         *BALL_POSITION,
         "batting_team",
@@ -92,38 +119,35 @@ def flagged_deliveries(stg_deliveries: DataFrame) -> DataFrame:
     )
 
 
-def player_match_totals(deliveries: DataFrame) -> DataFrame:
-    """Batting and bowling totals of each player in each match, in one pass over the balls.
-
-    Balls are first summed per batter and bowler; each such duel then counts for both players.
-    """
-    duels = (
-        regular_balls(deliveries)
-        .groupBy("match_id", "batter", "bowler")
-        .agg(
-            F.sum("batter_runs").alias("runs_scored"),
-            F.sum("is_ball_faced").alias("balls_faced"),
-            F.sum("is_four").alias("fours"),
-            F.sum("is_six").alias("sixes"),
-            F.sum("bowler_wickets").alias("wickets"),
-            F.sum("bowler_runs_conceded").alias("runs_conceded"),
-            legal_balls().alias("balls_bowled"),
-        )
-    )
-    roles = duels.unpivot(
-        ["match_id", *BATTING_TOTALS, *BOWLING_TOTALS], ["batter", "bowler"], "role", "player_name"
+@built_once
+def _duel_totals() -> Columns:
+    return (
+        F.sum("batter_runs").alias("runs_scored"),
+        F.sum("is_ball_faced").alias("balls_faced"),
+        F.sum("is_four").alias("fours"),
+        F.sum("is_six").alias("sixes"),
+        F.sum("bowler_wickets").alias("wickets"),
+        F.sum("bowler_runs_conceded").alias("runs_conceded"),
+        legal_balls().alias("balls_bowled"),
     )
 
-    def total_as(role: str, total: str) -> Column:
-        return F.sum(F.when(F.col("role") == role, F.col(total)).otherwise(0)).alias(total)
 
-    totals = roles.groupBy("match_id", "player_name").agg(
-        *(total_as("batter", total) for total in BATTING_TOTALS),
-        *(total_as("bowler", total) for total in BOWLING_TOTALS),
+@built_once
+def _player_totals() -> Columns:
+    def total(name: str, in_role: Column) -> Column:
+        return F.sum(F.when(in_role, F.col(name)).otherwise(0)).alias(name)
+
+    is_batting = F.col("is_batting")
+    return (
+        *(total(name, is_batting) for name in BATTING_TOTALS),
+        *(total(name, ~is_batting) for name in BOWLING_TOTALS),
     )
+
+
+@built_once
+def _match_rates() -> Columns:
     strike_rate = rounded_ratio(100 * F.col("runs_scored"), F.col("balls_faced"), 2)
-    return totals.select(
-        "*",
+    return (
         F.coalesce(strike_rate, F.lit(0.0)).alias("strike_rate"),
         rounded_ratio(F.col("runs_conceded"), F.col("wickets"), 2).alias("bowling_average"),
     )

@@ -9,32 +9,14 @@ from pyspark.sql import functions as F
 
 from wicketlake.functions.keys import surrogate_key
 from wicketlake.functions.payload import whole_number
+from wicketlake.functions.reuse import Columns, built_once
 from wicketlake.operators.preference import newest_first, nulls_last, preferred_rows
 
 FINAL_STAGE = "final"
 
 
 def fact_matches(results: DataFrame) -> DataFrame:
-    dimensions = ("season", "venue", "team_1", "team_2")
-    return results.select(
-        "match_id",
-        surrogate_key("match_id").alias("match_key"),
-        *(surrogate_key(name).alias(f"{name}_key") for name in dimensions),
-        F.when(F.isnotnull("match_winner"), surrogate_key("match_winner")).alias("winner_key"),
-        "match_date",
-        *dimensions,
-        "toss_winner",
-        "toss_decision",
-        "winner",
-        "eliminator",
-        "match_winner",
-        "result_type",
-        "result_method",
-        "win_by_runs",
-        "win_by_wickets",
-        "source_file",
-        "loaded_at",
-    )
+    return results.select(*_match_fact_columns())
 
 
 def fact_deliveries(flagged_deliveries: DataFrame) -> DataFrame:
@@ -136,9 +118,9 @@ def dim_team(stg_teams: DataFrame, results: DataFrame) -> DataFrame:
 
 def match_sides(results: DataFrame) -> DataFrame:
     """Each match twice, once as each side sees it: adds ``team_name``, ``opponent``, ``is_win``."""
-    sides = F.stack(F.lit(2), "team_1", "team_2", "team_2", "team_1")
-    is_win = F.when(F.col("team_name") == F.col("match_winner"), 1).otherwise(0)
-    return results.select("*", sides.alias("team_name", "opponent")).withColumn("is_win", is_win)
+    sides = "stack(2, team_1, team_2, team_2, team_1) AS (team_name, opponent)"
+    is_win = "if(team_name = match_winner, 1, 0) AS is_win"
+    return results.selectExpr("*", sides).selectExpr("*", is_win)
 
 
 def bridge_match_team(results: DataFrame) -> DataFrame:
@@ -161,3 +143,27 @@ def bridge_player_match_team(rosters: DataFrame) -> DataFrame:
         surrogate_key("player_name").alias("player_key"),
         surrogate_key("team_name").alias("team_key"),
     )
+
+
+@built_once
+def _match_fact_columns() -> Columns:
+    dimensions = ("season", "venue", "team_1", "team_2")
+    return (
+        "match_id",
+        surrogate_key("match_id").alias("match_key"),
+        *(surrogate_key(name).alias(f"{name}_key") for name in dimensions),
+        F.when(F.isnotnull("match_winner"), surrogate_key("match_winner")).alias("winner_key"),
+        "match_date",
+        *dimensions,
+        "toss_winner",
+        "toss_decision",
+        "winner",
+        "eliminator",
+        "match_winner",
+        "result_type",
+        "result_method",
+        "win_by_runs",
+        "win_by_wickets",
+        "source_file",
+        "loaded_at",
+    )

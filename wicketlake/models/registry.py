@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketlake.models import documents, feed, intermediate, marts, staging
+from wicketlake.models import balls, documents, feed, intermediate, marts, staging
 from wicketlake.models.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from wicketlake.parallel import JobPool
 from wicketlake.sources.tables import TableSource, read_table
@@ -47,8 +47,8 @@ MODELS = {
     "current_headers": _step(documents.current, "stg_match_headers"),
     "current_documents": _step(documents.texts, "raw_matches", "current_headers"),
     "stg_matches": _view(staging.matches, "current_headers", "team_renames"),
-    "stg_deliveries": _view(staging.deliveries, "current_documents", "team_renames"),
-    "stg_dismissals": _view(staging.dismissals, "current_documents"),
+    "stg_deliveries": _view(balls.deliveries, "current_documents", "team_renames"),
+    "stg_dismissals": _view(balls.dismissals, "current_documents"),
     "stg_rosters": _view(staging.rosters, "current_headers", "team_renames"),
     "stg_players": _view(staging.players, "raw_players", "stg_match_headers"),
     "stg_teams": _view(staging.teams, "raw_teams", "team_renames"),

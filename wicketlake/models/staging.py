@@ -1,27 +1,16 @@
-"""Staging: clean, typed rows from the raw payloads. Nothing is repaired or interpreted here."""
+"""Staging of matches, rosters, players and teams: clean, typed rows with nothing repaired."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.payload import clean_text, with_payload_fields
-from wicketlake.models.dismissals import is_bowler_wicket, is_team_wicket
+from wicketlake.functions.reuse import Columns, built_once
+from wicketlake.models.documents import LINEAGE
 from wicketlake.models.team_names import standardize
 from wicketlake.operators.preference import newest_first, preferred_rows
 
-LINEAGE = ("source_file", "file_hash", "loaded_at")
-BALL_POSITION = ("match_id", "innings_number", "over_number", "ball_number")
-
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-_SCORING_FIELDS = """
-    non_striker: string,
-    runs: struct<batter: bigint, extras: bigint, total: bigint, non_boundary: boolean>,
-    extras: struct<wides: bigint, noballs: bigint, byes: bigint, legbyes: bigint, penalty: bigint>,
-    wickets: array<struct<player_out: string, kind: string>>
-"""
-_DISMISSAL_FIELDS = """
-    wickets: array<struct<player_out: string, kind: string, fielders: array<struct<name: string>>>>
-"""
 _PLAYER_SHAPE = (
     "struct<id: string, name: string, player_name: string, role: string, nationality: string>"
 )
@@ -30,8 +19,48 @@ _TEAM_SHAPE = "struct<id: string, name: string, team_name: string, short_name: s
 
 def matches(headers: DataFrame, team_renames: DataFrame) -> DataFrame:
     """One row per header. A document that is not a match keeps its row, filled with nulls."""
+    team_columns = ("team_1", "team_2", "toss_winner", "winner", "eliminator")
+    return standardize(headers.select(*_match_columns()), team_renames, *team_columns)
+
+
+def rosters(headers: DataFrame, team_renames: DataFrame) -> DataFrame:
+    """Who was picked for which team in each match."""
+    entries = _roster_entries(headers).select("match_id", "player_name", "team_name")
+    return standardize(entries, team_renames, "team_name").distinct()
+
+
+def players(raw_players: DataFrame, all_headers: DataFrame) -> DataFrame:
+    """One row per player name: from the player feed if it has the name, else from any roster."""
+    from_feed = with_payload_fields(raw_players, _PLAYER_SHAPE).select(*_feed_player_columns())
+    from_rosters = _roster_entries(all_headers).select(*_roster_player_columns())
+    candidates = from_feed.where("player_name IS NOT NULL").unionByName(
+        from_rosters, allowMissingColumns=True
+    )
+    rank = F.struct(
+        "is_from_roster", newest_first("loaded_at"), "player_id", "file_hash", "record_id"
+    )
+    return preferred_rows(candidates, ["player_name"], rank).drop("record_id", "is_from_roster")
+
+
+def teams(raw_teams: DataFrame, team_renames: DataFrame) -> DataFrame:
+    """The team feed, with one row for each team and file that lists it."""
+    spelled = with_payload_fields(raw_teams, _TEAM_SHAPE).select(*_team_columns())
+    return standardize(spelled, team_renames, "team_name").distinct()
+
+
+def _roster_entries(headers: DataFrame) -> DataFrame:
+    return (
+        headers.selectExpr("match_id", *LINEAGE, "explode(info.players) AS (team_name, names)")
+        .selectExpr("*", "explode(names) AS listed_name")
+        .withColumn("player_name", clean_text("listed_name"))
+        .where("player_name IS NOT NULL")
+    )
+
+
+@built_once
+def _match_columns() -> Columns:
     first_day = F.trim(F.get("info.dates", 0))
-    spelled = headers.select(
+    return (
         "match_id",
         "source_revision",
         clean_text("info.season").alias("season"),
@@ -50,78 +79,14 @@ def matches(headers: DataFrame, team_renames: DataFrame) -> DataFrame:
         F.col("info.outcome.by.wickets").alias("win_by_wickets"),
         *LINEAGE,
     )
-    teams = ("team_1", "team_2", "toss_winner", "winner", "eliminator")
-    return standardize(spelled, team_renames, *teams)
-
-
-def deliveries(documents: DataFrame, team_renames: DataFrame) -> DataFrame:
-    """One row per ball. Wickets are counted inside their array, without a shuffle."""
-
-    def runs(path: str) -> Column:
-        return F.coalesce(f"ball.{path}", F.lit(0))
-
-    def wickets(is_credited) -> Column:
-        credited = F.array_size(F.filter("ball.wickets.kind", is_credited))
-        return F.coalesce(credited, F.lit(0)).cast("bigint")
-
-    spelled = _balls(documents, _SCORING_FIELDS).select(
-        "delivery_id",
-        *BALL_POSITION,
-        "batting_team",
-        "is_super_over",
-        "batter",
-        "bowler",
-        clean_text("ball.non_striker").alias("non_striker"),
-        runs("runs.batter").alias("batter_runs"),
-        runs("runs.extras").alias("extra_runs"),
-        runs("runs.total").alias("total_runs"),
-        runs("extras.wides").alias("wides"),
-        runs("extras.noballs").alias("no_balls"),
-        runs("extras.byes").alias("byes"),
-        runs("extras.legbyes").alias("leg_byes"),
-        runs("extras.penalty").alias("penalty_runs"),
-        F.coalesce("ball.runs.non_boundary", F.lit(False)).alias("is_non_boundary"),
-        wickets(is_team_wicket).alias("team_wickets"),
-        wickets(is_bowler_wicket).alias("bowler_wickets"),
-        clean_text(F.get("ball.wickets.player_out", 0)).alias("player_out"),
-        clean_text(F.get("ball.wickets.kind", 0)).alias("dismissal_kind"),
-        *LINEAGE,
-    )
-    return standardize(spelled, team_renames, "batting_team")
-
-
-def dismissals(documents: DataFrame) -> DataFrame:
-    """One row per wicket entry, also the second one on a ball, with its fielders."""
-    entries = _balls(documents, _DISMISSAL_FIELDS).select(
-        "*", F.posexplode("ball.wickets").alias("wicket_number", "wicket")
-    )
-    fielders = F.array_join(F.transform("wicket.fielders.name", clean_text), "; ")
-    return entries.select(
-        "delivery_id",
-        "match_id",
-        "wicket_number",
-        "is_super_over",
-        "bowler",
-        clean_text("wicket.player_out").alias("player_out"),
-        clean_text("wicket.kind").alias("dismissal_kind"),
-        clean_text(fielders).alias("fielders"),
-        is_team_wicket(F.col("wicket.kind")).alias("is_team_wicket"),
-        is_bowler_wicket(F.col("wicket.kind")).alias("is_bowler_wicket"),
-    )
-
-
-def rosters(headers: DataFrame, team_renames: DataFrame) -> DataFrame:
-    """Who was picked for which team in each match."""
-    entries = _roster_entries(headers).select("match_id", "player_name", "team_name")
-    return standardize(entries, team_renames, "team_name").distinct()
 
 
-def players(raw_players: DataFrame, all_headers: DataFrame) -> DataFrame:
-    """One row per player name: from the player feed if it has the name, else from any roster."""
+@built_once
+def _feed_player_columns() -> Columns:
     # Only a name that is absent or null falls back, not one that is blank or of the wrong type.
     has_name = F.isnotnull("name") | F.get_json_object("raw_payload", "$.name").isNotNull()
     name = F.when(has_name, F.col("name")).otherwise(F.col("player_name"))
-    from_feed = with_payload_fields(raw_players, _PLAYER_SHAPE).select(
+    return (
         clean_text(name).alias("player_name"),
         F.coalesce(clean_text("id"), "record_id").alias("player_id"),
         clean_text("role").alias("playing_role"),
@@ -130,71 +95,24 @@ def players(raw_players: DataFrame, all_headers: DataFrame) -> DataFrame:
         "record_id",
         F.lit(False).alias("is_from_roster"),
     )
-    from_rosters = _roster_entries(all_headers).select(
+
+
+@built_once
+def _roster_player_columns() -> Columns:
+    return (
         "player_name",
         F.md5("listed_name").alias("player_id"),
         *LINEAGE,
         F.col("match_id").alias("record_id"),
         F.lit(True).alias("is_from_roster"),
     )
-    candidates = from_feed.where(F.isnotnull("player_name")).unionByName(
-        from_rosters, allowMissingColumns=True
-    )
-    rank = F.struct(
-        "is_from_roster", newest_first("loaded_at"), "player_id", "file_hash", "record_id"
-    )
-    return preferred_rows(candidates, ["player_name"], rank).drop("record_id", "is_from_roster")
 
 
-def teams(raw_teams: DataFrame, team_renames: DataFrame) -> DataFrame:
-    """The team feed, with one row for each team and file that lists it."""
-    spelled = with_payload_fields(raw_teams, _TEAM_SHAPE).select(
+@built_once
+def _team_columns() -> Columns:
+    return (
         F.coalesce(clean_text("id"), "record_id").alias("team_id"),
         F.coalesce("name", "team_name", "record_id").alias("team_name"),
         clean_text("short_name").alias("short_name"),
         *LINEAGE,
     )
-    return standardize(spelled, team_renames, "team_name").distinct()
-
-
-def _balls(documents: DataFrame, ball_fields: str) -> DataFrame:
-    """Flatten innings, overs and deliveries. ``ball`` holds the further ``ball_fields``."""
-    shape = f"""struct<innings: array<struct<
-        team: string,
-        super_over: boolean,
-        overs: array<struct<
-            over: bigint,
-            deliveries: array<struct<batter: string, bowler: string, {ball_fields}>>
-        >>
-    >>>"""
-    return (
-        with_payload_fields(documents, shape)
-        .select("*", F.posexplode("innings").alias("innings_number", "turn"))
-        .select("*", F.inline("turn.overs"))
-        .select(
-            "match_id",
-            *LINEAGE,
-            "innings_number",
-            F.col("turn.team").alias("batting_team"),
-            F.coalesce("turn.super_over", F.lit(False)).alias("is_super_over"),
-            F.col("over").try_cast("int").alias("over_number"),
-            "deliveries",
-        )
-        .select("*", F.posexplode("deliveries").alias("ball_number", "ball"))
-        .select(
-            "*",
-            F.concat_ws("-", *BALL_POSITION).alias("delivery_id"),
-            clean_text("ball.batter").alias("batter"),
-            clean_text("ball.bowler").alias("bowler"),
-        )
-        .dropna(subset=["batter", "bowler", "over_number"])
-    )
-
-
-def _roster_entries(headers: DataFrame) -> DataFrame:
-    return (
-        headers.select("match_id", *LINEAGE, F.explode("info.players").alias("team_name", "names"))
-        .withColumn("listed_name", F.explode("names"))
-        .withColumn("player_name", clean_text("listed_name"))
-        .where(F.isnotnull("player_name"))
-    )

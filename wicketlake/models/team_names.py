@@ -1,47 +1,81 @@
 """One standard name for every spelling of a team."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wicketlake.functions.payload import with_payload_fields
-from wicketlake.models.documents import INFO_SHAPE
+
+MAX_INLINED_RENAMES = 100
+
+_SPELLING_SHAPE = """struct<
+    info: struct<
+        teams: array<string>,
+        toss: struct<winner: string>,
+        outcome: struct<winner: string, eliminator: string>,
+        players: map<string, array<string>>
+    >,
+    innings: array<struct<team: string>>
+>"""
 
 
 def standardize(rows: DataFrame, team_renames: DataFrame, *columns: str) -> DataFrame:
     """Replace the spellings in ``columns``: a former name by the new one, others by title case.
 
-    The renames are joined, not hinted, so Spark broadcasts them only while they are small. Being
-    provably unique, they are not even read by queries that never use the column.
+    A short list of renames becomes part of the expression. A longer one is joined.
     """
-    renames = team_renames.dropDuplicates(["old_name"])
-    joined, standard = rows, {}
+    renames = _first_renames(team_renames)
+    if len(renames) <= MAX_INLINED_RENAMES:
+        return rows.withColumns({column: _inlined(column, renames) for column in columns})
     for column in columns:
-        spelling = F.trim(column)
-        is_former_name = F.upper(spelling) == F.col(f"{column}_rename.old_name")
-        joined = joined.join(renames.alias(f"{column}_rename"), is_former_name, "left")
-        standard[column] = F.coalesce(f"{column}_rename.new_name", F.initcap(spelling))
-    return joined.select(
-        *(standard[name].alias(name) if name in standard else name for name in rows.columns)
-    )
+        rows = (
+            rows.join(team_renames, _lookup_form(column) == F.col("old_name"), "left")
+            .withColumn(column, _standard_name(column, F.col("new_name")))
+            .drop("old_name", "new_name")
+        )
+    return rows
 
 
 def spellings(raw_matches: DataFrame, team_renames: DataFrame) -> DataFrame:
     """Each spelling of a team in any loaded copy, with its standard name."""
-    shape = f"struct<info: {INFO_SHAPE}, innings: array<struct<team: string>>>"
     places = F.array(
         "info.teams",
         F.array("info.toss.winner", "info.outcome.winner", "info.outcome.eliminator"),
         F.map_keys("info.players"),
         "innings.team",
     )
-    found = (
-        with_payload_fields(raw_matches, shape)
+    return (
+        with_payload_fields(raw_matches, _SPELLING_SHAPE)
         .select(F.explode(F.flatten(F.array_compact(places))).alias("spelling"))
         .dropna()
         .distinct()
+        .join(team_renames, _lookup_form("spelling") == F.col("old_name"), "left")
+        .select(
+            "spelling",
+            _standard_name("spelling", F.col("new_name")).alias("team_name"),
+            F.isnotnull("old_name").alias("is_renamed"),
+        )
     )
-    named = standardize(found.withColumn("team_name", F.col("spelling")), team_renames, "team_name")
-    former_names = team_renames.select("old_name").distinct()
-    return named.join(
-        former_names, F.upper(F.trim("spelling")) == F.col("old_name"), "left"
-    ).select("spelling", "team_name", F.isnotnull("old_name").alias("is_renamed"))
+
+
+def _lookup_form(column: str) -> Column:
+    return F.upper(F.trim(column))
+
+
+def _standard_name(column: str, new_name: Column) -> Column:
+    return F.coalesce(new_name, F.initcap(F.trim(column)))
+
+
+@lru_cache(maxsize=8)
+def _first_renames(team_renames: DataFrame) -> tuple[Row, ...]:
+    """One row more than can be inlined, which is enough to tell whether the list is short."""
+    return tuple(team_renames.take(MAX_INLINED_RENAMES + 1))
+
+
+@lru_cache(maxsize=64)
+def _inlined(column: str, renames: tuple[Row, ...]) -> Column:
+    names = chain.from_iterable((rename.old_name, rename.new_name) for rename in renames)
+    new_names = F.create_map(*map(F.lit, names)).cast("map<string,string>")
+    return _standard_name(column, new_names[_lookup_form(column)])

@@ -27,7 +27,16 @@ class RunLog:
 
     @contextmanager
     def exclusive_run(self, time_limit: timedelta) -> Iterator[dict]:
-        """Hold the lock for a ``with`` block, and record the outcome that the block fills in.
+        """Hold the lock for a ``with`` block, and record the outcome that the block fills in."""
+        number = self.start(time_limit)
+        outcome = {"status": "crashed"}
+        try:
+            yield outcome
+        finally:
+            self._end(number, outcome)
+
+    def start(self, time_limit: timedelta) -> int:
+        """Take the lock and return the number of the new run.
 
         A process that is killed cannot record its end. Its lock lapses after ``time_limit``, or
         when ``abandon`` is called.
@@ -42,12 +51,7 @@ class RunLog:
             self._folder.create(_name(last + 1, _STARTED), claim)
         except FileExistsError as error:
             raise RefreshInProgressError(f"Run {last + 1} has just started") from error
-
-        outcome = {"status": "crashed"}
-        try:
-            yield outcome
-        finally:
-            self._end(last + 1, outcome)
+        return last + 1
 
     def abandon(self) -> None:
         """Release the lock of a run whose process is known to be dead."""

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wicketlake.models.balls import BALL_POSITION
 from wicketlake.models.intermediate import legal_balls, regular_balls
 from wicketlake.models.registry import Models
-from wicketlake.models.staging import BALL_POSITION
 from wicketlake.operators.combine import stacked
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicketlake.functions.ratios import BALLS_PER_OVER
+from wicketlake.models.balls import BALL_POSITION
 from wicketlake.models.intermediate import legal_balls
 from wicketlake.models.registry import Models
-from wicketlake.models.staging import BALL_POSITION
 from wicketlake.operators.ranking import leader, ranked
 from wicketlake.reports.slicers import (
     ALL,

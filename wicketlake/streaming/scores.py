@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.models import feed
-from wicketlake.models.dismissals import is_team_wicket
-from wicketlake.models.staging import BALL_POSITION
+from wicketlake.models.balls import BALL_POSITION, is_team_wicket
 from wicketlake.storage.keyed_tables import Keyed, KeyedTables
 from wicketlake.storage.scratch import working_copy
 from wicketlake.streaming.runner import drain
