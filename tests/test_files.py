@@ -105,7 +105,7 @@ def test_publishing_twice_leaves_exactly_the_published_bytes_and_one_manifest(sp
         )
 
     publish.publish(files("id\n0\n"), str(tmp_path))
-    publish.publish(files("﻿id\r\n1\r\n"), str(tmp_path))
+    publish.publish(files("\ufeffid\r\n1\r\n"), str(tmp_path))
 
     stored = {
         str(path.relative_to(tmp_path)): path.read_bytes().decode()
@@ -113,7 +113,7 @@ def test_publishing_twice_leaves_exactly_the_published_bytes_and_one_manifest(sp
         if path.is_file() and publish.MANIFEST not in path.parts
     }
     assert stored == {
-        "7/1/teams.csv": "﻿id\r\n1\r\n",
+        "7/1/teams.csv": "\ufeffid\r\n1\r\n",
         "7/2/teams.csv": "id\n2\n",
         "8/3/.._.._players.json": "[]",
     }

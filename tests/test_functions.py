@@ -59,7 +59,7 @@ def read(spark, payloads):
     ]
 
 
-@pytest.mark.parametrize(("position", "field"), enumerate(["text", "number", "flag"]))
+@pytest.mark.parametrize(("position", "field"), [(0, "text"), (1, "number"), (2, "flag")])
 def test_each_kind_of_value_reads_as_its_rule_says(spark, position, field):
     found = read(spark, [f'{{"items": [{{"{field}": {value}}}]}}' for value, *_ in READINGS])
 

@@ -63,7 +63,7 @@ def test_strengths_converge_for_unbeaten_teams_lopsided_pairs_and_separate_divis
         "team string, opponent string, wins bigint, losses bigint",
     )
 
-    found = dict(strengths(pairs, prior_games=5, tolerance=0.001).collect())
+    found = dict(strengths(pairs, prior_games=5, tolerance=0.001, max_passes=40).collect())
 
     exact = exact_strengths(wins)
     assert found.keys() == exact.keys()

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 DECIMAL_NUMERAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 # How an array, object, flag or fraction looks after from_json has put it in a string field.
-_PRINTED_JSON = r"^(?:[\[{]|true\z|false\z|-?[0-9]+[.eE])"
+_PRINTED_JSON = r"^(?:[\[{]|(?:true|false|-?[0-9]+[.eE][-+0-9eE]+)\z)"
 
 # Variant types that count as text. Integers beyond 64 bits are held as wide decimals.
 _TEXT_TYPES = r"^(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z"
@@ -53,17 +53,24 @@ def whole_number(text: Column) -> Column:
     return F.when(_is_numeral(text), _rounded(text))
 
 
-def parse_strictly(json_text: Column, shape: str) -> Column:
+def parse_strictly(
+    json_text: Column, shape: str, refuse: Callable[[Column], Column] | None = None
+) -> Column:
     """Parse text that is exactly one JSON value of ``shape``; anything else is null.
 
-    Spark's parsers stop at the end of the first value and ignore what follows. Wrapping the text
-    in an envelope whose last field must be reached makes trailing content an error.
+    So is a value for which ``refuse`` is true. Spark's parsers stop at the end of the first value
+    and ignore what follows. Wrapping the text in an envelope whose last field must be reached
+    makes trailing content an error.
     """
-    envelope = F.concat(F.lit('{"value":'), json_text, F.lit(',"closed":true}'))
-    parsed = F.from_json(
-        envelope, f"value {shape}, closed boolean, rejected string", _STANDARD_JSON
-    )
-    return _once(parsed, lambda it: F.when(it["closed"] & it["rejected"].isNull(), it["value"]))
+
+    def is_accepted(envelope: Column) -> Column:
+        is_whole = envelope["closed"] & envelope["rejected"].isNull()
+        return is_whole & ~refuse(envelope["value"]).eqNullSafe(True) if refuse else is_whole
+
+    wrapped = F.concat(F.lit('{"value":'), json_text, F.lit(',"closed":true}'))
+    parsed = F.from_json(wrapped, f"value {shape}, closed boolean, rejected string", _STANDARD_JSON)
+    # As the element of an array, the parsed value can be tested and used without a second parse.
+    return F.get(F.filter(F.array(parsed), is_accepted), 0)["value"]
 
 
 def with_payload_fields(rows: DataFrame, shape: str, payload: str = "raw_payload") -> DataFrame:
@@ -82,12 +89,9 @@ def _read(payload: str, shape: str) -> Column:
     Casting variant values costs several times the parse itself, so regular payloads skip it.
     """
     data_type = DataType.fromDDL(shape)
-    regular = _once(
-        parse_strictly(F.col(payload), shape),
-        lambda it: F.when(_holds_printed_json(it, data_type), None).otherwise(it),
-    )
+    regular = parse_strictly(F.col(payload), shape, lambda it: _holds_printed_json(it, data_type))
     loose = parse_strictly(F.col(payload), "variant").try_cast(_with_variant_leaves(data_type))
-    return F.coalesce(regular, _once(loose, lambda it: _conform(it, data_type)))
+    return F.coalesce(regular, F.transform(F.array(loose), lambda it: _conform(it, data_type))[0])
 
 
 def _holds_printed_json(value: Column, data_type: DataType) -> Column:
@@ -144,8 +148,3 @@ def _is_numeral(text: Column) -> Column:
 
 def _rounded(numeral: Column) -> Column:
     return numeral.try_cast("decimal(38,0)").try_cast("bigint")
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` one time per row, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]

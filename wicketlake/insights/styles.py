@@ -33,7 +33,8 @@ def playing_styles(
         .where(F.col("matches") >= min_matches),
         "player-means",
     )
-    if players.isEmpty():
+    clusters = players.select(*_MEANS).distinct().limit(styles).count()
+    if clusters < 2:
         return players.withColumn("style", F.lit(0))
 
     vectors = players.withColumn("means", array_to_vector(F.array(*_MEANS)))
@@ -41,7 +42,8 @@ def playing_styles(
     points = scaler.fit(vectors).transform(vectors)
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=styles, predictionCol="style", maxIter=100, tol=0.01, seed=seed).fit(points)
+        k_means = KMeans(k=clusters, predictionCol="style", maxIter=100, tol=0.01, seed=seed)
+        return k_means.fit(points)
 
     with JobPool(players.sparkSession, starts) as pool:
         best = min(pool.map(cluster, range(starts)), key=lambda model: model.summary.trainingCost)

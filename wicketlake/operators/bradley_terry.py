@@ -1,35 +1,37 @@
 """Bradley-Terry strengths, with the results and the strengths both staying distributed.
 
-Each pass joins the strengths to the pairs that met, and moves each team's log strength by the log
-of its surprising wins over its surprising losses (Newman, "Efficient computation of rankings from
-pairwise comparisons", 2023). Alone that converges slowly when divisions rarely meet. So the next
-trial is the mix of the last few proposals whose steps cancel best (Anderson, "Iterative procedures
-for nonlinear integral equations", 1965), for which only a few sums leave the executors.
+The likelihood is maximized by L-BFGS in the vector-free form of Chen et al., "Large-scale L-BFGS
+using MapReduce" (2014). Each team's row carries its own entries of the remembered vectors. Choosing
+a direction takes only their inner products, so a few hundred sums are all that is collected.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wicketlake.functions.reuse import Columns, built_once
 from wicketlake.storage.scratch import materialize
 
-_REMEMBERED_PASSES = 12
+_REMEMBERED_MOVES = 10
 
 
 @dataclass(frozen=True)
-class _Pass:
+class _Fit:
     teams: DataFrame
-    """``team``, and for the remembered passes, newest first, its ``trials`` and their ``steps``."""
-    step_products: np.ndarray
-    """The inner products of the remembered passes' steps."""
+    """``log_strength`` and ``gradient`` per team, with their last ``moves`` and ``changes``."""
     log_likelihood: float
     error_bound: float
+    """The largest possible error of a log strength, times the number of prior games."""
+    products: list[float]
+    """The inner products of the vectors in ``basis``: scaled moves, changes and gradient."""
 
 
 def strengths(
-    pairs: DataFrame, prior_games: float, tolerance: float, max_passes: int = 1000
+    pairs: DataFrame, prior_games: float, tolerance: float, max_passes: int = 500
 ) -> DataFrame:
     """``team`` and ``strength``, with a relative error below ``tolerance``.
 
@@ -37,85 +39,112 @@ def strengths(
     also gets ``prior_games`` wins and as many losses against a side of strength 1, which fixes the
     scale and keeps unbeaten teams finite.
     """
-    nothing = F.array().cast("array<double>")
-    start = pairs.select("team").distinct().withColumns({"trials": nothing, "steps": nothing})
-    best = _evaluate(pairs, start, F.lit(0.0), np.empty((0, 0)), prior_games)
+    start = (
+        pairs.select("team")
+        .distinct()
+        .withColumns(dict.fromkeys(["log_strength", "gradient", "move"], F.lit(0.0)))
+        .withColumns(dict.fromkeys(["moves", "changes"], F.array().cast("array<double>")))
+    )
+    best, step = _try_move(pairs, start, prior_games), 1.0
     for _ in range(max_passes):
-        if best.error_bound < tolerance:
-            return best.teams.select("team", F.exp(F.col("trials")[0]).alias("strength"))
-        mixed = _evaluate(pairs, best.teams, _mix(best), best.step_products, prior_games)
+        if best.error_bound / prior_games < tolerance:
+            return best.teams.select("team", F.exp("log_strength").alias("strength"))
+        weights = ", ".join(f"{weight:.17e}" for weight in step * _direction(best.products))
+        terms = f"zip_with(basis, array({weights}), (vector, weight) -> vector * weight)"
+        move = f"aggregate({terms}, 0D, (total, term) -> total + term) / scale AS move"
+        tried = _try_move(pairs, best.teams.selectExpr("*", move), prior_games)
         rounding = 1e-12 * abs(best.log_likelihood)
-        if mixed.log_likelihood >= best.log_likelihood - rounding:
-            best = mixed
+        if tried.log_likelihood >= best.log_likelihood - rounding:
+            best, step = tried, 1.0
         else:
-            # The mix overshot. Forget the history and take half a plain step, which always gains.
-            cautious = F.col("trials")[0] + F.col("steps")[0] / 2
-            best = _evaluate(pairs, best.teams, cautious, np.empty((0, 0)), prior_games)
+            step /= 2
     raise RuntimeError(f"Strengths were not within {tolerance} after {max_passes} passes")
 
 
-def _mix(last: _Pass) -> Column:
-    """The proposals, weighted to sum to 1 in the way that makes their combined step shortest."""
-    scale = 1 / np.sqrt(np.diag(last.step_products))
-    correlations = last.step_products * np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
-    weights = scale * np.linalg.solve(correlations, scale)
-    proposals = F.zip_with("trials", "steps", lambda trial, step: trial + step)
-    terms = F.zip_with(proposals, F.lit(weights / weights.sum()), lambda value, by: value * by)
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-
-
-def _evaluate(
-    pairs: DataFrame, teams: DataFrame, trial: Column, products: np.ndarray, prior_games: float
-) -> _Pass:
-    """Score ``trial`` log strengths and work out each team's step, in one Spark job."""
-    tried = teams.withColumn("trial", trial)
-    own = tried.select("team", "trial")
-    others = tried.select(F.col("team").alias("opponent"), F.col("trial").alias("other"))
-    played = pairs.join(own, "team").join(others, "opponent").drop("opponent")
-    prior = own.withColumns(
-        {"other": F.lit(0.0), "wins": F.lit(prior_games), "losses": F.lit(prior_games)}
-    )
-    lead = F.col("trial") - F.col("other")
-    surprises = (
-        played.unionByName(prior)
-        .groupBy("team")
-        .agg(
-            F.sum(F.col("wins") * _win_chance(-lead)).alias("upsets_won"),
-            F.sum(F.col("losses") * _win_chance(lead)).alias("upsets_lost"),
-            F.sum(F.col("wins") * F.log(_win_chance(lead))).alias("log_likelihood"),
-            F.sum(F.col("wins") + F.col("losses")).alias("games"),
-        )
+def _direction(flat_products: list[float]) -> np.ndarray:
+    """The two-loop recursion, on the weights of the basis vectors instead of on the vectors."""
+    size = round(len(flat_products) ** 0.5)
+    products = np.reshape(flat_products, (size, size))
+    remembered = [(move, move + size // 2) for move in range(size // 2)]
+    usable = [pair for pair in remembered if products[pair] > 0]
+
+    weights, shares = np.eye(size)[-1], {}
+    for move, change in usable:
+        shares[move] = products[move] @ weights / products[move, change]
+        weights[change] -= shares[move]
+    for move, change in usable[:1]:
+        weights *= products[move, change] / products[change, change]
+    for move, change in reversed(usable):
+        weights[move] += shares[move] - products[change] @ weights / products[move, change]
+    return weights
+
+
+def _try_move(pairs: DataFrame, teams: DataFrame, prior_games: float) -> _Fit:
+    """Add each team's ``move`` to its log strength and measure the fit there, in one pass."""
+    own = teams.selectExpr("team", "log_strength + move AS own")
+    others = own.toDF("opponent", "other")
+    played = pairs.join(others, "opponent").join(own, "team")
+    prior = (f"double({prior_games}) AS wins", f"double({prior_games}) AS losses")
+    games = played.selectExpr("team", "own - other AS lead", "wins", "losses", "false AS is_prior")
+    games = games.union(own.selectExpr("team", "own AS lead", *prior, "true AS is_prior"))
+    sums = games.groupBy("team").agg(*_team_sums())
+    moved = teams.drop("log_likelihood").join(sums, "team").select(*_new_state())
+    totals = Observation()
+    kept = materialize(moved.select("*", *_basis()).observe(totals, *_totals()), "strengths")
+    return _Fit(kept, **totals.get)
+
+
+@built_once
+def _team_sums() -> Columns:
+    win, loss = _win_chance(F.col("lead")), _win_chance(-F.col("lead"))
+    wins, losses = F.col("wins"), F.col("losses")
+    # A real loss is counted as the opponent's win, but the side of the prior games has no row.
+    uncounted_losses = F.when(F.col("is_prior"), losses).otherwise(0)
+    return (
+        F.sum(wins * F.log(win) + uncounted_losses * F.log(loss)).alias("log_likelihood"),
+        F.sum(wins * loss - losses * win).alias("surplus_wins"),
+        F.sum((wins + losses) * win * loss).alias("curvature"),
     )
 
-    remembered = min(len(products) + 1, _REMEMBERED_PASSES)
-    step = F.log(F.col("upsets_won") / F.col("upsets_lost"))
-    scored = tried.join(surprises, "team").withColumns(
-        {
-            "trials": F.slice(F.array_prepend("trials", F.col("trial")), 1, remembered),
-            "steps": F.slice(F.array_prepend("steps", step), 1, remembered),
-        }
+
+@built_once
+def _new_state() -> Columns:
+    def remembering(history: str, latest: Column) -> Column:
+        return F.slice(F.array_prepend(history, latest), 1, _REMEMBERED_MOVES).alias(history)
+
+    return (
+        "team",
+        "log_likelihood",
+        (F.col("log_strength") + F.col("move")).alias("log_strength"),
+        F.col("surplus_wins").alias("gradient"),
+        F.sqrt("curvature").alias("scale"),
+        remembering("moves", F.col("move")),
+        remembering("changes", F.col("gradient") - F.col("surplus_wins")),
     )
-    # Real opponents only add to the imbalance of the team that is furthest off, so its error is at
-    # most its imbalance over the slope that the prior games alone provide.
-    prior_slope = 2 * prior_games * _win_chance(F.col("trial")) * _win_chance(-F.col("trial"))
-    error = F.abs(F.col("upsets_won") - F.col("upsets_lost")) / prior_slope
-    weighted_step = F.col("games") * F.col("steps")[0]
-    sums = Observation()
-    observed = scored.observe(
-        sums,
+
+
+@built_once
+def _basis() -> Columns:
+    """Scaling by curvature puts teams with a few matches and with millions on an equal footing."""
+    moves = F.transform("moves", lambda move: move * F.col("scale"))
+    slopes = F.array_append("changes", F.col("gradient"))
+    return (F.concat(moves, F.transform(slopes, lambda it: it / F.col("scale"))).alias("basis"),)
+
+
+@built_once
+def _totals() -> Columns:
+    # Real opponents only add to the gradient of the team that is furthest off, so its error is at
+    # most that gradient over the slope that the prior games alone provide.
+    strength = F.col("log_strength")
+    slope_per_game = 2 * _win_chance(strength) * _win_chance(-strength)
+    outer = F.flatten(F.transform("basis", lambda a: F.transform("basis", lambda b: a * b)))
+    return (
         F.sum("log_likelihood").alias("log_likelihood"),
-        F.max(error).alias("error_bound"),
-        *(F.sum(weighted_step * F.col("steps")[age]).alias(f"{age}") for age in range(remembered)),
+        F.max(F.abs("gradient") / slope_per_game).alias("error_bound"),
+        vector_to_array(Summarizer.sum(array_to_vector(outer))).alias("products"),
     )
-    kept = materialize(observed.select("team", "trials", "steps"), "strengths")
-
-    found = sums.get
-    extended = np.empty((remembered, remembered))
-    extended[1:, 1:] = products[: remembered - 1, : remembered - 1]
-    extended[0, :] = extended[:, 0] = [found[f"{age}"] for age in range(remembered)]
-    return _Pass(kept, extended, found["log_likelihood"], found["error_bound"])
 
 
 def _win_chance(lead: Column) -> Column:
-    """The logistic function, kept above 0 so that a wild trial is rejected instead of failing."""
+    """The logistic function, kept above 0 so that a wild move is rejected instead of failing."""
     return 1 / (1 + F.exp(F.least(-lead, F.lit(300.0))))

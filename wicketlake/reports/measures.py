@@ -95,6 +95,7 @@ def in_context(
     }
     return (
         side_by_side(parts, by)
+        .dropna(subset="total_matches")
         .fillna(0, ["team_matches", "teams_in_view", "players_in_view"])
         .withColumns(derived | player_rates() | context.dimension_counts())
         .withColumnRenamed("wickets", "wickets_taken")
@@ -125,6 +126,9 @@ class _Context:
         self.picks = rosters.join(units, self.grain)
         self.sides = sides.join(rosters, side) if per_player else sides
         self.members = self.picks if per_player else units
+        # A ball names its batting team itself. Only opponents and players need the match's sides.
+        needs_sides = per_player or slicers.opponent is not None or "opponent" in by
+        self.ball_context = (self.members, self.grain) if needs_sides else (matches, ["match_id"])
 
     @cached_property
     def performances(self) -> DataFrame:
@@ -154,12 +158,14 @@ class _Context:
         totals = (
             balls_in_view(self.models, self.slicers)
             .withColumnRenamed("batting_team", "team_name")
+            .where(all_equal(team_name=self.slicers.team))
             .groupBy(self.grain)
             .agg(*ball_totals())
         )
         sums = (F.sum(name).alias(name) for name in totals.columns if name not in self.grain)
-        units = self._distinct(self.members, *self.grain)
-        return units.join(totals, self.grain).groupBy(self.by).agg(*sums)
+        rows, keys = self.ball_context
+        fields = [field for field in self.by if field not in self.grain]
+        return totals.join(rows.select(*keys, *fields).distinct(), keys).groupBy(self.by).agg(*sums)
 
     def player_measures(self) -> DataFrame:
         return self.performances.groupBy(self.by).agg(

@@ -1,24 +1,30 @@
-"""A Spark session with settings that suit large, highly compressed JSON payloads.
-
-The library gives the same results in any session; these settings only affect speed and memory.
-"""
+"""Spark settings that suit large, highly compressed JSON payloads."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    # Match documents are about 30 KB each and shrink fifteenfold in Parquet, so a task should read
-    # fewer bytes, and a batch hold fewer rows, than Spark assumes.
+PAYLOAD_DEFAULTS = {
+    # Match documents are about 30 KB each and shrink fifteenfold when compressed, so a task should
+    # take fewer stored bytes, and a batch hold fewer rows, than Spark assumes.
     "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # An object that repeats a key is valid JSON. The last value wins, as it does in from_json.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+_AT_START = {
+    "spark.app.name": "wicketlake",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The models share most of their generated code, which need not be compiled again for each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -26,5 +32,13 @@ def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("wicketlake").config(map=SETTINGS | dict(overrides or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.config(map={**_AT_START, **(overrides or {})})
+    return with_payload_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_payload_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in those of ``PAYLOAD_DEFAULTS`` that neither the cluster nor the caller has set."""
+    for name, value in PAYLOAD_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wicketlake.session import with_payload_defaults
+
 DATASETS = ("matches", "deliveries", "players", "teams")
 RAW_TABLES = {dataset: f"raw_{dataset}" for dataset in DATASETS}
 LEDGER = "ingestion_metadata"
@@ -39,7 +41,8 @@ def earlier_loads(data_dir: str) -> dict[str, str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    reader = with_payload_defaults(spark).read.schema(SCHEMAS[table])
+    return reader.parquet(table_path(data_dir, table))
 
 
 def stream_table(
@@ -48,5 +51,5 @@ def stream_table(
     """The table as a stream of its Parquet files."""
     # The stream source takes a plain path for a directory; a pattern also matches a single file.
     pattern = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = with_payload_defaults(spark).readStream.schema(SCHEMAS[table])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
