@@ -14,8 +14,9 @@ from wicketlake.operators.components import smallest_connected
 from wicketlake.operators.sequences import Fold, over_earlier_rows
 
 
-@pytest.mark.parametrize("blocks", [3, 40])
-def test_running_aggregates_carry_across_blocks(spark, configure, blocks):
+@pytest.mark.parametrize("blocks", [1, 3, 40])
+def test_running_aggregates_carry_across_blocks(spark, configure, monkeypatch, blocks):
+    monkeypatch.setattr("wicketlake.operators.sequences.MIN_HEAVY_ROWS", 0)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", str(blocks))
     draw = random.Random(1)

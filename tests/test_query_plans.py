@@ -28,7 +28,7 @@ def executed_plan(spark, sample_dir, configure, capsys):
         "team_standings_sliced",
         "player_leaderboard_for_team",
         "season_trends",
-        "season_cards",
+        "page_kpis",
         "player_measures",
         "dq_participation",
     ],
@@ -64,3 +64,15 @@ def test_top_lists_are_cut_before_they_are_shuffled(executed_plan):
 @pytest.mark.parametrize("name", ["ledger_reconciliation", "source_freshness"])
 def test_bookkeeping_never_reads_a_payload(executed_plan, name):
     assert "raw_payload" not in executed_plan(name)
+
+
+@pytest.mark.parametrize("name", ["season_cards", "executive_measures"])
+def test_jobs_that_add_up_balls_in_several_ways_read_them_already_parsed(executed_plan, name):
+    assert "raw_matches" not in executed_plan(name)
+
+
+@pytest.mark.parametrize("name", ["match_drill_through", "player_leaderboard_for_team"])
+def test_matches_are_selected_before_their_balls_are_parsed(executed_plan, name):
+    input_of_the_parse = re.search(r"from_json.*innings.*\n(.*)", executed_plan(name))[1]
+
+    assert "LeftSemi" in input_of_the_parse

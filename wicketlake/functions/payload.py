@@ -73,6 +73,11 @@ def parse_strictly(
     return F.get(F.filter(F.array(parsed), is_accepted), 0)["value"]
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text is one JSON value. Its syntax is checked, but no value is built."""
+    return parse_strictly(F.concat(F.lit('{"skipped":'), text, F.lit("}")), "struct<>").isNotNull()
+
+
 def with_payload_fields(rows: DataFrame, shape: str, payload: str = "raw_payload") -> DataFrame:
     """Add one column for each top-level field of the struct type ``shape``.
 

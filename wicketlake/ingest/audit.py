@@ -108,14 +108,17 @@ def _count_values(payload: str) -> Counter:
         for kind, count in kinds.items():
             counts[path, _JSON_TYPES[kind]] += count
         if list in kinds:
-            arrays = (value for value in values if isinstance(value, list))
-            pending.append((f"{path}[]", list(chain.from_iterable(arrays))))
+            pending.append((f"{path}[]", list(chain.from_iterable(_only(list, values, kinds)))))
         if dict in kinds:
-            pending.extend(_children(path, (value for value in values if isinstance(value, dict))))
+            pending.extend(_children(path, _only(dict, values, kinds)))
     return counts
 
 
-def _children(path: str, objects: Iterable[dict]) -> list[tuple[str, list]]:
+def _only(kind: type, values: list, kinds: Counter) -> list:
+    return values if len(kinds) == 1 else [value for value in values if type(value) is kind]
+
+
+def _children(path: str, objects: list[dict]) -> list[tuple[str, list]]:
     if path in NAME_KEYED_PATHS:
         return [(f"{path}.*", list(chain.from_iterable(map(dict.values, objects))))]
     by_key = defaultdict(list)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.payload import parse_strictly
@@ -86,30 +86,29 @@ def _inspect_csv(files: DataFrame) -> DataFrame:
 
 def _inspect_json(files: DataFrame) -> DataFrame:
     """The records are those under ``data`` if the document has that key."""
-
-    def as_list(value: Column) -> Column:
-        return F.coalesce(value.try_cast("array<variant>"), F.array(value))
-
-    data = F.when(~F.col("is_array"), F.try_variant_get(F.get("elements", 0), "$.data", "variant"))
-    records = F.when(F.isnull("data"), F.col("elements")).otherwise(as_list(F.col("data")))
+    text = json_files.decoded(F.col("content"))
+    holds_objects = (
+        parse_strictly(text, "struct<data: array<struct<>>>").isNotNull()
+        | parse_strictly(text, "struct<data: struct<>>").isNotNull()
+    )
+    data = F.when(holds_objects, F.get_json_object(text, "$.data"))
+    body = F.when(F.array_contains(F.json_object_keys(text), "data"), data).otherwise(text)
     flattened = (
-        json_files.elements(files)
-        .withColumn("data", data)
+        files.select("file_id", F.explode(F.array(body)).alias("body"))
+        .select("file_id", json_files.record_texts(F.col("body")).alias("records"))
         .select(
             "file_id",
-            F.isnotnull("elements").alias("is_json"),
-            F.explode_outer(records).alias("record"),
-        )
-        .hint("rebalance")
-        .select(
-            "file_id",
-            "is_json",
-            F.isnotnull("record").alias("is_record"),
-            F.arrow_udf(_flatten_all, _FLAT_RECORD)(F.to_json("record")).alias("flat"),
+            F.isnotnull("records").alias("is_json"),
+            F.posexplode_outer("records").alias("position", "record"),
         )
+        .hint("rebalance", "file_id", "position")
+        .withColumn("flat", F.arrow_udf(_flatten_all, _FLAT_RECORD)("record"))
+    )
+    is_record = F.isnotnull("position")
+    is_valid = F.when(is_record, F.isnotnull("flat.columns")).otherwise(F.col("is_json"))
+    return flattened.select(
+        "file_id", is_record.alias("is_record"), is_valid.alias("is_valid"), "flat.*"
     )
-    is_valid = F.when(F.col("is_record"), F.isnotnull("flat.columns")).otherwise(F.col("is_json"))
-    return flattened.select("file_id", "is_record", is_valid.alias("is_valid"), "flat.*")
 
 
 def _flatten_all(records: pa.Array) -> pa.Array:

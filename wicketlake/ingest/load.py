@@ -74,8 +74,7 @@ class RawStore:
     def _stage_records(self, files: DataFrame) -> dict[str, str]:
         """Decode the files once for all datasets. Returns the folder of each table that got rows."""
         location = self.tables.new_location("records")
-        needed = ("dataset", "file_name", "file_hash", "fetched_at", "file_format", "content", "uri")
-        records.read(files.select(*needed)).select(
+        records.read(files.drop("fetch_id", "source_url", "size")).select(
             "dataset",
             "record_id",
             F.col("file_name").alias("source_file"),

@@ -57,11 +57,15 @@ def publish_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_files(
-    spark: SparkSession, data_dir: str, required: RequiredColumns = REQUIRED_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    required: RequiredColumns = REQUIRED_COLUMNS,
+    raise_on_errors: bool = False,
 ) -> DataFrame:
     """What is wrong with each landed file, and whether its fetch may be loaded."""
     checked = validate.check_files(_downloads(spark, data_dir), required)
-    return validate.report(Warehouse.temporary(spark), checked).report
+    gate = validate.report(Warehouse.temporary(spark), checked)
+    return gate.require() if raise_on_errors else gate.report
 
 
 def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,13 @@ def is_bowler_wicket(kind: Column) -> Column:
 
 def deliveries(documents: DataFrame, team_renames: DataFrame) -> DataFrame:
     """One row per ball that has a batter, a bowler and an over number."""
-    spelled = _flattened(documents, _SCORING_FIELDS).select(*_delivery_columns())
-    return standardize(spelled, team_renames, "batting_team")
+    innings = standardize(_innings(documents, _SCORING_FIELDS), team_renames, "batting_team")
+    return _balls(innings).select(*_delivery_columns())
 
 
 def dismissals(documents: DataFrame) -> DataFrame:
     """One row per wicket entry, also the second one on a ball, with its fielders."""
-    entries = _flattened(documents, _DISMISSAL_FIELDS).selectExpr(
+    entries = _balls(_innings(documents, _DISMISSAL_FIELDS)).selectExpr(
         "*", "posexplode(ball.wickets) AS (wicket_number, wicket)"
     )
     fielders = F.array_join(F.transform("wicket.fielders.name", clean_text), "; ")
@@ -63,8 +63,8 @@ def dismissals(documents: DataFrame) -> DataFrame:
     )
 
 
-def _flattened(documents: DataFrame, ball_fields: str) -> DataFrame:
-    """Each ball with its place in the match. ``ball`` holds the further ``ball_fields``."""
+def _innings(documents: DataFrame, ball_fields: str) -> DataFrame:
+    """Each innings with its ``overs``, in which the balls hold the further ``ball_fields``."""
     shape = f"""struct<innings: array<struct<
         team: string,
         super_over: boolean,
@@ -73,10 +73,22 @@ def _flattened(documents: DataFrame, ball_fields: str) -> DataFrame:
             deliveries: array<struct<batter: string, bowler: string, {ball_fields}>>
         >>
     >>>"""
+    turns = with_payload_fields(documents, shape).selectExpr(
+        "*", "posexplode(innings) AS (innings_number, turn)"
+    )
+    return turns.selectExpr(
+        "match_id",
+        "innings_number",
+        "turn.team AS batting_team",
+        "turn.super_over IS TRUE AS is_super_over",
+        "turn.overs",
+        *LINEAGE,
+    )
+
+
+def _balls(innings: DataFrame) -> DataFrame:
     return (
-        with_payload_fields(documents, shape)
-        .selectExpr("match_id", *LINEAGE, "posexplode(innings) AS (innings_number, turn)")
-        .selectExpr("*", "inline(turn.overs)")
+        innings.selectExpr("*", "inline(overs)")
         .selectExpr("*", "posexplode(deliveries) AS (ball_number, ball)")
         .select(*_ball_columns())
         .where("batter IS NOT NULL AND bowler IS NOT NULL AND over_number IS NOT NULL")
@@ -90,8 +102,8 @@ def _ball_columns() -> Columns:
     return (
         F.concat_ws("-", *position).alias("delivery_id"),
         *position,
-        F.col("turn.team").alias("batting_team"),
-        F.coalesce("turn.super_over", F.lit(False)).alias("is_super_over"),
+        "batting_team",
+        "is_super_over",
         clean_text("ball.batter").alias("batter"),
         clean_text("ball.bowler").alias("bowler"),
         "ball",

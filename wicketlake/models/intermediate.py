@@ -11,6 +11,24 @@ from wicketlake.models.documents import LINEAGE
 BATTING_TOTALS = ("runs_scored", "balls_faced", "fours", "sixes")
 BOWLING_TOTALS = ("wickets", "runs_conceded", "balls_bowled")
 
+# The columns of a ball that the totals of matches, teams and players are computed from.
+SCORING_COLUMNS = (
+    "match_id",
+    "batting_team",
+    "is_super_over",
+    "batter",
+    "bowler",
+    "batter_runs",
+    "total_runs",
+    "is_four",
+    "is_six",
+    "is_wicket",
+    "bowler_wickets",
+    "bowler_runs_conceded",
+    "is_ball_faced",
+    "is_illegal_delivery",
+)
+
 
 def match_results(stg_matches: DataFrame) -> DataFrame:
     """Say how each match ended and who won it. Contradictions are kept for the tests to find."""

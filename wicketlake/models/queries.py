@@ -1,7 +1,7 @@
 """Each model as a job over a folder of input tables.
 
-A mart is also written, to a temporary warehouse, and returned from there. To replace the tables
-of a lasting warehouse, use ``wicketlake.plans.build``.
+A mart also replaces its table in the warehouse ``into``, by default a temporary one, and is
+returned from there. ``wicketlake.plans.build`` builds all models together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,61 +67,69 @@ def int_player_match_performance(spark: SparkSession, data_dir: str) -> DataFram
     return ball_models(spark, data_dir)["int_player_match_performance"]
 
 
-def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_match(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """The match dimension, with keys to season, venue and both teams."""
-    return _written(match_models(spark, data_dir), "dim_match")
+    return _written(match_models(spark, data_dir), "dim_match", into)
 
 
-def dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_player(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """The player dimension, from the player feed and all rosters."""
-    return _written(match_models(spark, data_dir), "dim_player")
+    return _written(match_models(spark, data_dir), "dim_player", into)
 
 
-def dim_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_season(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """The season dimension."""
-    return _written(match_models(spark, data_dir), "dim_season")
+    return _written(match_models(spark, data_dir), "dim_season", into)
 
 
-def dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_team(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """The team dimension, from the team feed and the teams that played."""
-    return _written(match_models(spark, data_dir), "dim_team")
+    return _written(match_models(spark, data_dir), "dim_team", into)
 
 
-def dim_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_venue(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """The venue dimension."""
-    return _written(match_models(spark, data_dir), "dim_venue")
+    return _written(match_models(spark, data_dir), "dim_venue", into)
 
 
-def fact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_matches(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """The match fact: outcome, toss and margins."""
-    return _written(match_models(spark, data_dir), "fact_matches")
+    return _written(match_models(spark, data_dir), "fact_matches", into)
 
 
-def fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_deliveries(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """The ball fact, super overs included."""
-    return _written(ball_models(spark, data_dir), "fact_deliveries")
+    return _written(ball_models(spark, data_dir), "fact_deliveries", into)
 
 
-def fact_player_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_player_performance(
+    spark: SparkSession, data_dir: str, into: Warehouse | None = None
+) -> DataFrame:
     """The performance fact: one row per player and match, super overs excluded."""
-    return _written(ball_models(spark, data_dir), "fact_player_performance")
+    return _written(ball_models(spark, data_dir), "fact_player_performance", into)
 
 
-def fact_season_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_season_results(
+    spark: SparkSession, data_dir: str, into: Warehouse | None = None
+) -> DataFrame:
     """The season fact, which names a champion only after a single, decided final."""
-    return _written(match_models(spark, data_dir), "fact_season_results")
+    return _written(match_models(spark, data_dir), "fact_season_results", into)
 
 
-def bridge_match_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_match_team(
+    spark: SparkSession, data_dir: str, into: Warehouse | None = None
+) -> DataFrame:
     """The participation bridge: each match once per side."""
-    return _written(match_models(spark, data_dir), "bridge_match_team")
+    return _written(match_models(spark, data_dir), "bridge_match_team", into)
 
 
-def bridge_player_match_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_player_match_team(
+    spark: SparkSession, data_dir: str, into: Warehouse | None = None
+) -> DataFrame:
     """The roster bridge: who represented which team in each match."""
-    return _written(match_models(spark, data_dir), "bridge_player_match_team")
+    return _written(match_models(spark, data_dir), "bridge_player_match_team", into)
 
 
-def _written(models: Models, mart: str) -> DataFrame:
+def _written(models: Models, mart: str, into: Warehouse | None) -> DataFrame:
     rows = models[mart]
-    return store(Warehouse.temporary(rows.sparkSession), mart, rows)
+    return store(into or Warehouse.temporary(rows.sparkSession), mart, rows)

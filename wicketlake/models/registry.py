@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +73,16 @@ MODELS = {
 
 MARTS = tuple(name for name, model in MODELS.items() if model.layer is Layer.ANALYTICS)
 
+# The models that come, match by match, from the balls in the current documents.
+_FROM_BALLS = (
+    "stg_deliveries",
+    "stg_dismissals",
+    "int_match_deliveries",
+    "int_player_match_performance",
+    "fact_deliveries",
+    "fact_player_performance",
+)
+
 
 def _in_scratch(name: str, rows: DataFrame) -> DataFrame:
     return materialize(rows, name)
@@ -88,15 +98,33 @@ class Models:
 
     def __init__(self, source: TableSource, built: Mapping[str, DataFrame] | None = None):
         self._source = source
-        self._frames = dict(built or {})
+        self._built = dict(built or {})
+        self._derived: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
+        if name in self._built:
+            return self._built[name]
+        if name not in self._derived:
             if model := MODELS.get(name):
-                self._frames[name] = model.derive(*(self[needed] for needed in model.inputs))
+                self._derived[name] = model.derive(*(self[needed] for needed in model.inputs))
             else:
-                self._frames[name] = self._source(name)
-        return self._frames[name]
+                self._derived[name] = self._source(name)
+        return self._derived[name]
+
+    def of_matches(self, name: str, matches: DataFrame) -> DataFrame:
+        """The rows of a model whose ``match_id`` is in ``matches``.
+
+        Balls that are yet to be flattened are selected by their documents, so that the balls of
+        other matches are never parsed.
+        """
+        if name in self._built or name not in _FROM_BALLS:
+            return self[name].join(matches, "match_id", "left_semi")
+        rows, *lookups = MODELS[name].inputs
+        return MODELS[name].derive(self.of_matches(rows, matches), *(self[it] for it in lookups))
+
+    def using(self, **built: DataFrame) -> "Models":
+        """These models with some given outright. Those derived from them follow."""
+        return Models(self._source, self._built | built)
 
     def keeping(
         self, *names: str, keep: Callable[[str, DataFrame], DataFrame] = _in_scratch
@@ -112,7 +140,7 @@ class Models:
             for job in prerequisites:
                 job.result()
             if name in names:
-                self._frames[name] = keep(name, self[name])
+                self._built[name] = keep(name, self[name])
 
         with JobPool(self["raw_matches"].sparkSession, len(MODELS)) as pool:
             for name, model in MODELS.items():
@@ -125,7 +153,7 @@ class Models:
 
 def match_models(spark: SparkSession, data_dir: str) -> Models:
     """The models over a folder of input tables. Match-level work shuffles only the headers."""
-    return Models(partial(read_table, spark, data_dir))
+    return Models(cache(partial(read_table, spark, data_dir)))
 
 
 def ball_models(spark: SparkSession, data_dir: str) -> Models:
@@ -134,10 +162,20 @@ def ball_models(spark: SparkSession, data_dir: str) -> Models:
     The current header and the current text of each match are chosen in one shuffle, which all
     branches of the query share, so the raw table is scanned once.
     """
-    source = partial(read_table, spark, data_dir)
-    current = documents.current(documents.match_copies(source("raw_matches")))
-    shared = {"current_documents": current, "current_headers": documents.headers(current)}
-    return Models(source, shared)
+    models = match_models(spark, data_dir)
+    current = documents.current(models["match_copies"])
+    return models.using(current_documents=current, current_headers=documents.headers(current))
+
+
+def scoring_models(spark: SparkSession, data_dir: str) -> Models:
+    """The same models, arranged for a query that adds up the balls in more than one way.
+
+    The payloads are parsed once, up front. Of the balls, only the columns for totals are kept.
+    """
+    models = match_models(spark, data_dir).keeping("stg_match_headers")
+    scored = models["int_match_deliveries"].select(*intermediate.SCORING_COLUMNS)
+    kept = materialize(scored, "scored-balls")
+    return models.using(int_match_deliveries=kept, fact_deliveries=kept)
 
 
 def store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

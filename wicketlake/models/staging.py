@@ -9,7 +9,7 @@ from wicketlake.models.documents import LINEAGE
 from wicketlake.models.team_names import standardize
 from wicketlake.operators.preference import newest_first, preferred_rows
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _PLAYER_SHAPE = (
     "struct<id: string, name: string, player_name: string, role: string, nationality: string>"

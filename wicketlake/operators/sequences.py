@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from wicketlake.storage.scratch import materialize
 
+# A key with fewer rows than this is not worth splitting, whatever its share.
+MIN_HEAVY_ROWS = 1000
+
 _BLOCK = "_block"
-_ENDS_BLOCK = "_ends_block"
+_CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
@@ -60,51 +63,59 @@ def over_earlier_rows(
 ) -> DataFrame:
     """Add a column per fold that summarizes the earlier rows with the same keys.
 
-    A window over the keys would send a key with a third of all rows to a single task. Here the
-    rows are cut into blocks of even size by range of keys and order, so a long sequence spans
-    many blocks. Windows run within blocks, and what earlier blocks contribute is worked out from
-    one row per key and block. Keys must not be null, and ``order`` must have no ties.
+    Keys must not be null, and ``order`` must have no ties. This is a plain window unless some key
+    has more rows than one task's share.
+    """
+    rows = materialize(rows, "sequences")
+    if _has_heavy_key(rows, keys):
+        return _in_blocks(rows, keys, order, folds)
+    return rows.withColumns(_earlier_rows(folds, Window.partitionBy(*keys).orderBy(*order)))
+
+
+def _has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return total is not None and largest > max(total / tasks, MIN_HEAVY_ROWS)
+
+
+def _in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
+) -> DataFrame:
+    """Cut the rows into even blocks by range, so that a long sequence spans many of them.
+
+    Windows run within blocks. What earlier blocks contribute is worked out from one row per key
+    and block, and joined to the one key in each block that began before it.
     """
-    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
     # Range boundaries come from a sample, so the block numbers are stored before they are used.
-    blocks = materialize(
-        materialize(rows, "sequence")
-        .repartitionByRange(*keys, *order)
-        .withColumn(_BLOCK, F.spark_partition_id()),
-        "blocks",
-    )
-    local = blocks.select(
-        "*",
-        *(fold.of_earlier(fold.of_row, in_block).alias(name) for name, fold in folds.items()),
-        F.lead(_BLOCK).over(in_block).isNull().alias(_ENDS_BLOCK),
-    )
+    numbered = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
+    local = materialize(numbered, "blocks").withColumns(_earlier_rows(folds, in_block))
 
     across_blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
+    earlier_blocks = (
+        fold.of_earlier(fold.append(F.col(name), fold.of_row), across_blocks).alias(name)
+        for name, fold in folds.items()
+    )
+    continues = F.lag(_BLOCK).over(across_blocks).isNotNull()
     carried = (
-        local.where(_ENDS_BLOCK)
-        .withColumns({name: fold.append(F.col(name), fold.of_row) for name, fold in folds.items()})
-        .select(
-            *keys,
-            _BLOCK,
-            F.struct(
-                *(
-                    fold.of_earlier(F.col(name), across_blocks).alias(name)
-                    for name, fold in folds.items()
-                )
-            ).alias("_carried"),
-            F.lag(_BLOCK).over(across_blocks).alias("_previous_block"),
-        )
-        .where(F.isnotnull("_previous_block"))
+        local.withColumn("_ends_block", F.lead(_BLOCK).over(in_block).isNull())
+        .where("_ends_block")
+        .select(_BLOCK, *keys, F.when(continues, F.struct(*earlier_blocks)).alias(_CARRIED))
+        .where(F.isnotnull(_CARRIED))
     )
 
-    def complete(name: str, fold: Fold) -> Column:
-        continued = fold.append(F.col("_carried")[name], F.col(name))
-        return F.when(F.isnotnull("_carried"), continued).otherwise(F.col(name)).alias(name)
+    def completed(name: str, fold: Fold) -> Column:
+        continued = fold.append(F.col(_CARRIED)[name], F.col(name))
+        return F.when(F.isnotnull(_CARRIED), continued).otherwise(F.col(name)).alias(name)
 
     return local.join(carried, [_BLOCK, *keys], "left").select(
-        *rows.columns, *(complete(name, fold) for name, fold in folds.items())
+        *rows.columns, *(completed(name, fold) for name, fold in folds.items())
     )
 
 
+def _earlier_rows(folds: dict[str, Fold], order: WindowSpec) -> dict[str, Column]:
+    return {name: fold.of_earlier(fold.of_row, order) for name, fold in folds.items()}
+
+
 def _all_earlier(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)

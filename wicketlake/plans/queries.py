@@ -1,6 +1,7 @@
-"""The build, the merge and the refresh as trial runs over a folder of input tables.
+"""The build, the refresh and the merge as jobs over a folder of input tables.
 
-Each writes to a temporary warehouse and returns figures read back from it.
+Each returns figures read back from the tables it wrote. Unless a warehouse is given as ``into``,
+those tables are temporary.
 """
 
 from datetime import UTC, datetime
@@ -21,15 +22,20 @@ from wicketlake.storage.warehouse import Warehouse
 LAST_FULL_BUILD = datetime(2025, 6, 24, tzinfo=UTC)
 
 
-def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, data_dir: str, into: Warehouse | None = None
+) -> DataFrame:
     """Build all layers from the raw tables; returns the size of each mart."""
-    return mart_sizes(build(Warehouse.temporary(spark), partial(read_table, spark, data_dir)))
+    source = partial(read_table, spark, data_dir)
+    return mart_sizes(build(into or Warehouse.temporary(spark), source))
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, into: Warehouse | None = None
+) -> DataFrame:
     """Refresh from the landed files; returns each mart's size and whether both gates passed."""
     result = refresh(
-        Warehouse.temporary(spark),
+        into or Warehouse.temporary(spark),
         downloads.from_table(read_table(spark, data_dir, "landed_files")),
         read_table(spark, data_dir, "team_renames"),
         RefreshSettings(freshness=SNAPSHOT_FRESHNESS, earlier_loads=earlier_loads(data_dir)),

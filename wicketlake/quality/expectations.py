@@ -12,6 +12,7 @@ from enum import StrEnum
 from functools import reduce
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,13 +122,18 @@ def violations(models: Models, tests: Sequence[ColumnTest]) -> DataFrame:
 
 def describe(spark: SparkSession, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per declared test. ``test`` is its position, which is what findings carry."""
-    return spark.createDataFrame(
-        [
-            (number, test.name, test.kind, test.model, test.column, test.severity.value)
-            for number, test in enumerate(tests)
-        ],
-        "test int, test_name string, kind string, model string, column_name string, severity string",
-    )
+    rows = [
+        {
+            "test": number,
+            "test_name": test.name,
+            "kind": test.kind,
+            "model": test.model,
+            "column_name": test.column,
+            "severity": test.severity.value,
+        }
+        for number, test in enumerate(tests)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def _batches[T](tests: Sequence[ColumnTest], kind: type[T]) -> Iterable[tuple[str, dict[int, T]]]:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.models.registry import Models, ball_models, match_models
+from wicketlake.models.registry import Models, ball_models, match_models, scoring_models
 from wicketlake.quality import declared, revisions, rules, suite
 from wicketlake.quality.expectations import ColumnTest, Severity, violations
 from wicketlake.quality.freshness import Freshness
@@ -85,7 +85,7 @@ def dq_participation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_performance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's totals in the ball fact beside those in the performance fact."""
-    models = ball_models(spark, data_dir)
+    models = scoring_models(spark, data_dir)
     return rules.reconcile_performances(
         models["fact_deliveries"], models["fact_player_performance"]
     )
@@ -106,11 +106,12 @@ def run_data_tests(
     data_dir: str,
     freshness: Freshness = SNAPSHOT_FRESHNESS,
     severities: Mapping[str, Severity] | None = None,
+    raise_on_errors: bool = False,
 ) -> DataFrame:
     """The verdict of each test that guards a refresh, and whether the gate is open."""
     tests = suite.refresh_tests(freshness, severities)
-    models = _prepared_models(spark, data_dir)
-    return suite.run_tests(Warehouse.temporary(spark), models, tests).report
+    gate = suite.run_tests(Warehouse.temporary(spark), _prepared_models(spark, data_dir), tests)
+    return gate.require() if raise_on_errors else gate.report
 
 
 def declared_column_tests(

@@ -10,6 +10,7 @@ from wicketlake.models.balls import BALL_POSITION
 from wicketlake.models.intermediate import legal_balls, regular_balls
 from wicketlake.models.registry import Models
 from wicketlake.operators.combine import stacked
+from wicketlake.storage.scratch import materialize
 
 
 def team_values(models: Models) -> DataFrame:
@@ -91,11 +92,10 @@ def unreconciled_performances(models: Models) -> DataFrame:
 
 def feed_differences(models: Models) -> DataFrame:
     """Balls on which the live feed and the documents disagree, in the matches the feed covers."""
-    feed = models["feed_balls"].select(*BALL_POSITION, F.col("total_runs").alias("feed_runs"))
-    covered = feed.select("match_id").distinct()
+    sent = models["feed_balls"].select(*BALL_POSITION, F.col("total_runs").alias("feed_runs"))
+    feed = materialize(sent, "feed-balls")
     documented = (
-        models["stg_deliveries"]
-        .join(covered, "match_id", "left_semi")
+        models.of_matches("stg_deliveries", feed.select("match_id").distinct())
         .groupBy(*BALL_POSITION)
         .agg(F.sum("total_runs").alias("document_runs"))
     )

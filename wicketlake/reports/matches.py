@@ -12,9 +12,9 @@ from wicketlake.reports.slicers import (
     ALL,
     Slicers,
     balls_in_view,
-    in_selected_matches,
     match_totals,
     matches_in_view,
+    of_selected_matches,
 )
 
 
@@ -105,8 +105,7 @@ def margin_histogram(
 def drill_through(models: Models, slicers: Slicers = ALL) -> DataFrame:
     """Every ball of the selected matches in playing order, super overs included."""
     context = ("match_date", "venue", "team_1", "team_2", "match_winner")
-    # The semi join is pushed below the flattening, so other matches' balls are never built.
-    balls = in_selected_matches(models["fact_deliveries"], models, slicers)
+    balls = of_selected_matches(models, "fact_deliveries", slicers)
     return (
         balls.join(matches_in_view(models, slicers).select("match_id", *context), "match_id")
         .select(
@@ -142,7 +141,7 @@ def scorecards(models: Models, slicers: Slicers = ALL) -> DataFrame:
         "legal_balls": legal_balls(),
     }
     scores = (
-        in_selected_matches(models["fact_deliveries"], models, slicers)
+        of_selected_matches(models, "fact_deliveries", slicers)
         .groupBy(*innings, "batter")
         .agg(
             F.sum("batter_runs").alias("score"),

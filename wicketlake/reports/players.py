@@ -64,7 +64,7 @@ def totals_by_team(models: Models, slicers: Slicers = ALL) -> DataFrame:
     """Each player's totals for each team that picked them; null if they never batted or bowled."""
     picks = picks_in_view(models, slicers).select("match_id", "player_name", "team_name")
     return (
-        picks.join(models["fact_player_performance"], ["match_id", "player_name"], "left")
+        picks.join(performances_in_view(models, slicers), ["match_id", "player_name"], "left")
         .groupBy("team_name", "player_name")
         .agg(F.count("*").alias("matches"), *player_totals())
         .withColumns(player_rates())

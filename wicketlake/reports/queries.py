@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketlake.models.registry import ball_models, match_models
+from wicketlake.models.registry import ball_models, match_models, scoring_models
 from wicketlake.reports import matches, measures, overview, players, seasons, teams
 from wicketlake.reports.slicers import ALL, Slicers
 
@@ -224,12 +224,12 @@ def season_headlines(
 
 def season_cards(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Each season's matches, scoring, leading batter and leading bowler."""
-    return seasons.cards(ball_models(spark, data_dir), slicers)
+    return seasons.cards(scoring_models(spark, data_dir), slicers)
 
 
 def executive_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the whole warehouse, and the leading players with ties."""
-    return measures.executive(ball_models(spark, data_dir))
+    return measures.executive(scoring_models(spark, data_dir))
 
 
 def match_measures(
@@ -250,5 +250,7 @@ def report_measures_any_context(
     high_score: int = measures.HIGH_SCORE,
 ) -> DataFrame:
     """All of the report's measures, under any grouping and any mix of slicers."""
-    models = ball_models(spark, data_dir).keeping("int_match_results", "int_match_deliveries")
+    models = scoring_models(spark, data_dir).keeping(
+        "fact_matches", "stg_rosters", "int_player_match_performance"
+    )
     return measures.in_context(models, by, slicers, high_score)

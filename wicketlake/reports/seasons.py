@@ -11,7 +11,6 @@ from wicketlake.operators.ranking import leader
 from wicketlake.reports.slicers import (
     ALL,
     Slicers,
-    in_selected_matches,
     matches_in_view,
     matches_with_totals,
     performances_in_view,
@@ -48,7 +47,7 @@ def champions(models: Models, slicers: Slicers = ALL) -> DataFrame:
 
 def performers(models: Models, slicers: Slicers = ALL) -> DataFrame:
     """Runs and wickets per player. A chosen team must have picked the player and also played."""
-    performances = in_selected_matches(performances_in_view(models, slicers), models, slicers)
+    performances = performances_in_view(models, slicers, in_selected_matches=True)
     return performances.groupBy("player_name").agg(*_runs_and_wickets())
 
 

@@ -72,11 +72,11 @@ def matches_in_view(models: Models, slicers: Slicers) -> DataFrame:
     return matches.join(picks, "match_id", "left_semi")
 
 
-def in_selected_matches(rows: DataFrame, models: Models, slicers: Slicers) -> DataFrame:
-    """Those of ``rows`` whose match is in view."""
+def of_selected_matches(models: Models, name: str, slicers: Slicers) -> DataFrame:
+    """The rows of a model whose match is in view."""
     if slicers == ALL:
-        return rows
-    return rows.join(matches_in_view(models, slicers), "match_id", "left_semi")
+        return models[name]
+    return models.of_matches(name, matches_in_view(models, slicers))
 
 
 def sides_in_view(models: Models, slicers: Slicers) -> DataFrame:
@@ -86,22 +86,33 @@ def sides_in_view(models: Models, slicers: Slicers) -> DataFrame:
 
 def balls_in_view(models: Models, slicers: Slicers) -> DataFrame:
     """Both sides' balls in the selected matches, without super overs."""
-    return in_selected_matches(regular_balls(models["fact_deliveries"]), models, slicers)
+    return regular_balls(of_selected_matches(models, "fact_deliveries", slicers))
 
 
 def picks_in_view(models: Models, slicers: Slicers) -> DataFrame:
     """The selected rows of the roster bridge."""
-    return in_selected_matches(_picks(models, slicers), models, _match_context(slicers))
-
-
-def performances_in_view(models: Models, slicers: Slicers, picked_only: bool = False) -> DataFrame:
-    """The selected performances. ``picked_only`` leaves out players who are on no roster."""
-    performances = models["fact_player_performance"].where(all_equal(player_name=slicers.player))
+    picks = of_selected_matches(models, "bridge_player_match_team", _match_context(slicers))
+    return picks.where(all_equal(team_name=slicers.team, player_name=slicers.player))
+
+
+def performances_in_view(
+    models: Models, slicers: Slicers, picked_only: bool = False, in_selected_matches: bool = False
+) -> DataFrame:
+    """The selected performances.
+
+    ``picked_only`` leaves out players who are on no roster of the match. ``in_selected_matches``
+    makes the team and the player select the match as well.
+    """
+    fact, player = "fact_player_performance", ["match_id", "player_name"]
+    context = slicers if in_selected_matches else _match_context(slicers)
+    if slicers.team is not None and context == ALL:
+        performances = models.of_matches(fact, picks_in_view(models, slicers))
+    else:
+        performances = of_selected_matches(models, fact, context)
     if picked_only or slicers.team is not None:
-        # Joining after the totals are summed compares one row per player, not one per ball.
-        picked = _picks(models, slicers).select("match_id", "player_name").distinct()
-        performances = performances.join(picked, ["match_id", "player_name"])
-    return in_selected_matches(performances, models, _match_context(slicers))
+        picks = picks_in_view(models, Slicers(team=slicers.team))
+        performances = performances.join(picks, player, "left_semi")
+    return performances.where(all_equal(player_name=slicers.player))
 
 
 def match_totals(models: Models, slicers: Slicers) -> DataFrame:
@@ -122,10 +133,5 @@ def ball_totals() -> list[Column]:
     ]
 
 
-def _picks(models: Models, slicers: Slicers) -> DataFrame:
-    chosen = all_equal(team_name=slicers.team, player_name=slicers.player)
-    return models["bridge_player_match_team"].where(chosen)
-
-
 def _match_context(slicers: Slicers) -> Slicers:
     return replace(slicers, team=None, player=None)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.payload import parse_strictly
+from wicketlake.functions.payload import is_json
 from wicketlake.functions.shipping import ship_with_tasks
 from wicketlake.operators.expand import expand
 from wicketlake.sources.streams import open_bytes
@@ -34,10 +34,12 @@ def members(files: DataFrame) -> DataFrame:
     The text is null if the member cannot be inflated or is not UTF-8. A file that is not a whole
     archive gives one row with neither name nor text. The files' other columns are kept.
     """
-    pieces = expand(files, ["content", "uri"], _cut, _MEMBER).hint("rebalance")
     inflated = F.arrow_udf(_inflate_all, "binary")("data", "is_deflated", "checksum")
-    return pieces.withColumn("raw_payload", F.try_validate_utf8(inflated.cast("string"))).drop(
-        "data", "is_deflated", "checksum"
+    return (
+        expand(files, ["content", "uri"], _cut, _MEMBER)
+        .hint("rebalance", "file_id", "record_id")
+        .withColumn("raw_payload", F.try_validate_utf8(inflated.cast("string")))
+        .drop("data", "is_deflated", "checksum")
     )
 
 
@@ -46,7 +48,7 @@ def problems(files: DataFrame) -> DataFrame:
     problem = (
         F.when(F.isnull("record_id"), F.lit("not a whole ZIP archive"))
         .when(F.isnull("raw_payload"), F.concat("record_id", F.lit(" is damaged or not UTF-8")))
-        .when(~_is_json(F.col("raw_payload")), F.concat("record_id", F.lit(" is not valid JSON")))
+        .when(~is_json(F.col("raw_payload")), F.concat("record_id", F.lit(" is not valid JSON")))
     )
     first_problems = members(files).groupBy("file_id").agg(F.min(problem).alias("problem"))
     return first_problems.dropna()
@@ -57,11 +59,6 @@ def record_count(content: Column, uri: Column) -> Column:
     return F.arrow_udf(_count_all, "bigint")(content, uri)
 
 
-def _is_json(text: Column) -> Column:
-    """Checks the syntax without building a value: the shape asks for none of the text."""
-    return parse_strictly(F.concat(F.lit('{"member":'), text, F.lit("}")), "struct<>").isNotNull()
-
-
 def _json_names(archive: zipfile.ZipFile) -> list[str]:
     return [name for name in archive.namelist() if name.lower().endswith(".json")]
 

@@ -59,7 +59,7 @@ def rows(files: DataFrame) -> DataFrame:
 
     payload = F.concat(F.lit("{"), F.array_join(F.transform("cells", field), ","), F.lit("}"))
     return (
-        blocks.hint("rebalance")
+        blocks.hint("rebalance", "file_id", "first_row")
         .withColumn("keys", F.transform("header", _json_string))
         .select("*", F.posexplode_outer("rows").alias("offset", "cells"))
         .withColumn("record_id", (F.col("first_row") + F.col("offset")).cast("string"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.payload import parse_strictly
+from wicketlake.functions.payload import is_json, parse_strictly
 
 # Keys under which an export may wrap its list of records, in the order in which they are tried.
 WRAPPER_KEYS = ("data", "records", "matches", "deliveries", "players", "teams")
@@ -11,52 +11,49 @@ WRAPPER_KEYS = ("data", "records", "matches", "deliveries", "players", "teams")
 _ARRAY_START = r"^[ \t\r\n]*\["
 
 
-def elements(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``is_array`` and ``elements``, the records; null if unreadable."""
-    text = _text(F.col("content"))
-    is_array = text.rlike(_ARRAY_START)
-    document = F.array(parse_strictly(text, "variant"))
-    # Parsed element by element, an array can be larger than the largest variant.
-    parsed = F.when(is_array, parse_strictly(text, "array<variant>")).otherwise(document)
-    rows = files.select("*", is_array.alias("is_array"), F.explode(F.array(parsed)).alias("parsed"))
-    is_readable = F.col("is_array") | F.get("parsed", 0).isNotNull()
-    return rows.withColumn("elements", F.when(is_readable, F.col("parsed"))).drop(
-        "content", "uri", "parsed"
-    )
+def decoded(content: Column) -> Column:
+    """The bytes as text; null if they are not UTF-8."""
+    return F.try_validate_utf8(content.cast("string"))
+
+
+def record_texts(text: Column) -> Column:
+    """An array with the JSON text of each record; null if ``text`` is not JSON.
+
+    Read as strings, objects come back as JSON but strings lose their quotes. So only an array
+    that holds more than objects takes the much slower way through variants.
+    """
+    only_objects = parse_strictly(text, "array<struct<>>").isNotNull()
+    objects = F.transform(parse_strictly(text, "array<string>"), lambda it: F.nvl(it, F.lit("null")))
+    values = F.transform(parse_strictly(text, "array<variant>"), lambda it: F.to_json(it))
+    elements = F.when(only_objects, objects).otherwise(values)
+    return F.when(text.rlike(_ARRAY_START), elements).when(is_json(text), F.array(text))
 
 
 def records(files: DataFrame) -> DataFrame:
     """One row per record, with its position as ``record_id``. The files' other columns are kept."""
+    numbered = F.posexplode(record_texts(decoded(F.col("content"))))
     return (
-        elements(files)
-        .select("*", F.posexplode("elements").alias("position", "element"))
-        .drop("is_array", "elements")
-        .hint("rebalance")
-        .withColumns(
-            {"record_id": F.col("position").cast("string"), "raw_payload": F.to_json("element")}
-        )
-        .drop("position", "element")
+        files.select("*", numbered.alias("record_id", "raw_payload"))
+        .drop("content", "uri")
+        .withColumn("record_id", F.col("record_id").cast("string"))
+        .hint("rebalance", "file_id", "record_id")
     )
 
 
 def problems(files: DataFrame) -> DataFrame:
     """``file_id`` and ``problem`` of each file that cannot be read."""
-    unreadable = elements(files).where(F.isnull("elements"))
+    unreadable = files.where(~is_json(decoded(F.col("content"))))
     return unreadable.select("file_id", F.lit("not valid UTF-8 JSON").alias("problem"))
 
 
 def record_count(content: Column) -> Column:
     """The length of the array, also of a wrapped one; 1 for any other object; else null."""
-    text = _text(content)
+    text = decoded(content)
 
     def wrapped_length(fields: Column) -> Column:
         lists = (fields[key].try_cast("array<variant>") for key in WRAPPER_KEYS)
         return F.when(fields.isNotNull(), F.coalesce(*map(F.array_size, lists), F.lit(1)))
 
-    in_array = F.array_size(parse_strictly(text, "array<variant>"))
+    in_array = F.array_size(parse_strictly(text, "array<string>"))
     in_object = F.transform(F.array(parse_strictly(text, "map<string,variant>")), wrapped_length)[0]
     return F.when(text.rlike(_ARRAY_START), in_array).otherwise(in_object).cast("bigint")
-
-
-def _text(content: Column) -> Column:
-    return F.try_validate_utf8(content.cast("string"))
