@@ -40,7 +40,7 @@ def _matches() -> list[dict]:
         {"kind": True},
     ]
     strange_balls = [
-        ball(4) | {"runs": {"batter": "4", "total": " 4.5 ", "extras": -2.5, "non_boundary": "true"}},
+        ball() | {"runs": {"batter": "4", "total": " 4.5", "extras": -2.5, "non_boundary": "true"}},
         "not a ball",
         ball(6) | {"runs": 6, "extras": [1], "wickets": {"kind": "bowled"}},
         None,
@@ -57,10 +57,12 @@ def _matches() -> list[dict]:
         {"over": 10**12, "deliveries": [ball(6)]},
         {"over": 5, "deliveries": {"0": ball(6)}},
         [],
+        {"over": 6, "deliveries": [ball(-1)]},
+        {"over": 6, "deliveries": [ball(-1)]},
     ]
     return [
-        raw("odd-balls", match(7, {"team": " oWLS ", "super_over": 1, "overs": overs}, {"overs": 2})),
-        raw("odd-printed", match(innings(ball(batter=["Ash"]), ball(bowler=1.5), ball(1), team={}))),
+        raw("odd-balls", match(7, innings(team=" oWLS ", super_over=1, overs=overs), {"overs": 2})),
+        raw("odd-printed", match(innings(ball(batter=["Ash"]), ball(bowler=1.5), ball(), team={}))),
         raw(
             "odd-header",
             match(
@@ -76,8 +78,10 @@ def _matches() -> list[dict]:
             ),
         ),
         raw("odd-date", match(dates=["2022-4-1"], season=" 2021.5", teams=["owls", "OWLS"])),
-        raw("odd-padded-date", match(dates=[" 2022-04-01 "], teams={"0": "Owls"}, players=[["Ash"]])),
+        raw("odd-padding", match(dates=[" 2022-04-01 "], teams={"0": "Owls"}, players=[["Ash"]])),
         raw("odd-case", {"Meta": {"revision": 1}, "INFO": sound["info"], "info": {"Venue": "x"}}),
+        raw("odd-toss", match(toss={"winner": "Owls", "decision": "Bowl"})),
+        raw("odd-toss-again", match(toss={"winner": "Owls", "decision": " bowl"})),
         raw("odd-list", [sound]),
         raw("odd-null", "null"),
         raw("odd-empty", ""),
@@ -140,6 +144,7 @@ def files() -> list[dict]:
     whole = archive(("1.json", sound), ("2.json", match()))
     flipped = whole[:60] + bytes([whole[60] ^ 0xFF]) + whole[61:]
     many_rows = "id,score\n" + "".join(f"{n},{n}\n" for n in range(2500)) + "2500,n/a\n"
+    quoted = '\n\nid,"a ""b""",n,m\r\n"x\r\n\ny", [é] ,+007,1\n\n""\nz,5" \\,-.50,1e3\nw,,5.'
     contents = [
         ("matches.zip", archive(("1.json", match()), ("a.json/", ""), ("1.json", sound))),
         ("matches_stored.ZIP", archive(("é/1.JSON", sound), compression=zipfile.ZIP_STORED)),
@@ -156,7 +161,7 @@ def files() -> list[dict]:
         ("matches_cut.zip", whole[:-10]),
         ("players.json", [{"id": 1, "style": {"bowls": {"pace": "fast"}, "x": {}}, "y": [{}]}]),
         ("players_equal.json", '[{"id": 1, "a": null, "b": 2.50}, {"b": 2.5, "id": 1e0}]'),
-        ("players_types.json", [{"id": 1}, {"id": "1"}, {"id": [1]}, {"id": 1, "ID": None, "z": 0}]),
+        ("players_ids.json", [{"id": 1}, {"id": "1"}, {"id": [1]}, {"id": 1, "ID": None, "z": 0}]),
         ("players_mixed.json", ' \n[null, "5", 5, {"a": null}, [1], true, -0.10]'),
         ("players_null.json", "null"),
         ("players_data.json", {"data": {"id": 1, "data": [1, 2]}, "teams": [1], "records": []}),
@@ -168,7 +173,7 @@ def files() -> list[dict]:
         ("players_nan.json", '[{"id": NaN}]'),
         ("players_bom.json", '\ufeff[{"id": 1}]'),
         ("players_latin.json", b'[{"id": "\xe9"}]'),
-        ("teams.csv", '\n\nid,"a ""b""",n,m\r\n"x\r\n\ny", [é] ,+007,1\n\n""\nz,5" \\,-.50,1e3\nw,,5.'),
+        ("teams.csv", quoted),
         ("teams_equal.csv", "id,n\n1,\n1.0\n"),
         ("teams_many.csv", many_rows),
         ("teams_header.csv", "name,Id"),

@@ -122,6 +122,10 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]), part)
 
 
+def table_rows(folder: str, table: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A folder with all input tables; those that are not given are empty."""
     for name in ARROW_SCHEMAS:

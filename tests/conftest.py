@@ -2,12 +2,11 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.builders import ARROW_SCHEMAS, write_tables
+from tests.builders import ARROW_SCHEMAS, table_rows, write_tables
 from wicketlake.session import build_session
 from wicketlake.storage.warehouse import Warehouse
 
@@ -40,10 +39,7 @@ def sample_dir() -> str:
 def awkward_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The sample tables, plus the odd rows of ``tests.awkward``."""
     odd_rows = awkward.tables()
-    tables = {
-        name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() + odd_rows.get(name, [])
-        for name in ARROW_SCHEMAS
-    }
+    tables = {name: table_rows(sample_dir, name) + odd_rows.get(name, []) for name in ARROW_SCHEMAS}
     return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from functools import cached_property
 from typing import Any
 
-import pyarrow.parquet as pq
+from tests.builders import table_rows
 
 REQUIRED = {
     "matches": {"innings"},
@@ -23,12 +23,12 @@ REQUIRED = {
 
 
 def landed_files(data_dir: str) -> list["PlainFile"]:
-    return [PlainFile(**row) for row in pq.read_table(f"{data_dir}/landed_files.parquet").to_pylist()]
+    return [PlainFile(**row) for row in table_rows(data_dir, "landed_files")]
 
 
 def load_statuses(data_dir: str) -> dict[int, str]:
     files = landed_files(data_dir)
-    seen = set(pq.read_table(f"{data_dir}/ingestion_metadata.parquet")["file_hash"].to_pylist())
+    seen = {entry["file_hash"] for entry in table_rows(data_dir, "ingestion_metadata")}
     blocked = {file.fetch_id for file in files if not file.is_good}
     statuses = {}
     for file in sorted(files, key=lambda file: (file.fetch_id, file.file_name, file.file_id)):

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.comparing import assert_same_rows
 from wicketlake.gate import GateClosedError
 from wicketlake.ingest import load, publish, queries, validate
 from wicketlake.ingest.load import RawStore
-from wicketlake.sources import archives, downloads
+from wicketlake.sources import archives, downloads, records
 from wicketlake.sources.tables import LEDGER
 
 
@@ -85,6 +86,19 @@ def test_a_large_archive_is_never_held_whole_and_is_inflated_by_many_tasks(
     assert len({row.task for row in members}) == 8
 
 
+@pytest.mark.parametrize("compression", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damage_to_any_byte_of_an_archive_is_noticed_or_harmless(spark, compression):
+    whole = archive(("1.json", '{"id": 1}'), ("2.json", '{"id": 2}'), compression=compression)
+    # Deliberately corrupted for the test, one byte at a time.
+    damaged = [whole[:at] + bytes([byte ^ 0x81]) + whole[at + 1 :] for at, byte in enumerate(whole)]
+    files = downloaded(spark, *(landed(n, "a.zip", content) for n, content in enumerate(damaged)))
+
+    readable = files.join(records.unreadable(files, ["zip"]), "file_id", "left_anti")
+    payloads = records.read(readable, ["zip"]).select("raw_payload").distinct()
+
+    assert_same_rows(payloads, [('{"id": 1}',), ('{"id": 2}',)])
+
+
 def test_required_columns_are_a_setting(spark):
     files = downloaded(spark, landed(1, "teams.csv", "name\nOwls\n"))
 

@@ -78,7 +78,8 @@ def test_nothing_is_read_from_text_that_is_not_exactly_one_json_value(spark):
 @given(st.lists(st.lists(ITEMS, max_size=3), min_size=30, max_size=60))
 def test_any_payload_reads_as_a_plain_reading_of_the_rules(spark, payloads):
     def plain(item):
-        text, number, flag = map((item if type(item) is dict else {}).get, ["text", "number", "flag"])
+        fields = item if type(item) is dict else {}
+        text, number, flag = map(fields.get, ["text", "number", "flag"])
         is_numeral = type(number) is str and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+) *", number)
         is_number = is_numeral or type(number) in (int, float)
         return (

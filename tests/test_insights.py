@@ -1,4 +1,4 @@
-"""Ratings and identities against brute force; estimates and forecasts against their error bounds."""
+"""Ratings and identities against brute force; estimates and forecasts against error bounds."""
 
 from collections import Counter
 from datetime import date
@@ -12,6 +12,8 @@ from tests.solvers import exact_strengths, smallest_in_group
 from wicketlake.cli import JOBS
 from wicketlake.insights import forecasts, queries, sql, styles
 
+INSIGHTS = [name for name, job in JOBS.items() if job.__module__ == queries.__name__]
+
 
 def test_ratings_are_within_a_thousandth_of_the_exact_solution(spark, awkward_dir):
     wins = bag(sql_result(awkward_dir, sql.DECIDED_MATCHES))
@@ -150,7 +152,7 @@ def test_styles_with_fewer_distinct_players_than_clusters(spark):
     assert style["Ash"] == style["Elm"] != style["Birch"]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if JOBS[name].__module__ == queries.__name__])
+@pytest.mark.parametrize("name", INSIGHTS)
 def test_nothing_is_learned_from_empty_tables(spark, empty_dir, name):
     expected = [(None, 0, 0, 0, 0)] if name == "approx_season_reach" else []
 

@@ -53,7 +53,8 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
 
     found = smallest_connected(spark.createDataFrame(links, "a int, b int"))
 
-    assert_same_rows(found, [pair for pair in smallest_in_group(links).items() if len(set(pair)) > 1])
+    roots = smallest_in_group(links)
+    assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
 def test_strengths_converge_for_unbeaten_teams_lopsided_pairs_and_separate_divisions(spark):

@@ -3,7 +3,6 @@
 from dataclasses import replace
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from tests.builders import (
     match,
     models_of,
     raw,
+    table_rows,
     write_tables,
 )
 from tests.comparing import assert_same_rows, bag, sql_result
@@ -49,8 +49,10 @@ def test_the_build_describes_its_tables_and_a_failure_spares_unrelated_ones(spar
     later = models_of(spark, PLAYED, match(teams=["Hares", "Voles"]), raw_teams=[raw("1", {})])
 
     def source(name):
+        if name != "raw_teams":
+            return later[name]
         failing = F.raise_error(F.concat(F.lit("made to fail "), "record_id")).cast("string")
-        return later[name].withColumn("raw_payload", failing) if name == "raw_teams" else later[name]
+        return later[name].withColumn("raw_payload", failing)
 
     with pytest.raises(Exception, match="made to fail"):
         build(warehouse, source)
@@ -70,8 +72,8 @@ def test_merges_equal_a_full_rebuild_also_when_stopped_or_repeated(spark, tmp_pa
     ]
 
     def run(rows):
-        facts = merge.open_facts(spark, str(tmp_path))
-        return merge.merge(facts, frame(spark, "raw_matches", rows), frame(spark, "team_renames", []))
+        facts, renames = merge.open_facts(spark, str(tmp_path)), frame(spark, "team_renames", [])
+        return merge.merge(facts, frame(spark, "raw_matches", rows), renames)
 
     def assert_built_from(rows):
         for fact in merge.FACTS:
@@ -91,8 +93,8 @@ def test_merges_equal_a_full_rebuild_also_when_stopped_or_repeated(spark, tmp_pa
     assert_built_from(first + second)
 
 
-def test_a_refresh_builds_the_marts_from_earlier_and_newly_loaded_rows(spark, awkward_dir, tmp_path):
-    tables = {name: pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist() for name in ARROW_SCHEMAS}
+def test_a_refresh_builds_the_marts_from_earlier_and_new_rows(spark, awkward_dir, tmp_path):
+    tables = {name: table_rows(awkward_dir, name) for name in ARROW_SCHEMAS}
     statuses = load_statuses(awkward_dir)
     for file in landed_files(awkward_dir):
         if statuses[file.file_id] == "LOADED":
@@ -148,6 +150,16 @@ def test_a_stage_is_tried_three_times_and_then_stops_the_refresh(spark, warehous
     assert not spark.catalog.tableExists(warehouse.qualified(Layer.ANALYTICS, "dim_team"))
 
 
+def test_a_refresh_that_outlasts_its_time_limit_is_cancelled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(publish, "publish", lambda *_: spark.range(10**15).where("id < 0").count())
+    settings = replace(SETTINGS, time_limit=timedelta(seconds=3))
+
+    with pytest.raises(TimeoutError):
+        refresh(warehouse, downloaded(spark), frame(spark, "team_renames", []), settings)
+
+    assert run_log(warehouse).last_outcome()["status"] == "crashed"
+
+
 def test_one_refresh_at_a_time_until_the_lock_lapses_or_is_abandoned(warehouse):
     def killed_run(time_limit: timedelta) -> None:
         run_log(warehouse).start(time_limit)

@@ -41,7 +41,7 @@ def damaged(models: Models, model: str, column: str, value) -> Models:
         (NotNull("stg_matches", "season"), "", []),
         (Unique("stg_matches", "match_id"), "m0", [(None, None, "m0", 2)]),
         (Unique("stg_deliveries", "delivery_id"), None, []),
-        (AcceptedValues("stg_matches", "toss_decision", ("bat",)), "x", [("m1", None, "x", 1)]),
+        (AcceptedValues("stg_matches", "toss_decision", ("bat",)), "x", [(None, None, "x", 1)]),
         (AcceptedValues("stg_matches", "toss_decision", ("bat",)), None, []),
         (
             Satisfies("fact_deliveries", "total_runs", ">= batter_runs"),

@@ -2,11 +2,10 @@
 
 import random
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import add_file, landed, match, raw, write_tables
+from tests.builders import add_file, landed, match, raw, table_rows, write_tables
 from tests.comparing import assert_same_rows, sql_result
 from wicketlake.ingest.load import RawStore
 from wicketlake.sources.tables import RAW_TABLES
@@ -47,7 +46,7 @@ def test_shuffled_batches_with_stops_give_the_batch_result(
     spark, awkward_dir, tmp_path, stopped, job, statement
 ):
     def rows_of(table: str) -> list[dict]:
-        rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
+        rows = table_rows(awkward_dir, table)
         return random.Random(3).sample(rows, len(rows))
 
     def deliver(third: int) -> None:

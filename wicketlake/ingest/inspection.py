@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.payload import parse_strictly
+from wicketlake.functions.payload import decoded, parse_strictly
 from wicketlake.functions.shipping import ship_with_tasks
 from wicketlake.functions.versions import digest, load_json
 from wicketlake.operators.combine import stacked
@@ -86,7 +86,7 @@ def _inspect_csv(files: DataFrame) -> DataFrame:
 
 def _inspect_json(files: DataFrame) -> DataFrame:
     """The records are those under ``data`` if the document has that key."""
-    text = json_files.decoded(F.col("content"))
+    text = decoded(F.col("content"))
     holds_objects = (
         parse_strictly(text, "struct<data: array<struct<>>>").isNotNull()
         | parse_strictly(text, "struct<data: struct<>>").isNotNull()

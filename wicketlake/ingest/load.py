@@ -49,7 +49,7 @@ class RawStore:
 
     def stage(self, files: DataFrame, chosen: DataFrame) -> StagedLoad:
         """Write the records and ledger rows of ``chosen``, checked files with distinct hashes."""
-        locations = self._stage_records(files.join(chosen.select("file_id"), "file_id", "left_semi"))
+        locations = self._stage_records(files.join(chosen, "file_id", "left_semi"))
         written = self.spark.read.schema(RAW_SCHEMA).parquet(*locations.values())
         counts = written.groupBy("file_hash").agg(F.count("*").alias("record_count"))
         locations[LEDGER] = self.tables.new_location(LEDGER)
@@ -72,7 +72,7 @@ class RawStore:
         )
 
     def _stage_records(self, files: DataFrame) -> dict[str, str]:
-        """Decode the files once for all datasets. Returns the folder of each table that got rows."""
+        """Decode the files once for all datasets. Returns the folder of each table with rows."""
         location = self.tables.new_location("records")
         records.read(files.drop("fetch_id", "source_url", "size")).select(
             "dataset",

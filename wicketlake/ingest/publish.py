@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.functions.shipping import ship_with_tasks
 from wicketlake.sources import archives, csv_files, json_files
-from wicketlake.sources.streams import open_bytes
+from wicketlake.sources.file_access import open_bytes
 from wicketlake.storage.folder import Folder
 from wicketlake.storage.scratch import materialize
 
@@ -34,11 +34,9 @@ def publish(files: DataFrame, raw_zone: str) -> DataFrame:
     zone = Folder(files.sparkSession, raw_zone)
     counted = files.withColumn("record_count", _record_count())
     with zone.working_child("_drafts") as drafts:
-        published = _store(zone.uri(), drafts.uri(), F.isnotnull("record_count"))
-        report = materialize(
-            counted.select(*_DESCRIPTION, "file_hash", "record_count", published.alias("published")),
-            "publication",
-        )
+        published = _store(zone.uri(), drafts.uri(), F.isnotnull("record_count")).alias("published")
+        stored = counted.select(*_DESCRIPTION, "file_hash", "record_count", published)
+        report = materialize(stored, "publication")
     manifest = report.where("published").drop("published")
     manifest.write.json(f"{raw_zone}/{MANIFEST}", mode="overwrite")
     return report

@@ -25,14 +25,16 @@ from wicketlake.storage.scratch import scratch_folder
 from wicketlake.storage.warehouse import Layer, Warehouse
 
 
-def read_archive_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def read_archive_records(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One raw record per JSON member of the landed ZIP archives, or of those in ``folder``."""
     found = _read(_downloads(spark, data_dir, folder), "zip")
     return found.select("file_id", "record_id", "file_hash", "raw_payload")
 
 
 def read_json_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """One raw record per element or document of the landed JSON files, or of those in ``folder``."""
+    """One raw record per element or document of the landed JSON files, or those in ``folder``."""
     return _with_field_count(_read(_downloads(spark, data_dir, folder), "json"))
 
 

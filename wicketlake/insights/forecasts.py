@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ def chase_chances(models: Models, train_before: date = TRAIN_BEFORE) -> DataFram
     if training.isEmpty():
         log_odds = F.lit(0.0)
     else:
-        regression = LogisticRegression(family="binomial", regParam=0.003, tol=1e-4)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
         log_odds = _fitted_sum(regression, training, _chase_inputs(), "chase_won")
     chance = 1 / (1 + F.exp(-log_odds))
     return later.withColumn("win_probability", chance).drop("match_date", "target")
@@ -51,7 +50,7 @@ def _split(rows: DataFrame, cut_off: date) -> tuple[DataFrame, DataFrame]:
 
 
 def _fitted_sum(
-    regression: LinearRegression | LogisticRegression,
+    regression: LinearRegression | GeneralizedLinearRegression,
     training: DataFrame,
     inputs: Sequence[Column],
     label: str,

@@ -7,7 +7,7 @@ the plainest way to say a rule over the fastest.
 
 def spelling(value: str) -> str:
     """A JSON string or integer as untrimmed text."""
-    return f"CASE WHEN json_type({value}) IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN {value}->>'$' END"
+    return f"if(json_type({value}) IN ('VARCHAR', 'BIGINT', 'UBIGINT'), {value}->>'$', NULL)"
 
 
 def text(value: str) -> str:
@@ -33,7 +33,8 @@ def flag(value: str) -> str:
 def standard_name(name: str) -> str:
     return f"""coalesce(
         (SELECT new_name FROM team_renames WHERE old_name = upper(trim({name}, ' '))),
-        array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN split(trim({name}, ' '), ' ')], ' '))"""
+        array_to_string(
+            [upper(word[1]) || lower(word[2:]) FOR word IN split(trim({name}, ' '), ' ')], ' '))"""
 
 
 def team(value: str) -> str:

@@ -17,7 +17,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     That smallest node is the ``root``. Roots themselves have no row.
     """
     first, second = links.columns
-    edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    edges = links.select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
     edges = materialize(_without_loops(edges), "components")
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")

@@ -11,6 +11,8 @@ from wicketlake.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_BATCH_BYTES = 8 << 20
+
 
 def expand(
     rows: DataFrame,
@@ -21,8 +23,8 @@ def expand(
 ) -> DataFrame:
     """Replace the ``inputs`` columns by the ``outputs`` rows that ``generate`` yields for them.
 
-    All other columns are repeated on each generated row. Output leaves in Arrow batches of
-    ``batch_rows`` as it is produced, so the rows of one large input are never held together.
+    All other columns are repeated on each generated row. Output leaves as it is produced, in Arrow
+    batches of limited rows and bytes, so the rows of one large input are never held together.
     """
     kept = [field for field in rows.schema if field.name not in inputs]
     kept_names = [field.name for field in kept]
@@ -36,14 +38,15 @@ def expand(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, made = [], []
+            origins, made, held = [], [], 0
             for index, arguments in enumerate(zip(*(batch[name] for name in inputs))):
                 for row in generate(*(argument.as_py() for argument in arguments)):
                     origins.append(index)
                     made.append(row)
-                    if len(made) == batch_rows:
+                    held += sum(len(value) for value in row.values() if isinstance(value, bytes))
+                    if len(made) == batch_rows or held > _BATCH_BYTES:
                         yield assemble(batch, origins, made)
-                        origins, made = [], []
+                        origins, made, held = [], [], 0
             if made:
                 yield assemble(batch, origins, made)
 

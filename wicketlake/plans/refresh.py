@@ -1,12 +1,14 @@
 """The whole refresh, from downloaded files to a tested star schema."""
 
 import logging
-import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from threading import Event, Thread
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wicketlake.gate import Gate
 from wicketlake.ingest import load, publish, validate
@@ -35,7 +37,7 @@ class RefreshSettings:
     retries: int = 2
     retry_delay: timedelta = timedelta(seconds=30)
     time_limit: timedelta = timedelta(hours=12)
-    """How long a refresh that never ended keeps others from starting."""
+    """A refresh is cancelled after this long, and its lock lapses even if it was killed."""
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,9 @@ def refresh(
     """
 
     def stage[T](name: str, work: Callable[[], T]) -> T:
+        _log.info("Starting stage %s", name)
         outcome["last_stage"] = name
-        return _with_retries(name, work, settings)
+        return _with_retries(work, settings, expired)
 
     def raw_store() -> RawStore:
         return RawStore(warehouse.spark, warehouse.folder(Layer.RAW), settings.earlier_loads)
@@ -76,7 +79,10 @@ def refresh(
         return load.blocked_files(load.load(raw_store(), files, checked))
 
     tests = suite.refresh_tests(settings.freshness, settings.severities)
-    with run_log(warehouse).exclusive_run(settings.time_limit) as outcome:
+    with (
+        _deadline(warehouse.spark, settings.time_limit) as expired,
+        run_log(warehouse).exclusive_run(settings.time_limit) as outcome,
+    ):
         stage("publish", lambda: publish.publish(files, f"{warehouse.root}/raw_zone"))
         checked = stage("validate", validate_files)
         loaded = stage("load", load_files)
@@ -100,11 +106,35 @@ def inputs(store: RawStore, team_renames: DataFrame) -> TableSource:
     return lambda name: team_renames if name == "team_renames" else store.table(name)
 
 
-def _with_retries[T](name: str, work: Callable[[], T], settings: RefreshSettings) -> T:
-    for attempt in range(1, settings.retries + 1):
+@contextmanager
+def _deadline(spark: SparkSession, limit: timedelta) -> Iterator[Event]:
+    """After ``limit``, set the event and keep cancelling the Spark jobs that the block starts."""
+    context, tag = spark.sparkContext, f"refresh-{uuid4().hex}"
+    expired, ended = Event(), Event()
+
+    def watch() -> None:
+        while not ended.wait(1 if expired.is_set() else limit.total_seconds()):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    Thread(target=watch, daemon=True).start()
+    try:
+        yield expired
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+
+
+def _with_retries[T](work: Callable[[], T], settings: RefreshSettings, expired: Event) -> T:
+    retries_left = settings.retries
+    while not expired.is_set():
         try:
             return work()
         except Exception:
-            _log.exception("Attempt %d at stage %s crashed; trying again", attempt, name)
-            time.sleep(settings.retry_delay.total_seconds())
-    return work()
+            if retries_left == 0:
+                raise
+            retries_left -= 1
+            _log.exception("The stage crashed")
+            expired.wait(settings.retry_delay.total_seconds())
+    raise TimeoutError(f"The refresh took longer than {settings.time_limit}")

@@ -1,21 +1,16 @@
-"""The kinds of test that can be declared on a column, and how a list of them is run.
+"""The kinds of test that can be declared on a column, and how a list of them is run."""
 
-Tests are batched: a model is read once for all its row tests, once for its uniqueness tests and
-once for its relationships, however many are declared.
-"""
-
-import operator
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
-from functools import reduce
 from typing import ClassVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicketlake.functions.literals import sql_literal
 from wicketlake.models.registry import Models
 from wicketlake.operators.combine import stacked
 
@@ -31,51 +26,55 @@ class Severity(StrEnum):
 
 
 @dataclass(frozen=True)
-class ColumnTest:
-    kind: ClassVar[str]
+class ColumnTest(ABC):
     model: str
     column: str
     severity: Severity = field(default=Severity.ERROR, kw_only=True)
 
+    kind: ClassVar[str]
+    reported_per: ClassVar[tuple[str, ...]] = ()
+    """Beside the value, whether findings are told apart by ``match_id`` and by ``row_id``."""
+
     @property
     def name(self) -> str:
         return f"{self.kind}_{self.model}_{self.column}"
 
+    @abstractmethod
+    def suspects(self) -> str:
+        """A SQL condition for the rows that may fail."""
 
-class RowTest(ColumnTest):
-    """A test that each row passes or fails on its own."""
-
-    def fails(self) -> Column:
-        raise NotImplementedError
 
-
-class NotNull(RowTest):
+class NotNull(ColumnTest):
     kind = "not_null"
+    reported_per = ("match_id", "row_id")
 
-    def fails(self) -> Column:
-        return F.isnull(self.column)
+    def suspects(self) -> str:
+        return f"{self.column} IS NULL"
 
 
 @dataclass(frozen=True)
-class AcceptedValues(RowTest):
-    """Nulls pass."""
+class Satisfies(ColumnTest):
+    """``condition`` is SQL that follows the column, such as ``>= 0``. It must be true, not null."""
 
-    kind = "accepted_values"
-    values: tuple
+    condition: str
 
-    def fails(self) -> Column:
-        return ~F.col(self.column).isin(*self.values)
+    kind = "satisfies"
+    reported_per = ("match_id", "row_id")
+
+    def suspects(self) -> str:
+        return f"({self.column} {self.condition}) IS NOT TRUE"
 
 
 @dataclass(frozen=True)
-class Satisfies(RowTest):
-    """``condition`` is SQL that follows the column, such as ``>= 0``. It must be true, not null."""
+class AcceptedValues(ColumnTest):
+    """Nulls pass."""
 
-    kind = "satisfies"
-    condition: str
+    values: tuple[str | int, ...]
+
+    kind = "accepted_values"
 
-    def fails(self) -> Column:
-        return F.expr(f"({self.column} {self.condition}) IS NOT TRUE")
+    def suspects(self) -> str:
+        return f"{self.column} NOT IN ({', '.join(map(sql_literal, self.values))})"
 
 
 class Unique(ColumnTest):
@@ -83,45 +82,60 @@ class Unique(ColumnTest):
 
     kind = "unique"
 
+    def suspects(self) -> str:
+        return f"{self.column} IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class Relationship(ColumnTest):
     """Every value must occur in the parent's column. Nulls pass."""
 
-    kind = "relationship"
     parent: str
     parent_column: str
 
+    kind = "relationship"
+    reported_per = ("match_id",)
+
+    def suspects(self) -> str:
+        return f"{self.column} IS NOT NULL"
+
 
 def violations(models: Models, tests: Sequence[ColumnTest]) -> DataFrame:
     """What the tests find, after the columns that ``describe`` gives for each test.
 
-    A row test gives each failing row, with ``match_id`` and ``row_id`` where the model has them.
-    A uniqueness test gives each repeated ``value``, a relationship each unknown ``value`` per
-    match. ``occurrences`` counts the model's rows behind a finding.
+    A finding is a ``value``, with ``match_id`` and ``row_id`` where the test reports them, and
+    ``occurrences`` counts the rows behind it. However many tests there are, each model is read
+    once, suspects are counted in one aggregation, and all relationships share one anti join.
     """
-    found = stacked(
-        [
-            *(_failing_rows(models[model], batch) for model, batch in _batches(tests, RowTest)),
-            *(_repeats(models[model], batch) for model, batch in _batches(tests, Unique)),
-            *_orphans(models, tests),
-        ]
-    )
-    absent = {
-        name: F.lit(None).cast("string")
-        for name in ("match_id", "row_id")
-        if name not in found.columns
-    }
-    described = describe(found.sparkSession, tests)
-    return (
-        found.withColumns(absent)
+    tested = dict.fromkeys(test.model for test in tests)
+    suspects = stacked(_suspects(models[model], model, tests) for model in tested)
+    described = describe(suspects.sparkSession, tests)
+    found = (
+        suspects.groupBy("test", "match_id", "row_id", "value")
+        .agg(F.count("*").alias("occurrences"))
         .join(F.broadcast(described), "test")
-        .select(*described.columns, "match_id", "row_id", "value", "occurrences")
+        .where((F.col("kind") != Unique.kind) | (F.col("occurrences") > 1))
     )
+    parents = {_parent(test): test for test in tests if isinstance(test, Relationship)}
+    if parents:
+        known = stacked(
+            models[test.parent].selectExpr(
+                f"'{parent}' AS parent", f"string({test.parent_column}) AS value"
+            )
+            for parent, test in parents.items()
+        )
+        found = found.join(known, ["parent", "value"], "left_anti")
+    return found.select(*described.columns, "match_id", "row_id", "value", "occurrences")
+
+
+def failing_rows(models: Models, tests: Sequence[ColumnTest]) -> DataFrame:
+    """The violations, each repeated for every row of the model that is behind it."""
+    repeated = F.explode(F.sequence(F.lit(1), "occurrences")).alias("occurrence")
+    return violations(models, tests).select("*", repeated)
 
 
 def describe(spark: SparkSession, tests: Sequence[ColumnTest]) -> DataFrame:
-    """One row per declared test. ``test`` is its position, which is what findings carry."""
+    """One row per declared test. ``test`` is its position, which is all that suspects carry."""
     rows = [
         {
             "test": number,
@@ -129,6 +143,7 @@ def describe(spark: SparkSession, tests: Sequence[ColumnTest]) -> DataFrame:
             "kind": test.kind,
             "model": test.model,
             "column_name": test.column,
+            "parent": _parent(test),
             "severity": test.severity.value,
         }
         for number, test in enumerate(tests)
@@ -136,72 +151,28 @@ def describe(spark: SparkSession, tests: Sequence[ColumnTest]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def _batches[T](tests: Sequence[ColumnTest], kind: type[T]) -> Iterable[tuple[str, dict[int, T]]]:
-    """The tests of one kind, by model and position."""
-    by_model = defaultdict(dict)
-    for number, test in enumerate(tests):
-        if isinstance(test, kind):
-            by_model[test.model][number] = test
-    return by_model.items()
-
-
-def _finding(number: int, test: ColumnTest) -> Column:
-    return F.struct(F.lit(number).alias("test"), F.col(test.column).cast("string").alias("value"))
+def _parent(test: ColumnTest) -> str:
+    return f"{test.parent}.{test.parent_column}" if isinstance(test, Relationship) else ""
 
 
-def _present(rows: DataFrame, *names: str) -> list[str]:
-    return [name for name in names if name in rows.columns]
+def _suspects(rows: DataFrame, model: str, tests: Sequence[ColumnTest]) -> DataFrame:
+    """One row for each row of the model and each test on the model that suspects it."""
 
+    def place(test: ColumnTest, name: str, candidates: Sequence[str]) -> str:
+        present = [column for column in candidates if column in rows.columns]
+        return f"string({present[0] if present and name in test.reported_per else 'NULL'})"
 
-def _failing_rows(rows: DataFrame, tests: dict[int, RowTest]) -> DataFrame:
-    fails = {number: test.fails() for number, test in tests.items()}
-    findings = [F.when(fails[number], _finding(number, test)) for number, test in tests.items()]
-    return rows.where(reduce(operator.or_, fails.values())).select(
-        *_present(rows, "match_id"),
-        *(F.col(name).alias("row_id") for name in _present(rows, *ROW_IDS)[:1]),
-        F.inline(F.array_compact(F.array(findings))),
-        F.lit(1).cast("bigint").alias("occurrences"),
+    own = {number: test for number, test in enumerate(tests) if test.model == model}
+    findings = ", ".join(
+        f"""if({test.suspects()}, struct(
+            {number} AS test,
+            {place(test, "match_id", ["match_id"])} AS match_id,
+            {place(test, "row_id", ROW_IDS)} AS row_id,
+            string({test.column}) AS value), NULL)"""
+        for number, test in own.items()
     )
-
-
-def _value_counts(rows: DataFrame, tests: dict[int, ColumnTest], *within: str) -> DataFrame:
-    findings = [_finding(number, test) for number, test in tests.items()]
     return (
-        rows.select(*within, F.inline(F.array(findings)))
-        .where(F.isnotnull("value"))
-        .groupBy(*within, "test", "value")
-        .agg(F.count("*").alias("occurrences"))
-    )
-
-
-def _repeats(rows: DataFrame, tests: dict[int, Unique]) -> DataFrame:
-    return _value_counts(rows, tests).where(F.col("occurrences") > 1)
-
-
-def _orphans(models: Models, tests: Sequence[ColumnTest]) -> Iterator[DataFrame]:
-    """Check all relationships in one anti join, after counting each model's values per match."""
-    batches = dict(_batches(tests, Relationship))
-    targets = {
-        number: (test.parent, test.parent_column)
-        for batch in batches.values()
-        for number, test in batch.items()
-    }
-    if not targets:
-        return
-    parents = list(dict.fromkeys(targets.values()))
-    known = stacked(
-        models[parent].select(F.lit(index).alias("parent"), F.col(column).cast("string").alias("value"))
-        for index, (parent, column) in enumerate(parents)
-    )
-    parent_of_test = F.map_from_arrays(
-        F.lit(list(targets)), F.lit([parents.index(target) for target in targets.values()])
-    )
-    used = stacked(
-        _value_counts(models[model], batch, *_present(models[model], "match_id"))
-        for model, batch in batches.items()
-    )
-    yield (
-        used.withColumn("parent", parent_of_test[F.col("test")])
-        .join(known, ["parent", "value"], "left_anti")
-        .drop("parent")
+        rows.where(" OR ".join(test.suspects() for test in own.values()))
+        .selectExpr(f"inline(array({findings}))")
+        .where("test IS NOT NULL")
     )

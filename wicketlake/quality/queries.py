@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.models.registry import Models, ball_models, match_models, scoring_models
 from wicketlake.quality import declared, revisions, rules, suite
-from wicketlake.quality.expectations import ColumnTest, Severity, violations
+from wicketlake.quality.expectations import ColumnTest, Severity, failing_rows, violations
 from wicketlake.quality.freshness import Freshness
 from wicketlake.storage.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def dq_not_null(
     spark: SparkSession, data_dir: str, tests: Sequence[ColumnTest] = declared.REQUIRED_VALUES
 ) -> DataFrame:
     """Rows that lack a required value."""
-    found = violations(ball_models(spark, data_dir), tests)
+    found = failing_rows(ball_models(spark, data_dir), tests)
     return found.select("model", "column_name", "match_id")
 
 
@@ -44,14 +44,15 @@ def dq_accepted_values(
 ) -> DataFrame:
     """Values outside the set that their column allows."""
     found = violations(ball_models(spark, data_dir), tests)
-    return found.groupBy("model", "column_name", "value").agg(F.count("*").alias("occurrences"))
+    return found.select("model", "column_name", "value", "occurrences")
 
 
 def dq_relationships(
     spark: SparkSession, data_dir: str, tests: Sequence[ColumnTest] = declared.RELATIONSHIPS
 ) -> DataFrame:
     """Keys and names that their dimension lacks."""
-    found = violations(_prepared_models(spark, data_dir), tests)
+    models = match_models(spark, data_dir).keeping("stg_match_headers", "stg_matches")
+    found = violations(models, tests)
     return found.select("model", "column_name", "match_id", "value", "occurrences")
 
 
@@ -59,7 +60,7 @@ def dq_value_ranges(
     spark: SparkSession, data_dir: str, tests: Sequence[ColumnTest] = declared.VALUE_RANGES
 ) -> DataFrame:
     """Balls and performances with negative or impossible numbers."""
-    found = violations(ball_models(spark, data_dir), tests)
+    found = failing_rows(ball_models(spark, data_dir), tests)
     return found.select("model", "column_name", "match_id", "row_id", F.col("value").cast("double"))
 
 

@@ -12,17 +12,17 @@ from wicketlake.models.registry import Models
 from wicketlake.operators.combine import stacked
 from wicketlake.parallel import JobPool
 from wicketlake.quality import declared, revisions, rules
-from wicketlake.quality.expectations import ColumnTest, Severity, describe, violations
+from wicketlake.quality.expectations import ColumnTest, Severity, describe, failing_rows, violations
 from wicketlake.quality.freshness import Freshness
 from wicketlake.storage.warehouse import Layer, Warehouse
 
 
 @dataclass(frozen=True)
 class DataTest:
-    """Without a ``severity``, the failing rows give it in their own ``status`` column."""
+    """``find`` gives the failing rows. Without a ``severity``, their ``status`` column gives it."""
 
     name: str
-    failing_rows: Callable[[Models], DataFrame]
+    find: Callable[[Models], DataFrame]
     severity: Severity | None = Severity.ERROR
 
 
@@ -32,11 +32,11 @@ def refresh_tests(
     """The tests that guard a refresh. ``severities`` overrides the severity of tests by name."""
     tests = [
         DataTest("source_freshness", freshness.failures, severity=None),
-        DataTest("dq_not_null", partial(violations, tests=declared.REQUIRED_VALUES)),
+        DataTest("dq_not_null", partial(failing_rows, tests=declared.REQUIRED_VALUES)),
         DataTest("dq_unique", partial(violations, tests=declared.UNIQUE_VALUES)),
         DataTest("dq_accepted_values", partial(violations, tests=declared.ACCEPTED_VALUES)),
         DataTest("dq_relationships", partial(violations, tests=declared.RELATIONSHIPS)),
-        DataTest("dq_value_ranges", partial(violations, tests=declared.VALUE_RANGES)),
+        DataTest("dq_value_ranges", partial(failing_rows, tests=declared.VALUE_RANGES)),
         DataTest("dq_team_values", rules.team_values),
         DataTest("dq_outcome_integrity", rules.outcome_integrity),
         DataTest("dq_silent_revisions", revisions.silent_revisions, Severity.WARN),
@@ -57,7 +57,7 @@ def run_tests(warehouse: Warehouse, models: Models, tests: Sequence[DataTest]) -
 
     def run(test: DataTest) -> DataFrame:
         found = warehouse.replace(
-            Layer.AUDIT, test.name, test.failing_rows(models), "Rows that failed in the last run."
+            Layer.AUDIT, test.name, test.find(models), "Rows that failed in the last run."
         )
         severity = F.lit(test.severity.value) if test.severity else F.min("status")
         return found.agg(
@@ -94,7 +94,7 @@ def run_column_tests(
         .join(counts, "test", "left")
         .fillna(0)
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
-        .drop("test")
+        .drop("test", "parent")
     )
     stored = warehouse.replace(
         Layer.AUDIT, "column_test_results", verdicts, "The verdict of each column test."

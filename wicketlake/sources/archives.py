@@ -15,15 +15,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.payload import is_json
+from wicketlake.functions.payload import decoded, is_json
 from wicketlake.functions.shipping import ship_with_tasks
 from wicketlake.operators.expand import expand
-from wicketlake.sources.streams import open_bytes
+from wicketlake.sources.file_access import open_bytes
 
 ship_with_tasks(__name__)
 
+# A record has to fit in one value of a row. A larger member makes its archive unreadable.
+MAX_MEMBER_BYTES = 1 << 30
+
 # What zipfile raises for bytes that are damaged, encrypted or packed in an unknown way.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 _MEMBER = "record_id string, data binary, is_deflated boolean, checksum bigint"
 
@@ -34,13 +46,10 @@ def members(files: DataFrame) -> DataFrame:
     The text is null if the member cannot be inflated or is not UTF-8. A file that is not a whole
     archive gives one row with neither name nor text. The files' other columns are kept.
     """
-    inflated = F.arrow_udf(_inflate_all, "binary")("data", "is_deflated", "checksum")
-    return (
-        expand(files, ["content", "uri"], _cut, _MEMBER)
-        .hint("rebalance", "file_id", "record_id")
-        .withColumn("raw_payload", F.try_validate_utf8(inflated.cast("string")))
-        .drop("data", "is_deflated", "checksum")
-    )
+    packed = expand(files, ["content", "uri"], _cut, _MEMBER)
+    spread = packed.hint("rebalance", "file_id", "record_id")
+    inflated = expand(spread, ["data", "is_deflated", "checksum"], _inflate, "raw_payload binary")
+    return inflated.withColumn("raw_payload", decoded(F.col("raw_payload")))
 
 
 def problems(files: DataFrame) -> DataFrame:
@@ -88,19 +97,13 @@ def _packed(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
         return {"data": None}
 
 
-def _inflate_all(data: pa.Array, is_deflated: pa.Array, checksums: pa.Array) -> pa.Array:
-    inflated = map(_inflate, data.to_pylist(), is_deflated.to_pylist(), checksums.to_pylist())
-    return pa.array(inflated, pa.binary())
-
-
-def _inflate(data: bytes | None, is_deflated: bool, checksum: int) -> bytes | None:
-    if data is None:
-        return None
+def _inflate(data: bytes | None, is_deflated: bool, checksum: int) -> Iterator[dict]:
     try:
-        plain = zlib.decompress(data, -zlib.MAX_WBITS) if is_deflated else data
+        if is_deflated:
+            data = zlib.decompressobj(-zlib.MAX_WBITS).decompress(data, MAX_MEMBER_BYTES)
     except zlib.error:
-        return None
-    return plain if zlib.crc32(plain) == checksum else None
+        data = None
+    yield {"raw_payload": data if data is not None and zlib.crc32(data) == checksum else None}
 
 
 def _count_all(contents: pa.Array, uris: pa.Array) -> pa.Array:

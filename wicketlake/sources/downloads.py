@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.operators.combine import stacked
-from wicketlake.sources.streams import stored_file_hashes
+from wicketlake.sources.file_access import stored_file_hashes
 from wicketlake.sources.tables import DATASETS
 from wicketlake.storage.folder import Folder
 

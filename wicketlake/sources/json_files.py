@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.payload import is_json, parse_strictly
+from wicketlake.functions.payload import decoded, is_json, parse_strictly
 
 # Keys under which an export may wrap its list of records, in the order in which they are tried.
 WRAPPER_KEYS = ("data", "records", "matches", "deliveries", "players", "teams")
@@ -11,11 +11,6 @@ WRAPPER_KEYS = ("data", "records", "matches", "deliveries", "players", "teams")
 _ARRAY_START = r"^[ \t\r\n]*\["
 
 
-def decoded(content: Column) -> Column:
-    """The bytes as text; null if they are not UTF-8."""
-    return F.try_validate_utf8(content.cast("string"))
-
-
 def record_texts(text: Column) -> Column:
     """An array with the JSON text of each record; null if ``text`` is not JSON.
 
@@ -23,7 +18,8 @@ def record_texts(text: Column) -> Column:
     that holds more than objects takes the much slower way through variants.
     """
     only_objects = parse_strictly(text, "array<struct<>>").isNotNull()
-    objects = F.transform(parse_strictly(text, "array<string>"), lambda it: F.nvl(it, F.lit("null")))
+    printed = parse_strictly(text, "array<string>")
+    objects = F.transform(printed, lambda it: F.coalesce(it, F.lit("null")))
     values = F.transform(parse_strictly(text, "array<variant>"), lambda it: F.to_json(it))
     elements = F.when(only_objects, objects).otherwise(values)
     return F.when(text.rlike(_ARRAY_START), elements).when(is_json(text), F.array(text))

@@ -22,6 +22,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same folder on every machine."""
         return self._fs.makeQualified(self._path).toUri().toString()

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wicketlake.storage.folder import Folder
 from wicketlake.storage.table_group import TableGroup
 
 _VERSION = "_version"
@@ -28,8 +30,8 @@ class Keyed:
 class KeyedTables:
     """Keyed tables that commit together. Each is a base plus the changes written since.
 
-    Readers leave out replaced rows with an anti join on the changed keys. More than
-    ``max_changes`` changes are folded into one, and ``compact`` folds them into the base.
+    Readers leave out replaced rows with an anti join on the changed keys. Beyond ``max_changes``
+    changes the recent ones are folded together, and ``compact`` folds all into the base.
     """
 
     def __init__(
@@ -41,6 +43,7 @@ class KeyedTables:
         self._tables = tables
         self._max_changes = max_changes
         self._staged: dict[str, str] = {}
+        self._schemas: dict[str, StructType] = {}
 
     @property
     def exist(self) -> bool:
@@ -60,10 +63,9 @@ class KeyedTables:
         on = on or self._tables[table].keys
         buckets = wanted.agg(F.collect_set(self._bucket(table))).first()[0]
         stored = self._live_rows(table).where(F.col(_BUCKET).isin(buckets))
-        keys = wanted.select(*on).distinct()
-        return stored.alias("stored").join(keys.alias("keys"), _same_keys(on), "left_semi").drop(
-            _VERSION, _BUCKET
-        )
+        keys = wanted.select(*on).distinct().alias("keys")
+        found = stored.alias("stored").join(keys, _same_keys(on), "left_semi")
+        return found.drop(_VERSION, _BUCKET)
 
     def stage(self, table: str, rows: DataFrame) -> DataFrame:
         """Write the table's rows for the next commit and return them from storage."""
@@ -79,8 +81,12 @@ class KeyedTables:
             {table: [*self._group.locations(table), self._staged[table]] for table in self._tables}
         )
         self._staged = {}
-        if any(len(self._group.locations(table)) - 1 > self._max_changes for table in self._tables):
-            self._fold(first=1)
+        commits = list(zip(*map(self._group.locations, self._tables)))
+        if len(commits) - 1 > self._max_changes:
+            # A folder is rewritten only when as much has come after it, which keeps rewrites rare.
+            sizes = [sum(Folder(self._spark, path).size() for path in paths) for paths in commits]
+            outgrown = (age for age, size in enumerate(sizes) if size <= sum(sizes[age + 1 :]))
+            self._fold(first=next(outgrown, len(sizes) - 2))
 
     def compact(self) -> None:
         """Rewrite each table as one folder without replaced rows, so that reads need no join."""
@@ -98,16 +104,22 @@ class KeyedTables:
         if not self.exist:
             raise LookupError(f"Nothing has been committed to {self.root}")
         spec = self._tables[table]
-        rows = self._spark.read.parquet(*self._group.locations(table)[first:])
-        changes = self._group.locations(spec.owner or table)[1:]
-        if not changes:
+        rows = self._read(table, first)
+        if len(self._group.locations(table)) == 1:
             return rows
-        changed = self._spark.read.parquet(*changes).groupBy(*spec.keys)
+        changed = self._read(spec.owner or table, first=1).groupBy(*spec.keys)
         newest = changed.agg(F.max(_VERSION).alias("newest"))
         is_replaced = [*_same_keys(spec.keys), F.col(_VERSION) < F.col("newest")]
         return rows.alias("stored").join(newest.alias("keys"), is_replaced, "left_anti")
 
+    def _read(self, table: str, first: int) -> DataFrame:
+        reader = self._spark.read
+        if table in self._schemas:
+            reader = reader.schema(self._schemas[table])
+        return reader.parquet(*self._group.locations(table)[first:])
+
     def _write(self, table: str, rows: DataFrame) -> str:
+        self._schemas[table] = rows.schema
         location = self._group.new_location(table)
         is_looked_up = self._tables[table].owner is None
         (rows.sortWithinPartitions(_BUCKET) if is_looked_up else rows).write.parquet(location)

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wicketlake.functions.literals import sql_literal
 from wicketlake.storage.folder import Folder
 from wicketlake.storage.scratch import scratch_folder
 
@@ -82,8 +83,8 @@ class Warehouse:
         return f"{self.folder(layer)}/{table}/{_EDITION}=current"
 
     def _create_database(self, layer: Layer) -> None:
-        location = self.folder(layer).replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION '{location}'")
+        location = sql_literal(self.folder(layer))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
 
     @staticmethod
     def _swap_in(rows: DataFrame, location: str) -> None:
