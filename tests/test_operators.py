@@ -11,6 +11,7 @@ from tests.solvers import exact_strengths, smallest_in_group
 from wicketlake.operators.bradley_terry import strengths
 from wicketlake.operators.combine import side_by_side
 from wicketlake.operators.components import smallest_connected
+from wicketlake.operators.lookup import attach
 from wicketlake.operators.sequences import Fold, over_earlier_rows
 
 
@@ -72,6 +73,21 @@ def test_strengths_converge_for_unbeaten_teams_lopsided_pairs_and_separate_divis
     assert np.allclose([found[team] for team in exact], list(exact.values()), rtol=0.001, atol=0)
 
 
+def test_a_heavy_key_is_split_when_its_summary_is_attached(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+    found = attach(rows, rows.groupBy("key").count(), ["key"])
+    found = found.withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert found["count"].value_counts().to_dict() == {1: 60_000, 30_000: 30_000}
+    assert found.task.value_counts().max() < 10_000
+
+
 def test_side_by_side_matches_null_keys(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "key string, x int")
     right = spark.createDataFrame([(None, 3), ("b", 4)], "key string, y int")

@@ -46,9 +46,7 @@ def digest(value: Any) -> bytes:
 
 
 def _versions(payloads: pa.Array) -> pa.Array:
-    texts = payloads.to_pylist()
-    versions = {text: _version(text) for text in set(texts)}
-    return pa.array([versions[text] for text in texts], pa.binary())
+    return pa.array((_version(payload.as_py()) for payload in payloads), pa.binary())
 
 
 def _version(text: str) -> bytes:

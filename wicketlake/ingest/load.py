@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.gate import Gate
+from wicketlake.operators.lookup import attach
 from wicketlake.sources import records
 from wicketlake.sources.tables import LEDGER, RAW_SCHEMA, RAW_TABLES, SCHEMAS
 from wicketlake.storage.folder import Folder
@@ -95,7 +96,7 @@ def decide(checked_files: DataFrame, ledger: DataFrame, unit: str = "fetch_id")
     """
     is_bad = (F.col("errors") != "") | F.isnull("dataset")
     units = checked_files.groupBy(unit).agg(F.bool_or(is_bad).alias("is_blocked"))
-    judged = checked_files.join(units, unit)
+    judged = attach(checked_files, units, [unit])
     order = F.struct("fetch_id", "file_name", "file_id")
     firsts = (
         judged.where(~F.col("is_blocked"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.gate import Gate
 from wicketlake.ingest.inspection import inspect
+from wicketlake.operators.lookup import attach
 from wicketlake.storage.scratch import materialize
 from wicketlake.storage.warehouse import Layer, Warehouse
 
@@ -46,7 +47,7 @@ def report(warehouse: Warehouse, checked_files: DataFrame) -> Gate:
     """Store the verdict on each file and on its fetch. Any error closes the gate."""
     is_valid = F.col("errors") == ""
     fetches = checked_files.groupBy("fetch_id").agg(F.bool_and(is_valid).alias("fetch_passed"))
-    verdicts = checked_files.join(fetches, "fetch_id").select(
+    verdicts = attach(checked_files, fetches, ["fetch_id"]).select(
         "file_id", "fetch_id", "file_name", "errors", "fetch_passed"
     )
     stored = warehouse.replace(

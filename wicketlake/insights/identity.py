@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from wicketlake.functions.payload import clean_text
 from wicketlake.models import documents
+from wicketlake.operators.combine import side_by_side
 from wicketlake.operators.components import smallest_connected
+from wicketlake.operators.lookup import attach
 from wicketlake.storage.scratch import materialize
 
 _REGISTRY_SHAPE = "struct<registry: struct<people: map<string, string>>>"
@@ -32,15 +34,14 @@ def people(links: DataFrame) -> DataFrame:
     links = materialize(links, "links")
     names = links.groupBy("player_name").agg(F.min("registry_id").alias("first_id"))
     merged_ids = smallest_connected(
-        links.join(names, "player_name").select("registry_id", "first_id")
+        attach(links, names, ["player_name"]).select("registry_id", "first_id")
     )
-    named = names.join(merged_ids, F.col("first_id") == F.col("node"), "left").select(
+    named = attach(names, merged_ids.toDF("first_id", "root"), ["first_id"]).select(
         "player_name", F.coalesce("root", "first_id").alias("person_id")
     )
     name_counts = named.groupBy("person_id").agg(F.count("*").alias("name_count"))
-    further_ids = merged_ids.groupBy(F.col("root").alias("person_id")).count()
-    return (
-        named.join(name_counts.join(further_ids, "person_id", "left"), "person_id")
-        .withColumn("id_count", F.coalesce("count", F.lit(0)) + 1)
-        .select("player_name", "person_id", "name_count", "id_count")
+    id_counts = merged_ids.groupBy(F.col("root").alias("person_id")).agg(
+        (F.count("*") + 1).alias("id_count")
     )
+    sizes = side_by_side([name_counts, id_counts], ["person_id"]).fillna(1, "id_count")
+    return attach(named, sizes, ["person_id"])

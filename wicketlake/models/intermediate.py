@@ -41,14 +41,9 @@ def flagged_deliveries(stg_deliveries: DataFrame) -> DataFrame:
 
 
 def player_match_totals(deliveries: DataFrame) -> DataFrame:
-    """Batting and bowling totals of each player in each match, in one pass over the balls.
-
-    Balls are first summed per batter and bowler; each such duel then counts for both players.
-    """
+    """Batting and bowling totals of each player in each match, in one pass over the balls."""
     return (
         regular_balls(deliveries)
-        .groupBy("match_id", "batter", "bowler")
-        .agg(*_duel_totals())
         .selectExpr("*", "stack(2, true, batter, false, bowler) AS (is_batting, player_name)")
         .groupBy("match_id", "player_name")
         .agg(*_player_totals())
@@ -137,28 +132,22 @@ def _flagged_columns() -> Columns:
     )
 
 
-@built_once
-def _duel_totals() -> Columns:
-    return (
-        F.sum("batter_runs").alias("runs_scored"),
-        F.sum("is_ball_faced").alias("balls_faced"),
-        F.sum("is_four").alias("fours"),
-        F.sum("is_six").alias("sixes"),
-        F.sum("bowler_wickets").alias("wickets"),
-        F.sum("bowler_runs_conceded").alias("runs_conceded"),
-        legal_balls().alias("balls_bowled"),
-    )
-
-
 @built_once
 def _player_totals() -> Columns:
-    def total(name: str, in_role: Column) -> Column:
-        return F.sum(F.when(in_role, F.col(name)).otherwise(0)).alias(name)
+    def as_batter(column: str) -> Column:
+        return F.sum(F.when(F.col("is_batting"), F.col(column)).otherwise(0))
+
+    def as_bowler(value: Column) -> Column:
+        return F.sum(F.when(F.col("is_batting"), 0).otherwise(value))
 
-    is_batting = F.col("is_batting")
     return (
-        *(total(name, is_batting) for name in BATTING_TOTALS),
-        *(total(name, ~is_batting) for name in BOWLING_TOTALS),
+        as_batter("batter_runs").alias("runs_scored"),
+        as_batter("is_ball_faced").alias("balls_faced"),
+        as_batter("is_four").alias("fours"),
+        as_batter("is_six").alias("sixes"),
+        as_bowler(F.col("bowler_wickets")).alias("wickets"),
+        as_bowler(F.col("bowler_runs_conceded")).alias("runs_conceded"),
+        as_bowler(1 - F.col("is_illegal_delivery")).alias("balls_bowled"),
     )
 
 

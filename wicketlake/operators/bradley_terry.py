@@ -31,7 +31,7 @@ class _Fit:
 
 
 def strengths(
-    pairs: DataFrame, prior_games: float, tolerance: float, max_passes: int = 500
+    pairs: DataFrame, prior_games: float, tolerance: float, max_passes: int = 2000
 ) -> DataFrame:
     """``team`` and ``strength``, with a relative error below ``tolerance``.
 

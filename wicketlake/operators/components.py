@@ -8,6 +8,7 @@ node and a join, so a node with very many links is no bottleneck.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wicketlake.operators.lookup import attach
 from wicketlake.storage.scratch import materialize
 
 
@@ -36,14 +37,14 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node past its smaller neighbour, to that neighbour's own smallest one."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(smallest, "root", "left")
+    moved = attach(edges, smallest, ["root"])
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and all its smaller neighbours to the smallest of them."""
     return _without_loops(
-        edges.join(_smallest_neighbours(edges), "node").select(
+        attach(edges, _smallest_neighbours(edges), ["node"]).select(
             F.explode(F.array("node", "root")).alias("node"), F.col("smallest").alias("root")
         )
     )

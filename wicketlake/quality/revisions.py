@@ -6,23 +6,27 @@ from pyspark.sql import functions as F
 from wicketlake.functions.versions import payload_version
 from wicketlake.models import documents, intermediate, staging
 from wicketlake.models.registry import Models
+from wicketlake.operators.lookup import attach
 from wicketlake.operators.preference import preferred_rows
 from wicketlake.operators.sequences import Fold, over_earlier_rows
 from wicketlake.storage.scratch import materialize
 
+_COPY = ["match_id", "file_hash"]
+_TEXT = ["match_id", "text_hash"]
+
 
 def silent_revisions(models: Models) -> DataFrame:
     """Matches that were loaded with differing content, whether or not their revision says so."""
+    raw_matches = models["raw_matches"]
     return (
-        documents.match_copies(_rewritten(models["raw_matches"]))
-        .withColumn("version", payload_version("raw_payload"))
+        _differing_texts(raw_matches, _fingerprints(raw_matches))
         .groupBy("match_id")
         .agg(
             F.count_distinct("version").alias("distinct_payload_versions"),
             F.min("source_revision").alias("earliest_revision"),
             F.max("source_revision").alias("latest_revision"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("latest_loaded_at"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("latest_loaded_at").alias("latest_loaded_at"),
         )
         .where(F.col("distinct_payload_versions") > 1)
     )
@@ -34,11 +38,9 @@ def history(models: Models) -> DataFrame:
     A load starts a period if its copy beats all earlier copies and differs in content from the
     best of them. Unchanged reloads and stale revisions therefore start none.
     """
-    versions = (
-        _rewritten(models["raw_matches"])
-        .select(documents.match_id(), "file_hash", payload_version("raw_payload").alias("version"))
-        .distinct()
-    )
+    fingerprints = materialize(_fingerprints(models["raw_matches"]).distinct(), "fingerprints")
+    texts = _differing_texts(models["raw_matches"], fingerprints).select(*_TEXT, "version")
+    versions = attach(fingerprints, texts, _TEXT).select(*_COPY, "version")
     copies = staging.matches(models["stg_match_headers"], models["team_renames"]).select(
         "match_id",
         "loaded_at",
@@ -48,9 +50,7 @@ def history(models: Models) -> DataFrame:
         intermediate.match_winner().alias("match_winner"),
     )
     rank = documents.copy_rank()
-    loads = preferred_rows(copies, ["match_id", "loaded_at"], rank).join(
-        versions, ["match_id", "file_hash"], "left"
-    )
+    loads = preferred_rows(copies, ["match_id", "loaded_at"], rank).join(versions, _COPY, "left")
 
     in_time = {"keys": ["match_id"], "order": ["loaded_at"]}
     shown = Fold.least(F.struct(rank.alias("rank"), "version"))
@@ -77,11 +77,26 @@ def history(models: Models) -> DataFrame:
     )
 
 
-def _rewritten(raw_matches: DataFrame) -> DataFrame:
-    """The rows of those matches whose copies are not all the same text.
+def _fingerprints(raw_matches: DataFrame) -> DataFrame:
+    text_hash = F.unhex(F.sha2("raw_payload", 256)).alias("text_hash")
+    return raw_matches.select(documents.match_id(), "file_hash", "loaded_at", text_hash)
 
-    Hashing text is far cheaper than comparing JSON values, and rules out most matches.
+
+def _differing_texts(raw_matches: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """The ``version`` and revision of each text of the matches that have more than one text.
+
+    Hashing text is far cheaper than comparing JSON values. It rules out most matches, and of the
+    others only one copy of each text is parsed, however often it was loaded.
     """
-    texts = raw_matches.select("record_id", F.unhex(F.sha2("raw_payload", 256))).distinct()
-    rewritten = texts.groupBy("record_id").count().where(F.col("count") > 1).select("record_id")
-    return raw_matches.join(materialize(rewritten, "rewritten"), "record_id", "left_semi")
+    texts = fingerprints.groupBy(_TEXT).agg(
+        F.min("file_hash").alias("file_hash"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("latest_loaded_at"),
+    )
+    texts = materialize(texts, "texts")
+    counted = attach(texts, texts.groupBy("match_id").count(), ["match_id"])
+    differing = materialize(counted.where(F.col("count") > 1), "differing-texts")
+    versions = documents.match_copies(
+        documents.texts(raw_matches, differing).withColumnRenamed("match_id", "record_id")
+    ).select(*_COPY, "source_revision", payload_version("raw_payload").alias("version"))
+    return differing.join(versions, _COPY)

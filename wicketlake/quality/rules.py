@@ -10,6 +10,7 @@ from wicketlake.models.balls import BALL_POSITION
 from wicketlake.models.intermediate import legal_balls, regular_balls
 from wicketlake.models.registry import Models
 from wicketlake.operators.combine import stacked
+from wicketlake.operators.lookup import attach
 from wicketlake.storage.scratch import materialize
 
 
@@ -111,9 +112,9 @@ def feed_differences(models: Models) -> DataFrame:
         .when(F.isnull("feed_runs"), "only_in_document")
         .otherwise("runs_differ")
     )
-    return (
-        feed.join(documented, list(BALL_POSITION), "full")
-        .where(~F.col("feed_runs").eqNullSafe(F.col("document_runs")))
-        .join(known, "match_id", "left")
-        .select(*BALL_POSITION, problem.alias("problem"), "feed_runs", "document_runs")
+    differing = feed.join(documented, list(BALL_POSITION), "full").where(
+        ~F.col("feed_runs").eqNullSafe(F.col("document_runs"))
+    )
+    return attach(differing, known, ["match_id"]).select(
+        *BALL_POSITION, problem.alias("problem"), "feed_runs", "document_runs"
     )

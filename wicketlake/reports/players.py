@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wicketlake.functions.ratios import BALLS_PER_OVER, ratio_or_zero, rounded_ratio
 from wicketlake.models.intermediate import BATTING_TOTALS, BOWLING_TOTALS
 from wicketlake.models.registry import Models
+from wicketlake.operators.lookup import attach
 from wicketlake.operators.ranking import ranked
 from wicketlake.operators.sequences import Fold, over_earlier_rows
 from wicketlake.reports.slicers import (
@@ -114,7 +115,7 @@ def matchups(models: Models, slicers: Slicers = ALL) -> DataFrame:
         player = models["dim_player"].select(
             F.col("player_name").alias(role), F.col("playing_role").alias(f"{role}_role")
         )
-        duels = duels.join(player, role, "left")
+        duels = attach(duels, player, [role])
     return duels.select("batter", "bowler", "batter_role", "bowler_role", *figures)
 
 

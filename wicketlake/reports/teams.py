@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.functions.ratios import rounded_ratio
 from wicketlake.models.registry import Models
+from wicketlake.operators.lookup import attach
 from wicketlake.operators.ranking import ranked
 from wicketlake.reports.slicers import ALL, Slicers, balls_in_view, matches_in_view, sides_in_view
 
@@ -75,7 +76,7 @@ def home_away_records(models: Models, slicers: Slicers = ALL) -> DataFrame:
             F.col("team_name").alias(f"{role}_team"),
             F.col("short_name").alias(f"{role}_short_name"),
         )
-        records = records.join(team, f"{role}_team", "left")
+        records = attach(records, team, [f"{role}_team"])
     return records.select(
         "home_team",
         "away_team",

@@ -44,9 +44,11 @@ def load_arrivals(
             .join(quarantined(store), "file_id", "left_anti")
             .select("file_id", reason.alias("reason"))
         )
-        set_aside = store.tables.new_location(QUARANTINE)
-        batch.join(reasons, "file_id").write.parquet(set_aside)
-        store.commit({QUARANTINE: set_aside, **(staged.locations if staged else {})})
+        locations = dict(staged.locations) if staged else {}
+        if not reasons.isEmpty():
+            locations[QUARANTINE] = store.tables.new_location(QUARANTINE)
+            batch.join(reasons, "file_id").write.parquet(locations[QUARANTINE])
+        store.commit(locations)
 
     drain(landed_files, store.tables.root, apply)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.models import feed
 from wicketlake.models.balls import BALL_POSITION, is_team_wicket
+from wicketlake.operators.combine import stacked
 from wicketlake.storage.keyed_tables import Keyed, KeyedTables
 from wicketlake.storage.scratch import working_copy
 from wicketlake.streaming.runner import drain
@@ -15,17 +16,18 @@ _INNINGS = ("match_id", "innings_number")
 def maintain_scores(raw_deliveries: DataFrame, root: str) -> DataFrame:
     """Keep the score of each innings in a table at ``root``, and return that table.
 
-    The last sending of every ball is stored beside the scores. A batch is merged with the stored
-    balls of the innings it touches, and only those innings are added up again.
+    The last sending of every ball is stored in the same commit as the scores. For each ball that a
+    batch mentions, what it counted for so far is subtracted and its last sending is added.
     """
-    layout = {"balls": Keyed(_INNINGS), "scores": Keyed(_INNINGS)}
+    layout = {"balls": Keyed(BALL_POSITION), "scores": Keyed(_INNINGS)}
     tables = KeyedTables(raw_deliveries.sparkSession, root, layout)
 
     def apply(sent: DataFrame) -> None:
         with working_copy(sent) as arrived:
-            known = tables.lookup("balls", arrived)
-            balls = tables.stage("balls", feed.last_sendings(known.unionByName(arrived)))
-        tables.stage("scores", _scores(balls))
+            former = tables.lookup("balls", arrived)
+            latest = tables.stage("balls", feed.last_sendings(stacked([former, arrived])))
+            changes = stacked([_contributions(latest, sign=1), _contributions(former, sign=-1)])
+            tables.stage("scores", _added_up(stacked([tables.lookup("scores", changes), changes])))
         tables.commit()
 
     sent = feed.sent_balls(raw_deliveries).select(
@@ -35,11 +37,21 @@ def maintain_scores(raw_deliveries: DataFrame, root: str) -> DataFrame:
     return tables.read("scores")
 
 
-def _scores(balls: DataFrame) -> DataFrame:
-    return balls.groupBy(*_INNINGS).agg(
-        F.count("*").alias("deliveries"),
-        F.sum("total_runs").alias("runs"),
-        F.count_if(is_team_wicket(F.col("wicket_kind"))).alias("wickets"),
-        F.max("over_number").alias("last_over"),
-        F.max("loaded_at").alias("updated_at"),
+def _contributions(balls: DataFrame, sign: int) -> DataFrame:
+    """Each ball as a score of its own."""
+    return balls.select(
+        *_INNINGS,
+        F.lit(sign).alias("deliveries"),
+        (sign * F.col("total_runs")).alias("runs"),
+        (sign * is_team_wicket(F.col("wicket_kind")).cast("int")).alias("wickets"),
+        F.col("over_number").alias("last_over"),
+        F.col("loaded_at").alias("updated_at"),
+    )
+
+
+def _added_up(scores: DataFrame) -> DataFrame:
+    """A resending never lowers a ball's over or load time, so the maxima need no taking back."""
+    return scores.groupBy(*_INNINGS).agg(
+        *(F.sum(name).alias(name) for name in ("deliveries", "runs", "wickets")),
+        *(F.max(name).alias(name) for name in ("last_over", "updated_at")),
     )
