@@ -9,10 +9,10 @@ from wicketlake.cli import JOBS
 
 @pytest.fixture
 def executed_plan(spark, sample_dir, configure, capsys):
-    """The plan that a job ran with when nothing is small enough to be broadcast."""
+    """The plan that a job ran with, by default when nothing is small enough to be broadcast."""
 
-    def plan(name: str) -> str:
-        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    def plan(name: str, broadcast_limit: str = "-1") -> str:
+        configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
         configure("spark.sql.maxMetadataStringLength", "1000")
         result = JOBS[name](spark, sample_dir)
         result.collect()
@@ -26,7 +26,7 @@ def executed_plan(spark, sample_dir, configure, capsys):
     "name",
     [
         "team_standings_sliced",
-        "player_leaderboard_for_team",
+        "team_measures",
         "season_trends",
         "page_kpis",
         "player_measures",
@@ -72,7 +72,9 @@ def test_jobs_that_add_up_balls_in_several_ways_read_them_already_parsed(execute
 
 
 @pytest.mark.parametrize("name", ["match_drill_through", "player_leaderboard_for_team"])
-def test_matches_are_selected_before_their_balls_are_parsed(executed_plan, name):
-    input_of_the_parse = re.search(r"from_json.*innings.*\n(.*)", executed_plan(name))[1]
+def test_a_narrow_selection_applies_before_any_text_is_shuffled_or_parsed(executed_plan, name):
+    steps = executed_plan(name, broadcast_limit="64k").splitlines()
+    [scan] = [number for number, step in enumerate(steps) if "raw_matches" in step]
+    shuffle = max(number for number in range(scan) if "Exchange hash" in steps[number])
 
-    assert "LeftSemi" in input_of_the_parse
+    assert any(re.search("BroadcastHashJoin.*LeftSemi", step) for step in steps[shuffle:scan])

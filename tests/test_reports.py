@@ -5,7 +5,8 @@ import pytest
 from tests.builders import ball, innings, match, models_of
 from tests.comparing import assert_same_rows
 from wicketlake.cli import REPORTS
-from wicketlake.models.registry import MARTS, match_models
+from wicketlake.models.from_raw import match_models
+from wicketlake.models.registry import MARTS
 from wicketlake.reports import matches, measures, overview, players, seasons, teams
 from wicketlake.reports.slicers import Slicers, matches_in_view
 

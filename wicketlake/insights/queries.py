@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketlake.insights import estimates, forecasts, identity, ratings, styles
-from wicketlake.models.registry import ball_models, match_models
+from wicketlake.models.from_raw import ball_models, match_models
 from wicketlake.sources.tables import read_table
 
 

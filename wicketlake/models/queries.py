@@ -7,7 +7,8 @@ returned from there. ``wicketlake.plans.build`` builds all models together.
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketlake.models import team_names
-from wicketlake.models.registry import Models, ball_models, match_models, store
+from wicketlake.models.from_raw import ball_models, match_models
+from wicketlake.models.registry import Models, store
 from wicketlake.storage.warehouse import Warehouse
 
 

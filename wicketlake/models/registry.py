@@ -3,14 +3,14 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wicketlake.models import balls, documents, feed, intermediate, marts, staging
 from wicketlake.models.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from wicketlake.parallel import JobPool
-from wicketlake.sources.tables import TableSource, read_table
+from wicketlake.sources.tables import TableSource
 from wicketlake.storage.scratch import materialize
 from wicketlake.storage.warehouse import Layer, Warehouse
 
@@ -73,8 +73,12 @@ MODELS = {
 
 MARTS = tuple(name for name, model in MODELS.items() if model.layer is Layer.ANALYTICS)
 
-# The models that come, match by match, from the balls in the current documents.
-_FROM_BALLS = (
+# The steps from the raw table to the balls and their totals, none of which looks across matches.
+_MATCH_BY_MATCH = (
+    "match_copies",
+    "stg_match_headers",
+    "current_headers",
+    "current_documents",
     "stg_deliveries",
     "stg_dismissals",
     "int_match_deliveries",
@@ -114,13 +118,22 @@ class Models:
     def of_matches(self, name: str, matches: DataFrame) -> DataFrame:
         """The rows of a model whose ``match_id`` is in ``matches``.
 
-        Balls that are yet to be flattened are selected by their documents, so that the balls of
-        other matches are never parsed.
+        The ids are stored first. Knowing their true size, Spark broadcasts a narrow selection
+        instead of shuffling all balls. Balls that are yet to be flattened are selected by their
+        documents, so that those of other matches are never parsed.
         """
-        if name in self._built or name not in _FROM_BALLS:
-            return self[name].join(matches, "match_id", "left_semi")
-        rows, *lookups = MODELS[name].inputs
-        return MODELS[name].derive(self.of_matches(rows, matches), *(self[it] for it in lookups))
+        selection = materialize(matches.select("match_id").distinct(), "selection")
+
+        def selected(step: str) -> DataFrame:
+            if step == "raw_matches":
+                return self[step].join(selection.toDF("record_id"), "record_id", "left_semi")
+            if step in self._built or step not in _MATCH_BY_MATCH:
+                rows = self[step]
+                is_per_match = "match_id" in rows.columns
+                return rows.join(selection, "match_id", "left_semi") if is_per_match else rows
+            return MODELS[step].derive(*map(selected, MODELS[step].inputs))
+
+        return selected(name)
 
     def using(self, **built: DataFrame) -> "Models":
         """These models with some given outright. Those derived from them follow."""
@@ -151,33 +164,6 @@ class Models:
         return self
 
 
-def match_models(spark: SparkSession, data_dir: str) -> Models:
-    """The models over a folder of input tables. Match-level work shuffles only the headers."""
-    return Models(cache(partial(read_table, spark, data_dir)))
-
-
-def ball_models(spark: SparkSession, data_dir: str) -> Models:
-    """The same models, arranged for a single query that needs balls.
-
-    The current header and the current text of each match are chosen in one shuffle, which all
-    branches of the query share, so the raw table is scanned once.
-    """
-    models = match_models(spark, data_dir)
-    current = documents.current(models["match_copies"])
-    return models.using(current_documents=current, current_headers=documents.headers(current))
-
-
-def scoring_models(spark: SparkSession, data_dir: str) -> Models:
-    """The same models, arranged for a query that adds up the balls in more than one way.
-
-    The payloads are parsed once, up front. Of the balls, only the columns for totals are kept.
-    """
-    models = match_models(spark, data_dir).keeping("stg_match_headers")
-    scored = models["int_match_deliveries"].select(*intermediate.SCORING_COLUMNS)
-    kept = materialize(scored, "scored-balls")
-    return models.using(int_match_deliveries=kept, fact_deliveries=kept)
-
-
 def store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Put a model into its layer, as a described table or as a view, and return it from there."""
     model = MODELS[name]

@@ -9,15 +9,14 @@ from wicketlake.operators.preference import highest_first
 
 
 def ranked(
-    rows: DataFrame, score: str, name: str, keep: int | None, within: Sequence[str] = ()
+    rows: DataFrame, score: str, name: str, keep: int, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``position``, from 1 by highest score and then by name, and keep the first ``keep``.
 
     Spark applies the limit in every task before it shuffles, so only candidates are gathered.
     """
     order = Window.partitionBy(*within).orderBy(F.desc(score), name)
-    positioned = rows.withColumn("position", F.row_number().over(order))
-    return positioned if keep is None else positioned.where(F.col("position") <= keep)
+    return rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= keep)
 
 
 def leader(name: str, score: str) -> Column:

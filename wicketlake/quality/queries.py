@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.models.registry import Models, ball_models, match_models, scoring_models
+from wicketlake.models.from_raw import ball_models, header_models, match_models, scoring_models
+from wicketlake.models.registry import Models
 from wicketlake.quality import declared, revisions, rules, suite
 from wicketlake.quality.expectations import ColumnTest, Severity, failing_rows, violations
 from wicketlake.quality.freshness import Freshness
@@ -35,7 +36,7 @@ def dq_unique(
     spark: SparkSession, data_dir: str, tests: Sequence[ColumnTest] = declared.UNIQUE_VALUES
 ) -> DataFrame:
     """Values that are repeated in a column that should identify rows."""
-    found = violations(ball_models(spark, data_dir), tests)
+    found = violations(header_models(spark, data_dir), tests)
     return found.select("model", "column_name", "value", "occurrences")
 
 
@@ -51,7 +52,7 @@ def dq_relationships(
     spark: SparkSession, data_dir: str, tests: Sequence[ColumnTest] = declared.RELATIONSHIPS
 ) -> DataFrame:
     """Keys and names that their dimension lacks."""
-    models = match_models(spark, data_dir).keeping("stg_match_headers", "stg_matches")
+    models = header_models(spark, data_dir).keeping("stg_matches")
     found = violations(models, tests)
     return found.select("model", "column_name", "match_id", "value", "occurrences")
 
@@ -94,7 +95,7 @@ def dq_performance_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def feed_document_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balls on which the live feed and the match documents disagree."""
-    return rules.feed_differences(ball_models(spark, data_dir))
+    return rules.feed_differences(match_models(spark, data_dir))
 
 
 def match_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def feed_differences(models: Models) -> DataFrame:
     sent = models["feed_balls"].select(*BALL_POSITION, F.col("total_runs").alias("feed_runs"))
     feed = materialize(sent, "feed-balls")
     documented = (
-        models.of_matches("stg_deliveries", feed.select("match_id").distinct())
+        models.of_matches("stg_deliveries", feed)
         .groupBy(*BALL_POSITION)
         .agg(F.sum("total_runs").alias("document_runs"))
     )

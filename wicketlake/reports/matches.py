@@ -8,6 +8,7 @@ from wicketlake.models.balls import BALL_POSITION
 from wicketlake.models.intermediate import legal_balls
 from wicketlake.models.registry import Models
 from wicketlake.operators.ranking import leader, ranked
+from wicketlake.operators.sequences import Fold, over_earlier_rows
 from wicketlake.reports.slicers import (
     ALL,
     Slicers,
@@ -49,16 +50,17 @@ def cards(models: Models, slicers: Slicers = ALL) -> DataFrame:
 
 def venue_and_toss_counts(models: Models, slicers: Slicers = ALL, venues: int = 12) -> DataFrame:
     """Matches at the busiest venues, and matches for every toss decision."""
-    matches = matches_in_view(models, slicers)
-
-    def chart(column: str, keep: int | None) -> DataFrame:
-        values = matches.select(F.col(column).alias("value")).dropna()
-        counts = values.groupBy("value").agg(F.count("*").alias("matches"))
-        return ranked(counts, "matches", "value", keep).select(
-            F.lit(column).alias("chart"), "position", "value", "matches"
-        )
-
-    return chart("venue", venues).unionByName(chart("toss_decision", None))
+    counts = (
+        matches_in_view(models, slicers)
+        .unpivot([], ["venue", "toss_decision"], "chart", "value")
+        .dropna()
+        .groupBy("chart", "value")
+        .agg(F.count("*").alias("matches"), (-F.count("*")).alias("rarity"))
+    )
+    ordered = over_earlier_rows(counts, ["chart"], order=["rarity", "value"], ahead=Fold.count())
+    return ordered.where((F.col("chart") != "venue") | (F.col("ahead") < venues)).select(
+        "chart", (F.col("ahead") + 1).cast("int").alias("position"), "value", "matches"
+    )
 
 
 def highest_scoring(models: Models, slicers: Slicers = ALL, keep: int = 10) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketlake.models.registry import ball_models, match_models, scoring_models
+from wicketlake.models.from_raw import ball_models, header_models, match_models, scoring_models
+from wicketlake.models.registry import Models
 from wicketlake.reports import matches, measures, overview, players, seasons, teams
 from wicketlake.reports.slicers import ALL, Slicers
 
@@ -33,17 +34,17 @@ RECENT_TEAM_WINS = Slicers(
 
 def overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches, seasons, players and teams there are."""
-    return overview.counts(match_models(spark, data_dir).keeping("stg_match_headers"))
+    return overview.counts(header_models(spark, data_dir))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the season, team, player and venue slicers offer."""
-    return overview.slicer_options(match_models(spark, data_dir).keeping("stg_match_headers"))
+    return overview.slicer_options(header_models(spark, data_dir))
 
 
 def page_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """The leading team and the leading players, with their figures."""
-    return overview.page_cards(ball_models(spark, data_dir), slicers)
+    return overview.page_cards(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +96,12 @@ def home_away_records(spark: SparkSession, data_dir: str, slicers: Slicers = ALL
 
 def team_measures(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Each team's matches, wins, losses, runs per match and latest season."""
-    return teams.team_cards(ball_models(spark, data_dir), slicers)
+    return teams.team_cards(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def player_leaderboard(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Every player's batting and bowling totals, with strike rate and economy rate."""
-    return players.leaderboard(ball_models(spark, data_dir), slicers)
+    return players.leaderboard(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def player_leaderboard_for_team(
@@ -112,12 +113,12 @@ def player_leaderboard_for_team(
 
 def top_players(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """The ten leading run scorers and the ten leading wicket takers."""
-    return players.top_players(ball_models(spark, data_dir), slicers)
+    return players.top_players(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def player_measures(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Each player's totals and rates for each team they represented."""
-    return players.totals_by_team(ball_models(spark, data_dir), slicers)
+    return players.totals_by_team(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def player_comparison(
@@ -128,18 +129,18 @@ def player_comparison(
     min_balls_bowled: int = players.QUALIFYING_BALLS,
 ) -> DataFrame:
     """Volume, rates and boundaries of the players who faced or bowled enough balls."""
-    models = ball_models(spark, data_dir)
+    models = header_models(spark, data_dir)
     return players.comparison(models, slicers, min_balls_faced, min_balls_bowled)
 
 
 def batter_bowler_matchups(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """The record of every batter against every bowler they faced."""
-    return players.matchups(ball_models(spark, data_dir), slicers)
+    return players.matchups(header_models(spark, data_dir), slicers)
 
 
 def player_career_progress(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Each career match by match, with running totals and recent form."""
-    return players.career_progress(ball_models(spark, data_dir), slicers)
+    return players.career_progress(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def match_list(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
@@ -166,7 +167,7 @@ def venue_and_toss_counts(spark: SparkSession, data_dir: str, slicers: Slicers =
 
 def high_scoring_matches(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """The ten matches with the most runs."""
-    return matches.highest_scoring(ball_models(spark, data_dir), slicers)
+    return matches.highest_scoring(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def toss_share_by_season(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
@@ -183,22 +184,22 @@ def match_drill_through(
     spark: SparkSession, data_dir: str, slicers: Slicers = TEAM_IN_SEASON
 ) -> DataFrame:
     """Every ball of the selected matches, with the match's context."""
-    return matches.drill_through(ball_models(spark, data_dir), slicers)
+    return matches.drill_through(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def innings_scorecards(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Runs, wickets, extras, boundaries, run rate and top scorer of every innings."""
-    return matches.scorecards(ball_models(spark, data_dir), slicers)
+    return matches.scorecards(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def over_run_rates(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """How each team scores and loses wickets over the course of an innings."""
-    return matches.over_run_rates(ball_models(spark, data_dir), slicers)
+    return matches.over_run_rates(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def season_trends(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Matches, runs and wickets for each season."""
-    return seasons.trends(ball_models(spark, data_dir), slicers)
+    return seasons.trends(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def season_champions_sliced(
@@ -212,14 +213,14 @@ def season_performers(
     spark: SparkSession, data_dir: str, slicers: Slicers = TEAM_IN_SEASON
 ) -> DataFrame:
     """Runs and wickets of the players who represented a team in a season."""
-    return seasons.performers(ball_models(spark, data_dir), slicers)
+    return seasons.performers(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def season_headlines(
     spark: SparkSession, data_dir: str, slicers: Slicers = TEAM_IN_SEASON
 ) -> DataFrame:
     """The season page's cards: champion, top run scorer and top wicket taker."""
-    return seasons.headlines(ball_models(spark, data_dir), slicers)
+    return seasons.headlines(_ball_models(spark, data_dir, slicers), slicers)
 
 
 def season_cards(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
@@ -239,7 +240,7 @@ def match_measures(
     high_score: int = measures.HIGH_SCORE,
 ) -> DataFrame:
     """Average margins, toss advantage, runs per delivery and high-scoring matches by season."""
-    return measures.by_season(ball_models(spark, data_dir), slicers, high_score)
+    return measures.by_season(_ball_models(spark, data_dir, slicers), slicers, high_score)
 
 
 def report_measures_any_context(
@@ -254,3 +255,7 @@ def report_measures_any_context(
         "fact_matches", "stg_rosters", "int_player_match_performance"
     )
     return measures.in_context(models, by, slicers, high_score)
+
+
+def _ball_models(spark: SparkSession, data_dir: str, slicers: Slicers) -> Models:
+    return ball_models(spark, data_dir) if slicers == ALL else header_models(spark, data_dir)

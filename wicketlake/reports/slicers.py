@@ -91,7 +91,9 @@ def balls_in_view(models: Models, slicers: Slicers) -> DataFrame:
 
 def picks_in_view(models: Models, slicers: Slicers) -> DataFrame:
     """The selected rows of the roster bridge."""
-    picks = of_selected_matches(models, "bridge_player_match_team", _match_context(slicers))
+    picks, context = models["bridge_player_match_team"], _match_context(slicers)
+    if context != ALL:
+        picks = picks.join(matches_in_view(models, context), "match_id", "left_semi")
     return picks.where(all_equal(team_name=slicers.team, player_name=slicers.player))
 
 

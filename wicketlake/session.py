@@ -12,6 +12,8 @@ PAYLOAD_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Inferring a columnar layout for every file of variants would double the cost of a load.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # An object that repeats a key is valid JSON. The last value wins, as it does in from_json.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
