@@ -1,13 +1,15 @@
 """Each data test passes on sound data, and names the row that was damaged for it."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ball, day, innings, match, models_of
+from tests.builders import ball, day, innings, match, models_of, raw, write_tables
 from tests.comparing import assert_same_rows, sql_result
 from wicketlake.gate import GateClosedError
 from wicketlake.models.registry import MODELS, Models
-from wicketlake.quality import declared, queries, rules, suite
+from wicketlake.quality import declared, queries, revisions, rules, sql, suite
 from wicketlake.quality.expectations import (
     AcceptedValues,
     NotNull,
@@ -100,6 +102,39 @@ def test_freshness_limits(sound, days, status):
     assert_same_rows(checked, [("raw_matches", day(0), 24.0 * days, status)])
 
 
+def test_restatements_say_what_each_correction_changed(spark):
+    original = match(innings(ball(4), ball(1)))
+    overturned = match(innings(ball(wickets=[{"kind": "lbw"}])), outcome={"winner": "Foxes"})
+    copies = [original, original, overturned, match(revision=2), original]
+    loads = [raw("m", document, loaded) for loaded, document in enumerate(copies)]
+
+    restated = revisions.restatements(models_of(spark, original, raw_matches=loads))
+
+    assert_same_rows(
+        restated,
+        [
+            ("m", day(2), True, "Owls", "Foxes", -5, 1, -1),
+            ("m", day(3), False, "Foxes", "Owls", 0, -1, -1),
+        ],
+    )
+
+
+def test_the_history_of_a_record_id_with_most_of_the_rows(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw = random.Random(4)
+
+    def copy(number: int) -> dict:
+        document = match(revision=number // 500 + (number % 7 > 0), venue=draw.choice("ABCDEF"))
+        return raw(draw.choice("0000012"), document, number // 2, file_hash=str(draw.random()))
+
+    folder = write_tables(tmp_path, raw_matches=[copy(number) for number in range(4000)])
+
+    assert_same_rows(
+        queries.match_revision_history(spark, folder),
+        sql_result(folder, sql.MATCH_REVISION_HISTORY),
+    )
+
+
 def test_warnings_leave_the_gate_open_and_errors_close_it(warehouse, sound):
     one_team = damaged(sound, "stg_matches", "team_2", "Owls")
     stale = Freshness(as_of=day(2))

@@ -55,6 +55,7 @@ REPORTS: dict[str, Callable[[Models, Slicers], DataFrame]] = {
     "head-to-head-matrix": teams.head_to_head_matrix,
     "home-away": teams.home_away_records,
     "team-cards": teams.team_cards,
+    "league-tables": teams.league_tables,
     "leaderboard": players.leaderboard,
     "top-players": players.top_players,
     "players-by-team": players.totals_by_team,
@@ -69,6 +70,7 @@ REPORTS: dict[str, Callable[[Models, Slicers], DataFrame]] = {
     "margins": matches.margin_histogram,
     "balls": matches.drill_through,
     "scorecards": matches.scorecards,
+    "partnerships": matches.partnerships,
     "over-run-rates": matches.over_run_rates,
     "season-trends": seasons.trends,
     "champions": seasons.champions,

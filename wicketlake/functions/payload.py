@@ -108,7 +108,7 @@ def _holds_printed_json(value: Column, data_type: DataType) -> Column:
     """Whether any string leaf may have been something other than text in the payload."""
     match data_type:
         case StringType():
-            starts_like_a_name = F.ascii(value).between(ord("A"), ord("Z"))
+            starts_like_a_name = value.between("A", "Z~")
             return ~starts_like_a_name & value.rlike(_PRINTED_JSON)
         case ArrayType(elementType=inner):
             return F.exists(value, lambda element: _holds_printed_json(element, inner))

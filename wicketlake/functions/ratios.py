@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BALLS_PER_OVER = 6
-
 
 def rounded_ratio(numerator: Column, divisor: Column, decimals: int) -> Column:
     """The exact quotient of a whole number and a count, with halves rounded away from zero.

@@ -8,15 +8,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketlake.models.intermediate import regular_balls
+from wicketlake.models.intermediate import OVERS_PER_INNINGS, WICKETS_PER_INNINGS, regular_balls
 from wicketlake.models.registry import Models
 from wicketlake.storage.scratch import materialize
 
 TRAIN_BEFORE = date(2023, 1, 1)
 
-OVERS_PER_INNINGS = 20
-WICKETS_PER_INNINGS = 10
-HALFWAY = 10
+HALFWAY = OVERS_PER_INNINGS // 2
 
 
 def first_innings_totals(models: Models, train_before: date = TRAIN_BEFORE) -> DataFrame:

@@ -8,6 +8,10 @@ from wicketlake.functions.reuse import Columns, built_once
 from wicketlake.models.balls import BALL_POSITION
 from wicketlake.models.documents import LINEAGE
 
+BALLS_PER_OVER = 6
+OVERS_PER_INNINGS = 20
+WICKETS_PER_INNINGS = 10
+
 BATTING_TOTALS = ("runs_scored", "balls_faced", "fours", "sixes")
 BOWLING_TOTALS = ("wickets", "runs_conceded", "balls_bowled")
 

@@ -1,5 +1,6 @@
 """Every model by name, with what it is made from."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -147,20 +148,19 @@ class Models:
         Each model starts as soon as those it needs are done, so independent ones run side by
         side. A failure stops only the models that need the failed one, and is raised at the end.
         """
-        jobs: dict[str, Future] = {}
 
-        def compute(name: str, prerequisites: list[Future]) -> None:
+        def compute(name: str, prerequisites: set[Future]) -> None:
             for job in prerequisites:
                 job.result()
-            if name in names:
-                self._built[name] = keep(name, self[name])
+            self._built[name] = keep(name, self[name])
 
-        with JobPool(self["raw_matches"].sparkSession, len(MODELS)) as pool:
+        jobs: dict[str, set[Future]] = defaultdict(set)
+        with JobPool(self["raw_matches"].sparkSession, len(names)) as pool:
             for name, model in MODELS.items():
-                prerequisites = [jobs[needed] for needed in model.inputs if needed in jobs]
-                jobs[name] = pool.submit(compute, name, prerequisites)
+                earlier = set().union(*(jobs[needed] for needed in model.inputs))
+                jobs[name] = {pool.submit(compute, name, earlier)} if name in names else earlier
         for name in names:
-            jobs[name].result()
+            jobs[name].pop().result()
         return self
 
 

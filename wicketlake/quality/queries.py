@@ -103,6 +103,11 @@ def match_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.history(match_models(spark, data_dir))
 
 
+def match_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each correction changed a match's winner and totals."""
+    return revisions.restatements(match_models(spark, data_dir))
+
+
 def run_data_tests(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.versions import payload_version
-from wicketlake.models import documents, intermediate, staging
+from wicketlake.models import balls, documents, intermediate, staging
 from wicketlake.models.registry import Models
 from wicketlake.operators.lookup import attach
 from wicketlake.operators.preference import preferred_rows
@@ -77,6 +77,40 @@ def history(models: Models) -> DataFrame:
     )
 
 
+def restatements(models: Models) -> DataFrame:
+    """What each change of a match's shown version did to its winner, runs, wickets and balls.
+
+    A change ``is_unannounced`` if the revision stayed the same. Only the copies that were shown
+    before or after a change have their balls parsed.
+    """
+    was_changed = (F.col("period_number") > 1) | F.isnotnull("valid_to")
+    periods = materialize(history(models).where(was_changed), "periods")
+    shown = documents.texts(models["raw_matches"], periods)
+    figures = {"runs": F.sum("total_runs"), "wickets": F.sum("team_wickets"), "balls": F.count("*")}
+    totals = (
+        intermediate.regular_balls(balls.deliveries(shown, models["team_renames"]))
+        .groupBy(_COPY)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    scored = materialize(periods.join(totals, _COPY, "left").fillna(0, list(figures)), "restated")
+    is_next = [
+        F.col("new.match_id") == F.col("old.match_id"),
+        F.col("new.period_number") == F.col("old.period_number") + 1,
+    ]
+    return (
+        scored.alias("new")
+        .join(scored.alias("old"), is_next)
+        .select(
+            "new.match_id",
+            F.col("new.valid_from").alias("restated_at"),
+            F.equal_null("new.source_revision", "old.source_revision").alias("is_unannounced"),
+            F.col("old.match_winner").alias("former_winner"),
+            "new.match_winner",
+            *((F.col(f"new.{it}") - F.col(f"old.{it}")).alias(f"{it}_added") for it in figures),
+        )
+    )
+
+
 def _fingerprints(raw_matches: DataFrame) -> DataFrame:
     text_hash = F.unhex(F.sha2("raw_payload", 256)).alias("text_hash")
     return raw_matches.select(documents.match_id(), "file_hash", "loaded_at", text_hash)

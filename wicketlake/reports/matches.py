@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketlake.functions.ratios import BALLS_PER_OVER
 from wicketlake.models.balls import BALL_POSITION
-from wicketlake.models.intermediate import legal_balls
+from wicketlake.models.intermediate import BALLS_PER_OVER, legal_balls
 from wicketlake.models.registry import Models
 from wicketlake.operators.ranking import leader, ranked
 from wicketlake.operators.sequences import Fold, over_earlier_rows
@@ -161,6 +160,26 @@ def scorecards(models: Models, slicers: Slicers = ALL) -> DataFrame:
     )
 
 
+def partnerships(models: Models, slicers: Slicers = ALL) -> DataFrame:
+    """What each pair of batters added together, extras included, and for which wicket."""
+    innings = ("match_id", "innings_number")
+    so_far = Window.partitionBy(*innings).orderBy("over_number", "ball_number")
+    # Balls that share a position are peers in the window, and none of them is before another.
+    at_position = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    fallen = F.sum("is_wicket").over(so_far) - F.sum("is_wicket").over(at_position)
+    pair = F.array_sort(F.array("batter", "non_striker"))
+    return (
+        balls_in_view(models, slicers)
+        .withColumns({"for_wicket": fallen + 1, "batter_1": pair[0], "batter_2": pair[1]})
+        .groupBy(*innings, "batting_team", "for_wicket", "batter_1", "batter_2")
+        .agg(
+            F.sum("total_runs").alias("runs"),
+            legal_balls().alias("legal_balls"),
+            (F.sum("is_wicket") == 0).alias("is_unbroken"),
+        )
+    )
+
+
 def over_run_rates(models: Models, slicers: Slicers = ALL) -> DataFrame:
     """How each team scores and loses wickets in each over of an innings."""
     return (

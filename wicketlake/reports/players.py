@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.ratios import BALLS_PER_OVER, ratio_or_zero, rounded_ratio
-from wicketlake.models.intermediate import BATTING_TOTALS, BOWLING_TOTALS
+from wicketlake.functions.ratios import ratio_or_zero, rounded_ratio
+from wicketlake.models.intermediate import BALLS_PER_OVER, BATTING_TOTALS, BOWLING_TOTALS
 from wicketlake.models.registry import Models
 from wicketlake.operators.lookup import attach
 from wicketlake.operators.ranking import ranked

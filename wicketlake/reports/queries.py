@@ -99,6 +99,11 @@ def team_measures(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) ->
     return teams.team_cards(_ball_models(spark, data_dir, slicers), slicers)
 
 
+def league_tables(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
+    """Each season's teams by points and net run rate."""
+    return teams.league_tables(_ball_models(spark, data_dir, slicers), slicers)
+
+
 def player_leaderboard(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Every player's batting and bowling totals, with strike rate and economy rate."""
     return players.leaderboard(_ball_models(spark, data_dir, slicers), slicers)
@@ -192,6 +197,11 @@ def innings_scorecards(spark: SparkSession, data_dir: str, slicers: Slicers = AL
     return matches.scorecards(_ball_models(spark, data_dir, slicers), slicers)
 
 
+def batting_partnerships(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
+    """The runs and balls of every pair of batters in every innings."""
+    return matches.partnerships(_ball_models(spark, data_dir, slicers), slicers)
+
+
 def over_run_rates(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """How each team scores and loses wickets over the course of an innings."""
     return matches.over_run_rates(_ball_models(spark, data_dir, slicers), slicers)

@@ -144,6 +144,23 @@ TEAM_MEASURES = over_models(f"""
         SELECT batting_team AS team_name, sum(total_runs) AS scored FROM regular_balls GROUP BY ALL
     ) USING (team_name)""")
 
+LEAGUE_TABLES = over_models(f"""
+    WITH batting AS (
+        SELECT match_id, batting_team, sum(runs) AS runs, sum(balls) / 6 AS overs
+        FROM (
+            SELECT match_id, innings_number, batting_team, sum(total_runs) AS runs,
+                greatest(sum(1 - is_illegal_delivery), if(sum(is_wicket) >= 10, 120, 0)) AS balls
+            FROM regular_balls JOIN fact_matches USING (match_id)
+            WHERE match_winner IS NOT NULL GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT season, team_name, count(*) AS matches, sum(is_win)::BIGINT AS wins,
+        count(*) - count(match_winner) AS undecided, 2 * wins + undecided AS points,
+        sum(scored) / nullif(sum(faced), 0) - sum(conceded) / nullif(sum(bowled), 0) AS net_run_rate
+    FROM {_SIDES}
+    LEFT JOIN batting own (match_id, team_name, scored, faced) USING (match_id, team_name)
+    LEFT JOIN batting other (match_id, opponent, conceded, bowled) USING (match_id, opponent)
+    WHERE season IS NOT NULL AND team_name <> opponent GROUP BY season, team_name""")
+
 PLAYER_LEADERBOARD = over_models(_leaderboard())
 
 PLAYER_LEADERBOARD_FOR_TEAM = over_models(_leaderboard(_FOR_THE_TEAM))
@@ -251,6 +268,19 @@ INNINGS_SCORECARDS = over_models("""
         FROM fact_deliveries)
     GROUP BY match_id, innings_number, batting_team, is_super_over""")
 
+BATTING_PARTNERSHIPS = over_models("""
+    SELECT match_id, innings_number, batting_team, (fallen + 1)::BIGINT AS for_wicket,
+        least(batter, non_striker) AS batter_1,
+        if(non_striker < batter, batter, non_striker) AS batter_2,
+        sum(total_runs)::BIGINT AS runs, count(*) FILTER (is_illegal_delivery = 0) AS legal_balls,
+        max(is_wicket) = 0 AS is_unbroken
+    FROM (
+        SELECT *, coalesce(sum(is_wicket) OVER (
+            PARTITION BY match_id, innings_number ORDER BY over_number, ball_number
+            RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS fallen
+        FROM regular_balls)
+    GROUP BY ALL""")
+
 OVER_RUN_RATES = over_models("""
     SELECT batting_team, over_number, count(DISTINCT (match_id, innings_number)) AS innings,
         sum(total_runs)::BIGINT AS runs, sum(is_wicket)::BIGINT AS wickets,

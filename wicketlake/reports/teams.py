@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.ratios import rounded_ratio
+from wicketlake.models.intermediate import (
+    BALLS_PER_OVER,
+    OVERS_PER_INNINGS,
+    WICKETS_PER_INNINGS,
+    legal_balls,
+)
 from wicketlake.models.registry import Models
+from wicketlake.operators.combine import side_by_side
 from wicketlake.operators.lookup import attach
 from wicketlake.operators.ranking import ranked
 from wicketlake.reports.slicers import ALL, Slicers, balls_in_view, matches_in_view, sides_in_view
@@ -119,3 +126,40 @@ def team_cards(models: Models, slicers: Slicers = ALL) -> DataFrame:
         (runs / F.col("matches")).alias("runs_per_match"),
         F.col("latest.season").alias("latest_season"),
     )
+
+
+def league_tables(models: Models, slicers: Slicers = ALL) -> DataFrame:
+    """Each season's table: two points for a win, one for an undecided match, then net run rate.
+
+    That rate is runs scored per over faced minus runs conceded per over bowled, in decided
+    matches. A side that is bowled out counts as having faced at least a full innings.
+    """
+    full_innings = OVERS_PER_INNINGS * BALLS_PER_OVER
+    quota = F.when(F.sum("is_wicket") >= WICKETS_PER_INNINGS, full_innings)
+    innings = (
+        balls_in_view(models, slicers)
+        .groupBy("match_id", "innings_number", "batting_team")
+        .agg(F.sum("total_runs").alias("runs"), F.greatest(legal_balls(), quota).alias("balls"))
+    )
+
+    def run_rate(batting_side: str) -> Column:
+        counts = (F.col("batting_team") == F.col(batting_side)).cast("int")
+        return F.try_divide(
+            BALLS_PER_OVER * F.sum(counts * F.col("runs")), F.sum(counts * F.col("balls"))
+        )
+
+    entry = ["season", "team_name"]
+    sides = sides_in_view(models, slicers).where("season IS NOT NULL AND team_name <> opponent")
+    results = sides.groupBy(entry).agg(
+        *match_record(), F.count_if(F.isnull("match_winner")).alias("undecided")
+    )
+    rates = (
+        sides.where(F.isnotnull("match_winner"))
+        .join(innings, "match_id")
+        .groupBy(entry)
+        .agg((run_rate("team_name") - run_rate("opponent")).alias("net_run_rate"))
+    )
+    points = results.withColumn("points", 2 * F.col("wins") + F.col("undecided"))
+    return side_by_side([points, rates], entry).orderBy(
+        "season", F.desc("points"), F.desc("net_run_rate"), "team_name"
+    )

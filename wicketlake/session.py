@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-PAYLOAD_DEFAULTS = {
+JOB_DEFAULTS = {
     # Match documents are about 30 KB each and shrink fifteenfold when compressed, so a task should
     # take fewer stored bytes, and a batch hold fewer rows, than Spark assumes.
     "spark.sql.files.maxPartitionBytes": "32m",
@@ -14,6 +14,11 @@ PAYLOAD_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Inferring a columnar layout for every file of variants would double the cost of a load.
     "spark.sql.variant.inferShreddingSchema": "false",
+    # Corrections may come at any time, so streaming state is never dropped and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # An object that repeats a key is valid JSON. The last value wins, as it does in from_json.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -35,12 +40,12 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.config(map={**_AT_START, **(overrides or {})})
-    return with_payload_defaults((builder.master(master) if master else builder).getOrCreate())
+    return with_job_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
-def with_payload_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in those of ``PAYLOAD_DEFAULTS`` that neither the cluster nor the caller has set."""
-    for name, value in PAYLOAD_DEFAULTS.items():
+def with_job_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in those of ``JOB_DEFAULTS`` that neither the cluster nor the caller has set."""
+    for name, value in JOB_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

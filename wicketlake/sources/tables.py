@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketlake.session import with_payload_defaults
+from wicketlake.session import with_job_defaults
 
 DATASETS = ("matches", "deliveries", "players", "teams")
 RAW_TABLES = {dataset: f"raw_{dataset}" for dataset in DATASETS}
@@ -41,7 +41,7 @@ def earlier_loads(data_dir: str) -> dict[str, str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    reader = with_payload_defaults(spark).read.schema(SCHEMAS[table])
+    reader = with_job_defaults(spark).read.schema(SCHEMAS[table])
     return reader.parquet(table_path(data_dir, table))
 
 
@@ -51,5 +51,5 @@ def stream_table(
     """The table as a stream of its Parquet files."""
     # The stream source takes a plain path for a directory; a pattern also matches a single file.
     pattern = table_path(data_dir, f"{{{table}}}")
-    reader = with_payload_defaults(spark).readStream.schema(SCHEMAS[table])
+    reader = with_job_defaults(spark).readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -61,8 +61,8 @@ class KeyedTables:
         if not self.exist:
             return wanted.limit(0)
         on = on or self._tables[table].keys
-        buckets = wanted.agg(F.collect_set(self._bucket(table))).first()[0]
-        stored = self._live_rows(table).where(F.col(_BUCKET).isin(buckets))
+        buckets = wanted.agg(F.collect_set(self._bucket(table))).first()[0] or ["NULL"]
+        stored = self._live_rows(table).where(f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
         keys = wanted.select(*on).distinct().alias("keys")
         found = stored.alias("stored").join(keys, _same_keys(on), "left_semi")
         return found.drop(_VERSION, _BUCKET)

@@ -62,6 +62,8 @@ class Warehouse:
             self._swap_in(described, location)
         else:
             described.write.parquet(location)
+        # Column comments are in the files' footers. This keeps the table's own beside them.
+        Folder(self.spark, location).create("_description.json", description)
 
         name = self.qualified(layer, table)
         self._create_database(layer)
