@@ -185,6 +185,7 @@ def files() -> list[dict]:
         ("deliveries.v2.csv", "id\n1\n"),
         ("deliveries_a.b.csv", "over,id\n1,1\n1,1\n"),
         ("../teams_up.csv", "id\nup\n"),
+        (f"teams_{'é' * 200}.csv", "id\nlong name\n"),
         ("teams", "id\n1\n"),
         ("teams_gone.csv", None),
     ]

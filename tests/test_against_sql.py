@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, sql_result
 from wicketlake.cli import JOBS
+from wicketlake.parallel import JobPool
 
 
 def _statement(name: str) -> str | None:
@@ -30,15 +31,35 @@ WITH_FIXED_ROWS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_sql_on_sample_and_odd_rows(spark, awkward_dir, name):
-    actual, expected = JOBS[name](spark, awkward_dir), sql_result(awkward_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases run side by side, since on small tables a job leaves most cores idle."""
 
-    assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with JobPool(spark, 4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_FIXED_ROWS)
-def test_job_agrees_with_sql_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), sql_result(empty_dir, STATEMENTS[name]))
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        *((name, "awkward_dir") for name in STATEMENTS),
+        *((name, "empty_dir") for name in WITH_FIXED_ROWS),
+    ],
+)
+def test_job_agrees_with_sql(request, results, name, tables):
+    actual = results[name, tables].result()
+    expected = sql_result(request.getfixturevalue(tables), STATEMENTS[name])
+
+    assert expected.num_rows > 0
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)

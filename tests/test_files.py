@@ -74,7 +74,7 @@ def test_a_large_archive_is_never_held_whole_and_is_inflated_by_many_tasks(
     spark, configure, tmp_path
 ):
     content = archive(*((f"{number}.json", {"n": number}) for number in range(2500)))
-    (tmp_path / "matches.zip").write_bytes(content)
+    (tmp_path / "matches_été 1.zip").write_bytes(content)
     configure("spark.sql.sources.binaryFile.maxLength", "1000")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
@@ -118,12 +118,13 @@ def test_publishing_twice_leaves_exactly_the_published_bytes_and_one_manifest(sp
             landed(4, "matches.zip", "cut off", fetch_id=8),
         )
 
-    publish.publish(files("id\n0\n"), str(tmp_path))
-    publish.publish(files("\ufeffid\r\n1\r\n"), str(tmp_path))
+    zone = tmp_path / "zone d'été"
+    publish.publish(files("id\n0\n"), str(zone))
+    publish.publish(files("\ufeffid\r\n1\r\n"), str(zone))
 
     stored = {
-        str(path.relative_to(tmp_path)): path.read_bytes().decode()
-        for path in tmp_path.rglob("*")
+        str(path.relative_to(zone)): path.read_bytes().decode()
+        for path in zone.rglob("*")
         if path.is_file() and publish.MANIFEST not in path.parts
     }
     assert stored == {
@@ -131,10 +132,21 @@ def test_publishing_twice_leaves_exactly_the_published_bytes_and_one_manifest(sp
         "7/2/teams.csv": "id\n2\n",
         "8/3/.._.._players.json": "[]",
     }
-    manifest = spark.read.json(f"{tmp_path}/{publish.MANIFEST}/*.json")
+    manifest = spark.read.json(f"{zone}/{publish.MANIFEST}/*.json")
     assert_same_rows(manifest.select("file_id", "record_count"), [(1, 1), (2, 1), (3, 0)])
 
 
+def test_nothing_is_loaded_if_a_file_changed_after_it_was_checked(spark, tmp_path):
+    same = landed(1, "teams.csv", "id\n1\n")
+    checked = validate.check_files(downloaded(spark, same, landed(2, "players.csv", "id\n2\n")))
+    files = downloaded(spark, same, landed(2, "players.csv", "id\n3\n"))
+
+    with pytest.raises(Exception, match="players.csv changed"):
+        load.load(RawStore(spark, str(tmp_path)), files, checked)
+
+    assert RawStore(spark, str(tmp_path)).table("raw_teams").isEmpty()
+
+
 def test_a_load_appends_records_and_ledger_rows_and_a_second_load_nothing(spark, tmp_path):
     files = downloaded(
         spark,

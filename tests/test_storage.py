@@ -1,5 +1,6 @@
 """Replacing tables, committing several together, and upserting by key."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -23,7 +24,7 @@ def test_scratch_rows_lie_in_the_checkpoint_folder(spark):
 
 
 def test_a_table_is_replaced_whole_even_by_no_rows_or_other_columns(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "it's a 100% odd path"), "replaced")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's a 100% odd path"), "replaced")
 
     def in_catalog():
         return spark.table("replaced_analytics.numbers")

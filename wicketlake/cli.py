@@ -81,6 +81,7 @@ REPORTS: dict[str, Callable[[Models, Slicers], DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wicketlake").setLevel(logging.INFO)

@@ -21,7 +21,7 @@ class Gate:
     errors: int
 
     @classmethod
-    def judge(cls, subject: str, report: DataFrame, is_error: Column) -> "Gate":
+    def over(cls, subject: str, report: DataFrame, is_error: Column) -> "Gate":
         gate = cls(subject, report, report.where(is_error).count())
         if not gate.passed:
             _log.warning("%d %s failed", gate.errors, subject)

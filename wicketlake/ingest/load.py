@@ -54,12 +54,13 @@ class RawStore:
         written = self.spark.read.schema(RAW_SCHEMA).parquet(*locations.values())
         counts = written.groupBy("file_hash").agg(F.count("*").alias("record_count"))
         locations[LEDGER] = self.tables.new_location(LEDGER)
-        chosen.join(counts, "file_hash").select(
+        changed = F.raise_error(F.concat("file_name", F.lit(" changed after it was checked")))
+        chosen.join(counts, "file_hash", "left").select(
             "file_hash",
             F.col("dataset").alias("dataset_name"),
             F.col("file_name").alias("source_file"),
             "source_url",
-            "record_count",
+            F.coalesce("record_count", changed).alias("record_count"),
             F.col("fetched_at").alias("loaded_at"),
             F.lit(LOADED).alias("load_status"),
         ).write.parquet(locations[LEDGER])
@@ -143,4 +144,4 @@ def load(store: RawStore, files: DataFrame, checked_files: DataFrame) -> DataFra
 
 def blocked_files(load_report: DataFrame) -> Gate:
     """The gate on a load's report, which any blocked file closes."""
-    return Gate.judge("file loads", load_report, F.col("status") == BLOCKED)
+    return Gate.over("file loads", load_report, F.col("status") == BLOCKED)

@@ -5,13 +5,12 @@ import shutil
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.shipping import ship_with_tasks
 from wicketlake.sources import archives, csv_files, json_files
-from wicketlake.sources.file_access import open_bytes
+from wicketlake.sources.file_access import locate, open_bytes
 from wicketlake.storage.folder import Folder
 from wicketlake.storage.scratch import materialize
 
@@ -21,6 +20,7 @@ MANIFEST = "_manifest"
 
 _DESCRIPTION = ("file_id", "fetch_id", "file_name", "source_url", "fetched_at", "dataset")
 _NOT_IN_A_NAME = re.compile(r"[/\\\x00]")
+_LONGEST_NAME_BYTES = 255
 
 
 def publish(files: DataFrame, raw_zone: str) -> DataFrame:
@@ -57,8 +57,8 @@ def _store(zone_uri: str, drafts_uri: str, is_wanted: Column) -> Column:
     """Write the wanted files; the value says whether the file was written."""
 
     def store_all(wanted: pa.Array, files: pa.Array) -> pa.Array:
-        file_system, zone = FileSystem.from_uri(zone_uri)
-        _, drafts = FileSystem.from_uri(drafts_uri)
+        file_system, zone = locate(zone_uri)
+        _, drafts = locate(drafts_uri)
         for file in files.filter(wanted).to_pylist():
             draft = f"{drafts}/{uuid4().hex}"
             with (
@@ -68,9 +68,15 @@ def _store(zone_uri: str, drafts_uri: str, is_wanted: Column) -> Column:
                 shutil.copyfileobj(source, target)
             folder = f"{zone.rstrip('/')}/{file['fetch_id']}/{file['file_id']}"
             file_system.create_dir(folder)
-            file_system.move(draft, f"{folder}/{_NOT_IN_A_NAME.sub('_', file['file_name'])}")
+            file_system.move(draft, f"{folder}/{_stored_name(file['file_name'])}")
         return wanted
 
     file = F.struct("fetch_id", "file_id", "file_name", "content", "uri")
     # Marked nondeterministic so that the optimizer neither repeats nor reorders the writing.
     return F.arrow_udf(store_all, "boolean").asNondeterministic()(is_wanted, file)
+
+
+def _stored_name(file_name: str) -> str:
+    """A name that stays inside its folder, and that keeps its dataset and extension if too long."""
+    name = _NOT_IN_A_NAME.sub("_", file_name)
+    return name if len(name.encode()) <= _LONGEST_NAME_BYTES else f"{name[:30]}...{name[-30:]}"

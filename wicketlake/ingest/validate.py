@@ -53,7 +53,7 @@ def report(warehouse: Warehouse, checked_files: DataFrame) -> Gate:
     stored = warehouse.replace(
         Layer.AUDIT, "file_validation", verdicts, "What the last validation found in each file."
     )
-    return Gate.judge("downloaded files", stored, ~is_valid)
+    return Gate.over("downloaded files", stored, ~is_valid)
 
 
 def _summaries(files: DataFrame, required: RequiredColumns) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The exact parts of the estimates and forecasts in DuckDB SQL, which the tests judge them by."""
+"""The exact parts of the estimates and forecasts in DuckDB SQL, for the tests to build on."""
 
 from wicketlake.models.sql import over_models, text
 from wicketlake.reports.sql import MATCHES_WITH_TOTALS

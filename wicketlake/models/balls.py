@@ -30,10 +30,12 @@ _DISMISSAL_FIELDS = """
 
 
 def is_team_wicket(kind: Column) -> Column:
+    """Whether the batting side loses a wicket. An unknown kind counts; a missing one does not."""
     return F.coalesce(kind != NOT_OUT_KIND, F.lit(False))
 
 
 def is_bowler_wicket(kind: Column) -> Column:
+    """Whether the bowler is credited. The kind must be spelled exactly."""
     return F.coalesce(kind.isin(*BOWLER_KINDS), F.lit(False))
 
 

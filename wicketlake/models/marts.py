@@ -16,10 +16,12 @@ FINAL_STAGE = "final"
 
 
 def fact_matches(results: DataFrame) -> DataFrame:
+    """One row per match. Only ``winner_key`` can be null, when nobody won."""
     return results.select(*_match_fact_columns())
 
 
 def fact_deliveries(flagged_deliveries: DataFrame) -> DataFrame:
+    """One row per ball, with keys to its match, batter, bowler and batting team."""
     roles = ("batter", "bowler", "batting_team")
     return flagged_deliveries.select(
         surrogate_key("delivery_id").alias("delivery_key"),
@@ -30,6 +32,7 @@ def fact_deliveries(flagged_deliveries: DataFrame) -> DataFrame:
 
 
 def fact_player_performance(totals: DataFrame) -> DataFrame:
+    """One row per player who batted or bowled in a match, whether or not a roster lists them."""
     grain = ("match_id", "player_name")
     return totals.select(
         *grain,
@@ -61,10 +64,12 @@ def fact_season_results(results: DataFrame) -> DataFrame:
 
 
 def dim_match(results: DataFrame) -> DataFrame:
+    """One row per match, as the context that balls, performances and bridges are sliced by."""
     return fact_matches(results).drop("winner_key")
 
 
 def dim_season(results: DataFrame) -> DataFrame:
+    """One row per season. Labels stay text, since a season can span two years."""
     seasons = results.select("season").dropna().distinct()
     return seasons.select(
         "season",
@@ -74,6 +79,7 @@ def dim_season(results: DataFrame) -> DataFrame:
 
 
 def dim_venue(results: DataFrame) -> DataFrame:
+    """One row per venue of a current match. Names that differ in case are different venues."""
     venues = results.select("venue").dropna().distinct()
     return venues.select(
         "venue",
@@ -83,6 +89,7 @@ def dim_venue(results: DataFrame) -> DataFrame:
 
 
 def dim_player(stg_players: DataFrame) -> DataFrame:
+    """One row per player name. The name is the key, because balls know players only by name."""
     return stg_players.select(
         "player_name",
         surrogate_key("player_name").alias("player_key"),
@@ -124,6 +131,7 @@ def match_sides(results: DataFrame) -> DataFrame:
 
 
 def bridge_match_team(results: DataFrame) -> DataFrame:
+    """Exactly two rows per match, also when a team is missing or plays itself."""
     return match_sides(results).select(
         surrogate_key("match_id", "team_name").alias("match_team_key"),
         surrogate_key("match_id").alias("match_key"),
@@ -136,6 +144,7 @@ def bridge_match_team(results: DataFrame) -> DataFrame:
 
 
 def bridge_player_match_team(rosters: DataFrame) -> DataFrame:
+    """One row per pick, also for players who neither batted nor bowled."""
     return rosters.select(
         "*",
         surrogate_key("match_id", "player_name").alias("player_match_key"),

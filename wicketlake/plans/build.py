@@ -28,6 +28,7 @@ def open_models(warehouse: Warehouse, source: TableSource) -> Models:
 
 
 def mart_sizes(models: Models) -> DataFrame:
+    """``table_name`` and ``row_count`` of every mart."""
     return stacked(
         models[mart].agg(F.lit(mart).alias("table_name"), F.count("*").alias("row_count"))
         for mart in MARTS

@@ -27,6 +27,8 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RefreshSettings:
+    """What a refresh checks, and how patient it is. By default freshness is judged as of now."""
+
     freshness: Freshness = field(default_factory=lambda: Freshness(datetime.now(UTC)))
     required_columns: validate.RequiredColumns = field(
         default_factory=lambda: validate.REQUIRED_COLUMNS
@@ -42,6 +44,8 @@ class RefreshSettings:
 
 @dataclass(frozen=True)
 class RefreshResult:
+    """What happened to each file, the stored models, and the verdict of each data test."""
+
     files: Gate
     models: Models
     tests: Gate

@@ -30,6 +30,7 @@ def required(model: str, *columns: str) -> list[ColumnTest]:
 
 
 def identifying(model: str, *columns: str) -> list[ColumnTest]:
+    """Each of the columns must be filled and unique."""
     return [*required(model, *columns), *(Unique(model, column) for column in columns)]
 
 

@@ -27,6 +27,8 @@ class Severity(StrEnum):
 
 @dataclass(frozen=True)
 class ColumnTest(ABC):
+    """An expectation about one column of one model."""
+
     model: str
     column: str
     severity: Severity = field(default=Severity.ERROR, kw_only=True)
@@ -45,6 +47,8 @@ class ColumnTest(ABC):
 
 
 class NotNull(ColumnTest):
+    """Empty text is not null."""
+
     kind = "not_null"
     reported_per = ("match_id", "row_id")
 

@@ -87,6 +87,7 @@ def reconcile_performances(deliveries: DataFrame, performances: DataFrame) -> Da
 
 
 def unreconciled_performances(models: Models) -> DataFrame:
+    """Matches whose performances do not add up to their balls."""
     totals = reconcile_performances(models["fact_deliveries"], models["fact_player_performance"])
     return totals.where(~F.col("is_reconciled"))
 

@@ -72,7 +72,7 @@ def run_tests(warehouse: Warehouse, models: Models, tests: Sequence[DataTest]) -
     stored = warehouse.replace(
         Layer.AUDIT, "test_results", verdicts, "The verdict of each data test in the last run."
     )
-    gate = Gate.judge("data tests", stored, F.col("status") == Severity.ERROR.value)
+    gate = Gate.over("data tests", stored, F.col("status") == Severity.ERROR.value)
     return replace(gate, report=stored.withColumn("gate_passed", F.lit(gate.passed)))
 
 
@@ -99,4 +99,4 @@ def run_column_tests(
     stored = warehouse.replace(
         Layer.AUDIT, "column_test_results", verdicts, "The verdict of each column test."
     )
-    return Gate.judge("column tests", stored, F.col("status") == Severity.ERROR.value)
+    return Gate.over("column tests", stored, F.col("status") == Severity.ERROR.value)

@@ -40,6 +40,7 @@ def results(models: Models, slicers: Slicers = ALL) -> DataFrame:
 
 
 def cards(models: Models, slicers: Slicers = ALL) -> DataFrame:
+    """How many matches and venues are in view, and the widest margin in runs."""
     return matches_in_view(models, slicers).agg(
         F.count("*").alias("matches"),
         F.count_distinct("venue").alias("venues"),
@@ -87,6 +88,7 @@ def toss_shares(models: Models, slicers: Slicers = ALL) -> DataFrame:
 def margin_histogram(
     models: Models, slicers: Slicers = ALL, runs_per_bin: int = 10, wickets_per_bin: int = 1
 ) -> DataFrame:
+    """Matches per bin of each kind of margin. A missing margin is left out, not taken as 0."""
     def bin_start(margin: str, width: int) -> Column:
         return F.col(margin) - F.pmod(margin, F.lit(width))
 

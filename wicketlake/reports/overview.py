@@ -31,6 +31,7 @@ def counts(models: Models) -> DataFrame:
 
 
 def slicer_options(models: Models) -> DataFrame:
+    """Every value that each slicer can be set to, sorted."""
     return stacked(
         models[dimension].select(F.lit(slicer).alias("slicer"), F.col(column).alias("value"))
         for slicer, (dimension, column) in _SLICER_VALUES.items()

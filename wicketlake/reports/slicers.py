@@ -128,6 +128,7 @@ def matches_with_totals(models: Models, slicers: Slicers) -> DataFrame:
 
 
 def ball_totals() -> list[Column]:
+    """Aggregates over balls. ``deliveries`` includes wides and no-balls."""
     return [
         F.sum("total_runs").alias("total_runs"),
         F.sum("is_wicket").alias("total_wickets"),

@@ -34,11 +34,13 @@ def standings(models: Models, slicers: Slicers = ALL) -> DataFrame:
 
 
 def top_teams(models: Models, slicers: Slicers = ALL, keep: int = 5) -> DataFrame:
+    """The teams with the most wins; of tied teams, the name that sorts first ranks higher."""
     named = standings(models, slicers).where(F.isnotnull("team_name"))
     return ranked(named, "wins", "team_name", keep).select("position", "team_name", "wins")
 
 
 def wins_by_season(models: Models, slicers: Slicers = ALL) -> DataFrame:
+    """Matches and wins of each team in each season in which it played."""
     return sides_in_view(models, slicers).groupBy("season", "team_name").agg(*match_record())
 
 

@@ -2,7 +2,9 @@
 
 import hashlib
 import io
+import string
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -44,11 +46,16 @@ class _StoredFile(io.RawIOBase):
         super().close()
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI from Spark, which leaves non-ASCII letters unescaped."""
+    return FileSystem.from_uri(quote(uri, safe=string.punctuation))
+
+
 def open_bytes(content: bytes | None, uri: str | None) -> BinaryIO:
     """A seekable stream over a file whose bytes are either at hand or stored at ``uri``."""
     if content is not None or uri is None:
         return io.BytesIO(content or b"")
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = locate(uri)
     return io.BufferedReader(_StoredFile(file_system.open_input_file(path)), _READ_AHEAD_BYTES)
 
 

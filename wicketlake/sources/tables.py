@@ -41,6 +41,7 @@ def earlier_loads(data_dir: str) -> dict[str, str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table under its declared schema, so that no file has to be opened to plan a query."""
     reader = with_job_defaults(spark).read.schema(SCHEMAS[table])
     return reader.parquet(table_path(data_dir, table))
 

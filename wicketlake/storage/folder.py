@@ -13,11 +13,13 @@ class Folder:
     """A folder for commit records and run records. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._spark = spark
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+        self.path: str = self._path.toString()
+        """Absolute and with its scheme, so that executors and the catalog read it the same way."""
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -27,8 +29,8 @@ class Folder:
         return self._fs.getContentSummary(self._path).getLength()
 
     def uri(self) -> str:
-        """The absolute path with its scheme, which means the same folder on every machine."""
-        return self._fs.makeQualified(self._path).toUri().toString()
+        """The path with special characters escaped."""
+        return self._path.toUri().toASCIIString()
 
     def last(self, suffix: str) -> str | None:
         """The name that sorts last among the files ending in ``suffix``."""
@@ -62,7 +64,7 @@ class Folder:
         name = f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
-        return f"{self.path.rstrip('/')}/{name}"
+        return f"{self.path}/{name}"
 
     @contextmanager
     def working_child(self, prefix: str) -> Iterator["Folder"]:
@@ -75,4 +77,4 @@ class Folder:
             self._fs.delete(self._child(name), True)
 
     def _child(self, name: str) -> Any:
-        return self._jvm.org.apache.hadoop.fs.Path(self._path, name)
+        return self._new_path(self._path, name)

@@ -122,7 +122,8 @@ class KeyedTables:
         self._schemas[table] = rows.schema
         location = self._group.new_location(table)
         is_looked_up = self._tables[table].owner is None
-        (rows.sortWithinPartitions(_BUCKET) if is_looked_up else rows).write.parquet(location)
+        arranged = rows.sortWithinPartitions(_BUCKET) if is_looked_up else rows
+        arranged.write.parquet(location, compression="zstd")
         return location
 
     def _bucket(self, table: str) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,7 +38,8 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid4().hex[:12]}")
 
     def folder(self, layer: Layer) -> str:
-        return f"{self.root}/{layer}"
+        """The layer's absolute path. The catalog would look for a relative one elsewhere."""
+        return f"{self._absolute_root}/{layer}"
 
     def qualified(self, layer: Layer, table: str) -> str:
         return f"{self.name}_{layer}.{table}"
@@ -61,7 +63,7 @@ class Warehouse:
         if Folder(self.spark, location).exists():
             self._swap_in(described, location)
         else:
-            described.write.parquet(location)
+            described.write.parquet(location, compression="zstd")
         # Column comments are in the files' footers. This keeps the table's own beside them.
         Folder(self.spark, location).create("_description.json", description)
 
@@ -81,6 +83,10 @@ class Warehouse:
         """Read a stored table, also in a session whose catalog has never seen it."""
         return self.spark.read.parquet(self._location(layer, table))
 
+    @cached_property
+    def _absolute_root(self) -> str:
+        return Folder(self.spark, self.root).path
+
     def _location(self, layer: Layer, table: str) -> str:
         return f"{self.folder(layer)}/{table}/{_EDITION}=current"
 
@@ -94,7 +100,7 @@ class Warehouse:
         (
             rows.observe(written, F.count(F.lit(1)).alias("rows"))
             .withColumn(_EDITION, F.lit("current"))
-            .write.option("partitionOverwriteMode", "dynamic")
+            .write.options(partitionOverwriteMode="dynamic", compression="zstd")
             .parquet(location.rpartition("/")[0], mode="overwrite", partitionBy=_EDITION)
         )
         if not written.get.get("rows"):
