@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 _ROWS_PER_BLOCK = 1000
 _LONGEST_CELL = 2**31 - 1
 _NUMERAL = re.compile(DECIMAL_NUMERAL)
+_NEEDS_ESCAPING = r'["\\\x00-\x1f]'
 _BLOCK = (
     "problem string, header array<string>, is_numeric array<boolean>, first_row bigint, "
     "rows array<array<string>>"
@@ -84,13 +85,16 @@ def record_count(content: Column) -> Column:
 
 
 def _json_string(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    quote = F.lit('"')
+    return F.when(text.rlike(_NEEDS_ESCAPING), escaped).otherwise(F.concat(quote, text, quote))
 
 
 def _json_number(numeral: Column) -> Column:
+    rewritten = numeral
     for pattern, replacement in _NUMBER_SPELLING:
-        numeral = F.regexp_replace(numeral, pattern, replacement)
-    return numeral
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
+    return F.coalesce(numeral.try_cast("bigint").cast("string"), rewritten)
 
 
 def _split(content: bytes | None) -> Iterator[list[str]]:
