@@ -23,12 +23,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like ``scratch_folder``, but only for the length of a ``with`` block."""
+    with Folder(spark, _shared_folder(spark)).working_child(purpose) as folder:
+        yield folder.path
+
+
 @contextmanager
 def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for the length of a ``with`` block."""
-    spark = rows.sparkSession
-    with Folder(spark, _shared_folder(spark)).working_child("copy") as folder:
-        yield _write_and_read(rows, folder.path)
+    with working_folder(rows.sparkSession, "copy") as folder:
+        yield _write_and_read(rows, folder)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
