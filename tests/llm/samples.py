@@ -1,8 +1,10 @@
 """Small corpora for the tests. All texts, addresses and credentials here are made up."""
 
+from collections.abc import Callable
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +61,12 @@ def digest(content: str | bytes) -> str:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def numeric_gradient(loss: Callable[[], float], values: np.ndarray) -> np.ndarray:
+    slopes, level, step = np.zeros_like(values), loss(), 1e-7
+    for place in np.ndindex(values.shape):
+        values[place] += step
+        slopes[place] = (loss() - level) / step
+        values[place] -= step
+    return slopes

@@ -89,7 +89,7 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """
     share = 2 * max_rows / max(rows.count(), 1)
     likely = rows.where(draw("doc_id") < share)
-    return likely.orderBy(draw("doc_id"), F.xxhash64("*")).limit(max_rows)
+    return likely.orderBy(draw("doc_id"), *rows.columns).limit(max_rows)
 
 
 def excerpt(length: int) -> Column:

@@ -77,7 +77,7 @@ class LineIndex:
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Like ``remove_repeated_lines``, but by all that the index has recorded so far."""
-        return _without_lines(docs, self.surplus(self.lines(docs)))
+        return _without_lines(docs, self.surplus(self.lines(docs)), with_counts=True)
 
     def lines(self, docs: DataFrame) -> DataFrame:
         """The ``key``, ``doc_id``, ``position`` and 128-bit ``line_hash`` of each long line."""
@@ -143,21 +143,26 @@ class LineIndex:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_docs: int = MIN_DOCS, min_length: int = MIN_LENGTH, batches: int = 4
+    docs: DataFrame,
+    min_docs: int = MIN_DOCS,
+    min_length: int = MIN_LENGTH,
+    batches: int = 4,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Take lines found in ``min_docs`` documents out of all but the one with the largest id.
 
-    Replaces ``text``, and adds ``n_lines`` (before) and ``n_dropped``. A null or empty text is one
-    empty line and stays as it is; a text that loses every line becomes empty. See ``LineIndex`` for
-    how lines and ids compare. The documents pass through a temporary index in ``batches`` ranges of
-    ids, which does not affect the result.
+    Replaces ``text``; ``with_counts`` adds ``n_lines`` (before) and ``n_dropped``. A null or empty
+    text is one empty line and stays as it is; a text that loses every line becomes empty. See
+    ``LineIndex`` for how lines and ids compare. The documents pass through a temporary index in
+    ``batches`` ranges of ids, which does not affect the result.
     """
     with working_folder(docs.sparkSession, "line-index") as root:
         index = LineIndex(docs.sparkSession, root, min_docs, min_length)
         with working_copy(index.lines(docs)) as lines:
             for batch in newest_first(lines, batches):
                 index.add_lines(batch)
-            return _without_lines(docs, materialize(index.surplus(lines), "surplus-lines"))
+            surplus = materialize(index.surplus(lines), "surplus-lines")
+    return _without_lines(docs, surplus, with_counts)
 
 
 def _lines() -> Column:
@@ -169,13 +174,14 @@ def _merged(runs: list[DataFrame]) -> DataFrame:
     return by_line.agg(F.sum("n_docs").alias("n_docs"), F.max("keep_id").alias("keep_id"))
 
 
-def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+def _without_lines(docs: DataFrame, surplus: DataFrame, with_counts: bool) -> DataFrame:
     def cleaned(found: Column) -> dict[str, Column]:
         rest = F.array_join(without_positions(_lines(), found["positions"]), "\n")
-        return {
-            "text": F.when(found.isNotNull(), rest).otherwise(F.col("text")),
+        text = {"text": F.when(found.isNotNull(), rest).otherwise(F.col("text"))}
+        counts = {
             "n_lines": F.size(_lines()).cast("long"),
             "n_dropped": F.coalesce(F.array_size(found["positions"]), F.lit(0)).cast("long"),
         }
+        return text | counts if with_counts else text
 
     return with_findings(docs, surplus, cleaned)

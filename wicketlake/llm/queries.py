@@ -4,15 +4,30 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmar
 and ``labels`` (doc_id, toxic), each as ``<name>.parquet``.
 """
 
+import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.llm import decontamination, exact_dedup, line_dedup, pii
+from wicketlake.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    near_dedup,
+    pii,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
 from wicketlake.llm.corpus import whole_text
 from wicketlake.sources.tables import table_path
 
+VOCABULARY = "word_bpe_49k.json"
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the certain spans, and all spans."""
@@ -21,12 +36,56 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, ("email", "ip", "card", "phone"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id in its family of near copies."""
+    components = near_dedup.find_components(_read(spark, data_dir, "documents"))
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per encoded length, with the quantile and truncated totals at each length."""
+    return token_counts.length_histogram(_read(spark, data_dir, "documents"), default_tokenizer())
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the size of its group of identical texts and which of them stays."""
     copies = exact_dedup.find_copies(_read(spark, data_dir, "documents"))
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
+    return bpe.round_trip(_read(spark, data_dir, "documents"), default_tokenizer()).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials: counts and a digest of the certain spans, and all spans."""
+    docs = _read(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_tagger(docs))
+    return _span_report(found, tuple(secret_scan.PATTERNS))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth are held out of training, to measure accuracy."""
+    docs, held_out = _read(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = language_id.fit_language_model(docs.where(~held_out))
+    predictions = language_id.identify_languages(docs, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A quarter are held out of training."""
+    docs, held_out = _read(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = toxicity.fit_toxicity_model(docs, _read(spark, data_dir, "labels").where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, and a digest of what is left."""
     cleaned = line_dedup.remove_repeated_lines(_read(spark, data_dir, "documents"))
@@ -49,6 +108,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def default_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
+    """``VOCABULARY`` from ``folder``, or from the one that ``TOKENIZER_DIR`` names."""
+    return bpe.Tokenizer(Path(folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Null for a row without an id, which is therefore never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
