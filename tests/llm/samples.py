@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "str", "lang": "str", "source": "str", "n_chars": "int64"}.items()
+        dict(doc_id="int64", text="str", lang="str", source="str", n_chars="int64").items()
     ),
     "benchmark": pa.schema({"item_id": "int64", "text": "str"}.items()),
     "labels": pa.schema({"doc_id": "int64", "toxic": "int32"}.items()),

@@ -36,8 +36,9 @@ def test_ids_and_decoded_texts_equal_the_librarys(both, texts):
 
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(both):
     ours, library = both
+    ids = pa.array([[64, 999_999, 127], None, [], [None, -1]], pa.list_(pa.int32()))
 
-    decoded = ours.decode(pa.array([[64, 999_999, 127], None, [], [None, -1]], pa.list_(pa.int32())))
+    decoded = ours.decode(ids)
 
     assert decoded.to_pylist() == [library.decode([64, 127]), "", "", ""]
 

@@ -38,7 +38,7 @@ def benchmark_of(spark, items):
 
 
 def test_overlaps_equal_a_plain_search(spark, corpus_dir, corpus):
-    items = [tuple(row.values()) for row in pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pylist()]
+    items = zip(*pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pydict().values())
     expected = [
         (doc_id, n_words, len(hit), len(ids), digest(",".join(ids)), bool(hit))
         for doc_id, n_words, hit, ids in plain_overlaps(corpus, items)

@@ -24,8 +24,8 @@ def test_held_out_documents_are_identified(spark, corpus_dir, corpus):
     assert len(rows) == len(corpus) and all(0 <= row.score <= 1 for row in rows)
     for row in rows:
         assert row.doc_id is None or row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0)
-    right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out and truth[row.doc_id]]
-    assert np.mean(right) > 0.98
+    judged = [row for row in rows if row.held_out and truth[row.doc_id]]
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in judged]) > 0.98
     letterless = {doc_id for doc_id, text in corpus if not any(map(str.isalpha, text or ""))}
     assert {row.doc_id for row in rows if row.lang_pred == "und"} == letterless
 

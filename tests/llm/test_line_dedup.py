@@ -62,7 +62,7 @@ def test_the_largest_id_keeps_all_its_copies_of_a_line(spark):
 
 
 def test_batches_in_any_order_are_compacted_and_give_the_same_result(spark, tmp_path):
-    rows = [(n, f"{BANNER}\nshared by a few: number {n % 9}\nfound only here: {n:09}") for n in range(21)]
+    rows = [(n, f"{BANNER}\nshared by a few: {n % 9:09}\nonly here: {n:019}") for n in range(21)]
     assert LineIndex(spark, str(tmp_path), runs_per_level=2).repeated().isEmpty()
 
     for number, start in enumerate([6, 0, 18, 3, 12, 15, 9]):

@@ -7,7 +7,12 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.samples import documents
 from wicketlake.llm import queries
-from wicketlake.llm.near_dedup import JoinSettings, drop_near_duplicates, find_components, find_links
+from wicketlake.llm.near_dedup import (
+    JoinSettings,
+    drop_near_duplicates,
+    find_components,
+    find_links,
+)
 from wicketlake.llm.prefix_join import PrefixJoin
 
 
@@ -48,7 +53,8 @@ def drifting_texts(count, vocabulary, seed):
     while len(texts) < count:
         words = list(chance.choice(texts))
         at = chance.randint(0, len(words))
-        words[at : at + chance.randint(0, 3)] = chance.choices(range(vocabulary), k=chance.randint(0, 3))
+        inserted = chance.choices(range(vocabulary), k=chance.randint(0, 3))
+        words[at : at + chance.randint(0, 3)] = inserted
         texts.append(words)
     return [" ".join(map(str, words)) for words in texts]
 

@@ -29,15 +29,17 @@ def test_held_out_toxic_documents_are_found(spark, sample_dir):
     rows = scores.collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    held_out = [row for row in rows if row.held_out and row.doc_id in truth]
+    judged = [(row.predicted, truth[row.doc_id]) for row in held_out]
     assert np.mean([predicted for predicted, toxic in judged if toxic]) > 0.85
     assert np.mean([toxic for predicted, toxic in judged if predicted]) > 0.85
 
 
 def test_held_out_labels_are_not_learned_from(spark, corpus_dir, tmp_path):
-    docs, labels = (pq.read_table(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
-    flipped = [row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in labels.to_pylist()]
-    changed_dir = write_corpus(tmp_path, documents=docs.to_pylist(), labels=flipped)
+    docs = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
+    labels = pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()
+    flipped = [row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in labels]
+    changed_dir = write_corpus(tmp_path, documents=docs, labels=flipped)
 
     assert_same_rows(
         queries.toxicity_scores(spark, changed_dir), queries.toxicity_scores(spark, corpus_dir)
@@ -46,10 +48,10 @@ def test_held_out_labels_are_not_learned_from(spark, corpus_dir, tmp_path):
 
 @pytest.mark.parametrize(("insult", "window_words"), [("grobnik", 1), ("wet lettuce", 2)])
 def test_insults_at_the_end_of_a_long_text_count(spark, insult, window_words):
-    chance = random.Random(0)
+    chance, phrases = random.Random(0), ["wet day", "some lettuce", "the", "garden", "walk"]
 
     def prose(words):
-        return " ".join(chance.choices(["wet day", "some lettuce", "the", "garden", "walk"], k=words))
+        return " ".join(chance.choices(phrases, k=words))
 
     texts = [f"{prose(40)} {insult * (n % 4 == 0)} {prose(n)}" for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (None, 1), (1, None), (999, 1)]

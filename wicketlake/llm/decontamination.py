@@ -72,7 +72,7 @@ def cut_overlaps(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct window: its ``hash``, ``width``, ``phrase`` and the ``item_ids`` that have it."""
+    """Each distinct window: its ``hash``, ``width`` and ``phrase``, and its ``item_ids``."""
     items = benchmark.select("item_id", _words(lower_ascii(whole_text())).alias("words"))
     items = items.withColumn("width", F.least(F.size("words"), F.lit(window_words)))
     return (

@@ -42,9 +42,8 @@ class DigestIndex:
         """Add a batch of documents, and return those of them that stay, each once."""
         digests = materialize(_digests(docs), "digests")
         self.add(digests)
-        entries = self.entries()
         winners = digests.groupBy("digest").agg(F.max("key").alias("key"))
-        staying = winners.join(entries, "digest").where(entries.keep_id.eqNullSafe(winners.key.doc_id))
+        staying = winners.join(self.entries(), "digest").where("keep_id <=> key.doc_id")
         return one_row_each(docs, staying)
 
 

@@ -116,7 +116,7 @@ class LineIndex:
         self._levels.commit(changed)
 
     def repeated(self) -> DataFrame:
-        """The ``line_hash`` and ``keep_id`` of the lines seen in at least ``min_docs`` documents."""
+        """The ``line_hash`` and ``keep_id`` of lines seen in at least ``min_docs`` documents."""
         runs = self._runs() or [self._levels.read("level0", _RUN_SCHEMA)]
         return _merged(runs).where(self._is_repeated()).drop("n_docs")
 

@@ -216,7 +216,7 @@ def _votes(detector: Detector, span: Column, before: Column) -> Column:
 
 
 def _traits(span: Column, before: Column, after: Column) -> Column:
-    """What no labeler looks at: a class of length, and whether the span is part of a longer word."""
+    """What no labeler looks at: a class of length, and whether the span lies within a word."""
     neighbours = F.concat(F.right(before, F.lit(1)), F.left(after, F.lit(1)))
     length = F.least(F.floor(F.length(span) / 10), F.lit(2))
     return F.array(length.cast("int"), neighbours.rlike(r"[\p{L}\p{N}]").cast("int"))

@@ -81,9 +81,7 @@ class PrefixJoin:
         """Unshared shingles are the rarest, so they fill the start of a prefix and are left out."""
         needed = F.expr(f"(size * {self._percent} + 99) div 100")
         prefix_length = (F.size("shingles") - needed + 1).cast("int")
-        classes = F.aggregate(
-            "shingles", F.lit(0).cast("long"), lambda total, one: total + F.shiftright(one, HASH_BITS)
-        )
+        classes = F.expr(f"aggregate(shingles, 0L, (total, one) -> total + (one >> {HASH_BITS}))")
         return (
             shared.repartition("set_id")
             .groupBy("set_id")
@@ -130,7 +128,8 @@ class PrefixJoin:
     def _filtered(self, entries: DataFrame, probes: DataFrame) -> DataFrame:
         """Pair entries with the ``other`` ones of their shingle, if enough of both sets is left."""
         other = F.struct(*(name for name in probes.columns if name not in ("shingle", "salts")))
-        pairs = salted_join(entries, probes.select("shingle", "salts", other.alias("other")), "shingle")
+        probes = probes.select("shingle", "salts", other.alias("other"))
+        pairs = salted_join(entries, probes, "shingle")
         at_most = F.least("rest", "other.rest")
         return pairs.where(self._is_enough(at_most, F.col("size"), F.col("other.size")))
 
@@ -174,7 +173,8 @@ class PrefixJoin:
 
 def _contested(entries: DataFrame) -> DataFrame:
     """The entries of shingles in several components; ``outside`` of that which has the most."""
-    shares = entries.groupBy("shingle", "component").agg(F.sum("weight").alias("share"), salts_seen())
+    share = F.sum("weight").alias("share")
+    shares = entries.groupBy("shingle", "component").agg(share, salts_seen())
     shingles = shares.groupBy("shingle").agg(
         F.max(F.struct("share", "component"))["component"].alias("largest"),
         F.sum("share").alias("holders"),

@@ -44,7 +44,8 @@ def examples(carriers: Sequence[str], count: int, seed: int) -> Iterator[tuple[s
 
 
 def _secret(random: Random) -> tuple[str, str]:
-    name = random.choice(["", "", "db_", "access_", "client_"]) + random.choice(_SECRET_NAMES.split())
+    scope = random.choice(["", "", "db_", "access_", "client_"])
+    name = scope + random.choice(_SECRET_NAMES.split())
     assignment = random.choice(_ASSIGNMENTS).format(random.choice([name, name.upper()]))
     if random.random() < 0.3:
         word = random.choice(_WORDS)

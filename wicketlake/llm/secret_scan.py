@@ -79,8 +79,8 @@ def fit_secret_tagger(docs: DataFrame, training: Training = Training()) -> Crf:
 def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     """Add ``spans``, ordered by start and then as in ``KINDS``; empty for a null or clean text.
 
-    A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), and ``by_rule``. Matches
-    of ``PATTERNS`` are always reported, and a tagged span unless they already cover it.
+    A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), and ``by_rule``.
+    Matches of ``PATTERNS`` are always reported, and a tagged span unless they already cover it.
     """
     return docs.withColumn("spans", over_texts(whole_text(), partial(scan, tagger), _SPANS))
 

@@ -75,7 +75,8 @@ class Tokens:
         starts, ends = bounds[1::2], bounds[2::2]
         seen = np.bitwise_or.reduceat(flags, bounds).astype(np.int16)
         classes, gaps = seen[1::2], seen[::2]
-        switched = ((flags[1:] ^ flags[:-1]) & (_UPPER | _DIGIT) != 0) & in_token[1:] & in_token[:-1]
+        switched = (flags[1:] ^ flags[:-1]) & (_UPPER | _DIGIT) != 0
+        switched &= in_token[1:] & in_token[:-1]
         switches = np.bincount(ends.searchsorted(np.flatnonzero(switched)), minlength=len(ends))
         per_text = np.diff(starts.searchsorted(offsets))
         line_bounds = np.flatnonzero(gaps & _NEWLINE)

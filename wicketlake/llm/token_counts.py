@@ -20,9 +20,9 @@ def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per encoded length, ``n_tokens``. Every input row counts; a null text has length 0.
 
     ``n_docs`` have that length and ``docs_longer`` exceed it. With that length as the context
-    limit, ``tokens_kept`` remain and ``tokens_cut`` are lost. ``quantile`` is the share of documents
-    that fit, and ``next_length`` the next one that occurs. ``total_docs`` and ``total_tokens`` are
-    the same in every row.
+    limit, ``tokens_kept`` remain and ``tokens_cut`` are lost. ``quantile`` is the share of
+    documents that fit, and ``next_length`` the next one that occurs. ``total_docs`` and
+    ``total_tokens`` are the same in every row.
     """
     lengths = count_tokens(docs.select("text"), tokenizer)
     return with_suffix_sums(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
@@ -73,7 +73,7 @@ def with_suffix_sums(counts: DataFrame) -> DataFrame:
 
 
 def quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share`` from 0 to 1, the least ``n_tokens`` that this share of documents fit in."""
+    """For each ``share`` from 0 to 1, the least ``n_tokens`` that so many documents fit in."""
     exact = F.array(*(F.lit(Decimal(str(share))).cast("decimal(13,12)") for share in shares))
     fitting = F.col("total_docs") - F.col("docs_longer")
     rank = F.greatest(F.ceil(F.col("share") * F.col("total_docs")), F.lit(1))

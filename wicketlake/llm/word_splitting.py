@@ -23,6 +23,7 @@ BYTE_SYMBOLS = "".join(chr(b if b in _VISIBLE else 256 + _HIDDEN.index(b)) for b
 
 _BYTE_OF_SYMBOL = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_CHUNK = f"^ ?[{_LATIN_LETTERS}]+$"
 _MARKS = ".,;:!?"
 _IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -70,7 +71,7 @@ class WordSplitter:
 
     def split(self, texts: pa.StringArray) -> Words:
         chunks, text_offsets = _chunks(texts)
-        is_plain = np.asarray(pc.match_substring_regex(chunks.dictionary, f"^ ?[{_LATIN_LETTERS}]+$"))
+        is_plain = np.asarray(pc.match_substring_regex(chunks.dictionary, _PLAIN_CHUNK))
         plain = chunks.dictionary.filter(is_plain)
         plain = pc.utf8_lower(plain) if self._lowers else plain
         plain = pc.ascii_ltrim(plain, " ") if self._drops_spaces else plain
