@@ -13,6 +13,7 @@ from wicketlake.gate import GateClosedError
 from wicketlake.ingest import load, publish, queries, validate
 from wicketlake.ingest.load import RawStore
 from wicketlake.sources import archives, downloads, records
+from wicketlake.sources.file_access import Storage
 from wicketlake.sources.tables import LEDGER
 
 
@@ -78,7 +79,7 @@ def test_a_large_archive_is_never_held_whole_and_is_inflated_by_many_tasks(
     configure("spark.sql.sources.binaryFile.maxLength", "1000")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
-    files = downloads.from_folder(spark, str(tmp_path), large_archive_bytes=1000)
+    files = downloads.from_folder(spark, str(tmp_path), large_file_bytes=1000)
     members = archives.members(files).withColumn("task", F.spark_partition_id()).collect()
 
     assert sorted(json.loads(row.raw_payload)["n"] for row in members) == list(range(2500))
@@ -132,8 +133,9 @@ def test_publishing_twice_leaves_exactly_the_published_bytes_and_one_manifest(sp
         "7/2/teams.csv": "id\n2\n",
         "8/3/.._.._players.json": "[]",
     }
-    manifest = spark.read.json(f"{zone}/{publish.MANIFEST}/*.json")
+    manifest = publish.read_manifest(spark, str(zone))
     assert_same_rows(manifest.select("file_id", "record_count"), [(1, 1), (2, 1), (3, 0)])
+    assert {row.stored_path for row in manifest.collect()} == set(stored)
 
 
 def test_nothing_is_loaded_if_a_file_changed_after_it_was_checked(spark, tmp_path):
@@ -180,3 +182,30 @@ def test_a_load_appends_records_and_ledger_rows_and_a_second_load_nothing(spark,
         store.table(LEDGER).select("dataset_name", "record_count", "load_status"),
         [("matches", 2, "LOADED"), ("teams", 1, "LOADED")],
     )
+
+    store.commit({"raw_teams": store.tables.locations("raw_matches")[0]})
+    store.compact("raw_teams")
+    assert len(store.tables.locations("raw_teams")) == 1 and store.table("raw_teams").count() == 3
+
+
+def test_a_carriage_return_alone_ends_no_row(spark):
+    files = downloaded(spark, landed(1, "teams.csv", 'id,name\r\n1,a\rb\n2,"c\r\nd\r"\r\n'))
+
+    assert_same_rows(
+        records.read(files).select("raw_payload"),
+        [(r'{"id":1,"name":"a\rb"}',), (r'{"id":2,"name":"c\r\nd\r"}',)],
+    )
+
+
+def test_tasks_understand_hadoop_uris_and_the_sessions_settings(spark):
+    # The endpoint, region and bucket are made up for the test, and never contacted.
+    session = spark.newSession()
+    session.conf.set("fs.s3a.endpoint", "store.invalid")
+    session.conf.set("fs.s3a.endpoint.region", "far-1")
+    session.conf.set("fs.s3a.bucket.cricket.endpoint.region", "near-1")
+
+    file_system, path = Storage.of(session).locate("s3a://cricket/new%20files/é.zip")
+
+    assert (file_system.type_name, file_system.region) == ("s3", "near-1")
+    assert path == "cricket/new files/é.zip"
+    assert Storage.reaches("wasbs://box@name.invalid/a") and not Storage.reaches("viewfs://all/a")

@@ -8,9 +8,11 @@ A *shape* is a Spark type that lists the fields to read. Its leaves follow these
 
 Anything else is null: an absent field, a value of another type, or any field of a payload that is
 not valid JSON. One bad value never costs its neighbours, and array positions are kept.
+
+Valid JSON is never null for being large. A payload that is too large or deep for a variant and also
+has a list or an object of the wrong type stops the job with the name of its record.
 """
 
-from collections.abc import Callable
 from functools import cache, reduce
 from operator import or_
 
@@ -28,6 +30,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from wicketlake.functions.strict_json import LONG_KEY, is_object, parse_strictly, with_short_keys
+
 DECIMAL_NUMERAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 # How an array, object, flag or fraction looks after from_json has put it in a string field.
@@ -36,11 +40,9 @@ _PRINTED_JSON = r"^(?:[\[{]|(?:true|false|-?[0-9]+[.eE][-+0-9eE]+)\z)"
 # Variant types that count as text. Integers beyond 64 bits are held as wide decimals.
 _TEXT_TYPES = r"^(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z"
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+# Variants are built by recursion, which must not overflow the stack.
+_VARIANT_DEPTH = 500
+_OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def decoded(content: Column) -> Column:
@@ -58,50 +60,46 @@ def whole_number(text: Column) -> Column:
     return F.when(_is_numeral(text), _rounded(text))
 
 
-def parse_strictly(
-    json_text: Column, shape: str, refuse: Callable[[Column], Column] | None = None
-) -> Column:
-    """Parse text that is exactly one JSON value of ``shape``; anything else is null.
-
-    So is a value for which ``refuse`` is true. Spark's parsers stop at the end of the first value
-    and ignore what follows. Wrapping the text in an envelope whose last field must be reached
-    makes trailing content an error.
-    """
-
-    def is_accepted(envelope: Column) -> Column:
-        is_whole = envelope["closed"] & envelope["rejected"].isNull()
-        return is_whole & ~refuse(envelope["value"]).eqNullSafe(True) if refuse else is_whole
-
-    wrapped = F.concat(F.lit('{"value":'), json_text, F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"value {shape}, closed boolean, rejected string", _STANDARD_JSON)
-    # As the element of an array, the parsed value can be tested and used without a second parse.
-    return F.get(F.filter(F.array(parsed), is_accepted), 0)["value"]
-
-
-def is_json(text: Column) -> Column:
-    """Whether the text is one JSON value. Its syntax is checked, but no value is built."""
-    return parse_strictly(F.concat(F.lit('{"skipped":'), text, F.lit("}")), "struct<>").isNotNull()
-
-
 def with_payload_fields(rows: DataFrame, shape: str, payload: str = "raw_payload") -> DataFrame:
     """Add one column for each top-level field of the struct type ``shape``.
 
     The fields come out of a generator, so the optimizer cannot copy the parse into each filter
     that uses one of them: every payload is parsed once.
     """
-    return rows.select("*", F.inline(F.array(_read(payload, shape))))
+    names = tuple(name for name in ("record_id", "match_id", "source_file") if name in rows.columns)
+    return rows.select("*", F.inline(F.array(_read(payload, shape, names))))
 
 
 @cache
-def _read(payload: str, shape: str) -> Column:
+def _read(payload: str, shape: str, names: tuple[str, ...]) -> Column:
     """Parse straight into ``shape``, and go value by value only for payloads that do not fit.
 
     Casting variant values costs several times the parse itself, so regular payloads skip it.
     """
-    data_type = DataType.fromDDL(shape)
-    regular = parse_strictly(F.col(payload), shape, lambda it: _holds_printed_json(it, data_type))
-    loose = parse_strictly(F.col(payload), "variant").try_cast(_with_variant_leaves(data_type))
-    return F.coalesce(regular, F.transform(F.array(loose), lambda it: _conform(it, data_type))[0])
+    text, data_type = F.col(payload), DataType.fromDDL(shape)
+    leaves = _with_variant_leaves(data_type)
+    regular = parse_strictly(text, data_type, lambda it: _holds_printed_json(it, data_type))
+    loose = F.transform(
+        F.array(parse_strictly(text, VariantType(), max_depth=_VARIANT_DEPTH)),
+        lambda whole: F.when(whole.isNotNull(), whole.try_cast(leaves)).when(
+            text.rlike(_OBJECT_START), _leaf_by_leaf(text, leaves, names)
+        ),
+    )
+    return F.coalesce(regular, F.transform(loose, lambda it: _conform(it, data_type))[0])
+
+
+def _leaf_by_leaf(text: Column, leaves: DataType, names: tuple[str, ...]) -> Column:
+    """For a payload that is too large or deep to be one variant, or is not JSON at all."""
+
+    def lost_a_key(value: Column) -> Column:
+        return value.cast("string").contains(LONG_KEY)
+
+    def read(short: Column) -> Column:
+        message = F.concat_ws(" ", F.lit("Irregular JSON beyond the parser's limits in"), *names)
+        value = F.coalesce(parse_strictly(short, leaves, lost_a_key), F.raise_error(message))
+        return F.when(is_object(short), value)
+
+    return F.transform(F.array(with_short_keys(text)), read)[0]
 
 
 def _holds_printed_json(value: Column, data_type: DataType) -> Column:

@@ -1,20 +1,16 @@
 """Tell a real change of a JSON document from a mere reprint of it."""
 
 import hashlib
-import json
-from decimal import Decimal, InvalidOperation
-from typing import Any, NoReturn
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wicketlake.functions.json_values import digest, load_json
 from wicketlake.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MAX_INTEGER_DIGITS = 1000
-
 
 def payload_version(payload: Column | str) -> Column:
     """A digest that is equal for payloads that are equal as JSON values.
@@ -26,25 +22,6 @@ def payload_version(payload: Column | str) -> Column:
     return F.arrow_udf(_versions, "binary")(payload)
 
 
-def load_json(text: str) -> Any:
-    """Parse standard JSON without losing digits. Raises ``ValueError`` for anything else."""
-    try:
-        return json.loads(text, parse_float=_exact_number, parse_constant=refuse_constant)
-    except (RecursionError, InvalidOperation) as error:
-        raise ValueError("JSON value is out of range") from error
-
-
-def refuse_constant(constant: str) -> NoReturn:
-    """Python's parser takes NaN and Infinity unless this is its ``parse_constant``."""
-    raise ValueError(f"{constant} is not JSON")
-
-
-def digest(value: Any) -> bytes:
-    """Digest of a value from ``load_json``."""
-    printed = json.dumps(value, sort_keys=True, check_circular=False, default=_tagged_fraction)
-    return hashlib.sha256(printed.encode()).digest()
-
-
 def _versions(payloads: pa.Array) -> pa.Array:
     return pa.array((_version(payload.as_py()) for payload in payloads), pa.binary())
 
@@ -54,15 +31,3 @@ def _version(text: str) -> bytes:
         return digest(load_json(text))
     except ValueError:
         return hashlib.sha256(b"not JSON: " + text.encode()).digest()
-
-
-def _exact_number(numeral: str) -> int | Decimal:
-    number = Decimal(numeral)
-    is_whole = number == number.to_integral_value() and number.adjusted() < _MAX_INTEGER_DIGITS
-    return int(number) if is_whole else number
-
-
-def _tagged_fraction(number: Decimal) -> list:
-    """Print a fraction behind NaN, which no JSON value can contain and so none can collide with."""
-    sign, digits, _ = number.as_tuple()
-    return [float("nan"), sign, "".join(map(str, digits)).rstrip("0"), number.adjusted()]

@@ -1,6 +1,5 @@
 """Check what has been loaded: against the ledger, and against what the models expect to find."""
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -9,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wicketlake.functions.json_values import Number, load_json
 from wicketlake.functions.shipping import ship_with_tasks
-from wicketlake.functions.versions import refuse_constant
 from wicketlake.operators.combine import stacked
 from wicketlake.sources.tables import LEDGER, RAW_TABLES, TableSource
 
@@ -24,7 +23,7 @@ _JSON_TYPES = {
     list: "array",
     str: "string",
     int: "number",
-    float: "number",
+    Number: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -98,8 +97,8 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_values(payload: str) -> Counter:
     """Count a payload's values by path and type, taking all values of a path in one step."""
     try:
-        pending = [("$", [json.loads(payload, parse_constant=refuse_constant)])]
-    except (ValueError, RecursionError):
+        pending = [("$", [load_json(payload)])]
+    except ValueError:
         return Counter({("$", "invalid"): 1})
     counts = Counter()
     while pending:

@@ -1,15 +1,16 @@
 """See the records of ZIP, JSON and CSV files as rows with columns, to profile and validate them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
-from wicketlake.functions.payload import decoded, parse_strictly
+from wicketlake.functions.json_values import digest, load_json
 from wicketlake.functions.shipping import ship_with_tasks
-from wicketlake.functions.versions import digest, load_json
+from wicketlake.functions.strict_json import parse_strictly
 from wicketlake.operators.combine import stacked
 from wicketlake.sources import archives, csv_files, json_files
 from wicketlake.sources.records import of_format
@@ -18,18 +19,19 @@ from wicketlake.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 _FLAT_RECORD = "columns array<string>, filled array<string>, fingerprint string"
+_NO_OBJECT = " is not a JSON object"
 
 
 def inspect(files: DataFrame) -> DataFrame:
     """One row per record, or one with ``is_record`` false for a file that has none.
 
     ``columns`` names the record's columns and ``filled`` those that hold a value. Records with
-    equal ``fingerprint`` are duplicates. A file is readable if it has rows and all are
-    ``is_valid``; an archive without JSON members and a file of unknown format have no rows.
+    equal ``fingerprint`` are duplicates. A file is readable if it has rows and none has a
+    ``problem``; an archive without JSON members and a file of unknown format have no rows.
     """
     inspectors = {"zip": _inspect_archives, "json": _inspect_json, "csv": _inspect_csv}
     return stacked(
-        inspector(of_format(files, name).select("file_id", "content", "uri"))
+        inspector(of_format(files, name).select("file_id", "file_name", "content", "uri"))
         for name, inspector in inspectors.items()
     )
 
@@ -39,7 +41,7 @@ def file_columns(files: DataFrame) -> DataFrame:
     # Records of a file mostly fill the same columns, so this is far smaller than the records.
     layouts = materialize(
         inspect(files)
-        .groupBy("file_id", "is_valid", "columns", "filled")
+        .groupBy("file_id", F.isnull("problem").alias("is_valid"), "columns", "filled")
         .agg(F.count_if("is_record").alias("records")),
         "layouts",
     )
@@ -59,16 +61,23 @@ def file_columns(files: DataFrame) -> DataFrame:
 
 
 def _inspect_archives(files: DataFrame) -> DataFrame:
-    """Columns are a member's top-level keys. Two members are duplicates if they share a name."""
-    fields = parse_strictly(F.col("raw_payload"), "map<string,string>")
+    """Columns are a member's top-level keys. Two members are duplicates if they share a name.
+
+    Only members that Spark's parser does not take, valid or not, are looked at in Python.
+    """
+    fields = parse_strictly(F.col("raw_payload"), MapType(StringType(), StringType()))
     parsed = archives.members(files).withColumn("fields", F.explode(F.array(fields)))
     filled = F.filter(F.map_entries("fields"), lambda entry: entry["value"].isNotNull())
+    left_over = F.when(F.isnull("fields"), F.col("raw_payload"))
+    parsed = parsed.withColumn("flat", F.arrow_udf(_top_level_of_all, _FLAT_RECORD)(left_over))
+    columns = F.coalesce(F.array_distinct(F.map_keys("fields")), "flat.columns")
+    problem = F.coalesce(archives.member_problem(), F.concat("record_id", F.lit(_NO_OBJECT)))
     return parsed.select(
         "file_id",
         F.lit(True).alias("is_record"),
-        F.isnotnull("fields").alias("is_valid"),
-        F.array_distinct(F.map_keys("fields")).alias("columns"),
-        filled["key"].alias("filled"),
+        F.when(columns.isNull(), problem).alias("problem"),
+        columns.alias("columns"),
+        F.coalesce(filled["key"], "flat.filled").alias("filled"),
         F.col("record_id").alias("fingerprint"),
     )
 
@@ -77,7 +86,7 @@ def _inspect_csv(files: DataFrame) -> DataFrame:
     return csv_files.rows(files).select(
         "file_id",
         F.isnotnull("record_id").alias("is_record"),
-        F.isnull("problem").alias("is_valid"),
+        "problem",
         F.col("header").alias("columns"),
         F.filter("header", lambda _, index: F.get("cells", index) != "").alias("filled"),
         F.md5("raw_payload").alias("fingerprint"),
@@ -86,50 +95,50 @@ def _inspect_csv(files: DataFrame) -> DataFrame:
 
 def _inspect_json(files: DataFrame) -> DataFrame:
     """The records are those under ``data`` if the document has that key."""
-    text = decoded(F.col("content"))
-    holds_objects = (
-        parse_strictly(text, "struct<data: array<struct<>>>").isNotNull()
-        | parse_strictly(text, "struct<data: struct<>>").isNotNull()
-    )
-    data = F.when(holds_objects, F.get_json_object(text, "$.data"))
-    body = F.when(F.array_contains(F.json_object_keys(text), "data"), data).otherwise(text)
-    flattened = (
-        files.select("file_id", F.explode(F.array(body)).alias("body"))
-        .select("file_id", json_files.record_texts(F.col("body")).alias("records"))
-        .select(
-            "file_id",
-            F.isnotnull("records").alias("is_json"),
-            F.posexplode_outer("records").alias("position", "record"),
-        )
-        .hint("rebalance", "file_id", "position")
-        .withColumn("flat", F.arrow_udf(_flatten_all, _FLAT_RECORD)("record"))
-    )
-    is_record = F.isnotnull("position")
-    is_valid = F.when(is_record, F.isnotnull("flat.columns")).otherwise(F.col("is_json"))
-    return flattened.select(
-        "file_id", is_record.alias("is_record"), is_valid.alias("is_valid"), "flat.*"
-    )
+    flat = F.arrow_udf(_flatten_all, _FLAT_RECORD)("raw_payload")
+    no_object = F.concat(F.lit("record "), "record_id", F.lit(_NO_OBJECT))
+    problem = F.coalesce("problem", F.when(F.isnull("flat.columns"), no_object)).alias("problem")
+    records = json_files.decode(files, unwrap="data").withColumn("flat", flat)
+    return records.select("file_id", F.isnotnull("record_id").alias("is_record"), problem, "flat.*")
 
 
 def _flatten_all(records: pa.Array) -> pa.Array:
     """Objects nest to any depth, which Spark expressions cannot follow."""
+    return _described(records, _cells)
+
+
+def _top_level_of_all(records: pa.Array) -> pa.Array:
+    return _described(records, dict.items)
+
+
+def _described(records: pa.Array, cells_of: Callable[[dict], Iterable]) -> pa.Array:
+    def describe(record: str | None) -> dict:
+        try:
+            value = record and load_json(record)
+        except ValueError:
+            return {}
+        if not isinstance(value, dict):
+            return {}
+        cells = dict(cells_of(value))
+        filled = {name: cell for name, cell in cells.items() if cell is not None}
+        return {
+            # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
+            "columns": [name.encode(errors="backslashreplace") for name in cells],
+            "filled": [name.encode(errors="backslashreplace") for name in filled],
+            "fingerprint": digest(filled).hex(),
+        }
+
     names = pa.list_(pa.string())
     flat_record = pa.struct({"columns": names, "filled": names, "fingerprint": pa.string()})
-    return pa.array([_flatten(record) for record in records.to_pylist()], flat_record)
-
-
-def _flatten(record: str | None) -> dict:
-    value = load_json(record or "null")
-    if not isinstance(value, dict):
-        return {}
-    cells = dict(_cells(value))
-    filled = {name: cell for name, cell in cells.items() if cell is not None}
-    return {"columns": list(cells), "filled": list(filled), "fingerprint": digest(filled).hex()}
-
-
-def _cells(fields: dict, prefix: str = "") -> Iterator[tuple[str, Any]]:
-    for key, value in fields.items():
-        if isinstance(value, dict):
-            yield from _cells(value, f"{prefix}{key}.")
-        else:
-            yield prefix + key, value
+    return pa.array(list(map(describe, records.to_pylist())), flat_record)
+
+
+def _cells(record: dict) -> Iterator[tuple[str, Any]]:
+    pending = [("", record)]
+    while pending:
+        prefix, fields = pending.pop()
+        for key, value in fields.items():
+            if isinstance(value, dict):
+                pending.append((f"{prefix}{key}.", value))
+            else:
+                yield prefix + key, value

@@ -45,8 +45,15 @@ class RawStore:
 
     def parsed(self, name: str) -> DataFrame:
         """A raw table with the record also as the variant ``payload``, for ad hoc path queries."""
-        rows = self.tables.read(name, f"{RAW_SCHEMA}, payload variant")
-        return rows.withColumn("payload", F.coalesce("payload", F.try_parse_json("raw_payload")))
+        return self.table(name).withColumn("payload", F.try_parse_json("raw_payload"))
+
+    def compact(self, name: str, skip: int = 0) -> None:
+        """Rewrite a table's folders after the first ``skip`` as one, to keep their list short."""
+        folders, location = self.tables.locations(name), self.tables.new_location(name)
+        if len(folders) > skip + 1:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(*folders[skip:])
+            rows.write.parquet(location, compression="zstd")
+            self.tables.commit({name: [*folders[:skip], location]})
 
     def stage(self, files: DataFrame, chosen: DataFrame) -> StagedLoad:
         """Write the records and ledger rows of ``chosen``, checked files with distinct hashes."""
@@ -82,7 +89,6 @@ class RawStore:
             F.col("file_name").alias("source_file"),
             "file_hash",
             "raw_payload",
-            F.try_parse_json("raw_payload").alias("payload"),
             F.col("fetched_at").alias("loaded_at"),
         ).write.parquet(location, partitionBy="dataset", compression="zstd")
         folders = {name: f"{location}/dataset={dataset}" for dataset, name in RAW_TABLES.items()}

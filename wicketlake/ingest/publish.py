@@ -5,12 +5,13 @@ import shutil
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.functions.shipping import ship_with_tasks
 from wicketlake.sources import archives, csv_files, json_files
-from wicketlake.sources.file_access import locate, open_bytes
+from wicketlake.sources.file_access import Storage
+from wicketlake.storage.editions import current_edition, replace_edition
 from wicketlake.storage.folder import Folder
 from wicketlake.storage.scratch import materialize
 
@@ -27,53 +28,68 @@ def publish(files: DataFrame, raw_zone: str) -> DataFrame:
     """Store each file whose records can be counted, and report on all files.
 
     A file goes to ``<raw_zone>/<fetch_id>/<file_id>/<file_name>``, so that namesakes within a
-    fetch keep their names. Executors write it under a draft name and then move it, which makes a
-    retried task harmless, and drafts of lost tasks go with their folder. The JSON manifest of
-    published files is replaced last.
+    fetch keep their names. Slashes in a name become underscores, and a name too long for a file
+    system loses its middle; the manifest has the full ``file_name`` and the ``stored_path``.
+
+    Executors write a file under a draft name and then move it, which makes a retried task harmless,
+    and drafts of lost tasks go with their folder. The JSON manifest is written last, aside, and
+    replaces the earlier one only once it is whole.
     """
-    zone = Folder(files.sparkSession, raw_zone)
-    counted = files.withColumn("record_count", _record_count())
+    spark = files.sparkSession
+    zone, storage = Folder(spark, raw_zone), Storage.of(spark)
+    if not storage.reaches(zone.uri()):
+        raise ValueError(f"Tasks cannot write single files to {raw_zone}")
+    counted = files.withColumn("record_count", _record_count(storage))
     with zone.working_child("_drafts") as drafts:
-        published = _store(zone.uri(), drafts.uri(), F.isnotnull("record_count")).alias("published")
-        stored = counted.select(*_DESCRIPTION, "file_hash", "record_count", published)
-        report = materialize(stored, "publication")
-    manifest = report.where("published").drop("published")
-    manifest.write.json(f"{raw_zone}/{MANIFEST}", mode="overwrite")
-    return report
+        path = _store(storage, zone.uri(), drafts.uri(), F.isnotnull("record_count"))
+        columns = (*_DESCRIPTION, "file_hash", "record_count", path.alias("stored_path"))
+        report = materialize(counted.select(*columns), "publication")
+    published = F.isnotnull("stored_path")
+    replace_edition(report.where(published), f"{zone.path}/{MANIFEST}", "json")
+    return report.withColumn("published", published).drop("stored_path")
+
+
+def read_manifest(spark: SparkSession, raw_zone: str) -> DataFrame:
+    return spark.read.json(current_edition(f"{raw_zone}/{MANIFEST}"))
 
 
-def _record_count() -> Column:
-    def only_for(file_format: str, column: str) -> Column:
-        return F.when(F.col("file_format") == file_format, F.col(column))
+def _record_count(storage: Storage) -> Column:
+    def only_for(file_format: str) -> list[Column]:
+        is_wanted = F.col("file_format") == file_format
+        return [F.when(is_wanted, F.col(column)) for column in ("content", "uri")]
 
     return F.coalesce(
-        archives.record_count(only_for("zip", "content"), only_for("zip", "uri")),
-        csv_files.record_count(only_for("csv", "content")),
-        json_files.record_count(only_for("json", "content")),
+        archives.record_count(storage, *only_for("zip")),
+        csv_files.record_count(storage, *only_for("csv")),
+        json_files.record_count(storage, *only_for("json")),
     )
 
 
-def _store(zone_uri: str, drafts_uri: str, is_wanted: Column) -> Column:
-    """Write the wanted files; the value says whether the file was written."""
+def _store(storage: Storage, zone_uri: str, drafts_uri: str, is_wanted: Column) -> Column:
+    """Write the wanted files; the value is the path of each within the zone."""
 
-    def store_all(wanted: pa.Array, files: pa.Array) -> pa.Array:
-        file_system, zone = locate(zone_uri)
-        _, drafts = locate(drafts_uri)
-        for file in files.filter(wanted).to_pylist():
+    def store_all(files: pa.Array) -> pa.Array:
+        file_system, zone = storage.locate(zone_uri)
+        _, drafts = storage.locate(drafts_uri)
+
+        def store(file: dict) -> str:
             draft = f"{drafts}/{uuid4().hex}"
             with (
-                open_bytes(file["content"], file["uri"]) as source,
+                storage.open(file["content"], file["uri"]) as source,
                 file_system.open_output_stream(draft) as target,
             ):
                 shutil.copyfileobj(source, target)
-            folder = f"{zone.rstrip('/')}/{file['fetch_id']}/{file['file_id']}"
-            file_system.create_dir(folder)
-            file_system.move(draft, f"{folder}/{_stored_name(file['file_name'])}")
-        return wanted
+            path = f"{file['fetch_id']}/{file['file_id']}/{_stored_name(file['file_name'])}"
+            location = f"{zone.rstrip('/')}/{path}"
+            file_system.create_dir(location.rpartition("/")[0])
+            file_system.move(draft, location)
+            return path
+
+        return pa.array([file and store(file) for file in files.to_pylist()], pa.string())
 
-    file = F.struct("fetch_id", "file_id", "file_name", "content", "uri")
+    file = F.when(is_wanted, F.struct("fetch_id", "file_id", "file_name", "content", "uri"))
     # Marked nondeterministic so that the optimizer neither repeats nor reorders the writing.
-    return F.arrow_udf(store_all, "boolean").asNondeterministic()(is_wanted, file)
+    return F.arrow_udf(store_all, "string").asNondeterministic()(file)
 
 
 def _stored_name(file_name: str) -> str:

@@ -1,8 +1,10 @@
 """The ingest steps as jobs over a folder of input tables.
 
-Each job writes to a temporary warehouse, and never to the folder it reads.
+A job never writes to the folder it reads. Its tables and files go to the warehouse ``into`` or the
+folder ``root``, and without one to scratch space.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,26 +23,32 @@ from wicketlake.sources.tables import (
     read_table,
     table_path,
 )
-from wicketlake.storage.scratch import scratch_folder
+from wicketlake.storage.scratch import materialize, scratch_folder
 from wicketlake.storage.warehouse import Layer, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def read_archive_records(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, into: Warehouse | None = None
 ) -> DataFrame:
     """One raw record per JSON member of the landed ZIP archives, or of those in ``folder``."""
-    found = _read(_downloads(spark, data_dir, folder), "zip")
+    found = _read(_downloads(spark, data_dir, folder), "zip", into)
     return found.select("file_id", "record_id", "file_hash", "raw_payload")
 
 
-def read_json_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def read_json_records(
+    spark: SparkSession, data_dir: str, folder: str | None = None, into: Warehouse | None = None
+) -> DataFrame:
     """One raw record per element or document of the landed JSON files, or those in ``folder``."""
-    return _with_field_count(_read(_downloads(spark, data_dir, folder), "json"))
+    return _with_field_count(_read(_downloads(spark, data_dir, folder), "json", into))
 
 
-def read_csv_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, data_dir: str, folder: str | None = None, into: Warehouse | None = None
+) -> DataFrame:
     """One raw record per data row of the landed CSV files, or of those in ``folder``."""
-    return _with_field_count(_read(_downloads(spark, data_dir, folder), "csv"))
+    return _with_field_count(_read(_downloads(spark, data_dir, folder), "csv", into))
 
 
 def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +61,9 @@ def raw_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.file_columns(_downloads(spark, data_dir))
 
 
-def publish_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_raw_zone(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the landed files; returns each file's dataset, hash and record count."""
-    return publish.publish(_downloads(spark, data_dir), scratch_folder(spark, "raw-zone"))
+    return publish.publish(_downloads(spark, data_dir), root or scratch_folder(spark, "raw-zone"))
 
 
 def validate_raw_files(
@@ -63,27 +71,29 @@ def validate_raw_files(
     data_dir: str,
     required: RequiredColumns = REQUIRED_COLUMNS,
     raise_on_errors: bool = False,
+    into: Warehouse | None = None,
 ) -> DataFrame:
     """What is wrong with each landed file, and whether its fetch may be loaded."""
     checked = validate.check_files(_downloads(spark, data_dir), required)
-    gate = validate.report(Warehouse.temporary(spark), checked)
-    return gate.require() if raise_on_errors else gate.report
+    gate = validate.report(into or Warehouse.temporary(spark), checked)
+    return (gate.require() if raise_on_errors else gate.report).drop("detail")
 
 
-def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the landed files that the ledger does not know; returns what happened to each."""
     files = _downloads(spark, data_dir)
-    store = RawStore(spark, scratch_folder(spark, "raw"), {LEDGER: table_path(data_dir, LEDGER)})
+    root = root or scratch_folder(spark, "raw")
+    store = RawStore(spark, root, {LEDGER: table_path(data_dir, LEDGER)})
     return load.load(store, files, validate.check_files(files))
 
 
-def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A recovery drill: abandon a load just before its commit, restart it, and run it once more.
 
     Returns how many rows a reader of each raw table sees before, after the stop, and at the end.
     Every attempt and every reader opens the tables anew, from their folder alone.
     """
-    root = scratch_folder(spark, "raw")
+    root = root or scratch_folder(spark, "raw")
     files = _downloads(spark, data_dir)
     checked = validate.check_files(files)
 
@@ -122,20 +132,24 @@ def _downloads(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     return downloads.from_table(read_table(spark, data_dir, "landed_files"))
 
 
-def _read(files: DataFrame, file_format: str) -> DataFrame:
-    """Report the unreadable files of a format in an audit table, and read all others."""
-    unreadable = Warehouse.temporary(files.sparkSession).replace(
+def _read(files: DataFrame, file_format: str, into: Warehouse | None) -> DataFrame:
+    """Decode the files of a format once, report the unreadable ones, and read all others."""
+    needed = files.select("file_id", "file_name", "file_hash", "file_format", "content", "uri")
+    decoded = materialize(records.decode(needed, [file_format]), "decoded")
+    warehouse = into or Warehouse.temporary(files.sparkSession)
+    table = f"unreadable_{file_format}_files"
+    unreadable = warehouse.replace(
         Layer.AUDIT,
-        f"unreadable_{file_format}_files",
-        records.unreadable(files, [file_format]),
+        table,
+        records.problems(decoded),
         "Files that gave no records because they could not be read.",
     )
-    return records.read(files.join(unreadable, "file_id", "left_anti"), [file_format])
+    _log.info("Unreadable files are listed in %s/%s", warehouse.folder(Layer.AUDIT), table)
+    return records.records_of(decoded).join(unreadable, "file_id", "left_anti")
 
 
 def _with_field_count(found: DataFrame) -> DataFrame:
-    field_count = F.array_size(F.json_object_keys("raw_payload")).alias("field_count")
-    return found.select("file_id", "record_id", "raw_payload", field_count)
+    return found.select("file_id", "record_id", "raw_payload", "field_count")
 
 
 def _row_counts(store: RawStore, name: str) -> DataFrame:

@@ -24,7 +24,8 @@ REQUIRED_COLUMNS: RequiredColumns = {
 def check_files(files: DataFrame, required: RequiredColumns = REQUIRED_COLUMNS) -> DataFrame:
     """The files without their bytes, plus ``errors``: what is wrong with each, or ``''``.
 
-    Every file is decoded once, and the result is kept for the steps that follow.
+    ``detail`` says why a file cannot be read. Every file is decoded once, and the result is kept
+    for the steps that follow.
     """
     findings = F.concat_ws(
         "; ",
@@ -38,9 +39,15 @@ def check_files(files: DataFrame, required: RequiredColumns = REQUIRED_COLUMNS)
         .when(F.col("is_readable"), findings)
         .otherwise("unable to read data")
     )
+    is_archive = F.col("file_format") == "zip"
+    without_rows = F.when(is_archive, "no JSON member").otherwise("unknown format")
+    is_unreadable = (F.col("size") > 0) & ~F.col("is_readable").eqNullSafe(True)
+    detail = F.when(is_unreadable, F.coalesce("problem", without_rows))
     described = files.drop("content")
-    checked = described.join(_summaries(files, required), "file_id", "left")
-    return materialize(checked.select(*described.columns, errors.alias("errors")), "checked-files")
+    checked = described.join(_summaries(files, required), "file_id", "left").select(
+        *described.columns, errors.alias("errors"), detail.alias("detail")
+    )
+    return materialize(checked, "checked-files")
 
 
 def report(warehouse: Warehouse, checked_files: DataFrame) -> Gate:
@@ -48,7 +55,7 @@ def report(warehouse: Warehouse, checked_files: DataFrame) -> Gate:
     is_valid = F.col("errors") == ""
     fetches = checked_files.groupBy("fetch_id").agg(F.bool_and(is_valid).alias("fetch_passed"))
     verdicts = attach(checked_files, fetches, ["fetch_id"]).select(
-        "file_id", "fetch_id", "file_name", "errors", "fetch_passed"
+        "file_id", "fetch_id", "file_name", "errors", "fetch_passed", "detail"
     )
     stored = warehouse.replace(
         Layer.AUDIT, "file_validation", verdicts, "What the last validation found in each file."
@@ -67,14 +74,15 @@ def _summaries(files: DataFrame, required: RequiredColumns) -> DataFrame:
         .groupBy("file_id", "fingerprint")
         .agg(
             F.count_if("is_record").alias("repeats"),
-            F.bool_and("is_valid").alias("is_valid"),
+            F.min("problem").alias("problem"),
             *(F.bool_or(value.eqNullSafe(True)).alias(flag) for flag, value in flags.items()),
         )
     )
     return distinct_records.groupBy("file_id").agg(
         F.sum("repeats").alias("records"),
         F.max("repeats").alias("most_repeats"),
-        F.bool_and("is_valid").alias("is_readable"),
+        F.min("problem").alias("problem"),
+        F.min("problem").isNull().alias("is_readable"),
         *(F.bool_or(flag).alias(flag) for flag in flags),
     )
 

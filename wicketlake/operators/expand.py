@@ -20,11 +20,13 @@ def expand(
     generate: Callable[..., Iterable[dict]],
     outputs: str,
     batch_rows: int = 1000,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the ``inputs`` columns by the ``outputs`` rows that ``generate`` yields for them.
 
-    All other columns are repeated on each generated row. Output leaves as it is produced, in Arrow
-    batches of limited rows and bytes, so the rows of one large input are never held together.
+    All other columns are repeated on each generated row; ``generate`` gets those in ``also`` too.
+    Output leaves as it is produced, in Arrow batches of limited rows and bytes, so the rows of one
+    large input are never held together.
     """
     kept = [field for field in rows.schema if field.name not in inputs]
     kept_names = [field.name for field in kept]
@@ -39,11 +41,11 @@ def expand(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, made, held = [], [], 0
-            for index, arguments in enumerate(zip(*(batch[name] for name in inputs))):
+            for index, arguments in enumerate(zip(*(batch[name] for name in (*inputs, *also)))):
                 for row in generate(*(argument.as_py() for argument in arguments)):
                     origins.append(index)
                     made.append(row)
-                    held += sum(len(value) for value in row.values() if isinstance(value, bytes))
+                    held += sum(len(cell) for cell in row.values() if isinstance(cell, bytes | str))
                     if len(made) == batch_rows or held > _BATCH_BYTES:
                         yield assemble(batch, origins, made)
                         origins, made, held = [], [], 0

@@ -10,20 +10,22 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.payload import decoded, is_json
+from wicketlake.functions.payload import decoded
 from wicketlake.functions.shipping import ship_with_tasks
+from wicketlake.functions.strict_json import is_json
 from wicketlake.operators.expand import expand
-from wicketlake.sources.file_access import open_bytes
+from wicketlake.sources.file_access import Storage
 
 ship_with_tasks(__name__)
 
-# A record has to fit in one value of a row. A larger member makes its archive unreadable.
-MAX_MEMBER_BYTES = 1 << 30
+# What Spark can hold in one row. A larger member stops the job, with its name and size.
+MAX_ROW_BYTES = 2**31 - 2**16
 
 # What zipfile raises for bytes that are damaged, encrypted or packed in an unknown way.
 _DAMAGE = (
@@ -37,7 +39,7 @@ _DAMAGE = (
     ValueError,
 )
 
-_MEMBER = "record_id string, data binary, is_deflated boolean, checksum bigint"
+_MEMBER = "record_id string, data binary, is_deflated boolean, length bigint, checksum bigint"
 
 
 def members(files: DataFrame) -> DataFrame:
@@ -46,41 +48,63 @@ def members(files: DataFrame) -> DataFrame:
     The text is null if the member cannot be inflated or is not UTF-8. A file that is not a whole
     archive gives one row with neither name nor text. The files' other columns are kept.
     """
-    packed = expand(files, ["content", "uri"], _cut, _MEMBER)
+    cut = partial(_cut, Storage.of(files.sparkSession))
+    packed = expand(files, ["content", "uri"], cut, _MEMBER, also=["file_name"])
     spread = packed.hint("rebalance", "file_id", "record_id")
-    inflated = expand(spread, ["data", "is_deflated", "checksum"], _inflate, "raw_payload binary")
+    parts = ["data", "is_deflated", "length", "checksum"]
+    inflated = expand(spread, parts, _inflate, "raw_payload binary")
     return inflated.withColumn("raw_payload", decoded(F.col("raw_payload")))
 
 
-def problems(files: DataFrame) -> DataFrame:
-    """``file_id`` and ``problem`` of each archive that is broken or has a member that is."""
-    problem = (
+def decode(files: DataFrame) -> DataFrame:
+    """The ``members``, each with its ``problem`` if it has one."""
+    return members(files).withColumn("problem", member_problem())
+
+
+@cache
+def member_problem() -> Column:
+    return (
         F.when(F.isnull("record_id"), F.lit("not a whole ZIP archive"))
         .when(F.isnull("raw_payload"), F.concat("record_id", F.lit(" is damaged or not UTF-8")))
         .when(~is_json(F.col("raw_payload")), F.concat("record_id", F.lit(" is not valid JSON")))
     )
-    first_problems = members(files).groupBy("file_id").agg(F.min(problem).alias("problem"))
-    return first_problems.dropna()
 
 
-def record_count(content: Column, uri: Column) -> Column:
+def record_count(storage: Storage, content: Column, uri: Column) -> Column:
     """How many JSON members the archive lists, without decoding them; null if it is broken."""
-    return F.arrow_udf(_count_all, "bigint")(content, uri)
+
+    def count_all(contents: pa.Array, uris: pa.Array) -> pa.Array:
+        counts = map(partial(_count, storage), contents.to_pylist(), uris.to_pylist())
+        return pa.array(counts, pa.int64())
+
+    return F.arrow_udf(count_all, "bigint")(content, uri)
 
 
 def _json_names(archive: zipfile.ZipFile) -> list[str]:
     return [name for name in archive.namelist() if name.lower().endswith(".json")]
 
 
-def _cut(content: bytes | None, uri: str | None) -> Iterator[dict]:
-    with open_bytes(content, uri) as stream:
+def _cut(storage: Storage, content: bytes | None, uri: str | None, file: str) -> Iterator[dict]:
+    with storage.open(content, uri) as stream:
         try:
             archive = zipfile.ZipFile(stream)
         except _DAMAGE:
             yield {"record_id": None}
             return
         for name in _json_names(archive):
-            yield {"record_id": name, **_packed(archive, archive.getinfo(name))}
+            member = archive.getinfo(name)
+            if member.file_size > MAX_ROW_BYTES and _true_size(archive, member) > MAX_ROW_BYTES:
+                raise OverflowError(f"{name} in {file} has {member.file_size} bytes: over one row")
+            yield {"record_id": name, "length": member.file_size, **_packed(archive, member)}
+
+
+def _true_size(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> int:
+    """Tells a member that is too large from one whose stated size is damaged."""
+    try:
+        with archive.open(member) as stream:
+            return sum(map(len, iter(partial(stream.read, 1 << 20), b"")))
+    except _DAMAGE:
+        return 0
 
 
 def _packed(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
@@ -97,21 +121,19 @@ def _packed(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> dict:
         return {"data": None}
 
 
-def _inflate(data: bytes | None, is_deflated: bool, checksum: int) -> Iterator[dict]:
+def _inflate(data: bytes | None, is_deflated: bool, length: int, checksum: int) -> Iterator[dict]:
+    """Data that inflates to more than its stated length is damaged, and fails the checksum."""
     try:
         if is_deflated:
-            data = zlib.decompressobj(-zlib.MAX_WBITS).decompress(data, MAX_MEMBER_BYTES)
+            stated = min(length, MAX_ROW_BYTES)
+            data = zlib.decompressobj(-zlib.MAX_WBITS).decompress(data, stated + 1)
     except zlib.error:
         data = None
     yield {"raw_payload": data if data is not None and zlib.crc32(data) == checksum else None}
 
 
-def _count_all(contents: pa.Array, uris: pa.Array) -> pa.Array:
-    return pa.array(map(_count, contents.to_pylist(), uris.to_pylist()), pa.int64())
-
-
-def _count(content: bytes | None, uri: str | None) -> int | None:
-    with open_bytes(content, uri) as stream:
+def _count(storage: Storage, content: bytes | None, uri: str | None) -> int | None:
+    with storage.open(content, uri) as stream:
         try:
             return len(_json_names(zipfile.ZipFile(stream)))
         except _DAMAGE:

@@ -2,13 +2,14 @@
 
 Spark's CSV source needs one schema for all files and cannot read bytes held in a table. So a task
 splits a file into blocks of cells, the blocks are spread over the cluster, and Spark expressions
-turn them into records.
+turn them into records. A row ends at LF or CRLF; a CR alone is part of its cell.
 """
 
 import csv
 import io
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, islice
 from typing import NamedTuple
 
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 from wicketlake.functions.payload import DECIMAL_NUMERAL
 from wicketlake.functions.shipping import ship_with_tasks
 from wicketlake.operators.expand import expand
+from wicketlake.sources.file_access import Storage
 
 ship_with_tasks(__name__)
 
 _ROWS_PER_BLOCK = 1000
 _LONGEST_CELL = 2**31 - 1
 _NUMERAL = re.compile(DECIMAL_NUMERAL)
+# Python's reader would end a row at a CR alone. Half a surrogate pair cannot occur in UTF-8.
+_LONE_RETURN, _HIDDEN_RETURN = re.compile(r"\r(?!\n)"), "\ud800"
 _NEEDS_ESCAPING = r'["\\\x00-\x1f]'
 _BLOCK = (
     "problem string, header array<string>, is_numeric array<boolean>, first_row bigint, "
@@ -52,7 +56,8 @@ def rows(files: DataFrame) -> DataFrame:
     A file without data rows gives one row with a null ``record_id``, which has the ``problem``
     if the file is unreadable. The files' other columns are kept.
     """
-    blocks = expand(files.drop("uri"), ["content"], _cut, _BLOCK, batch_rows=50)
+    cut = partial(_cut, Storage.of(files.sparkSession))
+    blocks = expand(files, ["content", "uri"], cut, _BLOCK, batch_rows=50)
 
     def field(cell: Column, index: Column) -> Column:
         value = F.when(F.col("is_numeric")[index], _json_number(cell)).otherwise(_json_string(cell))
@@ -69,19 +74,25 @@ def rows(files: DataFrame) -> DataFrame:
     )
 
 
-def records(files: DataFrame) -> DataFrame:
-    """The records of the readable files. Empty cells are left out of the payload."""
-    return rows(files).where(F.isnotnull("record_id")).drop("problem", "header", "cells")
+def decode(files: DataFrame) -> DataFrame:
+    """The ``rows`` as records. Empty cells are left out of the payload and its ``field_count``."""
+    field_count = F.array_size(F.array_remove("cells", ""))
+    return rows(files).withColumn("field_count", field_count).drop("header", "cells")
 
 
-def problems(files: DataFrame) -> DataFrame:
-    """``file_id`` and ``problem`` of each file that cannot be read."""
-    return expand(files.select("file_id", "content"), ["content"], _problem, "problem string")
+def record_count(storage: Storage, content: Column, uri: Column) -> Column:
+    """The number of data rows; null if the file is unreadable."""
 
+    def count(content: bytes | None, uri: str | None) -> int | None:
+        try:
+            return _outline(_split(storage, content, uri)).row_count
+        except ValueError:
+            return None
 
-def record_count(content: Column) -> Column:
-    """The number of data rows; null if the file is unreadable."""
-    return F.arrow_udf(_count_all, "bigint")(content)
+    def count_all(contents: pa.Array, uris: pa.Array) -> pa.Array:
+        return pa.array(map(count, contents.to_pylist(), uris.to_pylist()), pa.int64())
+
+    return F.arrow_udf(count_all, "bigint")(content, uri)
 
 
 def _json_string(text: Column) -> Column:
@@ -97,13 +108,17 @@ def _json_number(numeral: Column) -> Column:
     return F.coalesce(numeral.try_cast("bigint").cast("string"), rewritten)
 
 
-def _split(content: bytes | None) -> Iterator[list[str]]:
+def _split(storage: Storage, content: bytes | None, uri: str | None) -> Iterator[list[str]]:
     """The cells of each row that is not an empty line. Raises ``ValueError`` for bad text."""
-    ran_out = False
+    ran_out = has_lone_returns = False
 
     def lines() -> Iterator[str]:
-        nonlocal ran_out
-        yield from io.TextIOWrapper(io.BytesIO(content or b""), "utf-8-sig", newline="")
+        nonlocal ran_out, has_lone_returns
+        with io.TextIOWrapper(storage.open(content, uri), "utf-8-sig", newline="\n") as text:
+            for line in text:
+                line, hidden = _LONE_RETURN.subn(_HIDDEN_RETURN, line)
+                has_lone_returns |= hidden > 0
+                yield line
         ran_out = True
 
     csv.field_size_limit(_LONGEST_CELL)
@@ -112,14 +127,15 @@ def _split(content: bytes | None) -> Iterator[list[str]]:
             # The reader only looks past the last line for the rest of a quoted cell.
             if ran_out:
                 raise ValueError("ends inside quotes")
+            if has_lone_returns:
+                cells = [cell.replace(_HIDDEN_RETURN, "\r") for cell in cells]
             yield cells
     except UnicodeDecodeError as error:
         raise ValueError("not UTF-8") from error
 
 
-def _outline(content: bytes | None) -> _Outline:
+def _outline(lines: Iterator[list[str]]) -> _Outline:
     """Check the whole file and find the columns that hold only numerals."""
-    lines = _split(content)
     header = next(lines, None)
     if header is None:
         raise ValueError("no header")
@@ -136,30 +152,15 @@ def _outline(content: bytes | None) -> _Outline:
     return _Outline(header, is_numeric, row_count)
 
 
-def _cut(content: bytes | None) -> Iterator[dict]:
+def _cut(storage: Storage, content: bytes | None, uri: str | None) -> Iterator[dict]:
+    """Two passes, since the last row can still decide the type of a column in the first."""
+    lines = partial(_split, storage, content, uri)
     try:
-        header, is_numeric, row_count = _outline(content)
+        header, is_numeric, row_count = _outline(lines())
     except ValueError as error:
         yield {"problem": str(error)}
         return
-    blocks = batched(islice(_split(content), 1, None), _ROWS_PER_BLOCK) if row_count else [()]
+    blocks = batched(islice(lines(), 1, None), _ROWS_PER_BLOCK) if row_count else [()]
     for number, block in enumerate(blocks):
         first_row = number * _ROWS_PER_BLOCK
         yield {"header": header, "is_numeric": is_numeric, "first_row": first_row, "rows": block}
-
-
-def _problem(content: bytes | None) -> Iterator[dict]:
-    try:
-        _outline(content)
-    except ValueError as error:
-        yield {"problem": str(error)}
-
-
-def _count_all(contents: pa.Array) -> pa.Array:
-    def count(content: bytes | None) -> int | None:
-        try:
-            return _outline(content).row_count
-        except ValueError:
-            return None
-
-    return pa.array(map(count, contents.to_pylist()), pa.int64())

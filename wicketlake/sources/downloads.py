@@ -2,22 +2,23 @@
 
 Both give the same columns, and every reader and ingest step takes rows of this form:
 ``file_id``, ``fetch_id``, ``file_name``, ``source_url``, ``fetched_at``, ``content``, ``uri``,
-``size``, ``file_hash``, ``file_format`` and ``dataset``. A missing file has a null ``size``. An
-archive too large to hold in a row has a null ``content`` and is read from its ``uri``.
+``size``, ``file_hash``, ``file_format`` and ``dataset``. A missing file has a null ``size``. A
+large file has a null ``content`` and is read piece by piece from its ``uri``.
 """
 
 from collections.abc import Sequence
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.operators.combine import stacked
-from wicketlake.sources.file_access import stored_file_hashes
+from wicketlake.operators.combine import side_by_side, stacked
+from wicketlake.sources.file_access import Storage
 from wicketlake.sources.tables import DATASETS
 from wicketlake.storage.folder import Folder
 
-LARGE_ARCHIVE_BYTES = 32 << 20
+LARGE_FILE_BYTES = 32 << 20
 
 _EXTENSION = r"\.([^.]*)\z"
 _SCHEME_AND_HOST = r"^[^/:]+:(?://[^/]*)?"
@@ -51,38 +52,45 @@ def from_folder(
     spark: SparkSession,
     folder: str,
     expected: Sequence[str] = (),
-    large_archive_bytes: int = LARGE_ARCHIVE_BYTES,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """The files under ``folder``. Each subfolder is one fetch, and so are the files at the top.
 
     ``expected`` lists relative paths that must be there; those that are not become missing files.
+    On a store that only Spark can reach, large files are held in their rows like all others.
     """
-    root = unquote(urlparse(Folder(spark, folder).uri()).path).rstrip("/") + "/"
+    uri = Folder(spark, folder).uri()
+    root = unquote(urlparse(uri).path).rstrip("/") + "/"
     stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    path = F.regexp_replace("path", _SCHEME_AND_HOST, "")
+
+    def relative(path: Column | str) -> Column:
+        absolute = F.regexp_replace(path, _SCHEME_AND_HOST, "")
+        return F.substr(absolute, F.lit(len(root) + 1)).alias("relative_path")
+
     facts = (
-        F.substr(path, F.lit(len(root) + 1)).alias("relative_path"),
+        relative("path"),
         F.col("_metadata.file_path").alias("uri"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("fetched_at"),
     )
 
     # A filter on file metadata alone is applied to the listing, before any bytes are read.
-    is_large = F.col("_metadata.file_size") > large_archive_bytes
-    is_large_archive = is_large & F.col("_metadata.file_name").rlike(r"(?i)\.zip\z")
-    held = stored.where(~is_large_archive).select(
+    is_large = (F.col("_metadata.file_size") > large_file_bytes) & F.lit(Storage.reaches(uri))
+    held = stored.where(~is_large).select(
         *facts, "content", F.sha2("content", 256).alias("file_hash")
     )
-    left_in_place = stored.where(is_large_archive).select(
-        *facts, F.arrow_udf(stored_file_hashes, "string")("_metadata.file_path").alias("file_hash")
+    left_in_place = stored.where(is_large).select(
+        *facts, _stored_file_hash(Storage.of(spark), "_metadata.file_path").alias("file_hash")
     )
 
     # Spark's scan passes over files without bytes, so those come from its listing instead.
-    listed = {unquote(urlparse(uri).path).removeprefix(root): 0 for uri in stored.inputFiles()}
+    unescaped = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    listed = _listing(stored).select(relative(unescaped), F.lit(0).cast("bigint").alias("size"))
+    wanted = spark.range(1).select(
+        F.explode(F.lit(list(expected)).cast("array<string>")).alias("relative_path")
+    )
     without_bytes = (
-        spark.createDataFrame(
-            list((dict.fromkeys(expected) | listed).items()), "relative_path string, size bigint"
-        )
+        side_by_side([listed, wanted], ["relative_path"])
         .join(stored.select(*facts), "relative_path", "left_anti")
         .withColumn("fetched_at", F.current_timestamp())
     )
@@ -102,6 +110,21 @@ def from_folder(
     )
 
 
+def _stored_file_hash(storage: Storage, uri: str) -> Column:
+    def hash_all(uris: pa.Array) -> pa.Array:
+        return pa.array(map(storage.file_hash, uris.to_pylist()), pa.string())
+
+    return F.arrow_udf(hash_all, "string")(uri)
+
+
+def _listing(stored: DataFrame) -> DataFrame:
+    """The URIs that Spark has listed for a scan, as ``value``. They never leave the JVM."""
+    spark = stored.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(stored._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
 def _routed(files: DataFrame) -> DataFrame:
     return files.withColumns(
         {"file_format": file_format("file_name"), "dataset": dataset("file_name")}

@@ -1,13 +1,15 @@
-"""File access from inside a task."""
+"""File access from inside a task, with the URIs and settings that Spark itself uses."""
 
 import hashlib
 import io
 import string
+from dataclasses import dataclass, field
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow import fs
+from pyspark.sql import SparkSession
 
 from wicketlake.functions.shipping import ship_with_tasks
 
@@ -15,6 +17,22 @@ ship_with_tasks(__name__)
 
 _READ_AHEAD_BYTES = 8 << 20
 
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+_AZURE_SCHEMES = ("abfs", "abfss", "wasb", "wasbs")
+_SCHEMES = ("file", "hdfs", "gs", *_S3_SCHEMES, *_AZURE_SCHEMES)
+
+# Hadoop's name for each of PyArrow's S3 options.
+_S3_OPTIONS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+_SETTING_NAMES = (
+    rf"^fs\.(s3a\.(bucket\..+\.)?({'|'.join(_S3_OPTIONS.values())})|azure\.account\.key\..+)$"
+)
+
 
 class StorageError(Exception):
     """The storage failed, which says nothing about the file. The task fails and is retried."""
@@ -46,24 +64,53 @@ class _StoredFile(io.RawIOBase):
         super().close()
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of a URI from Spark, which leaves non-ASCII letters unescaped."""
-    return FileSystem.from_uri(quote(uri, safe=string.punctuation))
-
-
-def open_bytes(content: bytes | None, uri: str | None) -> BinaryIO:
-    """A seekable stream over a file whose bytes are either at hand or stored at ``uri``."""
-    if content is not None or uri is None:
-        return io.BytesIO(content or b"")
-    file_system, path = locate(uri)
-    return io.BufferedReader(_StoredFile(file_system.open_input_file(path)), _READ_AHEAD_BYTES)
-
-
-def stored_file_hashes(uris: pa.Array) -> pa.Array:
-    """The SHA-256 of each stored file, read piece by piece."""
-
-    def file_hash(uri: str) -> str:
-        with open_bytes(None, uri) as stream:
+@dataclass(frozen=True)
+class Storage:
+    """Opens Spark's URIs through PyArrow, with the session's keys and endpoints."""
+
+    settings: dict[str, str] = field(repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Storage":
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+        return cls(dict(hadoop.getValByRegex(_SETTING_NAMES)))
+
+    @staticmethod
+    def reaches(uri: str) -> bool:
+        return urlparse(uri).scheme in _SCHEMES
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """The file system and path of a URI from Spark, which leaves non-ASCII text unescaped."""
+        parts = urlparse(uri)
+        if parts.scheme in _S3_SCHEMES:
+            bucket = parts.netloc
+            return fs.S3FileSystem(**self._s3_options(bucket)), bucket + unquote(parts.path)
+        if parts.scheme in _AZURE_SCHEMES:
+            container, _, host = parts.netloc.partition("@")
+            key = self.settings.get(f"fs.azure.account.key.{host}")
+            account = fs.AzureFileSystem(host.partition(".")[0], account_key=key)
+            return account, container + unquote(parts.path)
+        return fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
+
+    def open(self, content: bytes | None, uri: str | None) -> BinaryIO:
+        """A seekable stream over a file whose bytes are either at hand or stored at ``uri``."""
+        if content is not None or uri is None:
+            return io.BytesIO(content or b"")
+        try:
+            file_system, path = self.locate(uri)
+            file = file_system.open_input_file(path)
+        except (OSError, ValueError) as error:
+            raise StorageError(f"Cannot open {uri}") from error
+        return io.BufferedReader(_StoredFile(file), _READ_AHEAD_BYTES)
+
+    def file_hash(self, uri: str) -> str:
+        """The SHA-256 of a stored file, read piece by piece."""
+        with self.open(None, uri) as stream:
             return hashlib.file_digest(stream, "sha256").hexdigest()
 
-    return pa.array(map(file_hash, uris.to_pylist()), pa.string())
+    def _s3_options(self, bucket: str) -> dict[str, str | None]:
+        def setting(name: str) -> str | None:
+            for_all = self.settings.get(f"fs.s3a.{name}")
+            return self.settings.get(f"fs.s3a.bucket.{bucket}.{name}", for_all) or None
+
+        return {option: setting(name) for option, name in _S3_OPTIONS.items()}

@@ -1,55 +1,169 @@
-"""Plain JSON files: an array is a list of records, any other value is a single record."""
+"""Plain JSON files: an array is a list of records, any other value is a single record.
 
+A task reads a file once, piece by piece, and cuts out each record's own text. So a list may be of
+any length, and no number or escape is ever rewritten. The records are then spread over the cluster.
+"""
+
+import io
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import Any, BinaryIO
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.payload import decoded, is_json, parse_strictly
+from wicketlake.functions.json_values import read_value, skip_blanks
+from wicketlake.functions.shipping import ship_with_tasks
+from wicketlake.operators.expand import expand
+from wicketlake.sources.file_access import Storage
+
+ship_with_tasks(__name__)
 
 # Keys under which an export may wrap its list of records, in the order in which they are tried.
 WRAPPER_KEYS = ("data", "records", "matches", "deliveries", "players", "teams")
 
-_ARRAY_START = r"^[ \t\r\n]*\["
+_PIECE_CHARACTERS = 1 << 20
+# A value or an error this close to the end of a piece may look different with the next one.
+_MARGIN = 16
 
 
-def record_texts(text: Column) -> Column:
-    """An array with the JSON text of each record; null if ``text`` is not JSON.
+def decode(files: DataFrame, unwrap: str | None = None) -> DataFrame:
+    """One row per record, with its position as ``record_id``. The files' other columns are kept.
 
-    Read as strings, objects come back as JSON but strings lose their quotes. So only an array
-    that holds more than objects takes the much slower way through variants.
+    An unreadable file ends with a row that has only a ``problem``, and an empty list gives one
+    row of nulls. With ``unwrap``, an object that has this key is replaced by the value under it.
     """
-    only_objects = parse_strictly(text, "array<struct<>>").isNotNull()
-    printed = parse_strictly(text, "array<string>")
-    objects = F.transform(printed, lambda it: F.coalesce(it, F.lit("null")))
-    values = F.transform(parse_strictly(text, "array<variant>"), lambda it: F.to_json(it))
-    elements = F.when(only_objects, objects).otherwise(values)
-    return F.when(text.rlike(_ARRAY_START), elements).when(is_json(text), F.array(text))
+    cut = partial(_cut, Storage.of(files.sparkSession), unwrap)
+    columns = "record_id string, raw_payload string, field_count int, problem string"
+    return expand(files, ["content", "uri"], cut, columns).hint("rebalance", "file_id", "record_id")
 
 
-def records(files: DataFrame) -> DataFrame:
-    """One row per record, with its position as ``record_id``. The files' other columns are kept."""
-    numbered = F.posexplode(record_texts(decoded(F.col("content"))))
-    return (
-        files.select("*", numbered.alias("record_id", "raw_payload"))
-        .drop("content", "uri")
-        .withColumn("record_id", F.col("record_id").cast("string"))
-        .hint("rebalance", "file_id", "record_id")
-    )
+def record_count(storage: Storage, content: Column, uri: Column) -> Column:
+    """The length of the array, also of a wrapped one; 1 for any other object; else null."""
 
+    def count_all(contents: pa.Array, uris: pa.Array) -> pa.Array:
+        counts = map(partial(_count, storage), contents.to_pylist(), uris.to_pylist())
+        return pa.array(counts, pa.int64())
 
-def problems(files: DataFrame) -> DataFrame:
-    """``file_id`` and ``problem`` of each file that cannot be read."""
-    unreadable = files.where(~is_json(decoded(F.col("content"))))
-    return unreadable.select("file_id", F.lit("not valid UTF-8 JSON").alias("problem"))
+    return F.arrow_udf(count_all, "bigint")(content, uri)
 
 
-def record_count(content: Column) -> Column:
-    """The length of the array, also of a wrapped one; 1 for any other object; else null."""
-    text = decoded(content)
+class _Document:
+    """Walks the outer levels of a JSON text. Raises ``ValueError`` where it is not JSON."""
+
+    def __init__(self, stream: BinaryIO):
+        self._reader = io.TextIOWrapper(stream, "utf-8", newline="")
+        self._text, self._at = "", 0
+
+    def peek(self) -> str:
+        """The next character that is not blank; empty at the end."""
+        self._at = skip_blanks(self._text, self._at)
+        while self._at == len(self._text) and self._read_on():
+            self._at = skip_blanks(self._text, self._at)
+        return self._text[self._at : self._at + 1]
+
+    def value(self) -> tuple[Any, str]:
+        """The next value and its text."""
+        self.peek()
+        while True:
+            try:
+                value, end = read_value(self._text, self._at)
+            except json.JSONDecodeError as error:
+                is_cut = error.pos > len(self._text) - _MARGIN or "Unterminated" in error.msg
+                if is_cut and self._read_on():
+                    continue
+                raise
+            if end <= len(self._text) - _MARGIN or not self._read_on():
+                start, self._at = self._at, end
+                return value, self._text[start:end]
+
+    def records(self) -> Iterator[tuple[Any, str]]:
+        """The elements of the next value if it is an array, or else that value."""
+        for _ in self._entries("[", "]") if self.peek() == "[" else [None]:
+            yield self.value()
+
+    def keys(self) -> Iterator[str]:
+        """The keys of the next object. The caller reads each key's value."""
+        for _ in self._entries("{", "}"):
+            if self.peek() != '"':
+                raise ValueError("Expecting a key")
+            key, _ = self.value()
+            self._skip(":")
+            yield key
+
+    def _entries(self, opener: str, closer: str) -> Iterator[None]:
+        self._skip(opener)
+        if self.peek() != closer:
+            yield
+            while self.peek() == ",":
+                self._skip(",")
+                yield
+        self._skip(closer)
+
+    def _skip(self, mark: str) -> None:
+        if self.peek() != mark:
+            raise ValueError(f"Expecting {mark}")
+        self._at += 1
+
+    def _read_on(self) -> bool:
+        piece = self._reader.read(max(_PIECE_CHARACTERS, 3 * (len(self._text) - self._at)))
+        if piece:
+            self._text, self._at = self._text[self._at :] + piece, 0
+        return bool(piece)
+
+
+@contextmanager
+def _opened(storage: Storage, content: bytes | None, uri: str | None) -> Iterator[_Document]:
+    with storage.open(content, uri) as stream:
+        document = _Document(stream)
+        yield document
+        if document.peek():
+            raise ValueError("Extra data")
+
+
+def _cut(
+    storage: Storage, unwrap: str | None, content: bytes | None, uri: str | None
+) -> Iterator[dict]:
+    try:
+        number = None
+        for number, (value, text) in enumerate(_records(storage, unwrap, content, uri)):
+            field_count = len(value) if isinstance(value, dict) else None
+            yield {"record_id": str(number), "raw_payload": text, "field_count": field_count}
+        if number is None:
+            yield {}
+    except ValueError:
+        yield {"problem": "not valid UTF-8 JSON"}
+
+
+def _records(
+    storage: Storage, unwrap: str | None, content: bytes | None, uri: str | None
+) -> Iterator[tuple[Any, str]]:
+    with _opened(storage, content, uri) as document:
+        if unwrap is None or document.peek() != "{":
+            yield from document.records()
+            return
+        is_wrapper = False
+        for key in document.keys():
+            is_wrapper |= key == unwrap
+            yield from (record for record in document.records() if key == unwrap)
+    if not is_wrapper:
+        yield from _records(storage, None, content, uri)
+
 
-    def wrapped_length(fields: Column) -> Column:
-        lists = (fields[key].try_cast("array<variant>") for key in WRAPPER_KEYS)
-        return F.when(fields.isNotNull(), F.coalesce(*map(F.array_size, lists), F.lit(1)))
+def _count(storage: Storage, content: bytes | None, uri: str | None) -> int | None:
+    def list_length(document: _Document) -> int | None:
+        is_list = document.peek() == "["
+        length = sum(1 for _ in document.records())
+        return length if is_list else None
 
-    in_array = F.array_size(parse_strictly(text, "array<string>"))
-    in_object = F.transform(F.array(parse_strictly(text, "map<string,variant>")), wrapped_length)[0]
-    return F.when(text.rlike(_ARRAY_START), in_array).otherwise(in_object).cast("bigint")
+    try:
+        with _opened(storage, content, uri) as document:
+            if document.peek() != "{":
+                return list_length(document)
+            lengths = {key: list_length(document) for key in document.keys()}
+    except ValueError:
+        return None
+    return next((n for n in map(lengths.get, WRAPPER_KEYS) if n is not None), 1)

@@ -1,7 +1,6 @@
 """Raw records from downloaded files of any supported format."""
 
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,33 +8,38 @@ from pyspark.sql import functions as F
 from wicketlake.operators.combine import stacked
 from wicketlake.sources import archives, csv_files, json_files
 
+_DECODERS = {"zip": archives.decode, "json": json_files.decode, "csv": csv_files.decode}
+FORMATS = tuple(_DECODERS)
 
-class _Reader(NamedTuple):
-    records: Callable[[DataFrame], DataFrame]
-    problems: Callable[[DataFrame], DataFrame]
 
+def of_format(files: DataFrame, file_format: str) -> DataFrame:
+    return files.where(F.col("file_format") == file_format)
 
-_READERS = {
-    "zip": _Reader(archives.members, archives.problems),
-    "json": _Reader(json_files.records, json_files.problems),
-    "csv": _Reader(csv_files.records, csv_files.problems),
-}
-FORMATS = tuple(_READERS)
 
+def decode(files: DataFrame, formats: Iterable[str] = FORMATS) -> DataFrame:
+    """``record_id``, ``raw_payload`` and ``problem`` beside the columns of their file.
+
+    Each file is decoded once. It is unreadable if any of its rows has a problem.
+    """
+    return stacked(_DECODERS[name](of_format(files, name)) for name in formats)
 
-def of_format(files: DataFrame, file_format: str) -> DataFrame:
-    return files.where(F.col("file_format") == file_format)
+
+def problems(decoded: DataFrame) -> DataFrame:
+    """``file_id``, ``file_name`` and a ``problem`` of each unreadable file."""
+    reported = decoded.where(F.isnotnull("problem"))
+    return reported.groupBy("file_id", "file_name").agg(F.min("problem").alias("problem"))
+
+
+def records_of(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.isnotnull("record_id")).drop("problem")
 
 
 def unreadable(files: DataFrame, formats: Iterable[str] = FORMATS) -> DataFrame:
-    """``file_id``, ``file_name`` and ``problem`` of the files of these formats that are damaged."""
-    problems = stacked(_READERS[name].problems(of_format(files, name)) for name in formats)
-    return files.select("file_id", "file_name").join(problems, "file_id")
+    """The ``problems`` of the files of these formats."""
+    needed = files.select("file_id", "file_name", "file_format", "content", "uri")
+    return problems(decode(needed, formats))
 
 
 def read(readable_files: DataFrame, formats: Iterable[str] = FORMATS) -> DataFrame:
-    """One row per record: ``record_id`` and ``raw_payload`` beside the columns of its file.
-
-    The files must be known to be readable, from ``unreadable`` or from validation.
-    """
-    return stacked(_READERS[name].records(of_format(readable_files, name)) for name in formats)
+    """The records of files that ``unreadable`` or validation has found to be readable."""
+    return records_of(decode(readable_files, formats))

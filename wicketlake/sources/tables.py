@@ -4,8 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketlake.session import with_job_defaults
-
 DATASETS = ("matches", "deliveries", "players", "teams")
 RAW_TABLES = {dataset: f"raw_{dataset}" for dataset in DATASETS}
 LEDGER = "ingestion_metadata"
@@ -42,8 +40,7 @@ def earlier_loads(data_dir: str) -> dict[str, str]:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table under its declared schema, so that no file has to be opened to plan a query."""
-    reader = with_job_defaults(spark).read.schema(SCHEMAS[table])
-    return reader.parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def stream_table(
@@ -52,5 +49,5 @@ def stream_table(
     """The table as a stream of its Parquet files."""
     # The stream source takes a plain path for a directory; a pattern also matches a single file.
     pattern = table_path(data_dir, f"{{{table}}}")
-    reader = with_job_defaults(spark).readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
