@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wicketlake.functions.reuse import Columns, built_once
-from wicketlake.storage.scratch import materialize
+from wicketlake.storage.scratch import Stored
 
 _REMEMBERED_MOVES = 10
 
 
 @dataclass(frozen=True)
 class _Fit:
-    teams: DataFrame
+    teams: Stored
     """``log_strength`` and ``gradient`` per team, with their last ``moves`` and ``changes``."""
     log_likelihood: float
     error_bound: float
@@ -48,15 +48,17 @@ def strengths(
     best, step = _try_move(pairs, start, prior_games), 1.0
     for _ in range(max_passes):
         if best.error_bound / prior_games < tolerance:
-            return best.teams.select("team", F.exp("log_strength").alias("strength"))
+            return best.teams.rows.select("team", F.exp("log_strength").alias("strength"))
         weights = ", ".join(f"{weight:.17e}" for weight in step * _direction(best.products))
         terms = f"zip_with(basis, array({weights}), (vector, weight) -> vector * weight)"
         move = f"aggregate({terms}, 0D, (total, term) -> total + term) / scale AS move"
-        tried = _try_move(pairs, best.teams.selectExpr("*", move), prior_games)
+        tried = _try_move(pairs, best.teams.rows.selectExpr("*", move), prior_games)
         rounding = 1e-12 * abs(best.log_likelihood)
         if tried.log_likelihood >= best.log_likelihood - rounding:
+            best.teams.free()
             best, step = tried, 1.0
         else:
+            tried.teams.free()
             step /= 2
     raise RuntimeError(f"Strengths were not within {tolerance} after {max_passes} passes")
 
@@ -90,7 +92,7 @@ def _try_move(pairs: DataFrame, teams: DataFrame, prior_games: float) -> _Fit:
     sums = games.groupBy("team").agg(*_team_sums())
     moved = teams.drop("log_likelihood").join(sums, "team").select(*_new_state())
     totals = Observation()
-    kept = materialize(moved.select("*", *_basis()).observe(totals, *_totals()), "strengths")
+    kept = Stored(moved.select("*", *_basis()).observe(totals, *_totals()), "strengths")
     return _Fit(kept, **totals.get)
 
 

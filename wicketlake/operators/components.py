@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.operators.lookup import attach
-from wicketlake.storage.scratch import materialize
+from wicketlake.storage.scratch import Stored
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     edges = links.select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
-    edges = materialize(_without_loops(edges), "components")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    return edges
+    latest = Stored(_without_loops(edges), "components")
+    while not _are_stars(latest.rows):
+        earlier, latest = latest, Stored(_small_star(_large_star(latest.rows)), "components")
+        earlier.free()
+    return latest.rows
 
 
 def _are_stars(edges: DataFrame) -> bool:

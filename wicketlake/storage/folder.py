@@ -59,22 +59,30 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that goes away when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+    def temporary_child(self, prefix: str) -> "TemporaryFolder":
+        return TemporaryFolder(self._spark, self.path, prefix)
 
     @contextmanager
     def working_child(self, prefix: str) -> Iterator["Folder"]:
         """Make a uniquely named subfolder for the length of a ``with`` block."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
+        child = self.temporary_child(prefix)
         try:
-            yield Folder(self._spark, f"{self.path}/{name}")
+            yield child
         finally:
-            self._fs.delete(self._child(name), True)
+            child.remove()
 
     def _child(self, name: str) -> Any:
         return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that goes away when the application ends, or earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -3,15 +3,22 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketlake.storage.folder import Folder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach. It lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).new_temporary_child(purpose)
+    """A new folder that all executors can reach.
+
+    It lasts as long as the application, or as the ``scratch_scope`` that it is made in.
+    """
+    return _shared_folder(spark).temporary_child(purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -20,34 +27,60 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage, survives the loss of any executor, and gives the planner the true size of
     the rows when it decides whether a later join may broadcast them.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    return Stored(rows, purpose).rows
 
 
-@contextmanager
-def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Like ``scratch_folder``, but only for the length of a ``with`` block."""
-    with Folder(spark, _shared_folder(spark)).working_child(purpose) as folder:
-        yield folder.path
+class Stored:
+    """Materialized ``rows`` that can be freed early, as when the next pass of a loop is stored."""
+
+    def __init__(self, rows: DataFrame, purpose: str):
+        spark = rows.sparkSession
+        self._folder = _shared_folder(spark).temporary_child(purpose)
+        location = f"{self._folder.path}/rows"
+        rows.write.parquet(location)
+        self.rows = spark.read.schema(rows.schema).parquet(location)
+
+    def free(self) -> None:
+        self._folder.remove()
 
 
 @contextmanager
 def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for the length of a ``with`` block."""
-    with working_folder(rows.sparkSession, "copy") as folder:
-        yield _write_and_read(rows, folder)
+    stored = Stored(rows, "copy")
+    try:
+        yield stored.rows
+    finally:
+        stored.free()
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like ``scratch_folder``, but only for the length of a ``with`` block."""
+    with _shared_folder(spark).working_child(purpose) as folder:
+        yield folder.path
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space that this thread takes within the block, such as a stream's batch."""
+    with working_folder(spark, "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    path = _scope.get() or configured
+    if not path and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wicketlake-"))
-    return context.getCheckpointDir()
+    return Folder(spark, path or _folder_for_local_runs().name)
+
+
+@cache
+def _folder_for_local_runs() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="wicketlake-", ignore_cleanup_errors=True)
