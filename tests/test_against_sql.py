@@ -15,6 +15,11 @@ def _statement(name: str) -> str | None:
     return getattr(beside, name.upper(), None)
 
 
+def _kind(column_type) -> str:
+    """The type without a timestamp's zone, which only says how it is shown."""
+    return str(column_type).partition(", tz=")[0]
+
+
 STATEMENTS = {name: _statement(name) for name in JOBS if _statement(name)}
 
 # The jobs that return rows even when there is no data.
@@ -62,4 +67,5 @@ def test_job_agrees_with_sql(request, results, name, tables):
 
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(actual, expected)

@@ -40,11 +40,11 @@ def test_the_build_describes_its_tables_and_a_failure_spares_unrelated_ones(spar
     build(warehouse, models_of(spark, PLAYED).__getitem__)
 
     for name, model in MODELS.items():
-        if model.is_table:
+        if model.layer:
             table = warehouse.qualified(model.layer, name)
             assert spark.catalog.getTable(table).description
             assert all("comment" in field.metadata for field in spark.table(table).schema)
-    assert spark.table(f"{warehouse.name}_staging_stg_deliveries").count() == 2
+    assert spark.table(warehouse.qualified(Layer.STAGING, "stg_deliveries")).count() == 2
 
     later = models_of(spark, PLAYED, match(teams=["Hares", "Voles"]), raw_teams=[raw("1", {})])
 
@@ -110,7 +110,8 @@ def test_a_refresh_builds_the_marts_from_earlier_and_new_rows(spark, awkward_dir
 
 
 def test_a_clean_refresh_succeeds_and_a_second_changes_nothing(spark, warehouse):
-    settings = replace(SETTINGS, freshness=replace(SETTINGS.freshness, as_of=day(31)))
+    freshness = replace(SETTINGS.freshness, as_of=day(31))
+    settings = replace(SETTINGS, freshness=freshness, all_column_tests=True)
     first = landed(1, "matches.zip", archive(("1.json", PLAYED)))
     cumulative = landed(2, "matches.zip", archive(("1.json", PLAYED), ("2.json", PLAYED)))
 
@@ -174,3 +175,34 @@ def test_one_refresh_at_a_time_until_the_lock_lapses_or_is_abandoned(warehouse):
         outcome["status"] = "succeeded"
 
     assert run_log(warehouse).last_outcome()["status"] == "succeeded"
+
+
+def test_a_stage_that_outlasts_its_own_limit_is_tried_again(spark, warehouse, monkeypatch):
+    attempts = []
+
+    def endless(*_):
+        attempts.append(len(attempts))
+        spark.range(10**15).where("id < 0").count()
+
+    monkeypatch.setattr(publish, "publish", endless)
+    settings = replace(SETTINGS, retries=1, stage_time_limits={"publish": timedelta(seconds=1)})
+
+    with pytest.raises(TimeoutError):
+        refresh(warehouse, downloaded(spark), frame(spark, "team_renames", []), settings)
+
+    assert attempts == [0, 1] and SETTINGS.time_limit is None
+
+
+def test_a_reopened_warehouse_offers_its_described_staging_views(spark, warehouse):
+    models = models_of(spark, PLAYED, raw_teams=[raw("1", {"name": "Owls"})])
+    build(warehouse, models.__getitem__)
+
+    reopened = replace(warehouse, name="reopened")
+    open_models(reopened, {}.__getitem__)
+
+    for name in ("stg_matches", "stg_deliveries", "stg_players", "stg_teams"):
+        view = reopened.qualified(Layer.STAGING, name)
+        entry = spark.catalog.getTable(view)
+        assert entry.tableType == "VIEW" and entry.description
+        assert spark.table(view).dtypes == models[name].dtypes
+        assert_same_rows(spark.table(view), models[name])

@@ -11,13 +11,13 @@ from wicketlake.cli import JOBS
 def executed_plan(spark, sample_dir, configure, capsys):
     """The plan that a job ran with, by default when nothing is small enough to be broadcast."""
 
-    def plan(name: str, broadcast_limit: str = "-1") -> str:
+    def plan(name: str, broadcast_limit: str = "-1", initial: bool = False) -> str:
         configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
         configure("spark.sql.maxMetadataStringLength", "1000")
         result = JOBS[name](spark, sample_dir)
         result.collect()
         result.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return capsys.readouterr().out.partition("== Initial Plan ==")[2 if initial else 0]
 
     return plan
 
@@ -78,3 +78,28 @@ def test_a_narrow_selection_applies_before_any_text_is_shuffled_or_parsed(execut
     shuffle = max(number for number in range(scan) if "Exchange hash" in steps[number])
 
     assert any(re.search("BroadcastHashJoin.*LeftSemi", step) for step in steps[shuffle:scan])
+
+
+def test_superseded_text_is_dropped_before_it_is_sorted_or_shuffled(executed_plan):
+    steps = executed_plan("batter_bowler_matchups").splitlines()
+    [scan] = [number for number, step in enumerate(steps) if "raw_matches" in step]
+    sort = max(number for number in range(scan) if " Sort " in steps[number])
+
+    assert sum("BroadcastHashJoin" in step for step in steps[sort:scan]) == 2
+
+
+@pytest.mark.parametrize("name", ["season_trends", "high_scoring_matches", "team_standings"])
+def test_results_and_totals_are_chosen_without_text_or_rosters(executed_plan, configure, name):
+    configure("spark.sql.debug.maxToStringFields", "1000")
+    plan = executed_plan(name)
+    [aggregate] = re.findall(r"partial_min_by.*", plan)
+
+    assert "raw_payload" not in aggregate and "players" not in plan
+
+
+def test_each_parent_is_joined_on_its_own(executed_plan):
+    assert executed_plan("dq_relationships", initial=True).count("LeftAnti") == 6
+
+
+def test_venues_are_cut_to_twelve_in_every_task(executed_plan):
+    assert "TakeOrderedAndProject(limit=12" in executed_plan("venue_and_toss_counts", initial=True)

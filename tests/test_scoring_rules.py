@@ -45,8 +45,8 @@ def test_who_is_credited_with_each_kind_of_dismissal(spark):
         *(([kind], 1, 0) for kind in ["run out", "retired out", "obstructing the field", "Bowled"]),
         (["retired hurt"], 0, 0),
         ([None], 0, 0),
-        (["run out", "retired hurt"], 1, 0),
-        (["caught", "retired out"], 2, 1),
+        (["retired hurt", None, "stumped"], 1, 1),
+        (["timed out", "lbw", "hit wicket"], 3, 2),
     ]
     balls = (ball(wickets=[{"kind": kind} for kind in kinds]) for kinds, _, _ in cases)
 
@@ -150,3 +150,9 @@ def test_team_names_are_standardized_with_a_short_or_a_long_list(spark, further_
         models["stg_matches"].select("team_1", "team_2"),
         [("OWLS of Oz", "Étoile  D'or-sur-mer"), ("", None)],
     )
+
+
+def test_each_word_of_a_team_name_starts_in_upper_case(spark):
+    staged = models_of(spark, match(teams=["ǆem  ÉTOILE-d'OR", " ΩΣ owls"]))["stg_matches"]
+
+    assert_same_rows(staged.select("team_1", "team_2"), [("Ǆem  Étoile-d'or", "Ως Owls")])

@@ -96,3 +96,12 @@ def test_upserts_and_deletes_survive_folding_and_compaction(spark, tmp_path):
     opened().stage("heads", wanted)
     opened().compact()
     check()
+
+
+def test_new_rows_of_the_same_form_keep_the_catalog_entry(spark, warehouse, monkeypatch):
+    warehouse.replace(Layer.ANALYTICS, "numbers", spark.range(2), "Numbers.").collect()
+    monkeypatch.delattr(type(spark.catalog), "createTable")
+
+    replaced = warehouse.replace(Layer.ANALYTICS, "numbers", spark.range(5, 6), "Numbers.")
+
+    assert_same_rows(replaced, [(5,)])

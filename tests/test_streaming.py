@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the order, the batches and the stops."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from tests.builders import add_file, landed, match, raw, table_rows, write_table
 from tests.comparing import assert_same_rows, sql_result
 from wicketlake.ingest.load import RawStore
 from wicketlake.sources.tables import RAW_TABLES
+from wicketlake.storage.keyed_tables import KeyedTables
 from wicketlake.storage.table_group import TableGroup
 from wicketlake.streaming import loads, queries, sql
 
@@ -97,3 +99,26 @@ def test_files_are_loaded_or_set_aside_once(spark, tmp_path, stopped, after_comm
         loads.quarantined(RawStore(spark, root)).select("file_id", "content", "reason"),
         [(2, b"[", "unable to read data"), (4, good.encode(), loads.UNKNOWN_DATASET)],
     )
+
+
+@pytest.mark.parametrize(
+    "job", [queries.stream_file_load, queries.stream_team_standings, queries.stream_innings_scores]
+)
+def test_a_batch_looks_up_no_stored_row_and_leaves_no_scratch(spark, tmp_path, monkeypatch, job):
+    tables = {
+        "landed_files": [landed(1, "teams.csv", "id\n1\n")],
+        "raw_matches": [raw("m", match())],
+        "raw_deliveries": [raw("0", {"match_id": "m", "innings": 0, "over": 0, "ball": 0})],
+    }
+    monkeypatch.delattr(KeyedTables, "lookup")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+
+    result = job(spark, write_tables(tmp_path / "tables", **tables), str(tmp_path / "stream"))
+
+    assert not result.isEmpty() and set(scratch.iterdir()) == before
+
+
+@pytest.mark.parametrize("job", [queries.stream_team_standings, queries.stream_innings_scores])
+def test_streams_over_empty_tables_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()

@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +47,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 REPORTS: dict[str, Callable[[Models, Slicers], DataFrame]] = {
+    "executive": measures.executive,
+    "coverage": overview.coverage,
     "page-cards": overview.page_cards,
     "standings": teams.standings,
     "top-teams": teams.top_teams,
@@ -94,6 +96,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     settings = RefreshSettings(
         freshness=Freshness(options.as_of),
         severities=dict.fromkeys(options.warn_only, Severity.WARN),
+        time_limit=options.time_limit,
+        stage_time_limits={stage: _minutes(limit) for stage, limit in options.stage_time_limit},
+        all_column_tests=options.all_column_tests,
     )
     files = downloads.from_folder(spark, options.downloads, options.expect)
     result = refresh(_warehouse(spark, options), files, _team_renames(spark, options), settings)
@@ -173,6 +178,11 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = add("refresh", _refresh, stored, landed)
     refreshing.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     refreshing.add_argument("--warn-only", nargs="*", default=[], metavar="TEST")
+    refreshing.add_argument("--all-column-tests", action="store_true", help="gate on all of them")
+    refreshing.add_argument("--time-limit", type=_minutes, metavar="MINUTES")
+    refreshing.add_argument(
+        "--stage-time-limit", nargs=2, action="append", default=[], metavar=("STAGE", "MINUTES")
+    )
     add("validate", _validate, stored, landed, shown)
     add("audit", _audit, stored, shown)
     add("report", _report, stored, sliced, shown).add_argument("report", choices=REPORTS)
@@ -185,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.name)
 

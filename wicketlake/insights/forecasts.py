@@ -139,7 +139,6 @@ def _chase_inputs() -> list[Column]:
 
     overs_left = limited(OVERS_PER_INNINGS - F.col("over_number"), 1, OVERS_PER_INNINGS)
     spread = F.sqrt(overs_left)
-    needed = limited(F.col("runs_needed"), 0, 400)
+    needed, target = F.col("runs_needed"), F.col("target")
     lost = limited(F.col("wickets_lost"), 0, WICKETS_PER_INNINGS)
-    target = limited(F.col("target"), 0, 400)
     return [needed / spread, spread, 1 / spread, lost * spread, lost * lost, target * spread]

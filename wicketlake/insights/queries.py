@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketlake.insights import estimates, forecasts, identity, ratings, styles
-from wicketlake.models.from_raw import ball_models, match_models
+from wicketlake.models.from_raw import ball_models, match_models, total_models
 from wicketlake.sources.tables import read_table
 
 
@@ -26,7 +26,7 @@ def approx_season_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of match totals, which show what a high score is in each season."""
-    return estimates.score_percentiles(ball_models(spark, data_dir))
+    return estimates.score_percentiles(total_models(spark, data_dir))
 
 
 def chase_win_probability(

@@ -1,6 +1,7 @@
 """Staging of the balls: innings, overs and deliveries flattened without a shuffle."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ _DISMISSAL_FIELDS = """
     wickets: array<struct<player_out: string, kind: string, fielders: array<struct<name: string>>>>
 """
 
+TOTALS_SHAPE = """array<struct<
+    super_over: boolean,
+    overs: array<struct<
+        over: bigint,
+        deliveries: array<struct<
+            batter: string, bowler: string,
+            runs: struct<total: bigint>, wickets: array<struct<kind: string>>
+        >>
+    >>
+>>"""
+
 
 def is_team_wicket(kind: Column) -> Column:
     """Whether the batting side loses a wicket. An unknown kind counts; a missing one does not."""
@@ -65,6 +77,37 @@ def dismissals(documents: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def document_totals() -> Column:
+    """Add up a document's ``innings``, in ``TOTALS_SHAPE``, without flattening them.
+
+    Gives ``total_runs``, ``total_wickets`` and ``deliveries`` of the balls that ``deliveries`` has
+    outside super overs.
+    """
+
+    def totals(runs: Column, wickets: Column, balls: Column) -> Column:
+        return F.struct(
+            runs.alias("total_runs"), wickets.alias("total_wickets"), balls.alias("deliveries")
+        )
+
+    def add(so_far: Column, ball: Column) -> Column:
+        wickets = F.array_size(F.filter(ball.wickets.kind, is_team_wicket))
+        added = totals(
+            so_far.total_runs + F.coalesce(ball.runs.total, zero),
+            so_far.total_wickets + F.coalesce(wickets, zero),
+            so_far.deliveries + 1,
+        )
+        counts = (F.trim(ball.batter) != "") & (F.trim(ball.bowler) != "")
+        return F.when(counts, added).otherwise(so_far)
+
+    zero = F.lit(0).cast("bigint")
+    regular = F.filter("innings", lambda turn: ~turn.super_over.eqNullSafe(True))
+    overs = F.flatten(F.array_compact(regular.overs))
+    numbered = F.filter(overs, lambda over: over["over"].try_cast("int").isNotNull())
+    balls = F.flatten(F.array_compact(numbered.deliveries))
+    return F.aggregate(balls, totals(zero, zero, zero), add)
+
+
 def _innings(documents: DataFrame, ball_fields: str) -> DataFrame:
     """Each innings with its ``overs``, in which the balls hold the further ``ball_fields``."""
     shape = f"""struct<innings: array<struct<

@@ -2,6 +2,10 @@
 
 TABLE_DESCRIPTIONS = {
     "stg_match_headers": "Revision and header of every loaded copy of a match document.",
+    "stg_matches": "The current copy of each match, typed and cleaned but not repaired.",
+    "stg_deliveries": "The balls of each match's current copy, super overs included.",
+    "stg_players": "One row per player name, from the player feed or else from a roster.",
+    "stg_teams": "The team feed, with one row for each team and file that lists it.",
     "int_match_results": "One row per match, with the result and the overall winner resolved.",
     "int_match_deliveries": "One row per ball, with the flags that totals are sums of.",
     "int_player_match_performance": "Totals per player and match, without super overs.",
@@ -65,6 +69,8 @@ COLUMN_DESCRIPTIONS = {
     "penalty_runs": "Runs awarded by the umpires.",
     "player_out": "First player dismissed on the ball.",
     "dismissal_kind": "How that player was dismissed.",
+    "is_non_boundary": "Whether four or six runs were run rather than hit to the boundary.",
+    "team_wickets": "How many wickets the batting side lost on the ball.",
     "is_four": "1 for a boundary four; four runs that were run do not count.",
     "is_six": "1 for a boundary six.",
     "is_wicket": "Wickets that the batting side lost on the ball; can be more than 1.",

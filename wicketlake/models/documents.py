@@ -11,7 +11,7 @@ from wicketlake.operators.preference import highest_first, newest_first, preferr
 
 LINEAGE = ("source_file", "file_hash", "loaded_at")
 
-INFO_SHAPE = """struct<
+_RESULT_FIELDS = """
     season: string,
     dates: array<string>,
     venue: string,
@@ -21,15 +21,23 @@ INFO_SHAPE = """struct<
     outcome: struct<
         winner: string, eliminator: string, result: string, method: string,
         by: struct<runs: bigint, wickets: bigint>
-    >,
-    players: map<string, array<string>>
->"""
+    >
+"""
+RESULT_SHAPE = f"struct<{_RESULT_FIELDS}>"
+INFO_SHAPE = f"struct<{_RESULT_FIELDS}, players: map<string, array<string>>>"
 
+# Chosen copies, and the files that hold one, are each hashed into at most this many slots.
+_SLOTS = 2**22
 
-def match_copies(raw_matches: DataFrame, info_shape: str = INFO_SHAPE) -> DataFrame:
-    """Every loaded copy with its revision and ``info``. The balls are checked but not built."""
-    shape = f"struct<meta: struct<revision: bigint>, info: {info_shape}>"
-    return with_payload_fields(raw_matches, shape).select(*_copy_columns())
+
+def match_copies(
+    raw_matches: DataFrame, info_shape: str = INFO_SHAPE, innings_shape: str | None = None
+) -> DataFrame:
+    """Every loaded copy with its revision and ``info``, and with ``innings`` if given a shape."""
+    innings = {"innings": innings_shape} if innings_shape else {}
+    fields = {"meta": "struct<revision: bigint>", "info": info_shape} | innings
+    shape = f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
+    return with_payload_fields(raw_matches, shape).select(*_copy_columns(), *innings)
 
 
 def match_id() -> Column:
@@ -62,9 +70,17 @@ def headers(copies: DataFrame) -> DataFrame:
 
 
 def texts(raw_matches: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The raw row behind each of the ``chosen`` headers, found without parsing any payload."""
+    """The raw row behind each of the ``chosen`` headers, found without parsing any payload.
+
+    Superseded text is dropped in the scan, by a broadcast set of hash slots of bounded size. With
+    more matches than slots, the files' slots still drop outdated downloads. An exact join follows.
+    """
     copy = ["match_id", "file_hash"]
+    slots = [F.pmod(F.hash(*copy), F.lit(_SLOTS)), -1 - F.pmod(F.hash("file_hash"), F.lit(_SLOTS))]
+    taken = F.broadcast(chosen.select(F.explode(F.array(*slots)).alias("slot")).distinct())
     rows = raw_matches.select(match_id(), *LINEAGE, "raw_payload")
+    for slot in slots:
+        rows = rows.join(taken, slot == F.col("slot"), "left_semi")
     return rows.dropDuplicates(copy).join(chosen, copy, "left_semi")
 
 

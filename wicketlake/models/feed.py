@@ -1,6 +1,6 @@
 """The second scorer's live feed, which sends balls one by one and corrects them by resending."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.payload import clean_text, with_payload_fields
@@ -33,13 +33,12 @@ def sent_balls(raw_deliveries: DataFrame) -> DataFrame:
     return typed.dropna(subset=list(BALL_POSITION))
 
 
-def last_sendings(sent: DataFrame) -> DataFrame:
-    """The sending of each ball that was loaded last."""
-    rank = F.struct(newest_first("loaded_at"), "file_hash", "record_id")
-    return preferred_rows(sent, BALL_POSITION, rank)
+def sending_rank() -> Column:
+    """The sending of a ball that was loaded last comes first."""
+    return F.struct(newest_first("loaded_at"), "file_hash", "record_id")
 
 
 def current_balls(raw_deliveries: DataFrame, team_renames: DataFrame) -> DataFrame:
     """One row per ball, with resends dropped and corrections applied."""
-    balls = last_sendings(sent_balls(raw_deliveries)).drop("file_hash", "record_id")
-    return standardize(balls, team_renames, "batting_team")
+    balls = preferred_rows(sent_balls(raw_deliveries), BALL_POSITION, sending_rank())
+    return standardize(balls.drop("file_hash", "record_id"), team_renames, "batting_team")

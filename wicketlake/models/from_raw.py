@@ -1,14 +1,15 @@
 """The models straight over a folder of input tables, without a built warehouse.
 
-All four functions give the same rows. They differ in how they avoid reading and parsing the match
+All functions give the same rows. They differ in how they avoid reading and parsing the match
 documents more often than a query needs.
 """
 
+from collections.abc import Callable
 from functools import cache, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wicketlake.models import documents
+from wicketlake.models import balls, documents
 from wicketlake.models.intermediate import SCORING_COLUMNS
 from wicketlake.models.registry import Models
 from wicketlake.sources.tables import read_table
@@ -20,6 +21,26 @@ def match_models(spark: SparkSession, data_dir: str) -> Models:
     return Models(cache(partial(read_table, spark, data_dir)))
 
 
+def result_models(spark: SparkSession, data_dir: str) -> Models:
+    """For a query that needs no rosters either, which are most of a header."""
+    models = match_models(spark, data_dir)
+    copies = documents.match_copies(models["raw_matches"], documents.RESULT_SHAPE)
+    return models.using(match_copies=copies)
+
+
+def total_models(spark: SparkSession, data_dir: str) -> Models:
+    """For a query over results and each match's totals, without rosters.
+
+    Every copy is added up in the one scan, so no text and no ball is ever sorted or shuffled.
+    """
+    models = match_models(spark, data_dir)
+    shapes = (documents.RESULT_SHAPE, balls.TOTALS_SHAPE)
+    copies = documents.headers(documents.match_copies(models["raw_matches"], *shapes))
+    current = documents.current(copies.withColumn("innings", balls.document_totals()))
+    totals = current.select("match_id", "innings.*").where("deliveries > 0")
+    return models.using(current_headers=current.drop("innings"), match_totals=totals)
+
+
 def ball_models(spark: SparkSession, data_dir: str) -> Models:
     """For a query over all balls: one scan, and one shuffle that headers and balls share."""
     models = match_models(spark, data_dir)
@@ -35,11 +56,16 @@ def header_models(spark: SparkSession, data_dir: str) -> Models:
     return match_models(spark, data_dir).keeping("stg_match_headers")
 
 
-def scoring_models(spark: SparkSession, data_dir: str) -> Models:
+def scoring_models(
+    spark: SparkSession, data_dir: str, select: Callable[[Models], DataFrame] | None = None
+) -> Models:
     """For a query that adds up all balls in several ways.
 
-    The balls are stored up front too, but only with the columns that totals are computed from.
+    The balls are stored up front too, but only with the columns that totals are computed from,
+    and only for the matches that ``select`` gives.
     """
     models = header_models(spark, data_dir)
-    balls = materialize(models["int_match_deliveries"].select(*SCORING_COLUMNS), "scored-balls")
-    return models.using(int_match_deliveries=balls, fact_deliveries=balls)
+    name = "int_match_deliveries"
+    wanted = models.of_matches(name, select(models)) if select else models[name]
+    scored = materialize(wanted.select(*SCORING_COLUMNS), "scored-balls")
+    return models.using(int_match_deliveries=scored, fact_deliveries=scored)

@@ -33,6 +33,14 @@ SCORING_COLUMNS = (
     "is_illegal_delivery",
 )
 
+# How the staged balls are selected from the flagged ones, which keep all of their values.
+STAGED_BALL_COLUMNS = """
+    delivery_id, match_id, innings_number, over_number, ball_number, batting_team, is_super_over,
+    batter, bowler, non_striker, batter_runs, extra_runs, total_runs, wides, no_balls, byes,
+    leg_byes, penalty_runs, is_non_boundary, is_wicket AS team_wickets, bowler_wickets, player_out,
+    dismissal_kind, source_file, file_hash, loaded_at
+"""
+
 
 def match_results(stg_matches: DataFrame) -> DataFrame:
     """Say how each match ended and who won it. Contradictions are kept for the tests to find."""
@@ -55,6 +63,20 @@ def player_match_totals(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def match_totals(deliveries: DataFrame) -> DataFrame:
+    """``total_runs``, ``total_wickets`` and ``deliveries`` of each match with regular balls."""
+    return regular_balls(deliveries).groupBy("match_id").agg(*ball_totals())
+
+
+def ball_totals() -> list[Column]:
+    """Aggregates over balls. ``deliveries`` includes wides and no-balls."""
+    return [
+        F.sum("total_runs").alias("total_runs"),
+        F.sum("is_wicket").alias("total_wickets"),
+        F.count("*").alias("deliveries"),
+    ]
+
+
 def regular_balls(deliveries: DataFrame) -> DataFrame:
     """The balls that count in totals: a super over only breaks a tie."""
     return deliveries.where("NOT is_super_over")
@@ -131,8 +153,8 @@ def _flagged_columns() -> Columns:
         (F.col("total_runs") - not_the_bowlers_fault).alias("bowler_runs_conceded"),
         (F.col("wides") == 0).cast("int").alias("is_ball_faced"),
         (F.greatest("wides", "no_balls") > 0).cast("int").alias("is_illegal_delivery"),
-        "source_file",
-        "loaded_at",
+        "is_non_boundary",
+        *LINEAGE,
     )
 
 

@@ -23,7 +23,7 @@ def fact_matches(results: DataFrame) -> DataFrame:
 def fact_deliveries(flagged_deliveries: DataFrame) -> DataFrame:
     """One row per ball, with keys to its match, batter, bowler and batting team."""
     roles = ("batter", "bowler", "batting_team")
-    return flagged_deliveries.select(
+    return flagged_deliveries.drop("is_non_boundary", "file_hash").select(
         surrogate_key("delivery_id").alias("delivery_key"),
         surrogate_key("match_id").alias("match_key"),
         *(surrogate_key(name).alias(f"{name}_key") for name in roles),

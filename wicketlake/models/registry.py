@@ -18,41 +18,37 @@ from wicketlake.storage.warehouse import Layer, Warehouse
 
 @dataclass(frozen=True)
 class Model:
-    """``derive`` takes the ``inputs`` in order. A model without a layer is only a shared step."""
+    """``derive`` takes the ``inputs`` in order. A model without a layer is not stored itself."""
 
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     layer: Layer | None = None
-    is_table: bool = False
 
 
 def _step(derive: Callable[..., DataFrame], *inputs: str) -> Model:
     return Model(derive, inputs)
 
 
-def _view(derive: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model(derive, inputs, Layer.STAGING)
-
-
 def _table(layer: Layer, derive: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model(derive, inputs, layer, is_table=True)
+    return Model(derive, inputs, layer)
 
 
+_staged = partial(_table, Layer.STAGING)
 _intermediate = partial(_table, Layer.INTERMEDIATE)
 _mart = partial(_table, Layer.ANALYTICS)
 
 # Each model comes after its inputs.
 MODELS = {
     "match_copies": _step(documents.match_copies, "raw_matches"),
-    "stg_match_headers": _table(Layer.STAGING, documents.headers, "match_copies"),
+    "stg_match_headers": _staged(documents.headers, "match_copies"),
     "current_headers": _step(documents.current, "stg_match_headers"),
     "current_documents": _step(documents.texts, "raw_matches", "current_headers"),
-    "stg_matches": _view(staging.matches, "current_headers", "team_renames"),
-    "stg_deliveries": _view(balls.deliveries, "current_documents", "team_renames"),
-    "stg_dismissals": _view(balls.dismissals, "current_documents"),
-    "stg_rosters": _view(staging.rosters, "current_headers", "team_renames"),
-    "stg_players": _view(staging.players, "raw_players", "stg_match_headers"),
-    "stg_teams": _view(staging.teams, "raw_teams", "team_renames"),
+    "stg_matches": _staged(staging.matches, "current_headers", "team_renames"),
+    "stg_deliveries": _step(balls.deliveries, "current_documents", "team_renames"),
+    "stg_dismissals": _step(balls.dismissals, "current_documents"),
+    "stg_rosters": _step(staging.rosters, "current_headers", "team_renames"),
+    "stg_players": _staged(staging.players, "raw_players", "stg_match_headers"),
+    "stg_teams": _staged(staging.teams, "raw_teams", "team_renames"),
     "feed_balls": _step(feed.current_balls, "raw_deliveries", "team_renames"),
     "int_match_results": _intermediate(intermediate.match_results, "stg_matches"),
     "int_match_deliveries": _intermediate(intermediate.flagged_deliveries, "stg_deliveries"),
@@ -70,6 +66,15 @@ MODELS = {
     "fact_season_results": _mart(marts.fact_season_results, "int_match_results"),
     "bridge_match_team": _mart(marts.bridge_match_team, "int_match_results"),
     "bridge_player_match_team": _mart(marts.bridge_player_match_team, "stg_rosters"),
+    "match_totals": _step(intermediate.match_totals, "fact_deliveries"),
+}
+
+# Each staging view, with the stored model and the columns that it selects.
+_STAGING_VIEWS = {
+    "stg_matches": ("stg_matches", "*"),
+    "stg_deliveries": ("int_match_deliveries", intermediate.STAGED_BALL_COLUMNS),
+    "stg_players": ("stg_players", "*"),
+    "stg_teams": ("stg_teams", "*"),
 }
 
 MARTS = tuple(name for name, model in MODELS.items() if model.layer is Layer.ANALYTICS)
@@ -86,6 +91,7 @@ _MATCH_BY_MATCH = (
     "int_player_match_performance",
     "fact_deliveries",
     "fact_player_performance",
+    "match_totals",
 )
 
 
@@ -165,10 +171,22 @@ class Models:
 
 
 def store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Put a model into its layer, as a described table or as a view, and return it from there."""
-    model = MODELS[name]
-    if model.is_table:
-        return warehouse.replace(
-            model.layer, name, rows, TABLE_DESCRIPTIONS[name], COLUMN_DESCRIPTIONS
-        )
-    return warehouse.expose(model.layer, name, rows) if model.layer else rows
+    """Put a model into its layer as a described table, and return it from there."""
+    layer, description = MODELS[name].layer, TABLE_DESCRIPTIONS[name]
+    return warehouse.replace(layer, table_name(name), rows, description, COLUMN_DESCRIPTIONS)
+
+
+def table_name(model: str) -> str:
+    """A model that is offered as a view leaves its own name to that view."""
+    return f"{model}_rows" if model in _STAGING_VIEWS else model
+
+
+def expose_staging(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Enter the staging views in the catalog. They read stored rows, and parse no payload."""
+
+    def expose(view: str, model: str, columns: str) -> DataFrame:
+        table = warehouse.qualified(MODELS[model].layer, table_name(model))
+        query, description = f"SELECT {columns} FROM {table}", TABLE_DESCRIPTIONS[view]
+        return warehouse.expose(Layer.STAGING, view, query, description, COLUMN_DESCRIPTIONS)
+
+    return {view: expose(view, *source) for view, source in _STAGING_VIEWS.items()}

@@ -198,7 +198,7 @@ MODEL_SQL = {
             total_runs - (byes + leg_byes + penalty_runs) AS bowler_runs_conceded,
             (wides = 0)::INT AS is_ball_faced,
             (wides > 0 OR no_balls > 0)::INT AS is_illegal_delivery,
-            source_file, loaded_at
+            is_non_boundary, source_file, file_hash, loaded_at
         FROM stg_deliveries""",
     "regular_balls": "SELECT * FROM int_match_deliveries WHERE NOT is_super_over",
     "int_player_match_performance": """
@@ -230,7 +230,7 @@ MODEL_SQL = {
     "fact_deliveries": f"""
         SELECT md5(delivery_id) AS delivery_key, md5(match_id) AS match_key,
             md5(batter) AS batter_key, md5(bowler) AS bowler_key,
-            {key("batting_team")} AS batting_team_key, *
+            {key("batting_team")} AS batting_team_key, * EXCLUDE (is_non_boundary, file_hash)
         FROM int_match_deliveries""",
     "fact_player_performance": f"""
         SELECT match_id, player_name, {key("match_id", "player_name")} AS performance_key,

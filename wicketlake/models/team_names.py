@@ -22,7 +22,7 @@ _SPELLING_SHAPE = """struct<
 
 
 def standardize(rows: DataFrame, team_renames: DataFrame, *columns: str) -> DataFrame:
-    """Replace the spellings in ``columns``: a former name by the new one, others by title case.
+    """Replace the spellings in ``columns``: a former name by the new one, others capitalized.
 
     A short list of renames becomes part of the expression. A longer one is joined.
     """
@@ -65,7 +65,16 @@ def _lookup_form(column: str) -> Column:
 
 
 def _standard_name(column: str, new_name: Column) -> Column:
-    return F.coalesce(new_name, F.initcap(F.trim(column)))
+    """Beyond ASCII, ``initcap`` gives title case, which for a few letters is not upper case."""
+
+    def capitalized(word: Column) -> Column:
+        first = F.left(word, F.lit(1))
+        return F.concat(F.upper(first), F.substr(F.lower(word), F.length(F.lower(first)) + 1))
+
+    name = F.trim(column)
+    by_word = F.array_join(F.transform(F.split(name, " "), capitalized), " ")
+    is_ascii = F.length(name) == F.octet_length(name)
+    return F.coalesce(new_name, F.when(is_ascii, F.initcap(name)).otherwise(by_word))
 
 
 @lru_cache(maxsize=8)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 _KEY = "_lookup_key"
+_SIZE = "_lookup_size"
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,3 +19,14 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
     key = F.struct(*keys).alias(_KEY)
     keyed_summary = summary.select("*", key).drop(*keys)
     return rows.select("*", key).join(keyed_summary, _KEY, "left").drop(_KEY)
+
+
+def without_keys(groups: GroupedData, known: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The ``key`` and ``aggregates`` of the groups that ``known`` lacks.
+
+    The optimizer would move a plain anti join below the aggregate, and so shuffle every row of a
+    heavy key to one task. A condition on the group's size, which always holds, keeps it above.
+    """
+    summary = groups.agg(F.count("*").alias(_SIZE), *aggregates)
+    is_known = (F.col(key) == F.col(_KEY)) & (F.col(_SIZE) > 0)
+    return summary.join(known.select(F.col(key).alias(_KEY)), is_known, "left_anti").drop(_SIZE)

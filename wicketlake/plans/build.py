@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.models.registry import MARTS, MODELS, Models, store
+from wicketlake.models.registry import MARTS, MODELS, Models, expose_staging, store, table_name
 from wicketlake.operators.combine import stacked
 from wicketlake.sources.tables import TableSource
 from wicketlake.storage.warehouse import Warehouse
@@ -18,13 +18,15 @@ def build(warehouse: Warehouse, source: TableSource) -> Models:
     still built before the error is raised.
     """
     in_a_layer = [name for name, model in MODELS.items() if model.layer]
-    return Models(source).keeping(*in_a_layer, keep=partial(store, warehouse))
+    models = Models(source).keeping(*in_a_layer, keep=partial(store, warehouse))
+    return models.using(**expose_staging(warehouse))
 
 
 def open_models(warehouse: Warehouse, source: TableSource) -> Models:
-    """The models of the last build, for reports and tests."""
-    tables = {name: model.layer for name, model in MODELS.items() if model.is_table}
-    return Models(source, {name: warehouse.read(layer, name) for name, layer in tables.items()})
+    """The models of the last build. Their tables and views are entered in the session's catalog."""
+    layers = {name: model.layer for name, model in MODELS.items() if model.layer}
+    tables = {name: warehouse.open(layer, table_name(name)) for name, layer in layers.items()}
+    return Models(source, tables | expose_staging(warehouse))
 
 
 def mart_sizes(models: Models) -> DataFrame:

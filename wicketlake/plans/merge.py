@@ -31,7 +31,7 @@ def merge(facts: KeyedTables, raw_matches: DataFrame, team_renames: DataFrame) -
     arrived = materialize(Models(source)["current_headers"], "arrived")
     identity = ("match_id", "source_revision", "loaded_at", "file_hash")
     stored = facts.lookup(COPIES, arrived.select(*identity))
-    changed = documents.improvements(arrived, stored)
+    changed = materialize(documents.improvements(arrived, stored), "changed")
     actions = changed.select(
         "match_id", F.when(F.col("is_new"), "inserted").otherwise("updated").alias("action")
     )

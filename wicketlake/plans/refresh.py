@@ -24,6 +24,8 @@ from wicketlake.storage.warehouse import Layer, Warehouse
 
 _log = logging.getLogger(__name__)
 
+STAGES = ("publish", "validate", "load", "build", "test")
+
 
 @dataclass(frozen=True)
 class RefreshSettings:
@@ -38,8 +40,16 @@ class RefreshSettings:
     """Raw tables and a ledger for a new warehouse to start from, by name and location."""
     retries: int = 2
     retry_delay: timedelta = timedelta(seconds=30)
-    time_limit: timedelta = timedelta(hours=12)
-    """A refresh is cancelled after this long, and its lock lapses even if it was killed."""
+    time_limit: timedelta | None = None
+    """If set, a refresh is cancelled after this long, and its lock lapses even if it was killed."""
+    stage_time_limits: Mapping[str, timedelta] = field(default_factory=dict)
+    """For any of ``STAGES``, how long one attempt may take before it counts as a crash."""
+    all_column_tests: bool = False
+    """Whether every declared column test, on every layer, guards the refresh too."""
+
+    def __post_init__(self):
+        if unknown := sorted(set(self.stage_time_limits) - set(STAGES)):
+            raise ValueError(f"There are no stages called {unknown}")
 
 
 @dataclass(frozen=True)
@@ -67,9 +77,13 @@ def refresh(
     """
 
     def stage[T](name: str, work: Callable[[], T]) -> T:
+        def attempt() -> T:
+            with _deadline(warehouse.spark, settings.stage_time_limits.get(name)):
+                return work()
+
         _log.info("Starting stage %s", name)
         outcome["last_stage"] = name
-        return _with_retries(work, settings, expired)
+        return _with_retries(attempt, settings, expired)
 
     def raw_store() -> RawStore:
         return RawStore(warehouse.spark, warehouse.folder(Layer.RAW), settings.earlier_loads)
@@ -82,7 +96,7 @@ def refresh(
     def load_files() -> Gate:
         return load.blocked_files(load.load(raw_store(), files, checked))
 
-    tests = suite.refresh_tests(settings.freshness, settings.severities)
+    tests = suite.refresh_tests(settings.freshness, settings.severities, settings.all_column_tests)
     with (
         _deadline(warehouse.spark, settings.time_limit) as expired,
         run_log(warehouse).exclusive_run(settings.time_limit) as outcome,
@@ -111,7 +125,7 @@ def inputs(store: RawStore, team_renames: DataFrame) -> TableSource:
 
 
 @contextmanager
-def _deadline(spark: SparkSession, limit: timedelta) -> Iterator[Event]:
+def _deadline(spark: SparkSession, limit: timedelta | None) -> Iterator[Event]:
     """After ``limit``, set the event and keep cancelling the Spark jobs that the block starts."""
     context, tag = spark.sparkContext, f"refresh-{uuid4().hex}"
     expired, ended = Event(), Event()
@@ -122,9 +136,14 @@ def _deadline(spark: SparkSession, limit: timedelta) -> Iterator[Event]:
             context.cancelJobsWithTag(tag)
 
     context.addJobTag(tag)
-    Thread(target=watch, daemon=True).start()
+    if limit is not None:
+        Thread(target=watch, daemon=True).start()
     try:
         yield expired
+    except Exception as error:
+        if expired.is_set():
+            raise TimeoutError(f"Cancelled after {limit}") from error
+        raise
     finally:
         ended.set()
         context.removeJobTag(tag)

@@ -26,7 +26,7 @@ class RunLog:
         return self._folder.read(_name(self._last_number(), _ENDED))
 
     @contextmanager
-    def exclusive_run(self, time_limit: timedelta) -> Iterator[dict]:
+    def exclusive_run(self, time_limit: timedelta | None) -> Iterator[dict]:
         """Hold the lock for a ``with`` block, and record the outcome that the block fills in."""
         number = self.start(time_limit)
         outcome = {"status": "crashed"}
@@ -35,18 +35,20 @@ class RunLog:
         finally:
             self._end(number, outcome)
 
-    def start(self, time_limit: timedelta) -> int:
+    def start(self, time_limit: timedelta | None) -> int:
         """Take the lock and return the number of the new run.
 
-        A process that is killed cannot record its end. Its lock lapses after ``time_limit``, or
-        when ``abandon`` is called.
+        A process that is killed cannot record its end. Its lock lapses after ``time_limit``, if
+        there is one, or when ``abandon`` is called.
         """
         last, now = self._last_number(), datetime.now(UTC)
         if last and self.last_outcome() is None:
             lapses_at = self._folder.read(_name(last, _STARTED))["lapses_at"]
-            if now < datetime.fromisoformat(lapses_at):
-                raise RefreshInProgressError(f"Run {last} holds the lock until {lapses_at}")
-        claim = {"started_at": now.isoformat(), "lapses_at": (now + time_limit).isoformat()}
+            if lapses_at is None or now < datetime.fromisoformat(lapses_at):
+                until = lapses_at or "it ends or is abandoned"
+                raise RefreshInProgressError(f"Run {last} holds the lock until {until}")
+        lapses_at = None if time_limit is None else (now + time_limit).isoformat()
+        claim = {"started_at": now.isoformat(), "lapses_at": lapses_at}
         try:
             self._folder.create(_name(last + 1, _STARTED), claim)
         except FileExistsError as error:

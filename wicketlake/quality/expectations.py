@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from wicketlake.functions.literals import sql_literal
 from wicketlake.models.registry import Models
 from wicketlake.operators.combine import stacked
+from wicketlake.operators.lookup import without_keys
+from wicketlake.storage.scratch import materialize
 
 # The columns that tell a model's rows apart within a match; the first one present is reported.
 ROW_IDS = ("delivery_id", "player_name", "team_name")
 
+_REPEATS_AT_ONCE = 100_000
+
 
 class Severity(StrEnum):
     """The status of a test that finds something. Only errors close the gate."""
@@ -109,7 +113,7 @@ def violations(models: Models, tests: Sequence[ColumnTest]) -> DataFrame:
 
     A finding is a ``value``, with ``match_id`` and ``row_id`` where the test reports them, and
     ``occurrences`` counts the rows behind it. However many tests there are, each model is read
-    once, suspects are counted in one aggregation, and all relationships share one anti join.
+    once, suspects are counted in one aggregation, and each parent takes one anti join.
     """
     tested = dict.fromkeys(test.model for test in tests)
     suspects = stacked(_suspects(models[model], model, tests) for model in tested)
@@ -122,20 +126,22 @@ def violations(models: Models, tests: Sequence[ColumnTest]) -> DataFrame:
     )
     parents = {_parent(test): test for test in tests if isinstance(test, Relationship)}
     if parents:
-        known = stacked(
-            models[test.parent].selectExpr(
-                f"'{parent}' AS parent", f"string({test.parent_column}) AS value"
-            )
-            for parent, test in parents.items()
-        )
-        found = found.join(known, ["parent", "value"], "left_anti")
+        stored = materialize(found, "suspects")
+        orphans = (_orphans(stored, models, test) for test in parents.values())
+        found = stacked([stored.where(F.col("kind") != Relationship.kind), *orphans])
     return found.select(*described.columns, "match_id", "row_id", "value", "occurrences")
 
 
 def failing_rows(models: Models, tests: Sequence[ColumnTest]) -> DataFrame:
     """The violations, each repeated for every row of the model that is behind it."""
-    repeated = F.explode(F.sequence(F.lit(1), "occurrences")).alias("occurrence")
-    return violations(models, tests).select("*", repeated)
+    firsts = F.sequence(F.lit(1), "occurrences", F.lit(_REPEATS_AT_ONCE))
+    last = F.least("occurrences", F.col("first") + _REPEATS_AT_ONCE - 1)
+    return (
+        violations(models, tests)
+        .withColumn("first", F.explode(firsts))
+        .withColumn("occurrence", F.explode(F.sequence("first", last)))
+        .drop("first")
+    )
 
 
 def describe(spark: SparkSession, tests: Sequence[ColumnTest]) -> DataFrame:
@@ -159,6 +165,14 @@ def _parent(test: ColumnTest) -> str:
     return f"{test.parent}.{test.parent_column}" if isinstance(test, Relationship) else ""
 
 
+def _orphans(suspects: DataFrame, models: Models, test: Relationship) -> DataFrame:
+    """The suspects that the test's parent lacks. A value is looked up once, however frequent."""
+    own = suspects.where(F.col("parent") == _parent(test))
+    known = models[test.parent].selectExpr(f"string({test.parent_column}) AS value")
+    missing = without_keys(own.groupBy("value"), known, "value")
+    return own.join(missing, "value", "left_semi")
+
+
 def _suspects(rows: DataFrame, model: str, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row for each row of the model and each test on the model that suspects it."""
 

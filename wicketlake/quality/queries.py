@@ -6,7 +6,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.models.from_raw import ball_models, header_models, match_models, scoring_models
+from wicketlake.models.from_raw import (
+    ball_models,
+    header_models,
+    match_models,
+    result_models,
+    scoring_models,
+)
 from wicketlake.models.registry import Models
 from wicketlake.quality import declared, revisions, rules, suite
 from wicketlake.quality.expectations import ColumnTest, Severity, failing_rows, violations
@@ -67,12 +73,12 @@ def dq_value_ranges(
 
 def dq_team_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches that do not have two different teams."""
-    return rules.team_values(match_models(spark, data_dir))
+    return rules.team_values(result_models(spark, data_dir))
 
 
 def dq_outcome_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches whose result, winner, margins and toss contradict each other."""
-    return rules.outcome_integrity(match_models(spark, data_dir))
+    return rules.outcome_integrity(result_models(spark, data_dir))
 
 
 def dq_silent_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +120,24 @@ def run_data_tests(
     freshness: Freshness = SNAPSHOT_FRESHNESS,
     severities: Mapping[str, Severity] | None = None,
     raise_on_errors: bool = False,
+    into: Warehouse | None = None,
 ) -> DataFrame:
     """The verdict of each test that guards a refresh, and whether the gate is open."""
     tests = suite.refresh_tests(freshness, severities)
-    gate = suite.run_tests(Warehouse.temporary(spark), _prepared_models(spark, data_dir), tests)
+    models = _prepared_models(spark, data_dir)
+    gate = suite.run_tests(into or Warehouse.temporary(spark), models, tests)
     return gate.require() if raise_on_errors else gate.report
 
 
 def declared_column_tests(
-    spark: SparkSession, data_dir: str, tests: Sequence[ColumnTest] = declared.COLUMN_TESTS
+    spark: SparkSession,
+    data_dir: str,
+    tests: Sequence[ColumnTest] = declared.COLUMN_TESTS,
+    into: Warehouse | None = None,
 ) -> DataFrame:
     """The verdict of every column test on the staging, intermediate and mart models."""
     models = _prepared_models(spark, data_dir)
-    return suite.run_column_tests(Warehouse.temporary(spark), models, tests).report
+    return suite.run_column_tests(into or Warehouse.temporary(spark), models, tests).report
 
 
 def _prepared_models(spark: SparkSession, data_dir: str) -> Models:

@@ -27,7 +27,9 @@ class DataTest:
 
 
 def refresh_tests(
-    freshness: Freshness, severities: Mapping[str, Severity] | None = None
+    freshness: Freshness,
+    severities: Mapping[str, Severity] | None = None,
+    all_column_tests: bool = False,
 ) -> list[DataTest]:
     """The tests that guard a refresh. ``severities`` overrides the severity of tests by name."""
     tests = [
@@ -43,6 +45,8 @@ def refresh_tests(
         DataTest("dq_participation", rules.participation),
         DataTest("dq_performance_reconciliation", rules.unreconciled_performances),
     ]
+    if all_column_tests:
+        tests.append(DataTest("all_column_tests", partial(violations, tests=declared.COLUMN_TESTS)))
     severities = severities or {}
     if unknown := sorted(set(severities) - {test.name for test in tests}):
         raise ValueError(f"There are no tests called {unknown}")

@@ -7,7 +7,6 @@ from wicketlake.models.balls import BALL_POSITION
 from wicketlake.models.intermediate import BALLS_PER_OVER, legal_balls
 from wicketlake.models.registry import Models
 from wicketlake.operators.ranking import leader, ranked
-from wicketlake.operators.sequences import Fold, over_earlier_rows
 from wicketlake.reports.slicers import (
     ALL,
     Slicers,
@@ -50,17 +49,14 @@ def cards(models: Models, slicers: Slicers = ALL) -> DataFrame:
 
 def venue_and_toss_counts(models: Models, slicers: Slicers = ALL, venues: int = 12) -> DataFrame:
     """Matches at the busiest venues, and matches for every toss decision."""
-    counts = (
-        matches_in_view(models, slicers)
-        .unpivot([], ["venue", "toss_decision"], "chart", "value")
-        .dropna()
-        .groupBy("chart", "value")
-        .agg(F.count("*").alias("matches"), (-F.count("*")).alias("rarity"))
-    )
-    ordered = over_earlier_rows(counts, ["chart"], order=["rarity", "value"], ahead=Fold.count())
-    return ordered.where((F.col("chart") != "venue") | (F.col("ahead") < venues)).select(
-        "chart", (F.col("ahead") + 1).cast("int").alias("position"), "value", "matches"
-    )
+    in_view = matches_in_view(models, slicers)
+
+    def chart(column: str, keep: int | None) -> DataFrame:
+        counts = in_view.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("matches"))
+        positioned = ranked(counts.dropna(), "matches", "value", keep)
+        return positioned.select(F.lit(column).alias("chart"), "position", "value", "matches")
+
+    return chart("venue", venues).union(chart("toss_decision", keep=None))
 
 
 def highest_scoring(models: Models, slicers: Slicers = ALL, keep: int = 10) -> DataFrame:
@@ -89,6 +85,7 @@ def margin_histogram(
     models: Models, slicers: Slicers = ALL, runs_per_bin: int = 10, wickets_per_bin: int = 1
 ) -> DataFrame:
     """Matches per bin of each kind of margin. A missing margin is left out, not taken as 0."""
+
     def bin_start(margin: str, width: int) -> Column:
         return F.col(margin) - F.pmod(margin, F.lit(width))
 
@@ -163,21 +160,27 @@ def scorecards(models: Models, slicers: Slicers = ALL) -> DataFrame:
 
 
 def partnerships(models: Models, slicers: Slicers = ALL) -> DataFrame:
-    """What each pair of batters added together, extras included, and for which wicket."""
+    """What each pair of batters added together, extras included, and for which wicket.
+
+    A partnership ``is_unbroken`` if it lost no wicket and faced the last ball of the innings. One
+    that a retirement ended is not.
+    """
     innings = ("match_id", "innings_number")
     so_far = Window.partitionBy(*innings).orderBy("over_number", "ball_number")
     # Balls that share a position are peers in the window, and none of them is before another.
     at_position = so_far.rangeBetween(Window.currentRow, Window.currentRow)
     fallen = F.sum("is_wicket").over(so_far) - F.sum("is_wicket").over(at_position)
+    position = F.struct("over_number", "ball_number")
     pair = F.array_sort(F.array("batter", "non_striker"))
     return (
         balls_in_view(models, slicers)
         .withColumns({"for_wicket": fallen + 1, "batter_1": pair[0], "batter_2": pair[1]})
+        .withColumn("is_last", position == F.max(position).over(Window.partitionBy(*innings)))
         .groupBy(*innings, "batting_team", "for_wicket", "batter_1", "batter_2")
         .agg(
             F.sum("total_runs").alias("runs"),
             legal_balls().alias("legal_balls"),
-            (F.sum("is_wicket") == 0).alias("is_unbroken"),
+            ((F.sum("is_wicket") == 0) & F.bool_or("is_last")).alias("is_unbroken"),
         )
     )
 

@@ -7,18 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.ratios import ratio_or_zero
+from wicketlake.models.intermediate import ball_totals
 from wicketlake.models.marts import match_sides
 from wicketlake.models.registry import Models
 from wicketlake.operators.combine import side_by_side
+from wicketlake.operators.lookup import attach
 from wicketlake.operators.ranking import joint_leaders
-from wicketlake.reports import overview
 from wicketlake.reports.players import player_rates, player_totals
 from wicketlake.reports.slicers import (
     ALL,
     Slicers,
     all_equal,
-    ball_totals,
     balls_in_view,
+    matches_in_view,
     matches_with_totals,
     performances_in_view,
 )
@@ -37,15 +38,24 @@ MATCH_FIELDS = (
 SIDE_FIELDS = ("team_name", "opponent")
 FIELDS = (*MATCH_FIELDS, *SIDE_FIELDS, "player_name")
 
+_DIMENSION_FIELDS = {
+    "total_seasons": "season",
+    "total_teams": "team_name",
+    "total_players": "player_name",
+}
 
-def executive(models: Models) -> DataFrame:
-    """The totals of the whole warehouse and its leading players, ties included."""
-    counts = overview.counts(models)
+
+def executive(models: Models, slicers: Slicers = ALL) -> DataFrame:
+    """The totals of the matches in view and their leading players, ties included.
+
+    Seasons, players and teams count their dimension, which only its own slicer narrows.
+    """
+    counted = {"total_matches": matches_in_view(models, slicers)} | _dimensions(models, slicers)
     return side_by_side(
         [
-            counts.toDF(*(f"total_{name}" for name in counts.columns)),
-            balls_in_view(models, ALL).agg(*ball_totals()).drop("deliveries"),
-            _leading_players(performances_in_view(models, ALL, picked_only=True), by=[]),
+            *(rows.agg(F.count("*").alias(name)) for name, rows in counted.items()),
+            balls_in_view(models, slicers).agg(*ball_totals()).drop("deliveries"),
+            _leading_players(performances_in_view(models, slicers, picked_only=True), by=[]),
         ]
     )
 
@@ -73,7 +83,7 @@ def in_context(
     * When a team or opponent is grouped by or chosen, runs and wickets are those of that side's
       batting, and player measures cover the players it picked.
     * When a player is grouped by or chosen, the matches are those they were picked for, and team
-      measures describe the sides they played for.
+      measures describe the sides they played for. The leaders are still those among all players.
     * ``total_seasons``, ``total_teams`` and ``total_players`` count their dimension, which only its
       own field and slicer narrow. The ``..._in_view`` counts follow the whole context.
     """
@@ -85,8 +95,13 @@ def in_context(
         context.team_measures(),
         context.ball_measures(),
         context.player_measures(),
-        _leading_players(context.performances.dropna(subset=["runs_scored"]), context.by),
     ]
+    rivals = [field for field in by if field != "player_name"]
+    leaders = _leading_players(context.performances.dropna(subset=["runs_scored"]), rivals)
+    if "player_name" in by:
+        measured = attach(side_by_side(parts, by), leaders, rivals)
+    else:
+        measured = side_by_side([*parts, leaders], by)
     derived = {
         "runs_per_match": ratio_or_zero(F.col("total_runs"), F.col("total_matches")),
         "runs_per_delivery": ratio_or_zero(F.col("total_runs"), F.col("deliveries")),
@@ -94,8 +109,7 @@ def in_context(
         "head_to_head_wins": F.col("team_wins"),
     }
     return (
-        side_by_side(parts, by)
-        .dropna(subset="total_matches")
+        measured.dropna(subset="total_matches")
         .fillna(0, ["team_matches", "teams_in_view", "players_in_view"])
         .withColumns(derived | player_rates() | context.dimension_counts())
         .withColumnRenamed("wickets", "wickets_taken")
@@ -173,24 +187,27 @@ class _Context:
         )
 
     def dimension_counts(self) -> dict[str, Column]:
-        def count(dimension: str, field: str, is_chosen: Column) -> Column:
+        dimensions = _dimensions(self.models, self.slicers)
+
+        def count(measure: str, field: str) -> Column:
             if field in self.by:
                 return F.isnotnull(field).cast("bigint")
-            return self.models[dimension].where(is_chosen).agg(F.count("*")).scalar()
+            return dimensions[measure].agg(F.count("*")).scalar()
 
-        chosen = self.slicers
-        return {
-            "total_seasons": count("dim_season", "season", chosen.season_condition()),
-            "total_teams": count("dim_team", "team_name", all_equal(team_name=chosen.team)),
-            "total_players": count(
-                "dim_player", "player_name", all_equal(player_name=chosen.player)
-            ),
-        }
+        return {measure: count(measure, field) for measure, field in _DIMENSION_FIELDS.items()}
 
     def _distinct(self, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.select(*dict.fromkeys([*self.by, *columns])).distinct()
 
 
+def _dimensions(models: Models, slicers: Slicers) -> dict[str, DataFrame]:
+    return {
+        "total_seasons": models["dim_season"].where(slicers.season_condition()),
+        "total_players": models["dim_player"].where(all_equal(player_name=slicers.player)),
+        "total_teams": models["dim_team"].where(all_equal(team_name=slicers.team)),
+    }
+
+
 def _outcome_measures() -> list[Column]:
     """Aggregates over one row per match."""
     matches = F.count("*")

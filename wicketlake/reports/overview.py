@@ -7,7 +7,7 @@ from wicketlake.models.registry import Models
 from wicketlake.operators.combine import side_by_side, stacked
 from wicketlake.operators.ranking import leader
 from wicketlake.reports import players, teams
-from wicketlake.reports.slicers import ALL, Slicers, matches_with_totals
+from wicketlake.reports.slicers import ALL, Slicers, matches_in_view, matches_with_totals
 
 _COUNTED = {
     "matches": "fact_matches",
@@ -55,11 +55,11 @@ def page_cards(models: Models, slicers: Slicers = ALL) -> DataFrame:
     return side_by_side([team_cards, player_cards])
 
 
-def coverage(models: Models) -> DataFrame:
+def coverage(models: Models, slicers: Slicers = ALL) -> DataFrame:
     """The span of the data. Seasons are ordered by their matches' dates, not by their labels."""
     is_dated = F.isnotnull("match_date") & F.isnotnull("season")
     dated = F.when(is_dated, F.struct("match_date", "season"))
-    return models["fact_matches"].agg(
+    return matches_in_view(models, slicers).agg(
         F.min(dated)["season"].alias("earliest_season"),
         F.max(dated)["season"].alias("latest_season"),
         F.min(dated)["match_date"].alias("first_match_date"),

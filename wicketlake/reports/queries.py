@@ -4,13 +4,22 @@ The default slicers are the selections that the dashboard opens with; pass other
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketlake.models.from_raw import ball_models, header_models, match_models, scoring_models
+from wicketlake.models.from_raw import (
+    ball_models,
+    header_models,
+    match_models,
+    result_models,
+    scoring_models,
+    total_models,
+)
 from wicketlake.models.registry import Models
 from wicketlake.reports import matches, measures, overview, players, seasons, teams
-from wicketlake.reports.slicers import ALL, Slicers
+from wicketlake.reports.slicers import ALL, Slicers, matches_in_view
 
 FEATURED_SEASON = "2022"
 FEATURED_TEAM = "Varrowgate Kestrels"
@@ -47,19 +56,19 @@ def page_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> Dat
     return overview.page_cards(_ball_models(spark, data_dir, slicers), slicers)
 
 
-def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_coverage(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Which seasons and dates are covered, and when the last load happened."""
-    return overview.coverage(match_models(spark, data_dir))
+    return overview.coverage(_match_models(spark, data_dir, slicers), slicers)
 
 
 def slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, runs and wickets for every choice of season, team and venue."""
-    return overview.slicer_totals(ball_models(spark, data_dir))
+    return overview.slicer_totals(total_models(spark, data_dir))
 
 
 def team_standings(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """All teams by wins, with matches played and win percentage."""
-    return teams.standings(match_models(spark, data_dir), slicers)
+    return teams.standings(_match_models(spark, data_dir, slicers), slicers)
 
 
 def team_standings_sliced(
@@ -71,27 +80,27 @@ def team_standings_sliced(
 
 def top_teams(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """The five teams with the most wins."""
-    return teams.top_teams(match_models(spark, data_dir), slicers)
+    return teams.top_teams(_match_models(spark, data_dir, slicers), slicers)
 
 
 def team_wins_by_season(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Each team's matches and wins in each season."""
-    return teams.wins_by_season(match_models(spark, data_dir), slicers)
+    return teams.wins_by_season(_match_models(spark, data_dir, slicers), slicers)
 
 
 def head_to_head(spark: SparkSession, data_dir: str, slicers: Slicers = TEAM_AT_VENUE) -> DataFrame:
     """A team's record against each opponent."""
-    return teams.head_to_head(match_models(spark, data_dir), slicers)
+    return teams.head_to_head(_match_models(spark, data_dir, slicers), slicers)
 
 
 def head_to_head_matrix(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Wins and win share for every pair of teams that met."""
-    return teams.head_to_head_matrix(match_models(spark, data_dir), slicers)
+    return teams.head_to_head_matrix(_match_models(spark, data_dir, slicers), slicers)
 
 
 def home_away_records(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Results for each pairing of host and visitor."""
-    return teams.home_away_records(match_models(spark, data_dir), slicers)
+    return teams.home_away_records(_match_models(spark, data_dir, slicers), slicers)
 
 
 def team_measures(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
@@ -150,7 +159,7 @@ def player_career_progress(spark: SparkSession, data_dir: str, slicers: Slicers
 
 def match_list(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """All match results, newest first."""
-    return matches.results(match_models(spark, data_dir), slicers)
+    return matches.results(_match_models(spark, data_dir, slicers), slicers)
 
 
 def match_list_sliced(
@@ -162,27 +171,27 @@ def match_list_sliced(
 
 def match_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = PLAYER) -> DataFrame:
     """How many matches and venues are in view, and the widest margin in runs."""
-    return matches.cards(match_models(spark, data_dir), slicers)
+    return matches.cards(_match_models(spark, data_dir, slicers), slicers)
 
 
 def venue_and_toss_counts(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Matches at the twelve busiest venues, and by toss decision."""
-    return matches.venue_and_toss_counts(match_models(spark, data_dir), slicers)
+    return matches.venue_and_toss_counts(_match_models(spark, data_dir, slicers), slicers)
 
 
 def high_scoring_matches(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """The ten matches with the most runs."""
-    return matches.highest_scoring(_ball_models(spark, data_dir, slicers), slicers)
+    return matches.highest_scoring(_total_models(spark, data_dir, slicers), slicers)
 
 
 def toss_share_by_season(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """How toss decisions split within each season."""
-    return matches.toss_shares(match_models(spark, data_dir), slicers)
+    return matches.toss_shares(_match_models(spark, data_dir, slicers), slicers)
 
 
 def margin_histogram(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Histograms of victory margins in runs and in wickets."""
-    return matches.margin_histogram(match_models(spark, data_dir), slicers)
+    return matches.margin_histogram(_match_models(spark, data_dir, slicers), slicers)
 
 
 def match_drill_through(
@@ -209,14 +218,14 @@ def over_run_rates(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -
 
 def season_trends(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Matches, runs and wickets for each season."""
-    return seasons.trends(_ball_models(spark, data_dir, slicers), slicers)
+    return seasons.trends(_total_models(spark, data_dir, slicers), slicers)
 
 
 def season_champions_sliced(
     spark: SparkSession, data_dir: str, slicers: Slicers = PLAYER_AT_VENUE
 ) -> DataFrame:
     """The champions of the seasons that have a match in view."""
-    return seasons.champions(match_models(spark, data_dir), slicers)
+    return seasons.champions(_match_models(spark, data_dir, slicers), slicers)
 
 
 def season_performers(
@@ -235,12 +244,12 @@ def season_headlines(
 
 def season_cards(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
     """Each season's matches, scoring, leading batter and leading bowler."""
-    return seasons.cards(scoring_models(spark, data_dir), slicers)
+    return seasons.cards(_scoring_models(spark, data_dir, slicers), slicers)
 
 
-def executive_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of the whole warehouse, and the leading players with ties."""
-    return measures.executive(scoring_models(spark, data_dir))
+def executive_measures(spark: SparkSession, data_dir: str, slicers: Slicers = ALL) -> DataFrame:
+    """Totals of all that is in view, and the leading players with ties."""
+    return measures.executive(_scoring_models(spark, data_dir, slicers), slicers)
 
 
 def match_measures(
@@ -250,7 +259,7 @@ def match_measures(
     high_score: int = measures.HIGH_SCORE,
 ) -> DataFrame:
     """Average margins, toss advantage, runs per delivery and high-scoring matches by season."""
-    return measures.by_season(_ball_models(spark, data_dir, slicers), slicers, high_score)
+    return measures.by_season(_total_models(spark, data_dir, slicers), slicers, high_score)
 
 
 def report_measures_any_context(
@@ -261,7 +270,7 @@ def report_measures_any_context(
     high_score: int = measures.HIGH_SCORE,
 ) -> DataFrame:
     """All of the report's measures, under any grouping and any mix of slicers."""
-    models = scoring_models(spark, data_dir).keeping(
+    models = _scoring_models(spark, data_dir, slicers).keeping(
         "fact_matches", "stg_rosters", "int_player_match_performance"
     )
     return measures.in_context(models, by, slicers, high_score)
@@ -269,3 +278,18 @@ def report_measures_any_context(
 
 def _ball_models(spark: SparkSession, data_dir: str, slicers: Slicers) -> Models:
     return ball_models(spark, data_dir) if slicers == ALL else header_models(spark, data_dir)
+
+
+def _match_models(spark: SparkSession, data_dir: str, slicers: Slicers) -> Models:
+    return (result_models if slicers.player is None else match_models)(spark, data_dir)
+
+
+def _total_models(spark: SparkSession, data_dir: str, slicers: Slicers) -> Models:
+    return total_models(spark, data_dir) if slicers == ALL else header_models(spark, data_dir)
+
+
+def _scoring_models(spark: SparkSession, data_dir: str, slicers: Slicers) -> Models:
+    """Teams and players select performances by the rosters, so they do not narrow the balls."""
+    context = replace(slicers, team=None, player=None)
+    select = None if context == ALL else partial(matches_in_view, slicers=context)
+    return scoring_models(spark, data_dir, select)

@@ -119,7 +119,7 @@ def performances_in_view(
 
 def match_totals(models: Models, slicers: Slicers) -> DataFrame:
     """``total_runs``, ``total_wickets`` and ``deliveries`` of each selected match with balls."""
-    return balls_in_view(models, slicers).groupBy("match_id").agg(*ball_totals())
+    return of_selected_matches(models, "match_totals", slicers)
 
 
 def matches_with_totals(models: Models, slicers: Slicers) -> DataFrame:
@@ -127,14 +127,5 @@ def matches_with_totals(models: Models, slicers: Slicers) -> DataFrame:
     return matches_in_view(models, slicers).join(match_totals(models, slicers), "match_id", "left")
 
 
-def ball_totals() -> list[Column]:
-    """Aggregates over balls. ``deliveries`` includes wides and no-balls."""
-    return [
-        F.sum("total_runs").alias("total_runs"),
-        F.sum("is_wicket").alias("total_wickets"),
-        F.count("*").alias("deliveries"),
-    ]
-
-
 def _match_context(slicers: Slicers) -> Slicers:
     return replace(slicers, team=None, player=None)

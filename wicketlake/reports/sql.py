@@ -154,12 +154,18 @@ LEAGUE_TABLES = over_models(f"""
             WHERE match_winner IS NOT NULL GROUP BY ALL)
         GROUP BY ALL)
     SELECT season, team_name, count(*) AS matches, sum(is_win)::BIGINT AS wins,
-        count(*) - count(match_winner) AS undecided, 2 * wins + undecided AS points,
+        count(*) FILTER (
+            match_winner IS NULL AND lower(result_type) IN ('tie', 'draw', 'no result')
+        ) AS undecided,
+        2 * wins + undecided AS points,
         sum(scored) / nullif(sum(faced), 0) - sum(conceded) / nullif(sum(bowled), 0) AS net_run_rate
     FROM {_SIDES}
     LEFT JOIN batting own (match_id, team_name, scored, faced) USING (match_id, team_name)
     LEFT JOIN batting other (match_id, opponent, conceded, bowled) USING (match_id, opponent)
-    WHERE season IS NOT NULL AND team_name <> opponent GROUP BY season, team_name""")
+    WHERE season IS NOT NULL AND team_name <> opponent AND match_id NOT IN (
+        SELECT match_id FROM stg_matches
+        WHERE regexp_matches(event_stage, 'final|qualifier|eliminator|play.?off|knock.?out'))
+    GROUP BY season, team_name""")
 
 PLAYER_LEADERBOARD = over_models(_leaderboard())
 
@@ -273,11 +279,14 @@ BATTING_PARTNERSHIPS = over_models("""
         least(batter, non_striker) AS batter_1,
         if(non_striker < batter, batter, non_striker) AS batter_2,
         sum(total_runs)::BIGINT AS runs, count(*) FILTER (is_illegal_delivery = 0) AS legal_balls,
-        max(is_wicket) = 0 AS is_unbroken
+        max(is_wicket) = 0 AND min(from_the_end) = 1 AS is_unbroken
     FROM (
         SELECT *, coalesce(sum(is_wicket) OVER (
             PARTITION BY match_id, innings_number ORDER BY over_number, ball_number
-            RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS fallen
+            RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS fallen,
+            rank() OVER (
+                PARTITION BY match_id, innings_number ORDER BY over_number DESC, ball_number DESC
+            ) AS from_the_end
         FROM regular_balls)
     GROUP BY ALL""")
 

@@ -16,6 +16,9 @@ from wicketlake.operators.lookup import attach
 from wicketlake.operators.ranking import ranked
 from wicketlake.reports.slicers import ALL, Slicers, balls_in_view, matches_in_view, sides_in_view
 
+KNOCKOUT_STAGES = "final|qualifier|eliminator|play.?off|knock.?out"
+SHARED_RESULTS = ("tie", "draw", "no result")
+
 
 def match_record() -> list[Column]:
     """Aggregates over sides: ``matches``, undecided ones included, and ``wins``."""
@@ -133,7 +136,10 @@ def team_cards(models: Models, slicers: Slicers = ALL) -> DataFrame:
 def league_tables(models: Models, slicers: Slicers = ALL) -> DataFrame:
     """Each season's table: two points for a win, one for an undecided match, then net run rate.
 
-    That rate is runs scored per over faced minus runs conceded per over bowled, in decided
+    Knockout matches do not count. A match is undecided if it has no winner and is recorded as a
+    tie, a draw or no result; one whose winner is merely unknown earns nothing.
+
+    The rate is runs scored per over faced minus runs conceded per over bowled, in decided
     matches. A side that is bowled out counts as having faced at least a full innings.
     """
     full_innings = OVERS_PER_INNINGS * BALLS_PER_OVER
@@ -151,10 +157,14 @@ def league_tables(models: Models, slicers: Slicers = ALL) -> DataFrame:
         )
 
     entry = ["season", "team_name"]
-    sides = sides_in_view(models, slicers).where("season IS NOT NULL AND team_name <> opponent")
-    results = sides.groupBy(entry).agg(
-        *match_record(), F.count_if(F.isnull("match_winner")).alias("undecided")
+    knockouts = models["int_match_results"].where(F.col("event_stage").rlike(KNOCKOUT_STAGES))
+    sides = (
+        sides_in_view(models, slicers)
+        .join(knockouts.select("match_id"), "match_id", "left_anti")
+        .where("season IS NOT NULL AND team_name <> opponent")
     )
+    is_undecided = F.isnull("match_winner") & F.lower("result_type").isin(*SHARED_RESULTS)
+    results = sides.groupBy(entry).agg(*match_record(), F.count_if(is_undecided).alias("undecided"))
     rates = (
         sides.where(F.isnotnull("match_winner"))
         .join(innings, "match_id")

@@ -4,16 +4,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
+from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wicketlake.functions.literals import sql_literal
+from wicketlake.storage.editions import current_edition, replace_edition
 from wicketlake.storage.folder import Folder
 from wicketlake.storage.scratch import scratch_folder
 
-_EDITION = "edition"
+_DESCRIPTION = "_description.json"
 
 
 class Layer(StrEnum):
@@ -54,30 +57,38 @@ class Warehouse:
     ) -> DataFrame:
         """Replace the table with ``rows`` and return the stored rows.
 
-        The table is the one partition of its parent folder. Spark stages a dynamic partition
-        overwrite and swaps it in only when the job commits, so a write that fails leaves the
-        earlier table in place.
+        A write that fails leaves the earlier table. Its catalog entry is made anew only if the
+        columns or descriptions change.
         """
         described = _with_comments(rows, column_descriptions or {})
-        location = self._location(layer, table)
-        if Folder(self.spark, location).exists():
-            self._swap_in(described, location)
-        else:
-            described.write.parquet(location, compression="zstd")
+        replace_edition(described, f"{self.folder(layer)}/{table}", "parquet", compression="zstd")
         # Column comments are in the files' footers. This keeps the table's own beside them.
-        Folder(self.spark, location).create("_description.json", description)
+        Folder(self.spark, self._location(layer, table)).create(_DESCRIPTION, description)
+        return self._enter(layer, table, described.schema, description)
 
-        name = self.qualified(layer, table)
-        self._create_database(layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        return self.spark.catalog.createTable(
-            name, location, "parquet", described.schema, description
-        )
+    def open(self, layer: Layer, table: str) -> DataFrame:
+        """Read a stored table, and enter it in a catalog that does not know it yet."""
+        description = Folder(self.spark, self._location(layer, table)).read(_DESCRIPTION)
+        return self._enter(layer, table, self.read(layer, table).schema, description or "")
 
-    def expose(self, layer: Layer, view: str, rows: DataFrame) -> DataFrame:
-        """Offer ``rows`` to SQL as the session view ``<name>_<layer>_<view>``."""
-        rows.createOrReplaceTempView(f"{self.name}_{layer}_{view}")
-        return rows
+    def expose(
+        self,
+        layer: Layer,
+        view: str,
+        query: str,
+        description: str,
+        column_descriptions: Mapping[str, str],
+    ) -> DataFrame:
+        """Store a described view of the SQL ``query`` in the layer's database."""
+        name = self.qualified(layer, view)
+        columns = ", ".join(
+            f"{column} COMMENT {sql_literal(column_descriptions[column])}"
+            for column in self.spark.sql(query).columns
+        )
+        self._create_database(layer)
+        comment = sql_literal(description)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {comment} AS {query}")
+        return self.spark.table(name)
 
     def read(self, layer: Layer, table: str) -> DataFrame:
         """Read a stored table, also in a session whose catalog has never seen it."""
@@ -88,24 +99,25 @@ class Warehouse:
         return Folder(self.spark, self.root).path
 
     def _location(self, layer: Layer, table: str) -> str:
-        return f"{self.folder(layer)}/{table}/{_EDITION}=current"
+        return current_edition(f"{self.folder(layer)}/{table}")
 
     def _create_database(self, layer: Layer) -> None:
         location = sql_literal(self.folder(layer))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
 
-    @staticmethod
-    def _swap_in(rows: DataFrame, location: str) -> None:
-        written = Observation()
-        (
-            rows.observe(written, F.count(F.lit(1)).alias("rows"))
-            .withColumn(_EDITION, F.lit("current"))
-            .write.options(partitionOverwriteMode="dynamic", compression="zstd")
-            .parquet(location.rpartition("/")[0], mode="overwrite", partitionBy=_EDITION)
+    def _enter(self, layer: Layer, table: str, schema: StructType, description: str) -> DataFrame:
+        name, catalog = self.qualified(layer, table), self.spark.catalog
+        location = self._location(layer, table)
+        definition = sha256(f"{location} {schema.json()} {description}".encode()).hexdigest()
+        self._create_database(layer)
+        if catalog.tableExists(name):
+            if definition in self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]:
+                catalog.refreshTable(name)
+                return self.spark.table(name)
+            self.spark.sql(f"DROP TABLE {name}")
+        return catalog.createTable(
+            name, location, "parquet", schema, description, definition=definition
         )
-        if not written.get.get("rows"):
-            # Without rows there was no partition to swap in.
-            rows.limit(0).write.parquet(location, mode="overwrite")
 
 
 def _with_comments(rows: DataFrame, comments: Mapping[str, str]) -> DataFrame:

@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from wicketlake.models import documents, intermediate, staging
 from wicketlake.models.marts import match_sides
-from wicketlake.operators.combine import stacked
-from wicketlake.reports.teams import match_record
-from wicketlake.storage.keyed_tables import Keyed, KeyedTables
-from wicketlake.storage.scratch import working_copy
-from wicketlake.streaming.runner import drain
+from wicketlake.streaming.corrections import signed_changes
+from wicketlake.streaming.runner import keep_current
 
 _STANDING = ("season", "team_name")
 
@@ -20,47 +17,35 @@ def maintain_results(raw_matches: DataFrame, team_renames: DataFrame, root: str)
     Spark's state holds the header of each match's best copy, so a batch costs only as much as the
     matches it mentions, and the stored table is never read.
     """
-    tables = KeyedTables(raw_matches.sparkSession, root, {"matches": Keyed(("match_id",))})
-
-    def upsert(current_headers: DataFrame) -> None:
-        tables.stage("matches", _results(current_headers, team_renames))
-        tables.commit()
-
-    drain(documents.current(_headers(raw_matches)), root, upsert, output_mode="update")
-    return tables.read("matches")
+    results = _results(documents.current(_headers(raw_matches)), team_renames)
+    return keep_current(results, root, "matches", ["match_id"])
 
 
 def maintain_standings(raw_matches: DataFrame, team_renames: DataFrame, root: str) -> DataFrame:
     """Keep each team's matches and wins per season in a table at ``root``, and return that table.
 
     When a better copy of a match arrives, what the former copy contributed is subtracted and the
-    new one's is added, so standings are never recounted. The results counted so far are stored in
-    the same commit, because Spark's state cannot hand out the value that it replaces.
+    new one's is added, so standings are never recounted.
     """
-    layout = {"counted": Keyed(("match_id",)), "standings": Keyed(_STANDING)}
-    tables = KeyedTables(raw_matches.sparkSession, root, layout)
-
-    def apply(headers: DataFrame) -> None:
-        with working_copy(_results(documents.current(headers), team_renames)) as arrived:
-            former = tables.lookup("counted", arrived)
-            better = tables.stage("counted", documents.improvements(arrived, former).drop("is_new"))
-            overturned = former.join(better, "match_id", "left_semi")
-            changes = stacked([_standings(better, sign=1), _standings(overturned, sign=-1)])
-            updated = (
-                stacked([tables.lookup("standings", changes), changes])
-                .groupBy(*_STANDING)
-                .agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
-            )
-            tables.stage("standings", updated)
-        tables.commit()
-
-    drain(_headers(raw_matches), root, apply)
-    return tables.read("standings").where(F.col("matches") > 0)
+    changes = signed_changes(
+        _results(_headers(raw_matches), team_renames),
+        ["match_id"],
+        documents.copy_rank(),
+        values=["season", "team_1", "team_2", "match_winner"],
+        root=f"{root}/results",
+    )
+    # A team that is listed as both sides of a match has played it once.
+    halves = F.when(F.col("team_1").eqNullSafe(F.col("team_2")), 1).otherwise(2)
+    standings = match_sides(changes).groupBy(*_STANDING)
+    standings = standings.agg(
+        F.shiftright(F.sum(F.col("sign") * halves), 1).alias("matches"),
+        F.sum(F.col("sign") * F.col("is_win")).alias("wins"),
+    )
+    return keep_current(standings, root, "standings", _STANDING).where(F.col("matches") > 0)
 
 
 def _headers(raw_matches: DataFrame) -> DataFrame:
-    headers = documents.headers(documents.match_copies(raw_matches))
-    return headers.withColumn("info", F.col("info").dropFields("players"))
+    return documents.headers(documents.match_copies(raw_matches, documents.RESULT_SHAPE))
 
 
 def _results(headers: DataFrame, team_renames: DataFrame) -> DataFrame:
@@ -77,8 +62,3 @@ def _results(headers: DataFrame, team_renames: DataFrame) -> DataFrame:
         "file_hash",
         "loaded_at",
     )
-
-
-def _standings(results: DataFrame, sign: int) -> DataFrame:
-    records = match_sides(results).groupBy(*_STANDING).agg(*match_record())
-    return records.withColumns({name: sign * F.col(name) for name in ("matches", "wins")})

@@ -1,26 +1,49 @@
-"""Run a stream into a function that applies each batch to stored tables."""
+"""Run a stream over everything that has arrived since the last call with the same ``root``.
 
-from collections.abc import Callable
+There is no watermark: a correction counts however late it comes.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from wicketlake.storage.keyed_tables import Keyed, KeyedTables
+from wicketlake.storage.scratch import scratch_scope
 
 
 def drain(
     stream: DataFrame, root: str, apply: Callable[[DataFrame], None], output_mode: str = "append"
 ) -> None:
-    """Process everything that has arrived since the last call with this ``root``, then return.
+    """Hand each batch to ``apply``, and then free the scratch space that it took.
 
     After a stop Spark delivers the last batch again, so ``apply`` must leave the tables as they
-    are when it sees a batch for the second time. There is no watermark: a correction counts
-    however late it comes.
+    are when it sees a batch for the second time.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, _: apply(batch))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch)
+
+    catch_up(stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch), root)
+
+
+def keep_current(aggregate: DataFrame, root: str, table: str, keys: Sequence[str]) -> DataFrame:
+    """Write each batch's changed rows of an aggregate to a table, without reading it; return it."""
+    tables = KeyedTables(aggregate.sparkSession, root, {table: Keyed(tuple(keys))})
+
+    def upsert(changed: DataFrame) -> None:
+        tables.stage(table, changed)
+        tables.commit()
+
+    drain(aggregate, root, upsert, output_mode="update")
+    if not tables.exist:
+        return aggregate.sparkSession.createDataFrame([], aggregate.schema)
+    return tables.read(table)
+
+
+def catch_up(writer: DataStreamWriter, root: str) -> None:
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{root}/checkpoint")
     try:
         query.awaitTermination()
     finally:

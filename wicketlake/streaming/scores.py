@@ -5,53 +5,35 @@ from pyspark.sql import functions as F
 
 from wicketlake.models import feed
 from wicketlake.models.balls import BALL_POSITION, is_team_wicket
-from wicketlake.operators.combine import stacked
-from wicketlake.storage.keyed_tables import Keyed, KeyedTables
-from wicketlake.storage.scratch import working_copy
-from wicketlake.streaming.runner import drain
+from wicketlake.streaming.corrections import signed_changes
+from wicketlake.streaming.runner import keep_current
 
 _INNINGS = ("match_id", "innings_number")
+# One entry of the state covers this many overs of this many balls, which is any regular innings.
+_BLOCK = 32
 
 
 def maintain_scores(raw_deliveries: DataFrame, root: str) -> DataFrame:
     """Keep the score of each innings in a table at ``root``, and return that table.
 
-    The last sending of every ball is stored in the same commit as the scores. For each ball that a
-    batch mentions, what it counted for so far is subtracted and its last sending is added.
+    For each ball that is sent again, what it counted for so far is subtracted and its last sending
+    is added. That never lowers its over or load time, so the maxima need no taking back.
     """
-    layout = {"balls": Keyed(BALL_POSITION), "scores": Keyed(_INNINGS)}
-    tables = KeyedTables(raw_deliveries.sparkSession, root, layout)
-
-    def apply(sent: DataFrame) -> None:
-        with working_copy(sent) as arrived:
-            former = tables.lookup("balls", arrived)
-            latest = tables.stage("balls", feed.last_sendings(stacked([former, arrived])))
-            changes = stacked([_contributions(latest, sign=1), _contributions(former, sign=-1)])
-            tables.stage("scores", _added_up(stacked([tables.lookup("scores", changes), changes])))
-        tables.commit()
-
-    sent = feed.sent_balls(raw_deliveries).select(
-        *BALL_POSITION, "total_runs", "wicket_kind", "loaded_at", "file_hash", "record_id"
+    block = (F.floor(F.col(name) / _BLOCK) for name in ("over_number", "ball_number"))
+    changes = signed_changes(
+        feed.sent_balls(raw_deliveries),
+        BALL_POSITION,
+        feed.sending_rank(),
+        values=[*_INNINGS, "over_number", "total_runs", "wicket_kind", "loaded_at"],
+        root=f"{root}/balls",
+        group=[*_INNINGS, *block],
     )
-    drain(sent, root, apply)
-    return tables.read("scores")
-
-
-def _contributions(balls: DataFrame, sign: int) -> DataFrame:
-    """Each ball as a score of its own."""
-    return balls.select(
-        *_INNINGS,
-        F.lit(sign).alias("deliveries"),
-        (sign * F.col("total_runs")).alias("runs"),
-        (sign * is_team_wicket(F.col("wicket_kind")).cast("int")).alias("wickets"),
-        F.col("over_number").alias("last_over"),
-        F.col("loaded_at").alias("updated_at"),
-    )
-
-
-def _added_up(scores: DataFrame) -> DataFrame:
-    """A resending never lowers a ball's over or load time, so the maxima need no taking back."""
-    return scores.groupBy(*_INNINGS).agg(
-        *(F.sum(name).alias(name) for name in ("deliveries", "runs", "wickets")),
-        *(F.max(name).alias(name) for name in ("last_over", "updated_at")),
+    sign = F.col("sign")
+    scores = changes.groupBy(*_INNINGS).agg(
+        F.sum(sign).alias("deliveries"),
+        F.sum(sign * F.col("total_runs")).alias("runs"),
+        F.sum(sign * is_team_wicket(F.col("wicket_kind")).cast("int")).alias("wickets"),
+        F.max("over_number").alias("last_over"),
+        F.max("loaded_at").alias("updated_at"),
     )
+    return keep_current(scores, root, "scores", _INNINGS)
