@@ -27,8 +27,8 @@ class Crf:
 
     def viterbi(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The tag of each token on the best path through its sequence."""
-        emissions, steps = self._emissions(features), _steps(lengths)
-        bests = []
+        emissions, lengths = self._cut_at_certain_tags(self._emissions(features), lengths)
+        steps, bests = _steps(lengths), []
         for tokens in steps:
             if bests:
                 paths = bests[-1][:, None, : len(tokens)] + self.transitions[:-1, :, None]
@@ -75,6 +75,27 @@ class Crf:
         ]
         return [np.transpose(d_weights), d_transitions]
 
+    def _cut_at_certain_tags(
+        self, emissions: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Shorter sequences with the same best paths, so that a very long one needs few steps.
+
+        A tag that leads by more than any transitions can make up is on the best path. The sequence
+        is cut after it, and the move from that tag is charged to the next token.
+        """
+        moves, start = self.transitions[:-1], self.transitions[-1]
+        gain_into = (self.transitions[:, None, :] - self.transitions[:, :, None]).max(axis=0)
+        gain_out_of = (moves[None] - moves[:, None]).max(axis=2).clip(min=0)
+        best = emissions.argmax(axis=1)
+        at_most = emissions + (gain_into + gain_out_of).take(best, axis=0)
+        is_certain = at_most.argmax(axis=1) == best
+
+        is_last = np.zeros(len(emissions), bool)
+        is_last[offsets_of(lengths)[1:] - 1] = True
+        charged = emissions.copy()
+        charged[1:] += ((is_certain & ~is_last)[:, None] * (moves - start).take(best, axis=0))[:-1]
+        return charged, np.diff(np.flatnonzero(is_certain | is_last), prepend=-1)
+
     def _emissions(self, features: np.ndarray) -> np.ndarray:
         total = np.zeros((features.shape[1], self.weights.shape[1]), self.weights.dtype)
         for rows in features:
