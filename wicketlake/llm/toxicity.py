@@ -2,8 +2,8 @@
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of every
 document is compressed with both, and a window that is much shorter with the toxic one is evidence.
-How much shorter it must be, and how many such windows make a document toxic, is calibrated on
-labelled documents that the dictionaries have not seen.
+How much shorter it must be, and how many such windows make a document toxic, is calibrated on a
+quarter of the labelled documents, with dictionaries trained on the others.
 
 A toxic document is mostly ordinary text, so its dictionary is trained on just the windows that set
 the toxic documents apart. Scoring shuffles nothing.
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from wicketlake.functions.shipping import ship_with_tasks
 from wicketlake.llm.batches import lists, over_texts, split_words
 from wicketlake.llm.corpus import bounded_sample, draw, private_name, whole_text
-from wicketlake.llm.expressions import let
 from wicketlake.llm.logistic import fit_logistic
 from wicketlake.storage.scratch import working_copy
 
@@ -80,7 +79,7 @@ class Dictionaries:
         shortened = toxic < pc.binary_length(windows).to_numpy()
         ordinary = toxic.copy()
         ordinary[shortened] = _lengths(self.ordinary, windows.filter(shortened))
-        return (ordinary - toxic) / ordinary.clip(min=3)
+        return (ordinary - toxic) / ordinary.clip(min=1)
 
     def evidence(self, texts: pa.StringArray) -> np.ndarray:
         """Per text of windows: 1, and the logarithms of their number and of those per threshold."""
@@ -113,9 +112,10 @@ def fit_toxicity_model(
     calibrates = (draw("text") < _CALIBRATION_SHARE).alias("calibrates")
     windows = _windows(training.window_words).alias("windows")
     with working_copy(texts.select("toxic", calibrates, windows)) as examples:
-        dictionaries = _train_dictionaries(examples.where("NOT calibrates"), training)
+        trial = _train_dictionaries(examples.where("NOT calibrates"), training)
         unseen = examples.where("calibrates")
-        rows = sorted(unseen.select(_evidence(dictionaries, F.col("windows")), "toxic").collect())
+        rows = sorted(unseen.select(_evidence(trial, F.col("windows")), "toxic").collect())
+        dictionaries = _train_dictionaries(examples, training)
 
     prior = np.array(_PRIOR_WEIGHTS)
     evidence = np.array([row[0] for row in rows]).reshape(-1, len(prior))
@@ -145,11 +145,10 @@ def score_toxicity(
 def _windows(width: int) -> Column:
     """A window from each word on, in lower case. Unspaced writing is cut into short words."""
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]{1,24}"), 0)
-
-    def sliding(words: Column) -> Column:
-        return F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, width), "_"))
-
-    return words if width == 1 else let(words, sliding)
+    if width == 1:
+        return words
+    from_here = f"(?=((?:[^_]+_){{0,{width - 1}}}[^_]+))[^_]+"
+    return F.regexp_extract_all(F.array_join(words, "_"), F.lit(from_here), 1)
 
 
 def _evidence(dictionaries: Dictionaries, windows: Column) -> Column:
@@ -185,9 +184,13 @@ def _train_dictionaries(examples: DataFrame, training: Training) -> Dictionaries
 
 
 def _trained(windows: Sequence[str]) -> bytes:
-    """Train with room for all windows. Empty frames make up the trainer's least input."""
-    empty = [_LEAD + _TAIL] * _EMPTY_FRAMES
-    samples = [*empty, *(_LEAD + window.encode() + _TAIL for window in windows), *empty]
+    """Train with room for all windows.
+
+    The trainer needs some least input, and clips the last new text in it. Empty frames and a final
+    window that no text can have take care of both.
+    """
+    padded = [*[""] * _EMPTY_FRAMES, *windows, "\0"]
+    samples = [_LEAD + window.encode() + _TAIL for window in padded]
     room = 2 * sum(map(len, samples))
     return zstandard.train_dictionary(room, samples, k=room // 2, d=8, split_point=1.0).as_bytes()
 
