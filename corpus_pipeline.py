@@ -5,6 +5,7 @@ the last return the columns they were given. ``sf_dir`` holds ``documents.parque
 ``benchmark.parquet``. An empty table passes through every stage and stays empty.
 """
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.llm import bpe, decontamination, language_id, line_dedup, near_dedup
 from wicketlake.llm.queries import default_tokenizer
+from wicketlake.session import build_session
 from wicketlake.sources.tables import table_path
 from wicketlake.storage.scratch import materialize, working_copy
 
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with stored.pop_all():
                 docs = stored.enter_context(working_copy(stage(spark, docs, sf_dir)))
         return materialize(last(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
