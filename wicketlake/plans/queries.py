@@ -1,7 +1,7 @@
 """The build, the refresh and the merge as jobs over a folder of input tables.
 
 Each returns figures read back from the tables it wrote. Unless a warehouse is given as ``into``,
-those tables are temporary.
+or a folder as ``root``, those tables are temporary.
 """
 
 from datetime import UTC, datetime
@@ -44,7 +44,10 @@ def warehouse_refresh(
 
 
 def merge_corrected_matches(
-    spark: SparkSession, data_dir: str, built_at: datetime = LAST_FULL_BUILD
+    spark: SparkSession,
+    data_dir: str,
+    built_at: datetime = LAST_FULL_BUILD,
+    root: str | None = None,
 ) -> DataFrame:
     """Build the facts from the rows loaded before ``built_at``, then merge in all later rows.
 
@@ -53,7 +56,7 @@ def merge_corrected_matches(
     raw_matches = read_table(spark, data_dir, "raw_matches")
     team_renames = read_table(spark, data_dir, "team_renames")
     is_earlier = F.col("loaded_at") < F.lit(built_at)
-    facts = merge.open_facts(spark, scratch_folder(spark, "facts"))
+    facts = merge.open_facts(spark, root or scratch_folder(spark, "facts"))
     merge.merge(facts, raw_matches.where(is_earlier), team_renames)
     actions = merge.merge(facts, raw_matches.where(~is_earlier), team_renames)
 
