@@ -10,6 +10,8 @@ from wicketlake.models.registry import MARTS
 from wicketlake.reports import matches, measures, overview, players, seasons, teams
 from wicketlake.reports.slicers import Slicers, matches_in_view
 
+CARDS = ("executive", "coverage", "page-cards", "match-cards", "season-headlines")
+
 
 @pytest.fixture(scope="module")
 def league(spark):
@@ -108,7 +110,7 @@ def test_thresholds_are_parameters(league):
 def test_with_nothing_in_view_only_cards_have_a_row(league, name):
     rows = REPORTS[name](league, Slicers(season="1900", team="Owls", player="Ash")).collect()
 
-    assert len(rows) == (name in ("page-cards", "match-cards", "season-headlines"))
+    assert len(rows) == (name in CARDS)
 
 
 @pytest.mark.parametrize(
