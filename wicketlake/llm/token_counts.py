@@ -8,10 +8,11 @@ With T tokens there are fewer than sqrt(2 T) + 1 lengths, so the histogram stays
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wicketlake.llm.bpe import Tokenizer, count_tokens
+from wicketlake.storage.scratch import materialize
 
 _LENGTHS_PER_BLOCK = 64
 
@@ -25,7 +26,8 @@ def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     ``total_tokens`` are the same in every row.
     """
     lengths = count_tokens(docs.select("text"), tokenizer)
-    return with_suffix_sums(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
+    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    return with_suffix_sums(materialize(counts, "lengths"))
 
 
 def with_suffix_sums(counts: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def with_suffix_sums(counts: DataFrame) -> DataFrame:
         {"block": F.floor(length / _LENGTHS_PER_BLOCK), "tokens": length * F.col("n_docs")}
     )
 
-    def above(name: str, order: Window) -> Column:
+    def above(name: str, order: WindowSpec) -> Column:
         earlier = order.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
