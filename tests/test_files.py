@@ -66,7 +66,7 @@ def test_each_reader_takes_a_folder(spark, empty_dir, tmp_path):
 
     assert [[row.raw_payload for row in rows] for rows in found] == [
         ['{"id":1}'],
-        ['{"id":2}'],
+        ['{"id": 2}'],
         ['{"id":3}'],
     ]
 
