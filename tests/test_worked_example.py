@@ -239,14 +239,16 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
+def results(request, spark, tmp_path_factory):
+    """The selected cases run side by side."""
     folder = write_tables(tmp_path_factory.mktemp("season"), **TABLES)
 
     def run(name):
         return JOBS[name](spark, folder, **OPTIONS.get(name, {})).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
     with JobPool(spark, 4) as pool:
-        yield {name: pool.submit(run, name) for name in EXPECTED}
+        yield {case["name"]: pool.submit(run, case["name"]) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
