@@ -2,7 +2,8 @@
 
 With shingles ordered from rare to frequent, two similar sets must have one in common among their
 first few. Sets with the same size and the same such prefix form a group. Pairs of groups are
-filtered by prefix, size and position, and only the members of surviving pairs are compared.
+filtered by prefix, size and position, and by the parity bitmaps of Sandes, Teodoro and Melo (2020).
+Only the members of surviving pairs are compared.
 
 To find components, a pair that is already connected need not be compared. So sets are first
 compared with one leader each, which connects a large family of near copies in linear time. Groups
@@ -30,6 +31,12 @@ Store = Callable[[DataFrame], DataFrame]
 _FEW_PAIRS = 16
 _GOOD_PROGRESS = 0.75
 
+# Each shingle flips one bit of its set's bitmap, so sets differ at least as much as their bitmaps.
+# A cell has, for each 64-bit word, the bits that all of its members have and those that any has.
+_WORDS = range(4)
+_BITMAPS = tuple(f"{members}{word}" for word in _WORDS for members in ("all", "any"))
+_OUTLINE = ("cell", "size", "rest", "n_shared", *_BITMAPS)
+
 
 @dataclass(frozen=True)
 class _Cells:
@@ -96,6 +103,7 @@ class PrefixJoin:
                     "n_shared": F.size("shingles"),
                     "centrality": classes / F.col("size"),
                     "node": F.monotonically_increasing_id(),
+                    **{f"bits{word}": _bitmap_word(word) for word in _WORDS},
                 }
             )
         )
@@ -108,6 +116,8 @@ class PrefixJoin:
                 F.max(F.struct("centrality", F.col("node").alias("cell"))).alias("head"),
                 F.count("*").alias("weight"),
                 salts_seen(),
+                *(F.bit_and(f"bits{word}").alias(f"all{word}") for word in _WORDS),
+                *(F.bit_or(f"bits{word}").alias(f"any{word}") for word in _WORDS),
                 *(F.first(name).alias(name) for name in alike),
             )
         )
@@ -117,6 +127,8 @@ class PrefixJoin:
             "component",
             "size",
             "weight",
+            "n_shared",
+            *_BITMAPS,
             (F.col("n_shared") - F.col("position")).alias("rest"),
         )
         members = salted_join(sets, cells.select("place", "salts", "head.cell"), "place")
@@ -126,16 +138,21 @@ class PrefixJoin:
         return (100 + self._percent) * overlap.cast("long") >= self._percent * (size + other_size)
 
     def _filtered(self, entries: DataFrame, probes: DataFrame) -> DataFrame:
-        """Pair entries with the ``other`` ones of their shingle, if enough of both sets is left."""
+        """Pair entries with the ``other`` ones of their shingle, if they may overlap enough."""
         other = F.struct(*(name for name in probes.columns if name not in ("shingle", "salts")))
         probes = probes.select("shingle", "salts", other.alias("other"))
         pairs = salted_join(entries, probes, "shingle")
-        at_most = F.least("rest", "other.rest")
+        differing = sum(
+            F.expr(f"bit_count(all{word} & ~other.any{word} | other.all{word} & ~any{word})")
+            for word in _WORDS
+        )
+        by_bitmaps = F.shiftright(F.col("n_shared") + F.col("other.n_shared") - differing, 1)
+        at_most = F.least("rest", "other.rest", by_bitmaps)
         return pairs.where(self._is_enough(at_most, F.col("size"), F.col("other.size")))
 
     def _with_leaders(self, cells: _Cells, entries: DataFrame, priority: Column) -> DataFrame:
         """Pair each set with one other: the best of the cells that lead its prefix shingles."""
-        leader = F.max(F.struct(priority.alias("priority"), "cell", "size", "rest"))
+        leader = F.max(F.struct(priority.alias("priority"), *_OUTLINE))
         leaders = entries.groupBy("shingle").agg(leader.alias("leader"), salts_seen())
         chosen = (
             self._filtered(entries, leaders.select("shingle", "salts", "leader.*"))
@@ -147,7 +164,7 @@ class PrefixJoin:
     def _open_pairs(self, cells: _Cells, entries: DataFrame) -> DataFrame:
         """Of two cells in different components, at least one is outside the largest."""
         probes = entries.where("outside").select(
-            "shingle", F.col("all_salts").alias("salts"), "cell", "component", "size", "rest"
+            "shingle", F.col("all_salts").alias("salts"), "component", *_OUTLINE
         )
         pairs = self._filtered(entries, probes).where("component != other.component")
         return _expanded(pairs, cells)
@@ -171,6 +188,11 @@ class PrefixJoin:
         return known if links.isEmpty() else smallest_connected(links.union(known))
 
 
+def _bitmap_word(word: int) -> Column:
+    flipped = f"if((one >> 6) % {len(_WORDS)} = {word}, bits ^ (1L << int(one & 63)), bits)"
+    return F.expr(f"aggregate(shingles, 0L, (bits, one) -> {flipped})")
+
+
 def _contested(entries: DataFrame) -> DataFrame:
     """The entries of shingles in several components; ``outside`` of that which has the most."""
     share = F.sum("weight").alias("share")
