@@ -19,7 +19,7 @@ from wicketlake.llm.salting import salted, salted_join, salts_seen
 from wicketlake.operators.combine import stacked
 from wicketlake.storage.scratch import materialize, working_copy
 
-_SHINGLES_PER_BUCKET = 3_000_000
+_SHINGLES_PER_BUCKET = 2_000_000
 _MIN_BUCKETS_PER_PASS = 24
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
