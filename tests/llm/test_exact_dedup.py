@@ -60,3 +60,4 @@ def test_the_index_is_sorted_and_joined_without_being_shuffled(spark, tmp_path):
     plan = plan_of(DigestIndex(spark, str(tmp_path)).unseen(spark.createDataFrame(digests)))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange") < plan.index("partial_max")

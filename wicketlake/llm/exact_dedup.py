@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wicketlake.llm.corpus import document_key, newest_first, one_row_each, whole_text
 from wicketlake.llm.salting import salted, salted_join, salts_seen
 from wicketlake.llm.sorted_tables import SortedTable, index_settings
+from wicketlake.operators.lookup import without_keys
 from wicketlake.storage.scratch import materialize, scratch_folder
 
 
@@ -32,8 +33,8 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that rows of ``digest`` and ``doc_id`` would add."""
-        winners = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return winners.join(self.entries(), "digest", "left_anti")
+        keep_id = F.max("doc_id").alias("keep_id")
+        return without_keys(digests.groupBy("digest"), self.entries(), "digest", keep_id)
 
     def add(self, digests: DataFrame) -> None:
         self._table.append(self.unseen(digests))
