@@ -18,7 +18,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.llm.salting import salted, salted_join, salts_seen
+from wicketlake.llm.salting import in_shares, salted, salted_join, salts_seen
 from wicketlake.llm.shingles import HASH_BITS, set_size
 from wicketlake.operators.components import smallest_connected
 from wicketlake.operators.lookup import attach
@@ -31,6 +31,8 @@ Store = Callable[[DataFrame], DataFrame]
 _FEW_PAIRS = 16
 _GOOD_PROGRESS = 0.75
 
+_PAIRS_PER_SHARE = 256
+
 # Each shingle flips one bit of its set's bitmap, so sets differ at least as much as their bitmaps.
 # A cell has, for each 64-bit word, the bits that all of its members have and those that any has.
 _WORDS = range(4)
@@ -170,11 +172,15 @@ class PrefixJoin:
         return _expanded(pairs, cells)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
+        """One leader may be the ``other`` of most sets, so each share of them gets its copy."""
+        pairs = self._store(pairs.select("node", "other"))
+        pairs = in_shares(pairs, "other", "node", _PAIRS_PER_SHARE)
         sets = self.sets.select("node", "size", "shingles")
+        others = sets.toDF("other", "other_size", "other_shingles")
+        copies = pairs.select("other", "share").distinct().join(others, "other")
         overlaps = (
-            pairs.select("node", "other")
-            .join(sets.toDF("other", "other_size", "other_shingles"), "other")
-            .join(sets, "node")
+            pairs.join(sets, "node")
+            .join(copies, ["other", "share"])
             .withColumn("intersection", F.size(F.array_intersect("shingles", "other_shingles")))
         )
         return overlaps.where(

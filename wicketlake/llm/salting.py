@@ -29,3 +29,15 @@ def salted_join(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     ).otherwise(F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1))
     repeated = summary.withColumn("salt", F.explode(salts)).drop("salts")
     return rows.join(repeated, [key, "salt"]).drop("salt")
+
+
+def in_shares(rows: DataFrame, key: str, spread_by: str, share_rows: int) -> DataFrame:
+    """Add ``share``, which deals the rows of each key into parts of about ``share_rows``.
+
+    Unlike salts, shares follow the size of a key: a rare one has one, a frequent one any number.
+    That suits a summary that is too wide to be repeated without need.
+    """
+    rows = salted(rows, spread_by)
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / share_rows).alias("share"), salts_seen())
+    share = F.pmod(F.xxhash64(spread_by), F.col("share"))
+    return salted_join(rows, sizes, key).withColumn("share", share)
