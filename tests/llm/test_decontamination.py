@@ -85,3 +85,25 @@ def test_an_equal_hash_alone_is_no_hit_and_only_hits_are_shuffled(spark):
     assert "BroadcastHashJoin" in plan_of(hits)
     assert plan_of(hits).count("Exchange hashpartitioning") == 1
     assert hits.isEmpty()
+
+
+def test_the_filter_for_a_large_benchmark_keeps_every_hit_and_little_else(spark):
+    words = [f"w{n}" for n in range(20_000)]
+    known = decontamination.benchmark_windows(benchmark_of(spark, [" ".join(words[:1009])]), 10)
+
+    likely = decontamination.likely_windows(documents(spark, [" ".join(words)]), known, [10])
+
+    plan = plan_of(likely)
+    assert plan.index("BroadcastExchange") < plan.index("Exchange hashpartitioning")
+    starts = {row.start for row in likely.collect()}
+    assert starts >= set(range(1000)) and len(starts) < 1010
+
+
+def test_a_benchmark_beyond_the_broadcast_bound_gives_the_same_overlaps(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
+
+    def overlaps(**options):
+        return sorted(map(str, decontamination.find_overlaps(docs, benchmark, **options).collect()))
+
+    assert overlaps(max_broadcast_bytes=0) == overlaps() != []

@@ -2,7 +2,8 @@
 
 The items' word n-grams are hashed and broadcast. Every window of every document is looked up by
 its hash during the scan, and a hit counts only if the words themselves agree. Only hits are
-shuffled. Everything here is DataFrame code.
+shuffled. Of a benchmark that is too large for that, a Bloom filter of bounded size is broadcast,
+and the windows that pass it are shuffled. Everything here is DataFrame code.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. An item
 with fewer words than a window is one window; one without words matches nothing. Rows that share an
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.llm.corpus import document_key, whole_text, with_findings, without
 from wicketlake.llm.expressions import lower_ascii, without_positions
+from wicketlake.llm.salting import salted, salted_join, salts_seen
 from wicketlake.storage.scratch import materialize, working_copy
 
 WINDOW_WORDS = 10
@@ -21,6 +23,8 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _ROW_OVERHEAD_BYTES = 100
+# With this many blocks of 64 bits, ten million windows let about 2% of all others pass.
+_FILTER_BLOCKS = 2**21
 
 
 def find_overlaps(
@@ -32,16 +36,20 @@ def find_overlaps(
     """One stored row for each document that has a window of an item (``item_id``, ``text``).
 
     It has the document's ``key``, the 0-based numbers of its ``hit_words``, and the ``item_ids``
-    as sorted strings. Windows that need more than ``max_broadcast_bytes`` are joined by a shuffle
-    instead, with the same result.
+    as sorted strings. Windows that need more than ``max_broadcast_bytes`` are filtered and joined
+    by a salted shuffle instead, with the same result.
     """
     with working_copy(benchmark_windows(benchmark, window_words)) as windows:
         row_bytes = F.octet_length(F.concat_ws(",", "phrase", "item_ids")) + _ROW_OVERHEAD_BYTES
         size, widths = windows.agg(
             F.sum(row_bytes + 16 * F.size("item_ids")), F.collect_set("width")
         ).first()
-        known = F.broadcast(windows) if (size or 0) <= max_broadcast_bytes else windows
-        return materialize(scan(docs, known, sorted(widths) or [window_words]), "overlaps")
+        widths = sorted(widths) or [window_words]
+        if (size or 0) <= max_broadcast_bytes:
+            return materialize(scan(docs, F.broadcast(windows), widths), "overlaps")
+        with working_copy(salted(likely_windows(docs, windows, widths), "key", "start")) as likely:
+            wanted = likely.groupBy("hash").agg(salts_seen()).join(windows.drop("width"), "hash")
+            return materialize(_verified(salted_join(likely, wanted, "hash")), "overlaps")
 
 
 def overlap_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -84,14 +92,29 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def scan(docs: DataFrame, known: DataFrame, widths: list[int]) -> DataFrame:
     """Look up the documents' windows of the given ``widths`` among the ``known`` ones."""
+    return _verified(_document_windows(docs, widths).join(known.drop("width"), "hash"))
+
+
+def likely_windows(docs: DataFrame, known: DataFrame, widths: list[int]) -> DataFrame:
+    """The documents' windows that are ``known``, and a few others, found without a shuffle."""
+    block = F.pmod("hash", F.lit(_FILTER_BLOCKS))
+    bits = F.expr(" | ".join(f"(1L << int((hash >> {at}) & 63))" for at in (40, 46, 52)))
+    blocks = known.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("taken"))
+    passes = (block == F.col("block")) & (F.col("taken").bitwiseAND(bits) == bits)
+    return _document_windows(docs, widths).join(F.broadcast(blocks), passes, "left_semi")
+
+
+def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     texts = docs.select(document_key(), _words(lower_ascii(whole_text())).alias("words"))
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))))
-    # Checked after the join: as a join key, the phrase would be built for every window.
+    return _windows(texts.withColumn("width", F.explode(F.lit(widths))))
+
+
+def _verified(hits: DataFrame) -> DataFrame:
+    """Words are compared after the join: as a join key, a phrase would be built for each window."""
     verified = F.array_join("window", " ") == F.col("phrase")
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     return (
-        windows.join(known.drop("width"), "hash")
-        .groupBy("key")
+        hits.groupBy("key")
         .agg(
             _union(F.when(verified, covered)).alias("hit_words"),
             _union(F.when(verified, F.col("item_ids"))).alias("item_ids"),
