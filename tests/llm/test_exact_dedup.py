@@ -61,3 +61,20 @@ def test_the_index_is_sorted_and_joined_without_being_shuffled(spark, tmp_path):
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
     assert plan.index("LeftAnti") < plan.index("Exchange") < plan.index("partial_max")
+
+
+@pytest.mark.parametrize(("buckets", "files"), [(None, 2), (5, 5)])
+def test_a_compacted_index_has_a_file_per_bucket_and_every_text(spark, tmp_path, buckets, files):
+    rows = [(n, f"text {n}") for n in range(101)]
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for batch in (rows[:50], rows[50:100]):
+        index.admit(documents(spark, batch))
+
+    copy = index.compacted(str(tmp_path / "compact"), buckets)
+
+    assert len(list(tmp_path.glob("compact/digests/*.parquet"))) == files
+    assert_same_rows(copy.entries(), index.entries())
+    later = documents(spark, [(doc_id + 1000, text) for doc_id, text in rows])
+    assert_same_rows(copy.admit(later), [(1100, "text 100")])
+    with pytest.raises(ValueError, match="already holds"):
+        index.compacted(str(tmp_path / "grown"))

@@ -1,8 +1,8 @@
 """Exact deduplication against a persistent index of text digests.
 
 The index is bucketed and sorted by SHA-256. A batch is reduced to one row per digest, merged with
-the index by an anti join, and what is left is appended. The index itself is never shuffled or
-rewritten. Everything here is DataFrame code.
+the index by an anti join, and what is left is appended. No batch shuffles or rewrites the index.
+Everything here is DataFrame code.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,14 @@ class DigestIndex:
         schema = "digest binary, keep_id bigint"
         self._table = SortedTable(spark, f"{root}/digests", schema, "digest", buckets)
 
+    @classmethod
+    def empty(cls, spark: SparkSession, root: str, buckets: int | None = None) -> "DigestIndex":
+        """An index under a ``root`` that must hold no entries yet."""
+        index = cls(spark, root, buckets)
+        if not index.entries().isEmpty():
+            raise ValueError(f"{root} already holds an index; use DigestIndex.admit to extend it")
+        return index
+
     def entries(self) -> DataFrame:
         return self._table.read()
 
@@ -47,6 +55,15 @@ class DigestIndex:
         staying = winners.join(self.entries(), "digest").where("keep_id <=> key.doc_id")
         return one_row_each(docs, staying)
 
+    def compacted(self, root: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy under an unused ``root``, with one file per bucket and not one per batch too.
+
+        Give more ``buckets`` when the index has outgrown its own. This index stays as it is.
+        """
+        copy = DigestIndex.empty(self._table.spark, root, buckets or self._table.buckets)
+        copy.add(self.entries().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
 
 def find_copies(docs: DataFrame, batches: int = 3, index_root: str | None = None) -> DataFrame:
     """Say for every row which of the rows with the identical text stays: the largest ``doc_id``.
@@ -59,9 +76,7 @@ def find_copies(docs: DataFrame, batches: int = 3, index_root: str | None = None
     the size of each shuffle. Give an unused ``index_root`` to keep the index for later data.
     """
     spark = docs.sparkSession
-    index = DigestIndex(spark, index_root or scratch_folder(spark, "digest-index"))
-    if index_root and not index.entries().isEmpty():
-        raise ValueError(f"{index_root} already holds an index; use DigestIndex.admit to extend it")
+    index = DigestIndex.empty(spark, index_root or scratch_folder(spark, "digest-index"))
     # Row numbers are stored before they are used, so a repeated task cannot change them.
     numbered = _digests(docs).drop("key").withColumn("row", F.monotonically_increasing_id())
     rows = salted(materialize(numbered, "digests"), "row")
