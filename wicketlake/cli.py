@@ -27,7 +27,7 @@ from wicketlake.reports import queries as report_jobs
 from wicketlake.reports.slicers import Slicers
 from wicketlake.session import build_session
 from wicketlake.sources import downloads
-from wicketlake.sources.tables import SCHEMAS
+from wicketlake.sources.tables import LEDGER, RAW_TABLES, SCHEMAS
 from wicketlake.storage.warehouse import Layer, Warehouse
 from wicketlake.streaming import queries as stream_jobs
 
@@ -141,6 +141,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Rewrite the folders that loads have added to each raw table, and to the ledger, as one."""
+    store = RawStore(spark, _warehouse(spark, options).folder(Layer.RAW))
+    for table in (*RAW_TABLES.values(), LEDGER):
+        store.compact(table, options.skip)
+    return True
+
+
 def _unlock(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Release the lock of a refresh whose process was killed."""
     run_log(_warehouse(spark, options)).abandon()
@@ -191,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     running = add("run", _run, shown)
     running.add_argument("job", choices=JOBS)
     running.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+    compacting = add("compact", _compact, stored)
+    compacting.add_argument("--skip", type=int, default=0, help="oldest folders to leave alone")
     add("unlock", _unlock, stored)
     return parser
 
