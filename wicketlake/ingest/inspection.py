@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
@@ -28,6 +28,7 @@ def inspect(files: DataFrame) -> DataFrame:
     ``columns`` names the record's columns and ``filled`` those that hold a value. Records with
     equal ``fingerprint`` are duplicates. A file is readable if it has rows and none has a
     ``problem``; an archive without JSON members and a file of unknown format have no rows.
+    ``fault`` is the kind of that problem, and ``record_id`` the member's name or the position.
     """
     inspectors = {"zip": _inspect_archives, "json": _inspect_json, "csv": _inspect_csv}
     return stacked(
@@ -72,10 +73,18 @@ def _inspect_archives(files: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("flat", F.arrow_udf(_top_level_of_all, _FLAT_RECORD)(left_over))
     columns = F.coalesce(F.array_distinct(F.map_keys("fields")), "flat.columns")
     problem = F.coalesce(archives.member_problem(), F.concat("record_id", F.lit(_NO_OBJECT)))
-    return parsed.select(
+    fault = (
+        F.when(~F.col("is_unpacked"), "broken_archive")
+        .when(F.isnull("raw_payload"), "not_utf8")
+        .when(F.col("problem").endswith(_NO_OBJECT), "not_an_object")
+        .when(F.isnotnull("problem"), "invalid_json")
+    )
+    return parsed.withColumn("problem", F.when(columns.isNull(), problem)).select(
         "file_id",
+        "record_id",
         F.lit(True).alias("is_record"),
-        F.when(columns.isNull(), problem).alias("problem"),
+        "problem",
+        fault.alias("fault"),
         columns.alias("columns"),
         F.coalesce(filled["key"], "flat.filled").alias("filled"),
         F.col("record_id").alias("fingerprint"),
@@ -85,8 +94,10 @@ def _inspect_archives(files: DataFrame) -> DataFrame:
 def _inspect_csv(files: DataFrame) -> DataFrame:
     return csv_files.rows(files).select(
         "file_id",
+        "record_id",
         F.isnotnull("record_id").alias("is_record"),
         "problem",
+        _plain_fault("invalid_csv"),
         F.col("header").alias("columns"),
         F.filter("header", lambda _, index: F.get("cells", index) != "").alias("filled"),
         F.md5("raw_payload").alias("fingerprint"),
@@ -97,9 +108,26 @@ def _inspect_json(files: DataFrame) -> DataFrame:
     """The records are those under ``data`` if the document has that key."""
     flat = F.arrow_udf(_flatten_all, _FLAT_RECORD)("raw_payload")
     no_object = F.concat(F.lit("record "), "record_id", F.lit(_NO_OBJECT))
-    problem = F.coalesce("problem", F.when(F.isnull("flat.columns"), no_object)).alias("problem")
+    problem = F.coalesce("problem", F.when(F.isnull("flat.columns"), no_object))
     records = json_files.decode(files, unwrap="data").withColumn("flat", flat)
-    return records.select("file_id", F.isnotnull("record_id").alias("is_record"), problem, "flat.*")
+    return records.withColumn("problem", problem).select(
+        "file_id",
+        "record_id",
+        F.isnotnull("record_id").alias("is_record"),
+        "problem",
+        _plain_fault("invalid_json"),
+        "flat.*",
+    )
+
+
+def _plain_fault(invalid: str) -> Column:
+    problem = F.col("problem")
+    return (
+        F.when(problem == "not UTF-8", "not_utf8")
+        .when(problem.endswith(_NO_OBJECT), "not_an_object")
+        .when(problem.isNotNull(), invalid)
+        .alias("fault")
+    )
 
 
 def _flatten_all(records: pa.Array) -> pa.Array:

@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.ingest import audit, inspection, load, publish, validate
+from wicketlake.ingest import audit, findings, inspection, load, publish, validate
+from wicketlake.ingest.history import MatchArchive
 from wicketlake.ingest.load import RawStore
 from wicketlake.ingest.validate import REQUIRED_COLUMNS, RequiredColumns
 from wicketlake.operators.combine import side_by_side, stacked
@@ -79,6 +80,19 @@ def validate_raw_files(
     return (gate.require() if raise_on_errors else gate.report).drop("detail")
 
 
+def validation_findings(
+    spark: SparkSession,
+    data_dir: str,
+    required: RequiredColumns = REQUIRED_COLUMNS,
+    into: Warehouse | None = None,
+) -> DataFrame:
+    """The member, record or column at fault in each failed file, so that its sender can mend it."""
+    files, warehouse = _downloads(spark, data_dir), into or Warehouse.temporary(spark)
+    checked = validate.check_files(files, required)
+    validate.report(warehouse, checked)
+    return findings.report(warehouse, files, checked, required).drop("detail")
+
+
 def load_raw_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the landed files that the ledger does not know; returns what happened to each."""
     files = _downloads(spark, data_dir)
@@ -116,6 +130,13 @@ def load_restart(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return side_by_side(counts, ["dataset"]).fillna(0)
 
 
+def compact_match_copies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Archive the raw match history with each text once; returns the archived texts' figures."""
+    archive = MatchArchive(spark, root or scratch_folder(spark, "match-archive"))
+    archive.replace(read_table(spark, data_dir, "raw_matches"))
+    return archive.versions()
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load ledger against the raw tables, to find lost, unrecorded and miscounted files."""
     return audit.reconcile_ledger(partial(read_table, spark, data_dir))

@@ -47,18 +47,20 @@ def members(files: DataFrame) -> DataFrame:
 
     The text is null if the member cannot be inflated or is not UTF-8. A file that is not a whole
     archive gives one row with neither name nor text. The files' other columns are kept.
+    ``is_unpacked`` tells bytes that are not UTF-8 from damage.
     """
     cut = partial(_cut, Storage.of(files.sparkSession))
     packed = expand(files, ["content", "uri"], cut, _MEMBER, also=["file_name"])
     spread = packed.hint("rebalance", "file_id", "record_id")
     parts = ["data", "is_deflated", "length", "checksum"]
     inflated = expand(spread, parts, _inflate, "raw_payload binary")
-    return inflated.withColumn("raw_payload", decoded(F.col("raw_payload")))
+    data = F.col("raw_payload")
+    return inflated.withColumns({"is_unpacked": data.isNotNull(), "raw_payload": decoded(data)})
 
 
 def decode(files: DataFrame) -> DataFrame:
     """The ``members``, each with its ``problem`` if it has one."""
-    return members(files).withColumn("problem", member_problem())
+    return members(files).withColumn("problem", member_problem()).drop("is_unpacked")
 
 
 @cache

@@ -134,6 +134,8 @@ def _cut(
             yield {"record_id": str(number), "raw_payload": text, "field_count": field_count}
         if number is None:
             yield {}
+    except UnicodeDecodeError:
+        yield {"problem": "not UTF-8"}
     except ValueError:
         yield {"problem": "not valid UTF-8 JSON"}
 
