@@ -125,6 +125,9 @@ def test_a_clean_refresh_succeeds_and_a_second_changes_nothing(spark, warehouse)
 
     assert marts["fact_matches"].total() == 2 and marts["fact_deliveries"].total() == 4
     assert run() == marts
+    built = sum(rows.total() for rows in marts.values())
+    stages = run_log(warehouse).stages().where("status = 'pass'").orderBy("run", "position")
+    assert [row.accepted for row in stages.collect()] == [2, 2, 3, built, 123, 2, 2, 0, built, 123]
 
 
 def test_a_stage_is_tried_three_times_and_then_stops_the_refresh(spark, warehouse, monkeypatch):
@@ -135,6 +138,7 @@ def test_a_stage_is_tried_three_times_and_then_stops_the_refresh(spark, warehous
             attempts.append(stage)
             if attempts.count(stage) <= times:
                 raise OSError("made to fail")
+            return spark.sql("SELECT true AS published")
 
         return work
 
@@ -148,6 +152,10 @@ def test_a_stage_is_tried_three_times_and_then_stops_the_refresh(spark, warehous
     outcome = run_log(warehouse).last_outcome()
     assert attempts == ["publish"] * 3 + ["load"] * 3
     assert (outcome["status"], outcome["last_stage"]) == ("crashed", "load")
+    assert_same_rows(
+        run_log(warehouse).stages().select("stage", "attempts", "status", "accepted"),
+        [("publish", 3, "pass", 1), ("validate", 1, "pass", 1), ("load", 3, "crashed", None)],
+    )
     assert not spark.catalog.tableExists(warehouse.qualified(Layer.ANALYTICS, "dim_team"))
 
 

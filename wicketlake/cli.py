@@ -103,6 +103,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     files = downloads.from_folder(spark, options.downloads, options.expect)
     result = refresh(_warehouse(spark, options), files, _team_renames(spark, options), settings)
     result.tests.report.show(truncate=False)
+    if result.column_tests:
+        result.column_tests.report.where("failures > 0").show(truncate=False)
     mart_sizes(result.models).show(truncate=False)
     return result.succeeded
 

@@ -4,7 +4,8 @@ Each returns figures read back from the tables it wrote. Unless a warehouse is g
 or a folder as ``root``, those tables are temporary.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.plans import merge
 from wicketlake.plans.build import build, mart_sizes
-from wicketlake.plans.refresh import RefreshSettings, refresh
+from wicketlake.plans.refresh import RefreshResult, RefreshSettings, refresh, run_log
 from wicketlake.quality.queries import SNAPSHOT_FRESHNESS
 from wicketlake.sources import downloads
 from wicketlake.sources.tables import earlier_loads, read_table
@@ -20,6 +21,7 @@ from wicketlake.storage.scratch import scratch_folder
 from wicketlake.storage.warehouse import Warehouse
 
 LAST_FULL_BUILD = datetime(2025, 6, 24, tzinfo=UTC)
+STAGE_MINUTES = {"publish": 30, "validate": 20, "load": 120, "build": 60, "test": 60}
 
 
 def build_star_schema(
@@ -34,15 +36,32 @@ def warehouse_refresh(
     spark: SparkSession, data_dir: str, into: Warehouse | None = None
 ) -> DataFrame:
     """Refresh from the landed files; returns each mart's size and whether both gates passed."""
-    result = refresh(
-        into or Warehouse.temporary(spark),
-        downloads.from_table(read_table(spark, data_dir, "landed_files")),
-        read_table(spark, data_dir, "team_renames"),
-        RefreshSettings(freshness=SNAPSHOT_FRESHNESS, earlier_loads=earlier_loads(data_dir)),
-    )
+    result = _refresh(into or Warehouse.temporary(spark), data_dir)
     return mart_sizes(result.models).withColumn("succeeded", F.lit(result.succeeded))
 
 
+def refresh_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    stage_minutes: Mapping[str, int] = STAGE_MINUTES,
+    into: Warehouse | None = None,
+) -> DataFrame:
+    """Refresh under time limits and every declared test; returns this run's log of stages.
+
+    Publishing and validation count files. The load accepts records and rejects blocked files, the
+    build counts the marts' rows, and the last stage counts tests.
+    """
+    warehouse = into or Warehouse.temporary(spark)
+    limits = {stage: timedelta(minutes=minutes) for stage, minutes in stage_minutes.items()}
+    result = _refresh(warehouse, data_dir, stage_time_limits=limits, all_column_tests=True)
+    stages = run_log(warehouse).stages().where(F.col("run") == result.run)
+    return (
+        stages.drop("run", "attempts", "seconds")
+        .withColumn("time_limit_minutes", F.col("time_limit_minutes").cast("int"))
+        .withColumn("succeeded", F.lit(result.succeeded))
+    )
+
+
 def merge_corrected_matches(
     spark: SparkSession,
     data_dir: str,
@@ -82,3 +101,12 @@ def merge_corrected_matches(
         "performances",
         "total_runs",
     ).fillna(0)
+
+
+def _refresh(warehouse: Warehouse, data_dir: str, **settings) -> RefreshResult:
+    return refresh(
+        warehouse,
+        downloads.from_table(read_table(warehouse.spark, data_dir, "landed_files")),
+        read_table(warehouse.spark, data_dir, "team_renames"),
+        RefreshSettings(SNAPSHOT_FRESHNESS, earlier_loads=earlier_loads(data_dir), **settings),
+    )

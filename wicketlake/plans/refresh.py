@@ -6,15 +6,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from threading import Event, Thread
+from time import monotonic
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wicketlake.gate import Gate
 from wicketlake.ingest import load, publish, validate
 from wicketlake.ingest.load import RawStore
 from wicketlake.models.registry import Models
-from wicketlake.plans.build import build
+from wicketlake.plans.build import build, mart_sizes
 from wicketlake.plans.run_log import RunLog
 from wicketlake.quality import suite
 from wicketlake.quality.expectations import Severity
@@ -56,14 +58,16 @@ class RefreshSettings:
 class RefreshResult:
     """What happened to each file, the stored models, and the verdict of each data test."""
 
+    run: int
     files: Gate
     models: Models
     tests: Gate
+    column_tests: Gate | None = None
 
     @property
     def succeeded(self) -> bool:
         """Whether no fetch was blocked and no test found an error."""
-        return self.files.passed and self.tests.passed
+        return all(gate.passed for gate in (self.files, self.tests, self.column_tests) if gate)
 
 
 def refresh(
@@ -74,16 +78,35 @@ def refresh(
     Bad data does not stop the refresh: a blocked fetch adds nothing, the others go on, and the
     run is recorded as failed. A stage that crashes is retried, and if it keeps crashing no later
     stage runs. Every stage can be repeated safely, so a refresh is resumed by starting it again.
+    Each stage's outcome, counts, attempts and duration are added to the ``run_log``.
     """
+    log = run_log(warehouse)
+
+    def stage[T](name: str, work: Callable[[], T], tally: Callable[[T], tuple[int, int]]) -> T:
+        limit, started = settings.stage_time_limits.get(name), monotonic()
+        entry = {
+            "run": outcome["run"],
+            "stage": name,
+            "position": STAGES.index(name) + 1,
+            "time_limit_minutes": None if limit is None else limit / timedelta(minutes=1),
+            "status": "crashed",
+            "attempts": 0,
+        }
 
-    def stage[T](name: str, work: Callable[[], T]) -> T:
         def attempt() -> T:
-            with _deadline(warehouse.spark, settings.stage_time_limits.get(name)):
-                return work()
+            entry["attempts"] += 1
+            with _deadline(warehouse.spark, limit):
+                done = work()
+                entry["accepted"], entry["rejected"] = tally(done)
+            entry["status"] = "error" if entry["rejected"] else "pass"
+            return done
 
         _log.info("Starting stage %s", name)
         outcome["last_stage"] = name
-        return _with_retries(attempt, settings, expired)
+        try:
+            return _with_retries(attempt, settings, expired)
+        finally:
+            log.record_stage(entry | {"seconds": monotonic() - started})
 
     def raw_store() -> RawStore:
         return RawStore(warehouse.spark, warehouse.folder(Layer.RAW), settings.earlier_loads)
@@ -96,21 +119,31 @@ def refresh(
     def load_files() -> Gate:
         return load.blocked_files(load.load(raw_store(), files, checked))
 
-    tests = suite.refresh_tests(settings.freshness, settings.severities, settings.all_column_tests)
+    def build_models() -> Models:
+        return build(warehouse, inputs(raw_store(), team_renames))
+
+    def test_models() -> list[Gate]:
+        gates = [suite.run_tests(warehouse, models, tests)]
+        if settings.all_column_tests:
+            gates.append(suite.run_column_tests(warehouse, models))
+        return gates
+
+    tests = suite.refresh_tests(settings.freshness, settings.severities)
     with (
         _deadline(warehouse.spark, settings.time_limit) as expired,
-        run_log(warehouse).exclusive_run(settings.time_limit) as outcome,
+        log.exclusive_run(settings.time_limit) as outcome,
     ):
-        stage("publish", lambda: publish.publish(files, f"{warehouse.root}/raw_zone"))
-        checked = stage("validate", validate_files)
-        loaded = stage("load", load_files)
-        models = stage("build", lambda: build(warehouse, inputs(raw_store(), team_renames)))
-        tested = stage("test", lambda: suite.run_tests(warehouse, models, tests))
-        result = RefreshResult(loaded, models, tested)
+        raw_zone = f"{warehouse.root}/raw_zone"
+        stage("publish", lambda: publish.publish(files, raw_zone), _rows_by("published"))
+        checked = stage("validate", validate_files, _rows_by("errors = ''"))
+        loaded = stage("load", load_files, _records_and_blocked_files)
+        models = stage("build", build_models, _mart_rows)
+        tested = stage("test", test_models, _tests_by_verdict)
+        result = RefreshResult(outcome["run"], loaded, models, *tested)
         outcome.update(
             status="succeeded" if result.succeeded else "failed",
             blocked_files=loaded.errors,
-            failed_tests=tested.errors,
+            failed_tests=sum(gate.errors for gate in tested),
         )
     return result
 
@@ -124,6 +157,24 @@ def inputs(store: RawStore, team_renames: DataFrame) -> TableSource:
     return lambda name: team_renames if name == "team_renames" else store.table(name)
 
 
+def _rows_by(condition: str) -> Callable[[DataFrame], tuple[int, int]]:
+    accepted = F.count_if(F.expr(condition))
+    return lambda rows: rows.agg(accepted, F.count("*") - accepted).first()
+
+
+def _records_and_blocked_files(loaded: Gate) -> tuple[int, int]:
+    return loaded.report.agg(F.sum("records_loaded")).first()[0] or 0, loaded.errors
+
+
+def _mart_rows(models: Models) -> tuple[int, int]:
+    return mart_sizes(models).agg(F.sum("row_count")).first()[0], 0
+
+
+def _tests_by_verdict(gates: list[Gate]) -> tuple[int, int]:
+    failed = sum(gate.errors for gate in gates)
+    return sum(gate.report.count() for gate in gates) - failed, failed
+
+
 @contextmanager
 def _deadline(spark: SparkSession, limit: timedelta | None) -> Iterator[Event]:
     """After ``limit``, set the event and keep cancelling the Spark jobs that the block starts."""

@@ -4,11 +4,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wicketlake.storage.folder import Folder
 
-_STARTED, _ENDED = ".started.json", ".ended.json"
+_STARTED, _ENDED, _STAGE = ".started.json", ".ended.json", ".stage.json"
+_STAGE_SCHEMA = (
+    "run bigint, stage string, position int, time_limit_minutes double, accepted bigint, "
+    "rejected bigint, status string, attempts int, seconds double"
+)
 
 
 class RefreshInProgressError(RuntimeError):
@@ -19,8 +23,17 @@ class RunLog:
     """Numbered pairs of files: creating a run's first file is what takes the lock."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._folder = Folder(spark, path)
 
+    def stages(self) -> DataFrame:
+        """Each stage of every run so far. Its ``status`` is pass, error or crashed."""
+        reader = self._spark.read.schema(_STAGE_SCHEMA)
+        return reader.json(self._folder.path, pathGlobFilter=f"*{_STAGE}")
+
+    def record_stage(self, entry: dict) -> None:
+        self._folder.create(_name(entry["run"], f"-{entry['position']}{_STAGE}"), entry)
+
     def last_outcome(self) -> dict | None:
         """How the last run ended; None if there was none, or if it has not ended."""
         return self._folder.read(_name(self._last_number(), _ENDED))
@@ -29,7 +42,7 @@ class RunLog:
     def exclusive_run(self, time_limit: timedelta | None) -> Iterator[dict]:
         """Hold the lock for a ``with`` block, and record the outcome that the block fills in."""
         number = self.start(time_limit)
-        outcome = {"status": "crashed"}
+        outcome = {"run": number, "status": "crashed"}
         try:
             yield outcome
         finally:
