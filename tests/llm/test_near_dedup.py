@@ -2,6 +2,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
@@ -14,6 +16,9 @@ from wicketlake.llm.near_dedup import (
     find_links,
 )
 from wicketlake.llm.prefix_join import PrefixJoin
+from wicketlake.llm.shingles import ShingleSets, _packed, shared_shingles
+
+NOTHING_HOT = (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
 def shingles_of(text, width=5):
@@ -100,3 +105,34 @@ def test_large_families_are_connected_without_comparing_all_their_pairs(spark, m
 
     assert sorted(row.doc_id for row in kept.collect()) == [-2, -1, 0, 1]
     assert sum(compared) < 5 * len(texts)
+
+
+def test_a_shingle_costs_the_same_in_any_number_of_buckets():
+    texts = [" ".join(f"w{number}-{place}" for place in range(200)) for number in range(1000)]
+    sets = ShingleSets.of(pa.array(texts), 5)
+
+    few, many = (_packed(sets, NOTHING_HOT, range(buckets)).nbytes for buckets in (8, 800))
+
+    assert many < 1.1 * few
+
+
+def test_a_common_phrase_or_an_exact_copy_does_not_send_a_set_to_the_join(spark):
+    texts = [" ".join(f"w{number}-{place}" for place in range(40)) for number in range(30)]
+    texts = [f"{text} as they all say in the end" for text in texts]
+    docs = documents(spark, [*texts, *texts, f"{texts[0]} again"]).repartition(5)
+
+    shared = shared_shingles(docs, 5, 75, spark.sparkContext.broadcast(NOTHING_HOT), range(50))
+
+    assert [len(row.shingles) for row in shared.collect() if row.shingles] == [43, 43]
+
+
+def test_words_are_told_apart_by_every_byte_and_end_with_their_text():
+    # Made-up words that differ in one place, or only by a trailing NUL.
+    words = ["a" * n + mark + "a" * m for n in range(36) for m in range(36) for mark in "é\0"]
+    texts = ["", *words, " \t\n\x0b\x0c\r", "\r".join(words).replace("a", "A"), ""]
+
+    sets = ShingleSets.of(pa.array(texts), 1)
+
+    assert list(np.diff(sets.offsets)) == [len(shingles_of(text, 1)) for text in texts]
+    assert len(set(sets.shingles)) == len(words)
+    assert len(ShingleSets.of(pa.array(["", ""]), 5).shingles) == 0

@@ -108,7 +108,8 @@ def _joined(docs: DataFrame, settings: JoinSettings) -> Iterator[tuple[DataFrame
         buckets = max(total // _SHINGLES_PER_BUCKET, _MIN_BUCKETS_PER_PASS * settings.passes)
         with ExitStack() as parts:
             shares = (range(first, buckets, settings.passes) for first in range(settings.passes))
-            found = (shingles.shared_shingles(docs, settings.shingle_words, hot, s) for s in shares)
+            width, percent = settings.shingle_words, settings.min_percent
+            found = (shingles.shared_shingles(docs, width, percent, hot, s) for s in shares)
             shared = stacked(parts.enter_context(working_copy(part)) for part in found)
             join = PrefixJoin(shared, settings.min_percent, store)
         yield salted(named.select("key", "set_id"), "key"), join

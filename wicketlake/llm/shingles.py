@@ -16,15 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from wicketlake.functions.shipping import ship_with_tasks
-from wicketlake.llm.batches import (
-    cut_bytes,
-    lists,
-    look_up,
-    offsets_of,
-    over_texts,
-    slices,
-    split_words,
-)
+from wicketlake.llm.batches import cut_bytes, lists, look_up, offsets_of, over_texts, slices, utf8
 from wicketlake.llm.corpus import document_key, whole_text
 
 ship_with_tasks(__name__)
@@ -35,6 +27,15 @@ MAX_HOT_SHINGLES = 2**20
 _MIN_HOT_COUNT = 1000
 _MIN_COUNT_IN_SLICE = 4
 _ID_BYTES = 16
+_LOW_BITS = 2**22 - 1
+_LONG_WORD_BYTES = 32
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# Up to here, a shingle's class of frequency is its count.
+_LAST_EXACT_CLASS = 15
+
+_SETS_PER_BLOCK = 2**16
+_MEMBER = np.dtype([("id", f"V{_ID_BYTES}"), ("dealt", np.int32)])
+_PIECE = "block binary, members binary, owners binary, shingles binary"
 
 
 @dataclass(frozen=True)
@@ -46,10 +47,9 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.StringArray, width: int) -> "ShingleSets":
-        distinct, occurrences, word_offsets = split_words(pc.ascii_lower(texts))
-        hashes = np.fromiter(map(xxh3_64_intdigest, np.asarray(distinct)), np.uint64, len(distinct))
+        hashes, word_offsets = _hashed_words(pc.ascii_lower(texts))
         # Zeros follow each text, so that one with fewer words than a shingle still has one.
-        words = np.insert(hashes[occurrences], np.repeat(word_offsets[1:], width), 0)
+        words = np.insert(hashes, np.repeat(word_offsets[1:], width), 0)
         mixed = np.zeros(len(words) - width + 1, np.uint64)
         for place in range(width):
             mixed ^= words[place : place + len(mixed)]
@@ -77,7 +77,7 @@ def name_sets(docs: DataFrame, width: int) -> DataFrame:
         sets = ShingleSets.of(texts, width)
         values, counts = np.unique(sets.shingles, return_counts=True)
         common = counts >= _MIN_COUNT_IN_SLICE
-        chosen = look_up(values[common], counts[common], sets.shingles, 0) > 0
+        chosen = _values_of(values[common], counts[common], sets.shingles) > 0
         listed = lists(sets.shingles[chosen], offsets_of(chosen)[sets.offsets])
         return pa.StructArray.from_arrays([pa.array(sets.ids), listed], ["set_id", "common"])
 
@@ -97,29 +97,78 @@ def hot_shingles(named: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["shingle"].to_numpy(), table["count"].to_numpy()
 
 
-def shared_shingles(docs: DataFrame, width: int, hot: Broadcast, buckets: range) -> DataFrame:
+def shared_shingles(
+    docs: DataFrame, width: int, percent: int, hot: Broadcast, buckets: range
+) -> DataFrame:
     """Rows of ``set_id`` and some of its ``shingles``: those that another set may have too.
 
     Shingles are dealt into ``buckets.stop`` buckets, packed as bytes, and counted there; only the
     buckets in the range are worked on. A hot shingle is dealt by its set instead, as its count is
     known. The bits above each returned hash hold a class of frequency, so that sorting the numbers
     puts the rarest first.
+
+    Sets travel in blocks, and a shingle carries only its set's place in the block, so its cost is
+    the same for any number of buckets. Shared shingles return to their block, which drops the sets
+    that have too many unshared ones to overlap any other by ``percent``.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch[0]):
-                yield _packed(ShingleSets.of(texts, width), hot.value, buckets)
+            for first in range(0, len(batch), _SETS_PER_BLOCK):
+                for texts in slices(batch[0][first : first + _SETS_PER_BLOCK]):
+                    yield _packed(ShingleSets.of(texts, width), hot.value, buckets)
 
     def count(bucket: pa.Table) -> pa.Table:
         return _shared(bucket, hot.value)
 
-    return (
+    def gather(block: pa.Table) -> pa.Table:
+        return _gathered(block, percent)
+
+    sets = (
         docs.select(F.make_valid_utf8(whole_text()))
-        .mapInArrow(deal, "bucket bigint, set_ids binary, lengths binary, shingles binary")
+        .mapInArrow(deal, f"bucket bigint, {_PIECE}")
         .groupBy("bucket")
-        .applyInArrow(count, "set_id binary, shingles array<bigint>")
+        .applyInArrow(count, _PIECE)
+        .groupBy("block")
+        .applyInArrow(gather, "set_id binary, needed bigint, shingles array<bigint>")
+        .groupBy("set_id", "needed")
+        .agg(F.first("shingles").alias("shingles"), F.count("*").alias("blocks"))
     )
+    # A set was counted once for each block that has it, which does not make its shingles shared.
+    own = F.least("blocks", F.lit(_LAST_EXACT_CLASS))
+    shared = F.filter("shingles", lambda one: F.shiftright(one, HASH_BITS) > own)
+    shingles = F.when(F.col("blocks") > 1, shared).otherwise(F.col("shingles"))
+    return sets.withColumn("shingles", shingles).where("size(shingles) >= needed").drop("needed")
+
+
+def _hashed_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word between ASCII blanks, taken eight bytes at a time; offsets per text."""
+    data, offsets = utf8(texts)
+    is_letter = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = is_letter[1:] & is_letter[:-1]
+    continues[offsets] = False
+    starts = np.flatnonzero(is_letter > continues[:-1])
+    lengths = np.flatnonzero(is_letter > continues[1:]) + 1 - starts
+
+    padded = data.tobytes() + bytes(8)
+    eights = np.ndarray(len(data), "<u8", padded, strides=1)
+
+    def absorb(state: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        state ^= eights[places] & _FIRST_BYTES.take(left, mode="clip")
+        for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+            state ^= state >> 33
+            state *= np.uint64(factor)
+        return state ^ (state >> 33)
+
+    hashes = absorb(lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        hashes[longer] = absorb(hashes[longer], starts[longer] + done, lengths[longer] - done)
+        longer = longer[lengths[longer] > done + 8]
+    long_words = (padded[at : at + size] for at, size in zip(starts[longer], lengths[longer]))
+    hashes[longer] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64, len(longer))
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def _sorted_set(values: np.ndarray) -> np.ndarray:
@@ -127,40 +176,55 @@ def _sorted_set(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def _values_of(keys: np.ndarray, values: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Each shingle's value, or 0. Most have none, which their low bits tell without a search."""
+    is_taken = np.zeros(_LOW_BITS + 1, bool)
+    is_taken[keys & _LOW_BITS] = True
+    likely = np.flatnonzero(is_taken[shingles & _LOW_BITS])
+    found = np.zeros(len(shingles), values.dtype)
+    found[likely] = look_up(keys, values, shingles[likely], 0)
+    return found
+
+
 def _packed(sets: ShingleSets, hot: tuple, buckets: range) -> pa.RecordBatch:
-    """One row per bucket: its sets, how many shingles each has there, and those shingles."""
-    ids = np.frombuffer(b"".join(sets.ids), f"V{_ID_BYTES}")
-    owners = np.repeat(np.arange(len(ids)), np.diff(sets.offsets))
-    is_hot = look_up(*hot, sets.shingles, 0) > 0
-    targets = np.where(is_hot, ids.view(np.int64)[1::2][owners], sets.shingles) % buckets.stop
-
-    order = np.flatnonzero(targets % buckets.step == buckets.start)
-    narrow = targets[order].astype(np.min_scalar_type(buckets.stop))
-    order = order[np.argsort(narrow, kind="stable")]
-    targets, owners = targets[order], owners[order]
-    new_bucket = np.diff(targets, prepend=-1, append=-1) != 0
-    runs = np.flatnonzero(new_bucket | (np.diff(owners, prepend=-1, append=-1) != 0))
-    rows = np.flatnonzero(new_bucket) if len(order) else np.zeros(1, int)
-    first_runs = np.searchsorted(runs, rows)
+    """A block's piece for each bucket, and one more piece that lists the block's ``members``."""
+    block = xxh3_128_digest(b"".join(sets.ids))
+    home = int.from_bytes(block[:4])
+    members = np.zeros(len(sets.ids), _MEMBER)
+    members["id"] = np.frombuffer(b"".join(sets.ids), _MEMBER["id"])
+    is_first_copy = np.zeros(len(members), bool)
+    is_first_copy[np.unique(members["id"], return_index=True)[1]] = True
+
+    owners = np.repeat(np.arange(len(members)), np.diff(sets.offsets))
+    targets = sets.shingles % buckets.stop
+    dealt = np.flatnonzero((targets % buckets.step == buckets.start) & is_first_copy[owners])
+    shingles, owners, targets = sets.shingles[dealt], owners[dealt], targets[dealt]
+    members["dealt"] = np.bincount(owners, minlength=len(members))
+    is_hot = _values_of(*hot, shingles) > 0
+    targets[is_hot] = buckets.start + (home + owners[is_hot]) % len(buckets) * buckets.step
+
+    order = np.argsort(targets.astype(np.min_scalar_type(buckets.stop)), kind="stable")
+    sizes = np.bincount(targets)
+    used = np.flatnonzero(sizes)
+    offsets = offsets_of(np.append(sizes[used], 0))
     return pa.record_batch(
         {
-            "bucket": targets[rows[:-1]],
-            "set_ids": cut_bytes(ids[owners[runs[:-1]]], _ID_BYTES * first_runs, pa.binary()),
-            "lengths": cut_bytes(np.diff(runs).astype(np.int32), 4 * first_runs, pa.binary()),
-            "shingles": cut_bytes(sets.shingles[order], 8 * rows, pa.binary()),
+            "bucket": np.append(used, buckets[home % len(buckets)]),
+            "block": pa.repeat(block, len(used) + 1),
+            "members": pa.array([None] * len(used) + [members.tobytes()], pa.binary()),
+            "owners": _cut(owners[order].astype(np.uint16), offsets),
+            "shingles": _cut(shingles[order], offsets),
         }
     )
 
 
 def _shared(bucket: pa.Table, hot: tuple) -> pa.Table:
-    def unpacked(name: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-
-    ids, lengths = unpacked("set_ids", f"V{_ID_BYTES}"), unpacked("lengths", "i4")
-    first_copy = np.zeros(len(ids), bool)
-    first_copy[np.unique(ids, return_index=True)[1]] = True
-    shingles = unpacked("shingles", "i8")[np.repeat(first_copy, lengths)]
-    ids, offsets = ids[first_copy], offsets_of(lengths[first_copy])
+    """The pieces of a bucket with only their repeated shingles, ranked. Equal blocks count once."""
+    pieces = list(zip(bucket["block"].to_pylist(), bucket["members"].is_valid().to_pylist()))
+    distinct = {piece: place for place, piece in enumerate(pieces)}
+    if len(distinct) < len(pieces):
+        bucket = bucket.take(list(distinct.values()))
+    shingles = _joined(bucket["shingles"], np.int64)
 
     ordered = np.sort(shingles)
     values, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
@@ -168,10 +232,47 @@ def _shared(bucket: pa.Table, hot: tuple) -> pa.Table:
     counts = np.concatenate([hot[1], repeats + 1])[first]
     classes = np.minimum(counts, 4 * np.log2(counts)).clip(max=127).astype(np.int8)
 
-    frequency = look_up(values, classes, shingles, 0)
+    frequency = _values_of(values, classes, shingles)
     shared = np.flatnonzero(frequency)
     ranked = shingles[shared] | (frequency[shared].astype(np.int64) << HASH_BITS)
+    offsets = offsets_of(pc.binary_length(bucket["shingles"]).to_numpy()) // shingles.itemsize
     offsets = np.searchsorted(shared, offsets)
-    names = cut_bytes(ids, _ID_BYTES * np.arange(len(ids) + 1), pa.binary())
-    rows = pa.table({"set_id": names, "shingles": lists(ranked, offsets)})
-    return rows.filter(np.diff(offsets) > 0)
+    return pa.table(
+        {
+            "block": bucket["block"].cast(pa.binary()),
+            "members": bucket["members"].cast(pa.binary()),
+            "owners": _cut(_joined(bucket["owners"], np.uint16)[shared], offsets),
+            "shingles": _cut(ranked, offsets),
+        }
+    )
+
+
+def _gathered(block: pa.Table, percent: int) -> pa.Table:
+    """The sets of a block that got back at least the shingles ``needed`` for a link."""
+    members = _joined(block["members"].drop_null(), _MEMBER)
+    if not len(members):
+        raise RuntimeError("A repeated task got its documents in another order; store them first")
+    owners = _joined(block["owners"], np.uint16)
+    returned = np.bincount(owners, minlength=len(members))
+    ids = members["id"].copy()
+    sizes = ids.view(">u4")[:: _ID_BYTES // 4].astype(np.int64)
+    needed = np.maximum(members["dealt"] - (100 - percent) * sizes // 100, 1)
+    may_link = returned >= needed
+
+    kept = np.flatnonzero(may_link[owners])
+    shingles = _joined(block["shingles"], np.int64)[kept[np.argsort(owners[kept], kind="stable")]]
+    return pa.table(
+        {
+            "set_id": _cut(ids[may_link], np.arange(may_link.sum() + 1)),
+            "needed": needed[may_link],
+            "shingles": lists(shingles, offsets_of(returned[may_link])),
+        }
+    )
+
+
+def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return cut_bytes(values, values.itemsize * offsets, pa.binary())
+
+
+def _joined(pieces: pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces.to_pylist()), kind)
