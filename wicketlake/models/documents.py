@@ -1,6 +1,7 @@
 """Match documents: what is read from them, and which loaded copy of a match is the current one."""
 
 from functools import cache
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ INFO_SHAPE = f"struct<{_RESULT_FIELDS}, players: map<string, array<string>>>"
 # Chosen copies, and the files that hold one, are each hashed into at most this many slots.
 _SLOTS = 2**22
 
+TEXTS_PER_TASK = 2_000
+_MOST_TEXTS_PER_TASK = 12_000
+# A shuffle into more partitions than this holds its rows in memory before it writes them.
+_STREAMED_PARTITIONS = 200
+
 
 def match_copies(
     raw_matches: DataFrame, info_shape: str = INFO_SHAPE, innings_shape: str | None = None
@@ -81,9 +87,26 @@ def texts(raw_matches: DataFrame, chosen: DataFrame) -> DataFrame:
     rows = raw_matches.select(match_id(), *LINEAGE, "raw_payload")
     for slot in slots:
         rows = rows.join(taken, slot == F.col("slot"), "left_semi")
+    rows = spread_texts(rows, raw_matches.count(), *copy)
     return rows.dropDuplicates(copy).join(chosen, copy, "left_semi")
 
 
+def spread_texts(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition up to ``count`` documents by ``keys``, so that each task has few of them to sort.
+
+    Spark sizes tasks by compressed bytes, a fifteenth of the text. Grouping straight after a scan
+    would therefore sort gigabytes in one task.
+    """
+    if count <= TEXTS_PER_TASK:
+        return rows.repartition(*keys)
+    tasks = max(
+        min(ceil(count / TEXTS_PER_TASK), _STREAMED_PARTITIONS),
+        ceil(count / _MOST_TEXTS_PER_TASK),
+        rows.sparkSession.sparkContext.defaultParallelism,
+    )
+    return rows.repartition(tasks, *keys)
+
+
 def improvements(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of ``arrived`` that beat the stored copy of their match, or have none (``is_new``)."""
     ranks = stored.select("match_id", copy_rank().alias("stored_rank"))
