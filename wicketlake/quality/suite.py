@@ -83,7 +83,7 @@ def run_column_tests(
     found = warehouse.replace(
         Layer.AUDIT,
         "column_test_failures",
-        violations(models, tests),
+        violations(models, tests, screen=True),
         "What each column test found in the last run; select by test_name.",
     )
     counts = found.groupBy("test").agg(
