@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.builders import ball, innings, match, models_of
+from tests.builders import ball, day, innings, match, models_of
 from tests.comparing import assert_same_rows
-from wicketlake.quality import expectations
+from wicketlake.quality import expectations, suite
 from wicketlake.quality.expectations import NotNull, Relationship, Unique, violations
+from wicketlake.quality.freshness import Freshness
 
 TESTS = [
     Unique("stg_deliveries", "delivery_id"),
@@ -28,3 +29,16 @@ def test_screening_leaves_only_the_failing_rows_and_the_same_findings(flawed):
     assert expectations._screened_suspects(flawed, dict(enumerate(TESTS))).count() == 5
     assert_same_rows(violations(flawed, TESTS, screen=True), violations(flawed, TESTS))
     assert violations(flawed, TESTS[1:2], screen=True).isEmpty()
+
+
+def guard(name):
+    [test] = [test for test in suite.refresh_tests(Freshness(day(0))) if test.name == name]
+    return test
+
+
+def test_a_refresh_groups_only_the_values_that_may_repeat(flawed, capsys):
+    found = guard("dq_unique").find(flawed, tests=TESTS[:2])
+
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert_same_rows(found.select("value", "occurrences"), [("m0-0-0-0", 2)])

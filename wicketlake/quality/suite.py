@@ -30,12 +30,13 @@ def refresh_tests(
     freshness: Freshness, severities: Mapping[str, Severity] | None = None
 ) -> list[DataTest]:
     """The tests that guard a refresh. ``severities`` overrides the severity of tests by name."""
+    screened = partial(violations, screen=True)
     tests = [
         DataTest("source_freshness", freshness.failures, severity=None),
         DataTest("dq_not_null", partial(failing_rows, tests=declared.REQUIRED_VALUES)),
-        DataTest("dq_unique", partial(violations, tests=declared.UNIQUE_VALUES)),
+        DataTest("dq_unique", partial(screened, tests=declared.UNIQUE_VALUES)),
         DataTest("dq_accepted_values", partial(violations, tests=declared.ACCEPTED_VALUES)),
-        DataTest("dq_relationships", partial(violations, tests=declared.RELATIONSHIPS)),
+        DataTest("dq_relationships", partial(screened, tests=declared.RELATIONSHIPS)),
         DataTest("dq_value_ranges", partial(failing_rows, tests=declared.VALUE_RANGES)),
         DataTest("dq_team_values", rules.team_values),
         DataTest("dq_outcome_integrity", rules.outcome_integrity),
