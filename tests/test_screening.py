@@ -1,10 +1,13 @@
 """The shortcuts that data tests take on stored models change none of their findings."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import ball, day, innings, match, models_of
+from tests.builders import ball, day, innings, match, models_of, raw
 from tests.comparing import assert_same_rows
-from wicketlake.quality import expectations, suite
+from wicketlake.quality import expectations, revisions, suite
 from wicketlake.quality.expectations import NotNull, Relationship, Unique, violations
 from wicketlake.quality.freshness import Freshness
 
@@ -42,3 +45,21 @@ def test_a_refresh_groups_only_the_values_that_may_repeat(flawed, capsys):
     found.explain()
     assert "LeftSemi" in capsys.readouterr().out
     assert_same_rows(found.select("value", "occurrences"), [("m0-0-0-0", 2)])
+
+
+def test_only_texts_that_share_a_revision_are_compared_as_json(spark, monkeypatch):
+    rows = [raw("corrected", match(revision=number, venue="Apart"), number) for number in (1, 2)]
+    rows += [raw("reprinted", match(), 0), raw("reprinted", json.dumps(match(), indent=1), 1)]
+    rows += [raw("silent", match(revision=None, venue=f"Lane {n}"), n) for n in (0, 1, 1)]
+    models = models_of(spark, raw_matches=rows).keeping("stg_match_headers")
+    expected, version = revisions.silent_revisions(models), revisions.payload_version
+
+    def guarded(payload):
+        is_needless = F.col(payload).contains("Apart")
+        return version(F.when(is_needless, F.raise_error("parsed")).otherwise(F.col(payload)))
+
+    monkeypatch.setattr(revisions, "payload_version", guarded)
+    found = guard("dq_silent_revisions").find(models)
+
+    assert {row.match_id for row in found.collect()} == {"corrected", "silent"}
+    assert_same_rows(found, expected)

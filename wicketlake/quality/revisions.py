@@ -15,12 +15,19 @@ _COPY = ["match_id", "file_hash"]
 _TEXT = ["match_id", "text_hash"]
 
 
-def silent_revisions(models: Models) -> DataFrame:
-    """Matches that were loaded with differing content, whether or not their revision says so."""
+def silent_revisions(models: Models, by_headers: bool = False) -> DataFrame:
+    """Matches that were loaded with differing content, whether or not their revision says so.
+
+    ``by_headers`` gives the same rows and parses fewer texts, provided the headers are stored.
+    """
     raw_matches = models["raw_matches"]
+    differing = _differing_texts(_fingerprints(raw_matches))
+    if by_headers:
+        versions = _versions_within_revisions(raw_matches, differing, models["stg_match_headers"])
+    else:
+        versions = _versions(raw_matches, differing)
     return (
-        _differing_texts(raw_matches, _fingerprints(raw_matches))
-        .groupBy("match_id")
+        versions.groupBy("match_id")
         .agg(
             F.count_distinct("version").alias("distinct_payload_versions"),
             F.min("source_revision").alias("earliest_revision"),
@@ -39,8 +46,8 @@ def history(models: Models) -> DataFrame:
     best of them. Unchanged reloads and stale revisions therefore start none.
     """
     fingerprints = materialize(_fingerprints(models["raw_matches"]).distinct(), "fingerprints")
-    texts = _differing_texts(models["raw_matches"], fingerprints).select(*_TEXT, "version")
-    versions = attach(fingerprints, texts, _TEXT).select(*_COPY, "version")
+    texts = _versions(models["raw_matches"], _differing_texts(fingerprints))
+    versions = attach(fingerprints, texts.select(*_TEXT, "version"), _TEXT).select(*_COPY, "version")
     copies = staging.matches(models["stg_match_headers"], models["team_renames"]).select(
         "match_id",
         "loaded_at",
@@ -116,8 +123,8 @@ def _fingerprints(raw_matches: DataFrame) -> DataFrame:
     return raw_matches.select(documents.match_id(), "file_hash", "loaded_at", text_hash)
 
 
-def _differing_texts(raw_matches: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """The ``version`` and revision of each text of the matches that have more than one text.
+def _differing_texts(fingerprints: DataFrame) -> DataFrame:
+    """One copy of each text of the matches that have more than one text.
 
     Hashing text is far cheaper than comparing JSON values. It rules out most matches, and of the
     others only one copy of each text is parsed, however often it was loaded.
@@ -129,8 +136,26 @@ def _differing_texts(raw_matches: DataFrame, fingerprints: DataFrame) -> DataFra
     )
     texts = materialize(texts, "texts")
     counted = attach(texts, texts.groupBy("match_id").count(), ["match_id"])
-    differing = materialize(counted.where(F.col("count") > 1), "differing-texts")
+    return materialize(counted.where(F.col("count") > 1).drop("count"), "differing-texts")
+
+
+def _versions(raw_matches: DataFrame, differing: DataFrame) -> DataFrame:
+    """Add each text's ``version`` and revision."""
     versions = documents.match_copies(
         documents.texts(raw_matches, differing).withColumnRenamed("match_id", "record_id")
     ).select(*_COPY, "source_revision", payload_version("raw_payload").alias("version"))
     return differing.join(versions, _COPY)
+
+
+def _versions_within_revisions(
+    raw_matches: DataFrame, differing: DataFrame, headers: DataFrame
+) -> DataFrame:
+    """Texts of different revisions cannot be reprints, so only those that share one are parsed."""
+    texts = differing.join(headers.select(*_COPY, "source_revision").distinct(), _COPY)
+    revision = ["match_id", "source_revision"]
+    texts = materialize(attach(texts, texts.groupBy(revision).count(), revision), "revised-texts")
+    contents = documents.texts(raw_matches, texts.where(F.col("count") > 1)).select(
+        *_COPY, payload_version("raw_payload").alias("content")
+    )
+    version = F.struct("source_revision", "content")
+    return texts.join(contents, _COPY, "left").withColumn("version", version)

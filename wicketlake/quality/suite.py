@@ -31,6 +31,7 @@ def refresh_tests(
 ) -> list[DataTest]:
     """The tests that guard a refresh. ``severities`` overrides the severity of tests by name."""
     screened = partial(violations, screen=True)
+    revised = partial(revisions.silent_revisions, by_headers=True)
     tests = [
         DataTest("source_freshness", freshness.failures, severity=None),
         DataTest("dq_not_null", partial(failing_rows, tests=declared.REQUIRED_VALUES)),
@@ -40,7 +41,7 @@ def refresh_tests(
         DataTest("dq_value_ranges", partial(failing_rows, tests=declared.VALUE_RANGES)),
         DataTest("dq_team_values", rules.team_values),
         DataTest("dq_outcome_integrity", rules.outcome_integrity),
-        DataTest("dq_silent_revisions", revisions.silent_revisions, Severity.WARN),
+        DataTest("dq_silent_revisions", revised, Severity.WARN),
         DataTest("dq_participation", rules.participation),
         DataTest("dq_performance_reconciliation", rules.unreconciled_performances),
     ]
