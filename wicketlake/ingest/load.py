@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.gate import Gate
 from wicketlake.operators.lookup import attach
+from wicketlake.session import decoding_batches
 from wicketlake.sources import records
 from wicketlake.sources.tables import LEDGER, RAW_SCHEMA, RAW_TABLES, SCHEMAS
 from wicketlake.storage.folder import Folder
@@ -57,7 +58,8 @@ class RawStore:
 
     def stage(self, files: DataFrame, chosen: DataFrame) -> StagedLoad:
         """Write the records and ledger rows of ``chosen``, checked files with distinct hashes."""
-        locations = self._stage_records(files.join(chosen, "file_id", "left_semi"))
+        with decoding_batches(files.sparkSession):
+            locations = self._stage_records(files.join(chosen, "file_id", "left_semi"))
         written = self.spark.read.schema(RAW_SCHEMA).parquet(*locations.values())
         counts = written.groupBy("file_hash").agg(F.count("*").alias("record_count"))
         locations[LEDGER] = self.tables.new_location(LEDGER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wicketlake.gate import Gate
 from wicketlake.ingest.inspection import inspect
 from wicketlake.operators.lookup import attach
+from wicketlake.session import decoding_batches
 from wicketlake.storage.scratch import materialize
 from wicketlake.storage.warehouse import Layer, Warehouse
 
@@ -47,7 +48,8 @@ def check_files(files: DataFrame, required: RequiredColumns = REQUIRED_COLUMNS)
     checked = described.join(_summaries(files, required), "file_id", "left").select(
         *described.columns, errors.alias("errors"), detail.alias("detail")
     )
-    return materialize(checked, "checked-files")
+    with decoding_batches(files.sparkSession):
+        return materialize(checked, "checked-files")
 
 
 def report(warehouse: Warehouse, checked_files: DataFrame) -> Gate:

@@ -11,7 +11,7 @@ from wicketlake.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def expand(
@@ -45,7 +45,7 @@ def expand(
                 for row in generate(*(argument.as_py() for argument in arguments)):
                     origins.append(index)
                     made.append(row)
-                    held += sum(len(cell) for cell in row.values() if isinstance(cell, bytes | str))
+                    held += _length(row.values())
                     if len(made) == batch_rows or held > _BATCH_BYTES:
                         yield assemble(batch, origins, made)
                         origins, made, held = [], [], 0
@@ -53,3 +53,14 @@ def expand(
                 yield assemble(batch, origins, made)
 
     return rows.mapInArrow(run, StructType(kept + generated.fields))
+
+
+def _length(cells: Iterable) -> int:
+    """The length of all texts and bytes among the cells, those in nested lists included."""
+    total = 0
+    for cell in cells:
+        if isinstance(cell, (str, bytes)):
+            total += len(cell)
+        elif isinstance(cell, (list, tuple)):
+            total += _length(cell)
+    return total

@@ -1,6 +1,7 @@
 """Spark settings that suit large, highly compressed JSON payloads."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,9 @@ _AT_START = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DECODING_BATCH_BYTES = 2 << 20
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -49,3 +53,20 @@ def with_job_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def decoding_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, hand rows to Python in small batches.
+
+    A row may hold a whole file, and a decoder's objects are many times the size of their bytes.
+    """
+    earlier = spark.conf.get(_BATCH_BYTES, None)
+    spark.conf.set(_BATCH_BYTES, str(DECODING_BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_BATCH_BYTES)
+        else:
+            spark.conf.set(_BATCH_BYTES, earlier)
