@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import ball, innings, match, raw, write_tables
+from tests.comparing import assert_same_rows
 from wicketlake.cli import JOBS
 from wicketlake.models import documents
 from wicketlake.models.from_raw import match_models
 
 JOBS_OVER_TEXTS = [
     "player_comparison",
+    "current_match_documents",
 ]
 
 
@@ -45,3 +47,19 @@ def test_texts_are_spread_before_they_are_sorted(spark, reloaded_dir, monkeypatc
     to_scan = rf"hashpartitioning\(match_id[^\n]*, {tasks}\), REPARTITION_BY_NUM.*?FileScan"
     scans = re.findall(to_scan, capsys.readouterr().out, re.DOTALL)
     assert scans and not any("Sort" in steps for steps in scans)
+
+
+def test_a_match_with_very_many_copies_is_chosen_by_its_headers(
+    spark, tmp_path, monkeypatch, capsys
+):
+    rows = [raw("m", match(revision=loaded % 7), loaded) for loaded in range(30)]
+    folder = write_tables(tmp_path, raw_matches=[*rows, *rows, raw("n", match())])
+    expected = JOBS["current_match_documents"](spark, folder)
+    monkeypatch.setattr(documents, "TEXTS_PER_TASK", 10)
+
+    found = JOBS["current_match_documents"](spark, folder)
+
+    found.explain()
+    assert "min_by" not in capsys.readouterr().out
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found, expected)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wicketlake.models import balls, documents
 from wicketlake.models.intermediate import SCORING_COLUMNS
@@ -42,9 +43,20 @@ def total_models(spark: SparkSession, data_dir: str) -> Models:
 
 
 def ball_models(spark: SparkSession, data_dir: str) -> Models:
-    """For a query over all balls: one scan, and one shuffle that headers and balls share."""
+    """For a query over all balls: one scan, and one shuffle that headers and balls share.
+
+    If a match has more copies than one task should hold, the current ones are chosen by their
+    headers instead, and a second scan fetches just their texts.
+    """
     models = match_models(spark, data_dir)
-    current = documents.current(models["match_copies"])
+    per_match = models["raw_matches"].groupBy("record_id").count()
+    copies, most = per_match.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if most > documents.TEXTS_PER_TASK:
+        headers = models.keeping("current_headers")["current_headers"]
+        texts = models["current_documents"].select("match_id", "file_hash", "raw_payload")
+        current = headers.join(texts.hint("merge"), ["match_id", "file_hash"])
+        return models.using(current_documents=current.select(models["match_copies"].columns))
+    current = documents.current(documents.spread_texts(models["match_copies"], copies, "match_id"))
     return models.using(current_documents=current, current_headers=documents.headers(current))
 
 
