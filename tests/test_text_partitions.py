@@ -15,6 +15,7 @@ from wicketlake.models.from_raw import match_models
 JOBS_OVER_TEXTS = [
     "player_comparison",
     "current_match_documents",
+    "dismissal_events",
 ]
 
 
