@@ -16,6 +16,7 @@ JOBS_OVER_TEXTS = [
     "player_comparison",
     "current_match_documents",
     "dismissal_events",
+    "stg_deliveries",
 ]
 
 
