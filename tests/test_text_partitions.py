@@ -17,6 +17,7 @@ JOBS_OVER_TEXTS = [
     "current_match_documents",
     "dismissal_events",
     "stg_deliveries",
+    "team_measures",
 ]
 
 
