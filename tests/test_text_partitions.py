@@ -18,6 +18,7 @@ JOBS_OVER_TEXTS = [
     "dismissal_events",
     "stg_deliveries",
     "team_measures",
+    "fact_deliveries",
 ]
 
 
