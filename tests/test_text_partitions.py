@@ -20,6 +20,7 @@ JOBS_OVER_TEXTS = [
     "team_measures",
     "fact_deliveries",
     "int_match_deliveries",
+    "dq_relationships",
 ]
 
 
