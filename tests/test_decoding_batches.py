@@ -41,3 +41,9 @@ def test_a_load_decodes_in_small_batches_and_leaves_the_session_as_it_was(spark,
 
 def test_nested_cells_count_towards_the_size_of_a_batch():
     assert _length(["ab", b"c", 7, None, (["de", "f"], ["g"])]) == 7
+
+
+def test_failed_files_are_explained_in_small_batches(spark, tmp_path):
+    found = queries.validation_findings(spark, wide_files(tmp_path, "number,name"))
+
+    assert [row.problem for row in found.collect()] == ["missing_column"] * 60
