@@ -21,6 +21,7 @@ JOBS_OVER_TEXTS = [
     "fact_deliveries",
     "int_match_deliveries",
     "dq_relationships",
+    "compact_match_copies",
 ]
 
 
