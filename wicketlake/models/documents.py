@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wicketlake.functions.payload import with_payload_fields
 from wicketlake.functions.reuse import Columns, built_once
 from wicketlake.operators.preference import highest_first, newest_first, preferred_rows
+from wicketlake.storage.scratch import materialize
 
 LINEAGE = ("source_file", "file_hash", "loaded_at")
 
@@ -35,6 +36,9 @@ _MOST_TEXTS_PER_TASK = 12_000
 # A shuffle into more partitions than this holds its rows in memory before it writes them.
 _STREAMED_PARTITIONS = 200
 
+# A header is small when compressed, but its rosters become some twenty rows to sort or group.
+HEADERS_PER_TASK = 10_000
+
 
 def match_copies(
     raw_matches: DataFrame, info_shape: str = INFO_SHAPE, innings_shape: str | None = None
@@ -107,6 +111,25 @@ def spread_texts(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def current_lineups(raw_matches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rosters in the ``chosen`` headers, with a bounded number of matches in each task."""
+    rows, tasks = _lineups(chosen), _header_tasks(raw_matches)
+    return rows.repartition(tasks, "match_id") if tasks > 1 else rows
+
+
+def loaded_lineups(raw_matches: DataFrame, all_headers: DataFrame) -> DataFrame:
+    """The rosters of every loaded copy, with a bounded number of copies in each task.
+
+    Ranges keep a team's matches together, so that a task passes on few distinct players, and still
+    divide those of a busy team. The rows are stored first, since finding ranges reads them twice.
+    """
+    rows, tasks = _lineups(all_headers), _header_tasks(raw_matches)
+    if tasks == 1:
+        return rows
+    team = F.get(F.map_keys("info.players"), 0)
+    return materialize(rows, "lineups").repartitionByRange(tasks, team, "match_id", "file_hash")
+
+
 def improvements(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of ``arrived`` that beat the stored copy of their match, or have none (``is_new``)."""
     ranks = stored.select("match_id", copy_rank().alias("stored_rank"))
@@ -118,6 +141,16 @@ def improvements(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _lineups(rows: DataFrame) -> DataFrame:
+    return rows.select("match_id", *LINEAGE, F.struct("info.players").alias("info"))
+
+
+def _header_tasks(raw_matches: DataFrame) -> int:
+    shares = ceil(raw_matches.count() / HEADERS_PER_TASK)
+    cores = raw_matches.sparkSession.sparkContext.defaultParallelism
+    return max(shares, cores) if shares > 1 else 1
+
+
 @built_once
 def _copy_columns() -> Columns:
     revision = F.col("meta.revision").alias("source_revision")

@@ -43,11 +43,13 @@ MODELS = {
     "stg_match_headers": _staged(documents.headers, "match_copies"),
     "current_headers": _step(documents.current, "stg_match_headers"),
     "current_documents": _step(documents.texts, "raw_matches", "current_headers"),
+    "current_lineups": _step(documents.current_lineups, "raw_matches", "current_headers"),
+    "loaded_lineups": _step(documents.loaded_lineups, "raw_matches", "stg_match_headers"),
     "stg_matches": _staged(staging.matches, "current_headers", "team_renames"),
     "stg_deliveries": _step(balls.deliveries, "current_documents", "team_renames"),
     "stg_dismissals": _step(balls.dismissals, "current_documents"),
-    "stg_rosters": _step(staging.rosters, "current_headers", "team_renames"),
-    "stg_players": _staged(staging.players, "raw_players", "stg_match_headers"),
+    "stg_rosters": _step(staging.rosters, "current_lineups", "team_renames"),
+    "stg_players": _staged(staging.players, "raw_players", "loaded_lineups"),
     "stg_teams": _staged(staging.teams, "raw_teams", "team_renames"),
     "feed_balls": _step(feed.current_balls, "raw_deliveries", "team_renames"),
     "int_match_results": _intermediate(intermediate.match_results, "stg_matches"),

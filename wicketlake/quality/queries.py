@@ -57,9 +57,12 @@ def dq_accepted_values(
 def dq_relationships(
     spark: SparkSession, data_dir: str, tests: Sequence[ColumnTest] = declared.RELATIONSHIPS
 ) -> DataFrame:
-    """Keys and names that their dimension lacks."""
-    models = header_models(spark, data_dir).keeping("stg_matches")
-    found = violations(models, tests)
+    """Keys and names that their dimension lacks.
+
+    Distinct values are looked up first, so that only doubtful ones are counted match by match.
+    """
+    reread = ("stg_matches", "stg_players", "int_player_match_performance")
+    found = violations(header_models(spark, data_dir).keeping(*reread), tests, screen=True)
     return found.select("model", "column_name", "match_id", "value", "occurrences")
 
 
